@@ -39,10 +39,9 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same column names, types and rows, in any order of rows."""
-    table = actual.toArrow()
-    assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
-    for got, wanted in zip(rows_of(table), rows_of(expected)):
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert table.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows

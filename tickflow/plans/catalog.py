@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,16 +15,20 @@ Query = Callable[..., DataFrame]
 _AREAS = (producer, streams, dashboard, monitoring, log, upkeep, series, market, learning)
 
 
-def named_queries() -> dict[str, Query]:
-    """All named queries by name."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that ``module`` itself defines, in their order there."""
     return {
         name: member
-        for area in _AREAS
-        for name, member in vars(area).items()
-        if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """All named queries by name."""
+    return {name: query for area in _AREAS for name, query in public_functions(area).items()}
+
+
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL for what ``query`` returns with its default parameters, if SQL can state that."""
     file = files(query.__module__) / f"{query.__name__}.sql"

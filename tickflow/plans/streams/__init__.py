@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT
 from tickflow.sources.warehouse import Warehouse, read_table, stream_table
-from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
-from tickflow.streaming import live, reports
+from tickflow.streaming import reports
 from tickflow.streaming.catchup import BATCH_REPORTS, catch_up, throttled
 from tickflow.streaming.ingest import Ingest
 from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
+from tickflow.streaming.live import LATEST_PRICES, LIVE_CANDLES
 from tickflow.streaming.replay import deliver, delivery_no
 from tickflow.streaming.runner import run_together
 
@@ -136,18 +137,17 @@ def stream_throttled_catchup(
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's current price up to date."""
     warehouse = Warehouse.scratch(spark)
-    table, checkpoint = warehouse.table("latest_prices", live.LATEST_PRICES), warehouse.checkpoint("latest")
-    run_together([live.start_latest_prices(_messages(spark, data_dir), table, checkpoint)])
-    return table.read().select("symbol", "price", "source", "event_time", "n_ticks")
+    run_together([LATEST_PRICES.start(_messages(spark, data_dir), warehouse)])
+    latest = LATEST_PRICES.table(warehouse).read()
+    return latest.select("symbol", "price", "source", "event_time", "n_ticks")
 
 
 def stream_live_candles(spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = (MIDNIGHT,)) -> DataFrame:
     """Replay the log in deliveries, revising true candles as more or late ticks arrive."""
     warehouse = Warehouse.scratch(spark)
-    table, checkpoint = warehouse.table("live_candles", live.LIVE_CANDLES), warehouse.checkpoint("candles")
     for _ in deliver(read_table(spark, data_dir, "tick_messages"), cuts, warehouse.log):
-        run_together([live.start_live_candles(warehouse.log.stream(), table, checkpoint)])
-    return table.read().drop("opened", "closed", "batch_id")
+        run_together([LIVE_CANDLES.start(warehouse.log.stream(), warehouse)])
+    return LIVE_CANDLES.table(warehouse).read().drop("opened", "closed", "batch_id")
 
 
 def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

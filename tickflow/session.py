@@ -1,5 +1,6 @@
 """Spark sessions for the command line and the tests. The library runs in any session."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(
     app_name: str = "tickflow", settings: Mapping[str, str] | None = None
@@ -33,11 +36,12 @@ def build_session(
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block. A stream started there keeps them for its lifetime."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+    with _settings_lock:
+        before = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
             spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

@@ -12,7 +12,10 @@ from tickflow.sources.folders import Folder
 from tickflow.sources.lake import Lake
 from tickflow.sources.message_log import FolderLog, stream_parquet
 from tickflow.sources.scratch import scratch_path
-from tickflow.sources.tables import BARS, COMMITS, TICKS, Layout, ParquetTable, Table
+from tickflow.sources.tables import BARS, COMMITS, TICKS, Layout, ParquetTable, Table, no_rows
+
+# Inputs that a data folder can do without.
+_OPTIONAL = {"symbol_labels"}
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    checkpoint_root: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -34,7 +38,7 @@ class Warehouse:
         return ParquetTable(self.spark, self.path(name), layout)
 
     def checkpoint(self, job: str) -> str:
-        return self.path(f"checkpoints/{job}")
+        return f"{self.checkpoint_root or self.path('checkpoints')}/{job}"
 
     @property
     def log(self) -> FolderLog:
@@ -80,6 +84,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     place = _locate(spark, data_dir, name)
     if isinstance(place, Table):
         return place.read().select(schema.names)
+    if name in _OPTIONAL and not Folder(spark, place).exists():
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(place)
 
 

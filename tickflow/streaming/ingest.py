@@ -15,6 +15,11 @@ from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import AppendOnce
 from tickflow.streaming.windows import WAIT, closed_bars
 
+TABLE_INTERVAL = 10 * SECOND
+
+# The lake gets a file per symbol with every batch, so its batches are further apart.
+LAKE_INTERVAL = MINUTE
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -32,8 +37,8 @@ class Ingest:
     bars: Table | None = None
     lake: Table | None = None
     wait: timedelta = WAIT
-    table_interval: timedelta = 10 * SECOND
-    lake_interval: timedelta = MINUTE
+    table_interval: timedelta = TABLE_INTERVAL
+    lake_interval: timedelta = LAKE_INTERVAL
 
     @classmethod
     def into(cls, warehouse: Warehouse, messages: DataFrame) -> "Ingest":

@@ -1,5 +1,7 @@
 """Small tables that follow the stream batch by batch: latest prices and running candles."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,32 +15,41 @@ from tickflow.operators.bars import BAR_KEY
 from tickflow.operators.messages import clean_ticks
 from tickflow.schemas import DOUBLE, LONG, STRING, TIMESTAMP
 from tickflow.sources.tables import Layout, ParquetTable
+from tickflow.sources.warehouse import Warehouse
 from tickflow.streaming.runner import start
 from tickflow.streaming.sinks import MergeOnce
 
 # A tick's rank among its symbol's ticks. It is stored, so that a late tick can be put in its place.
 _RANK = schemas.columns(schemas.columns(event_time=TIMESTAMP), schemas.LOG_POSITION)
 
-LATEST_PRICES = Layout(
-    schemas.columns(_RANK, symbol=STRING, price=DOUBLE, source=STRING, n_ticks=LONG, batch_id=LONG),
-    key=("symbol",),
-)
-LIVE_CANDLES = Layout(
-    schemas.columns(
-        symbol=STRING,
-        window_start=TIMESTAMP,
-        open_price=DOUBLE,
-        high_price=DOUBLE,
-        low_price=DOUBLE,
-        close_price=DOUBLE,
-        n_ticks=LONG,
-        opened=_RANK,
-        closed=_RANK,
-        batch_id=LONG,
-    ),
-    key=tuple(BAR_KEY),
-    time="window_start",
-)
+
+@dataclass(frozen=True)
+class LiveSummary:
+    """A table with one row per key, into which every batch is merged.
+
+    ``of_single_ticks`` gives each tick the table's columns, and ``merge`` combines rows by key.
+    """
+
+    name: str
+    layout: Layout
+    of_single_ticks: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    compact_after: int
+
+    def table(self, warehouse: Warehouse) -> ParquetTable:
+        return warehouse.table(self.name, self.layout)
+
+    def start(
+        self, messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    ) -> StreamingQuery:
+        """Resume keeping the table in ``warehouse`` up to date."""
+        sink = MergeOnce(self.table(warehouse), self.merge, self.compact_after)
+        rows = self.of_single_ticks(clean_ticks(messages))
+        return start(rows, sink, warehouse.checkpoint(self.name), every)
+
+
+def _as_latest(ticks: DataFrame) -> DataFrame:
+    return ticks.selectExpr("symbol", *_RANK.names, "price", "source", "1L AS n_ticks")
 
 
 def _latest_per_symbol(rows: DataFrame) -> DataFrame:
@@ -47,6 +58,17 @@ def _latest_per_symbol(rows: DataFrame) -> DataFrame:
     return summed.select("symbol", "latest.*", "n_ticks")
 
 
+def _as_candles(ticks: DataFrame) -> DataFrame:
+    return ticks.where(is_usable("price")).select(
+        "symbol",
+        interval_start("event_time", MINUTE).alias("window_start"),
+        *[F.col("price").alias(f"{part}_price") for part in ("open", "high", "low", "close")],
+        F.lit(1).alias("n_ticks"),
+        F.struct(*_RANK.names).alias("opened"),
+        F.struct(*_RANK.names).alias("closed"),
+    )
+
+
 def _merged_candles(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BAR_KEY).agg(
         F.min_by("open_price", "opened").alias("open_price"),
@@ -59,36 +81,31 @@ def _merged_candles(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_prices(
-    messages: DataFrame,
-    table: ParquetTable,
-    checkpoint: str,
-    every: timedelta | None = None,
-    compact_after: int = 20,
-) -> StreamingQuery:
-    """Keep each symbol's newest tick and its tick count in a table of ``LATEST_PRICES``."""
-    ticks = clean_ticks(messages).selectExpr("symbol", *_RANK.names, "price", "source", "1L AS n_ticks")
-    return start(ticks, MergeOnce(table, _latest_per_symbol, compact_after), checkpoint, every)
-
-
-def start_live_candles(
-    messages: DataFrame,
-    table: ParquetTable,
-    checkpoint: str,
-    every: timedelta | None = None,
-    compact_after: int = 360,
-) -> StreamingQuery:
-    """Keep true one-minute candles, the running minute included, in a table of ``LIVE_CANDLES``."""
-    one_tick_candles = (
-        clean_ticks(messages)
-        .where(is_usable("price"))
-        .select(
-            "symbol",
-            interval_start("event_time", MINUTE).alias("window_start"),
-            *[F.col("price").alias(f"{part}_price") for part in ("open", "high", "low", "close")],
-            F.lit(1).alias("n_ticks"),
-            F.struct(*_RANK.names).alias("opened"),
-            F.struct(*_RANK.names).alias("closed"),
-        )
-    )
-    return start(one_tick_candles, MergeOnce(table, _merged_candles, compact_after), checkpoint, every)
+_LATEST = schemas.columns(_RANK, symbol=STRING, price=DOUBLE, source=STRING, n_ticks=LONG, batch_id=LONG)
+_CANDLE = schemas.columns(
+    symbol=STRING,
+    window_start=TIMESTAMP,
+    open_price=DOUBLE,
+    high_price=DOUBLE,
+    low_price=DOUBLE,
+    close_price=DOUBLE,
+    n_ticks=LONG,
+    opened=_RANK,
+    closed=_RANK,
+    batch_id=LONG,
+)
+
+LATEST_PRICES = LiveSummary(
+    name="latest_prices",
+    layout=Layout(_LATEST, key=("symbol",)),
+    of_single_ticks=_as_latest,
+    merge=_latest_per_symbol,
+    compact_after=20,
+)
+LIVE_CANDLES = LiveSummary(
+    name="live_candles",
+    layout=Layout(_CANDLE, key=tuple(BAR_KEY), time="window_start"),
+    of_single_ticks=_as_candles,
+    merge=_merged_candles,
+    compact_after=360,
+)

@@ -42,3 +42,8 @@ SOURCE_SPREAD = StreamReport("source_spread", windows.source_spread, _WINDOW_KEY
 ENDED_SESSIONS = StreamReport("ended_sessions", windows.ended_sessions, ("symbol", "first_time"), "stale_at")
 JUMP_ALERTS = StreamReport("jump_alerts", alerts.jump_alerts, ("log_partition", "log_offset"), "event_time")
 FIRST_COPIES = StreamReport("first_copies", windows.first_copies, tuple(KIND), "event_time", "update")
+
+BY_NAME = {
+    report.name: report
+    for report in (SLIDING_CHANGE, SOURCE_SPREAD, ENDED_SESSIONS, JUMP_ALERTS, FIRST_COPIES)
+}

@@ -1,7 +1,7 @@
 """Sinks that make each batch count exactly once.
 
-Spark repeats a batch that was written but not yet recorded as done. That can only be the first batch
-after a start, so only that batch pays for a comparison with what is stored. Use a new sink object
+Spark repeats a batch that was written but not yet recorded as done. That only happens right after a
+start, so a stream in full flow doesn't pay for comparisons with what is stored. Use a new sink object
 for every start.
 """
 
@@ -21,23 +21,28 @@ _ROWS_PER_TASK = 100_000
 
 
 class AppendOnce:
-    """Append each batch to a table, leaving out rows that an interrupted attempt already stored."""
+    """Append each batch to a table, leaving out rows whose key is already stored.
+
+    Keys are compared until a batch turns out to be entirely new. Besides a repeated batch, that
+    covers rows which a batch job added while the stream was stopped.
+    """
 
     def __init__(self, table: Table):
         self._table = table
-        self._may_be_replay = True
+        self._may_overlap = table.exists()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if self._may_be_replay and self._table.exists():
+            offered = batch.count()
+            if offered and self._may_overlap:
                 with cached(self._table.missing(batch)) as missing:
-                    self._append(missing, batch_id)
+                    count = missing.count()
+                    self._append(missing, count, batch_id)
+                self._may_overlap = count < offered
             else:
-                self._append(batch, batch_id)
-        self._may_be_replay = False
+                self._append(batch, offered, batch_id)
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        count = rows.count()
+    def _append(self, rows: DataFrame, count: int, batch_id: int) -> None:
         if count:
             self._table.append(rows.coalesce(math.ceil(count / _ROWS_PER_TASK)))
             logger.info("batch %d: wrote %d rows to %s", batch_id, count, self._table.name)
@@ -78,3 +83,19 @@ class MergeOnce:
         if not self._may_be_replay:
             return merged
         return join_on_key(merged, stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
+
+
+class Printer:
+    """Print the first rows of each batch and a running count, for watching a stream by eye."""
+
+    def __init__(self, rows_shown: int = 50):
+        self._rows_shown = rows_shown
+        self.total = 0
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            count = batch.count()
+            if count:
+                self.total += count
+                batch.show(self._rows_shown, truncate=False)
+                logger.info("batch %d: %d rows, %d so far", batch_id, count, self.total)
