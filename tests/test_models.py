@@ -12,8 +12,8 @@ from tests.comparing import duckdb_over, rows_of
 from tickflow import schemas
 from tickflow.models import clusters, factor, regimes, regression
 from tickflow.models.direction import DirectionModel
-from tickflow.plans import learning
 from tickflow.plans.defaults import TRAINING_END
+from tickflow.plans.learning import queries as learning
 
 
 def bars_from(spark, **returns: np.ndarray):

@@ -10,9 +10,9 @@ import pytest
 from tests.awkward_data import awkward_tables
 from tests.building import at, millis, write_extract
 from tests.comparing import rows_of
-from tickflow.plans.log import approx_hot_keys
-from tickflow.plans.monitoring import approx_distinct_ticks, approx_load_latency
-from tickflow.plans.series import approx_price_quantiles
+from tickflow.plans.log.queries import approx_hot_keys
+from tickflow.plans.monitoring.queries import approx_distinct_ticks, approx_load_latency
+from tickflow.plans.series.queries import approx_price_quantiles
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,7 @@ from tests.building import at, bar, frame, land, message, raw_message, snapshot
 from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.operators.messages import clean_ticks
-from tickflow.plans.streams import stream_throttled_catchup
+from tickflow.plans.streams.queries import stream_throttled_catchup
 from tickflow.sources.warehouse import read_table
 from tickflow.streaming import reports
 from tickflow.streaming.alerts import could_alert

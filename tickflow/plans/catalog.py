@@ -8,7 +8,15 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tickflow.plans import dashboard, learning, log, market, monitoring, producer, series, streams, upkeep
+from tickflow.plans.dashboard import queries as dashboard
+from tickflow.plans.learning import queries as learning
+from tickflow.plans.log import queries as log
+from tickflow.plans.market import queries as market
+from tickflow.plans.monitoring import queries as monitoring
+from tickflow.plans.producer import queries as producer
+from tickflow.plans.series import queries as series
+from tickflow.plans.streams import queries as streams
+from tickflow.plans.upkeep import queries as upkeep
 
 Query = Callable[..., DataFrame]
 
@@ -31,7 +39,7 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL for what ``query`` returns with its default parameters, if SQL can state that."""
-    file = files(query.__module__) / f"{query.__name__}.sql"
+    file = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
     return _expanded(file.read_text("utf-8")) if file.is_file() else None
 
 

@@ -1,104 +1 @@
-"""What the dashboard shows, now and as of past requests."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tickflow.jobs.dashboard import overview, refresh
-from tickflow.operators import dashboard, views
-from tickflow.operators.dashboard import DEFAULT_LOOKBACK, lookback_start
-from tickflow.plans.defaults import AS_OF, LEAD_SYMBOL
-from tickflow.sources.scratch import scratch_path
-from tickflow.sources.warehouse import read_table, read_ticks_after
-
-
-def dashboard_refresh(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, lookback_minutes: int = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Write every panel for one ``as_of``, and sum the written panels up per symbol."""
-    panels = refresh(
-        read_table(spark, data_dir, "price_ticks"),
-        read_table(spark, data_dir, "minute_bars"),
-        read_table(spark, data_dir, "symbol_labels"),
-        scratch_path(spark, "dashboard"),
-        as_of,
-        lookback_minutes,
-    )
-    return overview(panels)
-
-
-def price_tiles(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, lookback_minutes: int = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Latest price and percent change of every symbol, labelled and formatted."""
-    ticks, labels = read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "symbol_labels")
-    return dashboard.price_tiles(ticks, labels, as_of, lookback_minutes)
-
-
-def price_history(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    symbol: str = LEAD_SYMBOL,
-    as_of: datetime = AS_OF,
-    lookback_minutes: int = DEFAULT_LOOKBACK,
-) -> DataFrame:
-    """One symbol's ticks in the lookback, numbered from the oldest."""
-    ticks = read_ticks_after(spark, data_dir, lookback_start(as_of, lookback_minutes))
-    return dashboard.price_history(ticks, symbol=symbol, as_of=as_of, lookback_minutes=lookback_minutes)
-
-
-def trend_and_band(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, lookback_minutes: int = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Trend, price range and padded chart axis of every symbol over the lookback."""
-    ticks = read_ticks_after(spark, data_dir, lookback_start(as_of, lookback_minutes))
-    return dashboard.trend_and_band(ticks, as_of, lookback_minutes)
-
-
-def change_by_lookback(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Change and price range of every symbol for each lookback from 1 to 60 minutes."""
-    return dashboard.change_by_lookback(read_table(spark, data_dir, "price_ticks"), as_of)
-
-
-def recent_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles for every symbol, imitated from its newest 30 stored bars."""
-    return dashboard.recent_candles(read_table(spark, data_dir, "minute_bars"))
-
-
-def recent_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's newest 30 bars, with prices to two decimals."""
-    return dashboard.recent_bar_report(read_table(spark, data_dir, "minute_bars"))
-
-
-def newest_bars(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The newest bars across all symbols, as a spot check."""
-    return dashboard.newest_bars(read_table(spark, data_dir, "minute_bars"), count)
-
-
-def symbol_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted list of symbols, with display names and the span of their data."""
-    ticks, labels = read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "symbol_labels")
-    return dashboard.symbol_directory(ticks, labels)
-
-
-def top_movers(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
-    """The strongest gainers and losers of each hour."""
-    return dashboard.top_movers(read_table(spark, data_dir, "price_ticks"), places)
-
-
-def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's history thinned to at most four ticks per five minutes, keeping its shape."""
-    return dashboard.downsample(read_table(spark, data_dir, "price_ticks"))
-
-
-def tiles_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest price and percent change as of each past dashboard request."""
-    requests = read_table(spark, data_dir, "dashboard_views")
-    return views.tiles_at_view_time(requests, read_table(spark, data_dir, "price_ticks"))
-
-
-def ranges_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, range and mean of the prices in each past request's own lookback."""
-    requests = read_table(spark, data_dir, "dashboard_views")
-    return views.ranges_at_view_time(requests, read_table(spark, data_dir, "price_ticks"))
+"""Named queries about the dashboard, and their SQL statements."""

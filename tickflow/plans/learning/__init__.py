@@ -1,53 +1 @@
-"""Models fitted to the stored bars and ticks."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickflow.models import anomalies, clusters, factor, regimes, regression
-from tickflow.models.direction import DirectionModel
-from tickflow.plans.defaults import LEAD_SYMBOL, TRAINING_END
-from tickflow.sources.warehouse import read_table
-
-
-def symbol_betas(spark: SparkSession, data_dir: str, *, lead_symbol: str = LEAD_SYMBOL) -> DataFrame:
-    """How strongly each symbol's returns follow those of the lead symbol."""
-    return regression.symbol_betas(read_table(spark, data_dir, "minute_bars"), lead_symbol)
-
-
-def next_bar_forecast(spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Each symbol's next mean price, from a model of its own that has seen only earlier bars."""
-    bars = read_table(spark, data_dir, "minute_bars")
-    models = regression.fit_autoregression(bars.where(F.col("window_start") < training_end))
-    return regression.forecast(bars, models, training_end)
-
-
-def direction_classifier(
-    spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END
-) -> DataFrame:
-    """The probability that the next mean price rises, learnt across symbols from earlier bars."""
-    bars = read_table(spark, data_dir, "minute_bars")
-    return DirectionModel.fit(bars.where(F.col("window_start") < training_end)).score(bars, training_end)
-
-
-def symbol_clusters(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
-    """Symbols clustered by volatility and tick rate."""
-    profiles = clusters.symbol_profiles(read_table(spark, data_dir, "minute_bars"))
-    return clusters.cluster_profiles(profiles, k)
-
-
-def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one movement that explains most of all returns, and each symbol's part in it."""
-    return factor.market_factor(read_table(spark, data_dir, "minute_bars"))
-
-
-def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute of every symbol labelled calm or turbulent."""
-    return regimes.volatility_regimes(read_table(spark, data_dir, "minute_bars"))
-
-
-def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each minute of each feed is in tick rate, silence, delay and price."""
-    minutes = anomalies.feed_minutes(read_table(spark, data_dir, "price_ticks"))
-    return anomalies.score_minutes(minutes, anomalies.fit_baselines(minutes))
+"""Named queries about fitted models, and their SQL statements."""

@@ -1,72 +1 @@
-"""Looking into the message log, and reading it in batch."""
-
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tickflow.jobs.quarantine import REJECTED_MESSAGES, quarantine_messages
-from tickflow.jobs.ticks import load_unread
-from tickflow.operators import log_audit, messages, sketches
-from tickflow.sources.warehouse import Warehouse, read_table
-
-logger = logging.getLogger(__name__)
-
-
-def inspect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its place, key and fields, broken ones included."""
-    log = read_table(spark, data_dir, "tick_messages")
-    logger.info("read %d messages", log.count())
-    return messages.inspect(log)
-
-
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that are no valid ticks, each with a reason."""
-    quarantine = Warehouse.scratch(spark).table("rejected_messages", REJECTED_MESSAGES)
-    quarantine_messages(read_table(spark, data_dir, "tick_messages"), quarantine)
-    return quarantine.read().selectExpr(
-        "log_partition", "log_offset", "reason", "length(msg_value) AS value_bytes", "appended_at"
-    )
-
-
-def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message count, volume and offset range per partition and key."""
-    return log_audit.topic_summary(read_table(spark, data_dir, "tick_messages"))
-
-
-def read_from_committed_offsets(spark: SparkSession, data_dir: str, *, group: str = "tick_loader") -> DataFrame:
-    """Load the log from where a consumer group stopped, and commit its new positions."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.commits.append(read_table(spark, data_dir, "consumer_offsets"))
-    log = read_table(spark, data_dir, "tick_messages")
-    return load_unread(log, group, warehouse.commits, warehouse.ticks)
-
-
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader of the log is behind in each partition."""
-    commits = read_table(spark, data_dir, "consumer_offsets")
-    return log_audit.consumer_lag(read_table(spark, data_dir, "tick_messages"), commits)
-
-
-def log_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets, shared or wrong keys and out-of-order ticks per partition."""
-    return log_audit.integrity_audit(read_table(spark, data_dir, "tick_messages"))
-
-
-def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that really occur in the log, to spot schema drift."""
-    return log_audit.field_census(read_table(spark, data_dir, "tick_messages"))
-
-
-def clock_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks whose readable time disagrees with the epoch time that ingest trusts."""
-    return log_audit.clock_mismatches(read_table(spark, data_dir, "tick_messages"))
-
-
-def late_tick_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ticks the bars would lose under different waits for late ones."""
-    return log_audit.late_tick_loss(read_table(spark, data_dir, "tick_messages"))
-
-
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that dominate each hour of the log."""
-    return sketches.hot_keys(read_table(spark, data_dir, "tick_messages"))
+"""Named queries about the message log, and their SQL statements."""

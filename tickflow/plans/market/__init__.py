@@ -1,35 +1 @@
-"""How symbols and assets relate to each other."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tickflow.operators import correlation, market
-from tickflow.plans.defaults import MAIN_QUOTE_ASSET
-from tickflow.sources.warehouse import read_table
-
-
-def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equal-weight index of all symbols, with the number rising and falling each minute."""
-    return market.market_index(read_table(spark, data_dir, "minute_bars"))
-
-
-def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of symbols whose one-minute returns move closely together."""
-    return correlation.correlated_pairs(read_table(spark, data_dir, "minute_bars"))
-
-
-def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols that chains of strong correlation connect."""
-    return correlation.comoving_groups(read_table(spark, data_dir, "minute_bars"))
-
-
-def cross_rate_gaps(spark: SparkSession, data_dir: str, *, asset: str = MAIN_QUOTE_ASSET) -> DataFrame:
-    """Each cross pair's price against the rate implied by the main quote asset."""
-    pairs = read_table(spark, data_dir, "trading_pairs")
-    return market.cross_rate_gaps(pairs, read_table(spark, data_dir, "minute_bars"), asset)
-
-
-def asset_values(spark: SparkSession, data_dir: str, *, asset: str = MAIN_QUOTE_ASSET) -> DataFrame:
-    """Every asset valued in one asset, through the shortest chain of latest prices."""
-    pairs = read_table(spark, data_dir, "trading_pairs")
-    values = market.asset_values(pairs, read_table(spark, data_dir, "price_ticks"), asset)
-    return values.withColumnRenamed("value", f"value_in_{asset.lower()}")
+"""Named queries about the market as a whole, and their SQL statements."""

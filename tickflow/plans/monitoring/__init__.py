@@ -1,63 +1 @@
-"""Whether the feed is alive, timely and plausible."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tickflow.operators import feed_quality, freshness, sketches
-from tickflow.plans.defaults import AS_OF, RETENTION_START
-from tickflow.sources.warehouse import read_table
-
-
-def freshness_check(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """The number of ticks in the last five minutes, and the newest tick time.
-
-    This only reports. ``jobs.health.check_freshness``, behind the ``check-freshness`` command, is
-    what a scheduler calls to get a failure.
-    """
-    return freshness.freshness(read_table(spark, data_dir, "price_ticks"), as_of)
-
-
-def freshness_history(
-    spark: SparkSession, data_dir: str, *, since: datetime = RETENTION_START, as_of: datetime = AS_OF
-) -> DataFrame:
-    """The five-minute health check replayed over a past period."""
-    return freshness.freshness_history(read_table(spark, data_dir, "price_ticks"), since, as_of)
-
-
-def stale_symbols(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Freshness per watched symbol, since one live symbol hides the dead ones from the overall check."""
-    producers = read_table(spark, data_dir, "producers")
-    return freshness.stale_symbols(producers, read_table(spark, data_dir, "price_ticks"), as_of)
-
-
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than a minute in a symbol's ticks."""
-    return feed_quality.feed_gaps(read_table(spark, data_dir, "price_ticks"))
-
-
-def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feeds that look fresh but repeat one price for five minutes or more."""
-    return feed_quality.frozen_prices(read_table(spark, data_dir, "price_ticks"))
-
-
-def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible prices, and prices far from the median of their five minutes."""
-    return feed_quality.price_spikes(read_table(spark, data_dir, "price_ticks"))
-
-
-def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored symbols that aren't listed pairs, and the listed ones they misspell."""
-    pairs = read_table(spark, data_dir, "trading_pairs")
-    return feed_quality.unlisted_symbols(read_table(spark, data_dir, "price_ticks"), pairs)
-
-
-def approx_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delay from quote to stored tick, per five minutes."""
-    return sketches.load_latency(read_table(spark, data_dir, "price_ticks"))
-
-
-def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct ticks and symbols in the lake and the tick table together."""
-    lake, table = read_table(spark, data_dir, "lake_ticks"), read_table(spark, data_dir, "price_ticks")
-    return sketches.distinct_ticks(lake.unionByName(table, allowMissingColumns=True))
+"""Named queries about the health of the feed, and their SQL statements."""

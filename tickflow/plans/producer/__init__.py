@@ -1,53 +1 @@
-"""From quote snapshots to messages, and how well the producers poll."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tickflow import schemas
-from tickflow.functions.symbols import key_text
-from tickflow.jobs.quarantine import REJECTED_QUOTES, quarantine_quotes
-from tickflow.jobs.ticks import backfill_from_quotes
-from tickflow.operators import quotes
-from tickflow.operators.messages import decode
-from tickflow.sources.warehouse import Warehouse, read_table, stream_table
-from tickflow.streaming.producer import Publisher
-from tickflow.streaming.runner import run_together
-
-
-def publish_quotes(spark: SparkSession, data_dir: str, *, partitions: int = 8) -> DataFrame:
-    """Stream the snapshots into a message log, and decode the messages written."""
-    warehouse = Warehouse.scratch(spark)
-    publisher = Publisher(warehouse.log, partitions)
-    snapshots = stream_table(spark, data_dir, "quote_snapshots")
-    producers = read_table(spark, data_dir, "producers")
-    run_together([publisher.start(snapshots, producers, warehouse.checkpoint("publish"))])
-    return decode(publisher.published()).select(
-        "snapshot_id", "quote_pos", key_text("msg_key").alias("key_text"), *schemas.WIRE_TICK.names
-    )
-
-
-def quotes_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill from snapshots through the log and the tick table to stored one-minute bars."""
-    warehouse = Warehouse.scratch(spark)
-    snapshots = read_table(spark, data_dir, "quote_snapshots")
-    backfill_from_quotes(snapshots, read_table(spark, data_dir, "producers"), warehouse)
-    return warehouse.bars.read()
-
-
-def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the snapshots and quotes that cannot be published, each with a reason."""
-    quarantine = Warehouse.scratch(spark).table("rejected_quotes", REJECTED_QUOTES)
-    snapshots = read_table(spark, data_dir, "quote_snapshots")
-    quarantine_quotes(snapshots, read_table(spark, data_dir, "producers"), quarantine)
-    return quarantine.read().drop("fetched_at", "raw_text")
-
-
-def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's normalised watchlist, and how often each symbol was really quoted."""
-    snapshots = read_table(spark, data_dir, "quote_snapshots")
-    return quotes.watchlist_coverage(read_table(spark, data_dir, "producers"), snapshots)
-
-
-def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed and overdue polls per producer."""
-    snapshots = read_table(spark, data_dir, "quote_snapshots")
-    return quotes.poll_health(read_table(spark, data_dir, "producers"), snapshots)
+"""Named queries about the producer, and their SQL statements."""

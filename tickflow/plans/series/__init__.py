@@ -1,68 +1 @@
-"""Price series per symbol at other resolutions, and the indicators drawn over them."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickflow.operators import bars, indicators, sketches
-from tickflow.plans.defaults import RETENTION_START
-from tickflow.sources.warehouse import read_table
-
-
-def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True one-minute candles from the stored ticks."""
-    return bars.ohlc_bars(read_table(spark, data_dir, "price_ticks"))
-
-
-def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minute bars as five-minute, hourly and daily bars."""
-    return bars.roll_up(read_table(spark, data_dir, "minute_bars"))
-
-
-def daily_summary(spark: SparkSession, data_dir: str, *, table_from: datetime = RETENTION_START) -> DataFrame:
-    """Daily prices over the whole history: from the lake at first, then from the tick table."""
-    is_recent = F.col("event_time") >= table_from
-    old = read_table(spark, data_dir, "lake_ticks").where(~is_recent)
-    recent = read_table(spark, data_dir, "price_ticks").where(is_recent)
-    return bars.daily_summary(old.unionByName(recent, allowMissingColumns=True))
-
-
-def fill_bar_gaps(spark: SparkSession, data_dir: str, *, max_age_minutes: int = 60) -> DataFrame:
-    """A regular minute series, with the last price carried into holes for a limited time."""
-    return bars.fill_gaps(read_table(spark, data_dir, "minute_bars"), max_age_minutes)
-
-
-def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly mean prices weighted by how long each price held."""
-    return indicators.time_weighted_price(read_table(spark, data_dir, "price_ticks"))
-
-
-def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 30-minute moving average with two-deviation bands."""
-    return indicators.moving_average_bands(read_table(spark, data_dir, "minute_bars"))
-
-
-def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fast and slow exponential averages, with the trend they signal."""
-    return indicators.exponential_averages(read_table(spark, data_dir, "minute_bars"))
-
-
-def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar relative strength index."""
-    return indicators.relative_strength(read_table(spark, data_dir, "minute_bars"))
-
-
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly realised volatility from one-minute returns."""
-    return indicators.realized_volatility(read_table(spark, data_dir, "minute_bars"))
-
-
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it recovered."""
-    return indicators.max_drawdown(read_table(spark, data_dir, "price_ticks"))
-
-
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily price percentiles from the lake, as a chart range that spikes don't stretch."""
-    return sketches.price_quantiles(read_table(spark, data_dir, "lake_ticks"))
+"""Named queries about price series, and their SQL statements."""

@@ -1,175 +1 @@
-"""The stream jobs, run over the stored log until it is drained."""
-
-import math
-from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickflow import schemas
-from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
-from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT
-from tickflow.sources.warehouse import Warehouse, read_table, stream_table
-from tickflow.streaming import reports
-from tickflow.streaming.catchup import BATCH_REPORTS, catch_up, throttled
-from tickflow.streaming.ingest import Ingest
-from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
-from tickflow.streaming.live import LATEST_PRICES, LIVE_CANDLES
-from tickflow.streaming.replay import deliver, delivery_no
-from tickflow.streaming.runner import run_together
-
-_OUTPUT_COUNTS = ("table_rows", "lake_rows", "bar_rows", "bar_ticks")
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "tick_messages")
-
-
-def _ingested_rows(warehouse: Warehouse) -> DataFrame:
-    """What each row that the three outputs hold at this moment adds to its symbol's counts."""
-    return (
-        warehouse.ticks.read()
-        .selectExpr("symbol", "NULL", "1", "0", "0", "0")
-        .union(warehouse.lake.read().selectExpr("symbol", "dt", "0", "1", "0", "0"))
-        .union(warehouse.bars.read().selectExpr("symbol", "NULL", "0", "0", "1", "n_ticks"))
-        .toDF("symbol", "lake_day", *_OUTPUT_COUNTS)
-    )
-
-
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed tick table, bar table and lake from the log, and count per symbol what each holds."""
-    warehouse = Warehouse.scratch(spark)
-    Ingest.into(warehouse, _messages(spark, data_dir)).run(drain=True)
-    sums = [F.sum(name).alias(name) for name in _OUTPUT_COUNTS]
-    return (
-        _ingested_rows(warehouse)
-        .groupBy("symbol")
-        .agg(*sums, F.count_distinct("lake_day").alias("lake_days"))
-        .select("symbol", "table_rows", "lake_rows", "lake_days", "bar_rows", "bar_ticks")
-    )
-
-
-def stream_ingest_restart(spark: SparkSession, data_dir: str, *, stop_at: datetime = MIDNIGHT) -> DataFrame:
-    """Ingest the log in two runs with a full stop between them, and count what each run added."""
-    warehouse = Warehouse.scratch(spark)
-    changes = []
-    for run_no in deliver(read_table(spark, data_dir, "tick_messages"), [stop_at], warehouse.log):
-        changes.append(_ingested_rows(warehouse).selectExpr(f"{run_no} AS run_no", "-1 AS sign", "*"))
-        Ingest.into(warehouse, warehouse.log.stream()).run(drain=True)
-        changes.append(_ingested_rows(warehouse).selectExpr(f"{run_no} AS run_no", "1 AS sign", "*"))
-    return (
-        reduce(DataFrame.union, changes)
-        .groupBy("run_no", "symbol")
-        .agg(*[F.expr(f"sum(sign * {name}) AS {name}") for name in _OUTPUT_COUNTS])
-        .where(F.greatest(*_OUTPUT_COUNTS) > 0)
-    )
-
-
-def stream_ticks_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every tick of the log to the tick table exactly once."""
-    warehouse = Warehouse.scratch(spark)
-    Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), ticks=warehouse.ticks).run(drain=True)
-    return warehouse.ticks.read().select(*schemas.LOG_POSITION.names, *schemas.TICK.names)
-
-
-def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each one-minute bar to the bar table once it is final."""
-    warehouse = Warehouse.scratch(spark)
-    Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), bars=warehouse.bars).run(drain=True)
-    return warehouse.bars.read()
-
-
-def stream_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every tick of the log in the lake, and describe each day and symbol."""
-    warehouse = Warehouse.scratch(spark)
-    Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), lake=warehouse.lake).run(drain=True)
-    folders = warehouse.lake.read().groupBy("dt", "symbol")
-    return folders.agg(
-        F.count("*").alias("n_ticks"),
-        F.count("source").alias("n_with_source"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-
-
-def stream_late_ticks(
-    spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = DELIVERY_CUTS
-) -> DataFrame:
-    """Replay the log in deliveries, and keep the ticks that came after their bar had closed."""
-    warehouse = Warehouse.scratch(spark)
-    late, checkpoint = warehouse.table("late_ticks", LATE_TICKS), warehouse.checkpoint("late_ticks")
-    for _ in deliver(read_table(spark, data_dir, "tick_messages"), cuts, warehouse.log):
-        run_together([start_bars_with_late_ticks(warehouse.log.stream(), warehouse.bars, late, checkpoint)])
-    return late.read().select(
-        *schemas.LOG_POSITION.names, delivery_no(cuts).alias("delivery_no"), "symbol", "price", "event_time"
-    )
-
-
-def stream_throttled_catchup(
-    spark: SparkSession, data_dir: str, *, batch_limit: int = DEFAULT_BATCH_LIMIT, aim_batches: int = 8
-) -> DataFrame:
-    """Work off the log in bounded batches, and sum up the batch reports per partition.
-
-    The limit is raised if the backlog would otherwise take more than about ``aim_batches``.
-    """
-    warehouse = Warehouse.scratch(spark)
-    backlog = read_table(spark, data_dir, "tick_messages")
-    limit = max(batch_limit, math.ceil(backlog.count() / aim_batches))
-    table = warehouse.table("batch_reports", BATCH_REPORTS)
-    catch_up(throttled(backlog, warehouse.log, limit), warehouse.ticks, table, warehouse.checkpoint("catchup"))
-
-    batch_reports = table.read()
-    sizes = batch_reports.groupBy("batch_id").agg(F.sum("n_messages").alias("size"))
-    n_batches, largest_batch = sizes.agg(F.count("*"), F.max("size")).first()
-    return batch_reports.groupBy("log_partition").agg(
-        F.sum("n_messages").alias("n_messages"),
-        F.sum("n_ticks").alias("n_ticks"),
-        F.max("last_offset").alias("last_offset"),
-        F.lit(n_batches).cast("bigint").alias("n_batches"),
-        F.lit(largest_batch).cast("bigint").alias("largest_batch"),
-    )
-
-
-def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each symbol's current price up to date."""
-    warehouse = Warehouse.scratch(spark)
-    run_together([LATEST_PRICES.start(_messages(spark, data_dir), warehouse)])
-    latest = LATEST_PRICES.table(warehouse).read()
-    return latest.select("symbol", "price", "source", "event_time", "n_ticks")
-
-
-def stream_live_candles(spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = (MIDNIGHT,)) -> DataFrame:
-    """Replay the log in deliveries, revising true candles as more or late ticks arrive."""
-    warehouse = Warehouse.scratch(spark)
-    for _ in deliver(read_table(spark, data_dir, "tick_messages"), cuts, warehouse.log):
-        run_together([LIVE_CANDLES.start(warehouse.log.stream(), warehouse)])
-    return LIVE_CANDLES.table(warehouse).read().drop("opened", "closed", "batch_id")
-
-
-def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each distinct tick once, however often it was sent."""
-    return reports.FIRST_COPIES.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
-
-
-def stream_sliding_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute change and range of every symbol, emitted each minute."""
-    return reports.SLIDING_CHANGE.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
-
-
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of a symbol's activity that five minutes of silence have ended."""
-    return reports.ENDED_SESSIONS.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
-
-
-def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert whenever a price has moved one percent since the last one."""
-    return reports.JUMP_ALERTS.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
-
-
-def stream_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the sources of one symbol disagree, minute by minute."""
-    return reports.SOURCE_SPREAD.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
+"""Named queries about the stream jobs, and their SQL statements."""

@@ -1,130 +1 @@
-"""Keeping the tick table, the bar table and the lake complete and consistent."""
-
-from collections.abc import Sequence
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickflow.functions.times import HOUR, utc_date
-from tickflow.jobs.bars import append_closed, rebuild, repair
-from tickflow.jobs.lake import archive, compact
-from tickflow.jobs.quarantine import OFFENDING_BARS, separate_bars
-from tickflow.jobs.ticks import DISTINCT_TICKS, merge_log, write_without_copies
-from tickflow.operators import copies
-from tickflow.operators.bars import BAR_KEY, reconcile, time_bars
-from tickflow.plans.defaults import AS_OF, LAKE_QUERY_AFTER, LAKE_QUERY_SYMBOLS, MIDNIGHT, RETENTION_START
-from tickflow.sources.warehouse import Warehouse, read_table
-
-
-def backfill_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole bar table from the stored ticks."""
-    bars = Warehouse.scratch(spark).bars
-    rebuild(read_table(spark, data_dir, "price_ticks"), bars)
-    return bars.read()
-
-
-def append_new_bars(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Catch the bar table up from the stored ticks, leaving stored bars as they are."""
-    bars = Warehouse.scratch(spark).bars
-    bars.append(read_table(spark, data_dir, "minute_bars"))
-    added = append_closed(read_table(spark, data_dir, "price_ticks"), bars, as_of)
-    marks = added.selectExpr(*BAR_KEY, "true AS appended")
-    return bars.read().join(marks, BAR_KEY, "left").fillna({"appended": False})
-
-
-def repair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the bar table from the stored ticks, correcting bars that closed too early."""
-    bars = Warehouse.scratch(spark).bars
-    bars.append(read_table(spark, data_dir, "minute_bars"))
-    marks = repair(read_table(spark, data_dir, "price_ticks"), bars).select(*BAR_KEY, "outcome")
-    return bars.read().join(marks, BAR_KEY, "left").fillna({"outcome": "kept"})
-
-
-def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate sound bars from offending ones, and list every rule broken."""
-    warehouse = Warehouse.scratch(spark)
-    offending = warehouse.table("offending_bars", OFFENDING_BARS)
-    separate_bars(read_table(spark, data_dir, "minute_bars"), warehouse.bars, offending)
-    return offending.read().select(*BAR_KEY, F.explode("violations").alias("violation"))
-
-
-def reconcile_bars(spark: SparkSession, data_dir: str, *, since: datetime = RETENTION_START) -> DataFrame:
-    """Compare the stored bars with the ticks behind them."""
-    in_scope = F.col("window_start") >= since
-    ticks = read_table(spark, data_dir, "price_ticks").where(F.col("event_time") >= since)
-    stored = read_table(spark, data_dir, "minute_bars")
-    return reconcile(stored.where(in_scope), time_bars(ticks).where(in_scope))
-
-
-def merge_log_into_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the whole log, adding only the ticks that the tick table lacks."""
-    ticks = Warehouse.scratch(spark).ticks
-    ticks.append(read_table(spark, data_dir, "price_ticks"))
-    added = merge_log(read_table(spark, data_dir, "tick_messages"), ticks)
-    return added.select("log_partition", "log_offset", "symbol", "price", "source", "event_time")
-
-
-def dedupe_stored_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the tick table without the copies that resends and replays left in it."""
-    cleaned = Warehouse.scratch(spark).table("price_ticks", DISTINCT_TICKS)
-    write_without_copies(read_table(spark, data_dir, "price_ticks"), cleaned)
-    return cleaned.read().drop("ingest_ts", "log_partition", "log_offset")
-
-
-def archive_old_ticks(spark: SparkSession, data_dir: str, *, before: datetime = MIDNIGHT) -> DataFrame:
-    """Move finished days from the tick table to the lake, and count what each holds afterwards."""
-    warehouse = Warehouse.scratch(spark)
-    ticks, lake = warehouse.ticks, warehouse.lake
-    ticks.append(read_table(spark, data_dir, "price_ticks"))
-    compact(read_table(spark, data_dir, "lake_ticks").drop("dt"), lake)
-    gained = archive(ticks, lake, before)
-
-    def labelled(rows: DataFrame, store: str) -> DataFrame:
-        return rows.select(utc_date("event_time").alias("dt"), "symbol", F.lit(store).alias("store"))
-
-    return (
-        labelled(lake.read(), "lake")
-        .union(labelled(ticks.read(), "table"))
-        .union(labelled(gained, "gained"))
-        .groupBy("dt", "symbol")
-        .agg(
-            F.expr("count_if(store = 'lake') AS lake_rows"),
-            F.expr("count_if(store = 'table') AS table_rows"),
-            F.expr("count_if(store = 'gained') AS rows_added"),
-        )
-    )
-
-
-def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake as few, time-sorted files per day and symbol, and describe each folder."""
-    lake = Warehouse.scratch(spark).lake
-    compact(read_table(spark, data_dir, "lake_ticks"), lake)
-    folders = lake.read_with_files().groupBy("dt", "symbol")
-    return folders.agg(
-        F.count("*").alias("n_ticks"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.count_distinct("file").alias("n_files"),
-    )
-
-
-def read_lake_range(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    symbols: Sequence[str] = LAKE_QUERY_SYMBOLS,
-    after: datetime = LAKE_QUERY_AFTER,
-) -> DataFrame:
-    """Lay out the lake, then get hourly prices of some symbols from just the folders needed."""
-    lake = Warehouse.scratch(spark).lake
-    compact(read_table(spark, data_dir, "lake_ticks").drop("dt"), lake)
-    return time_bars(lake.read_symbols(symbols, after), HOUR).selectExpr(
-        "symbol", "window_start AS hour_start", "n_ticks", "avg_price", "min_price", "max_price"
-    )
-
-
-def reconcile_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the tick table with the lake, per symbol and hour."""
-    lake = read_table(spark, data_dir, "lake_ticks")
-    return copies.reconcile_lake(read_table(spark, data_dir, "price_ticks"), lake)
+"""Named queries about table upkeep, and their SQL statements."""
