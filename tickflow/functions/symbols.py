@@ -1,5 +1,7 @@
 """Symbols as people type them, and as they appear in message keys."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace(
 
 def normal_form(symbol: ColumnOrName) -> Column:
     """The symbol without surrounding white space, in upper case."""
-    return F.upper(F.btrim(symbol, F.lit(_WHITE_SPACE)))
+    bare = F.btrim(symbol, F.lit(_WHITE_SPACE))
+    # The first call of upper costs each executor seconds for loading Unicode's case tables.
+    is_ascii = F.octet_length(bare) == F.length(bare)
+    return F.when(is_ascii, F.translate(bare, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(bare))
 
 
 def watched_symbols(watchlist: ColumnOrName) -> Column:

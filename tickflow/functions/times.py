@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import ColumnOrName, as_column
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+MINUTE_MICROS = MINUTE // MICROSECOND
+HOUR_MICROS = HOUR // MICROSECOND
+
 # The last millisecond of the year 9999.
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from tickflow import schemas
-from tickflow.operators.bars import with_violations
+from tickflow.operators.bars import offending_bars, sound_bars
 from tickflow.operators.messages import rejected
 from tickflow.operators.quotes import rejected_quotes
 from tickflow.schemas import INT, LONG, STRING, TIMESTAMP
@@ -45,6 +45,5 @@ def quarantine_quotes(snapshots: DataFrame, producers: DataFrame, quarantine: Ta
 
 def separate_bars(bars: DataFrame, sound: ParquetTable, offending: ParquetTable) -> None:
     """Write each bar to exactly one table: ``offending`` if it breaks a rule, else ``sound``."""
-    checked = with_violations(bars)
-    offending.replace(checked.where("size(violations) > 0"))
-    sound.replace(checked.where("size(violations) = 0"))
+    offending.replace(offending_bars(bars))
+    sound.replace(sound_bars(bars))

@@ -11,7 +11,6 @@ from tickflow.operators.copies import surplus, without_copies
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.log_audit import committed_positions
 from tickflow.operators.messages import FIRST_POSITION_ID, as_table_rows, clean_ticks
-from tickflow.operators.series import with_position
 from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import TICKS, ParquetTable, Table
 from tickflow.sources.warehouse import Warehouse
@@ -33,16 +32,17 @@ def merge_log(messages: DataFrame, ticks: Table) -> DataFrame:
     """Append the ticks of the log that the table lacks, judging by content; return them.
 
     This is the way back after a lost checkpoint. A tick that the log has three times and the table
-    once is added twice. Added rows continue the table's serial ids.
+    once is added twice. Added rows continue the table's serial ids in log order, with gaps.
     """
     position = schemas.LOG_POSITION.names
     offered = materialize(clean_ticks(messages).select(*position, *schemas.TICK.names))
     lacking = surplus(offered, ticks.read_around(offered), position)
     serial_ids = ticks.read().where(F.col("tick_id") < FIRST_POSITION_ID)
-    last_id = serial_ids.agg(F.max("tick_id")).first()[0] or 0
-    added = with_position(lacking, "number", position).withColumn("tick_id", F.col("number") + last_id)
-    ticks.append(added.withColumn("processed_at", F.current_timestamp()))
-    return ticks.read().where(F.col("tick_id").between(last_id + 1, FIRST_POSITION_ID - 1))
+    next_id = (serial_ids.agg(F.max("tick_id")).first()[0] or 0) + 1
+    # The order is total, so a task that runs again gives its rows the same ids.
+    stamps = {"tick_id": F.monotonically_increasing_id() + next_id, "processed_at": F.current_timestamp()}
+    ticks.append(lacking.orderBy(*position).withColumns(stamps))
+    return ticks.read().where(F.col("tick_id").between(next_id, FIRST_POSITION_ID - 1))
 
 
 def write_without_copies(ticks: DataFrame, cleaned: ParquetTable) -> None:

@@ -2,16 +2,28 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.prices import is_finite, is_usable, pct_change
-from tickflow.functions.times import DAY, MINUTE, interval_end, interval_no, interval_start, utc_date
+from tickflow.functions.times import (
+    DAY,
+    MINUTE,
+    MINUTE_MICROS,
+    interval_end,
+    interval_no,
+    interval_start,
+    utc_date,
+)
 from tickflow.operators.series import Running, with_running
+from tickflow.operators.summaries import summarize
 
 BAR_KEY = ["symbol", "window_start"]
+_MEASURES = ["avg_price", "min_price", "max_price", "n_ticks"]
 
 # How far two means of the same prices may differ, relatively, through the order of summation.
 MEAN_TOLERANCE = 1e-9
@@ -27,11 +39,6 @@ def bar_measures() -> list[Column]:
     ]
 
 
-def tick_point() -> Column:
-    """A stored tick as a struct whose minimum is the first tick and whose maximum the last."""
-    return F.struct("event_time", "tick_id", "price")
-
-
 def time_bars(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """Mean, extremes and count of the prices per symbol and epoch-aligned interval with ticks."""
     return (
@@ -44,16 +51,14 @@ def time_bars(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
 
 def ohlc_bars(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """True candles: first, highest, lowest and last usable price per symbol and interval."""
-    return (
-        ticks.where(is_usable("price"))
-        .groupBy("symbol", interval_start("event_time", width).alias("window_start"))
-        .agg(
-            F.min(tick_point())["price"].alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max(tick_point())["price"].alias("close_price"),
-            F.count("*").alias("n_ticks"),
-        )
+    window_start = interval_start("event_time", width).alias("window_start")
+    return summarize(ticks.where(is_usable("price")), "symbol", window_start).select(
+        *BAR_KEY,
+        F.col("first.price").alias("open_price"),
+        F.col("high").alias("high_price"),
+        F.col("low").alias("low_price"),
+        F.col("last.price").alias("close_price"),
+        "n_ticks",
     )
 
 
@@ -117,39 +122,50 @@ def fill_gaps(bars: DataFrame, max_age_minutes: int = 60) -> DataFrame:
         slice_by=interval_no("window_start", DAY),
         next_start=Running(F.min, "window_start", ahead=True, exclusive=True),
     )
-    free_minutes = "(unix_micros(next_start) - unix_micros(window_start) - 1) div 60000000"
+    free_minutes = f"(unix_micros(next_start) - unix_micros(window_start) - 1) div {MINUTE_MICROS}"
     last_age = f"CAST(least(coalesce({free_minutes}, 0), {max_age_minutes:d}) AS int)"
     return linked.selectExpr("*", f"explode(sequence(0, {last_age})) AS age_minutes").selectExpr(
         "symbol",
-        "timestamp_micros(unix_micros(window_start) + age_minutes * 60000000L) AS window_start",
+        f"timestamp_micros(unix_micros(window_start) + age_minutes * {MINUTE_MICROS}L) AS window_start",
         "avg_price AS price",
         "age_minutes",
     )
 
 
-def with_violations(bars: DataFrame) -> DataFrame:
-    """Add ``violations``, the names of the rules for one-minute bars that a bar breaks."""
+def _violations() -> dict[str, Column]:
+    """The ways in which a one-minute bar can be unsound. Null means that a rule doesn't apply."""
     finite = _all_finite()
-    excess = F.expr("greatest(min_price - avg_price, avg_price - max_price)")
-    rules = {
-        "off_minute": F.expr("unix_micros(window_start) % 60000000 != 0"),
-        "bad_width": F.expr("unix_micros(window_end) - unix_micros(window_start) != 60000000"),
-        "null_measure": F.expr(
-            "avg_price IS NULL OR min_price IS NULL OR max_price IS NULL OR n_ticks IS NULL"
-        ),
+    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
+    mean, low, high, n_ticks = map(F.col, _MEASURES)
+    excess = F.greatest(low - mean, mean - high)
+    return {
+        "off_minute": start % MINUTE_MICROS != 0,
+        "bad_width": end - start != MINUTE_MICROS,
+        "null_measure": mean.isNull() | low.isNull() | high.isNull() | n_ticks.isNull(),
         "not_finite": ~finite,
-        "no_ticks": F.expr("n_ticks <= 0"),
-        "inverted_range": finite & F.expr("min_price > max_price"),
-        "mean_outside": finite
-        & F.expr("min_price <= max_price")
-        & (excess > MEAN_TOLERANCE * F.abs("avg_price")),
+        "no_ticks": n_ticks <= 0,
+        "inverted_range": finite & (low > high),
+        "mean_outside": finite & (low <= high) & (excess > MEAN_TOLERANCE * F.abs(mean)),
     }
-    broken = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])
-    return bars.withColumn("violations", F.array_compact(broken))
+
+
+def _is_offending() -> Column:
+    return reduce(or_, _violations().values()).eqNullSafe(True)
+
+
+def sound_bars(bars: DataFrame) -> DataFrame:
+    """The bars that keep every rule for one-minute bars."""
+    return bars.where(~_is_offending())
+
+
+def offending_bars(bars: DataFrame) -> DataFrame:
+    """The other bars, each with the names of the rules it breaks in ``violations``."""
+    broken = F.array([F.when(is_broken, name) for name, is_broken in _violations().items()])
+    return bars.where(_is_offending()).withColumn("violations", F.array_compact(broken))
 
 
 def _side(bars: DataFrame, name: str) -> DataFrame:
-    return bars.select(*BAR_KEY, F.struct("avg_price", "min_price", "max_price", "n_ticks").alias(name))
+    return bars.select(*BAR_KEY, F.struct(*_MEASURES).alias(name))
 
 
 def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:

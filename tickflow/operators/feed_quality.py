@@ -1,18 +1,19 @@
-"""Faults in a feed that ingest lets through: silences, frozen prices, spikes and stray symbols."""
+"""Faults in a feed that ingest lets through: silences, spikes and stray symbols."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.prices import is_finite, is_usable
+from tickflow.functions.prices import is_usable
 from tickflow.functions.symbols import normal_form
 from tickflow.functions.times import DAY, MINUTE, interval_no, interval_start, seconds_between
-from tickflow.operators.bars import tick_point
 from tickflow.operators.joins import lookup_join
-from tickflow.operators.series import Running, with_overlap, with_running
+from tickflow.operators.series import Running, with_running
+from tickflow.operators.summaries import summarize
 from tickflow.sources.scratch import materialize
 
+# A feed is one symbol from one source.
 FEED = ["symbol", "source"]
 
 
@@ -22,11 +23,8 @@ def feed_gaps(ticks: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
     No such silence fits inside an interval of that length, so only the first and the last tick of
     each interval have to be put in order.
     """
-    steps = ticks.groupBy("symbol", interval_start("event_time", longer_than).alias("step")).agg(
-        F.min(tick_point()).alias("first"), F.max(tick_point()).alias("last")
-    )
     linked = with_running(
-        steps,
+        summarize(ticks, "symbol", interval_start("event_time", longer_than).alias("step")),
         keys=["symbol"],
         order=["step"],
         slice_by=interval_no("step", DAY),
@@ -42,84 +40,6 @@ def feed_gaps(ticks: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
     ).where(F.col("gap_seconds") > longer_than.total_seconds())
 
 
-def frozen_prices(
-    ticks: DataFrame, at_least: timedelta = 5 * MINUTE, max_pause: timedelta = MINUTE
-) -> DataFrame:
-    """Runs in which a feed repeats one price for ``at_least``, never pausing over ``max_pause``.
-
-    Runs are traced through summaries of steps as long as ``max_pause``. Single ticks matter only in
-    the first and the last step of a long run, to find exactly where it begins and ends.
-    """
-    if at_least < max_pause:
-        raise ValueError("a run must last at least as long as the pause it may contain")
-    step = interval_start("event_time", max_pause).alias("step")
-    ticks = ticks.where(is_finite("price")).select(*FEED, step, tick_point().alias("tick"))
-    runs = _runs_of_steps(ticks, max_pause).where(
-        seconds_between("first_step", "last_step") > (at_least - max_pause).total_seconds()
-    )
-
-    # As a struct, the feed also matches when its source is null.
-    feed = F.struct(*FEED).alias("feed")
-    outer_steps = runs.select(
-        feed, "first_step", "price", "inner_ticks", F.expr("explode(array(first_step, last_step)) AS step")
-    )
-    outer_ticks = materialize(
-        lookup_join(ticks.select(feed, "step", "tick"), outer_steps, ["feed", "step"], "tick.tick_id")
-    )
-    edge = ["feed", "first_step", "step"]
-    other_prices = (
-        outer_ticks.where("tick.price != price")
-        .groupBy(*edge)
-        .agg(F.min("tick").alias("first_other"), F.max("tick").alias("last_other"))
-    )
-    return (
-        lookup_join(outer_ticks, other_prices, edge, "tick.tick_id", "left")
-        .where("coalesce(if(step = first_step, tick > last_other, tick < first_other), true)")
-        .groupBy("feed", "first_step", "inner_ticks")
-        .agg(F.min("tick").alias("first"), F.max("tick.event_time").alias("run_end"), F.count("*").alias("n"))
-        .selectExpr(
-            "first.tick_id AS first_tick_id",
-            "feed.*",
-            "first.price",
-            "first.event_time AS run_start",
-            "run_end",
-            "inner_ticks + n AS n_ticks",
-        )
-        .where(seconds_between("run_start", "run_end") >= at_least.total_seconds())
-    )
-
-
-def _runs_of_steps(ticks: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Runs that span several steps: their first and last step, and the ticks of the steps between."""
-    steps = ticks.groupBy(*FEED, "step").agg(
-        F.min("tick").alias("first"),
-        F.max("tick").alias("last"),
-        F.expr("min(tick.price) = max(tick.price) AS is_flat"),
-        F.count("*").alias("n"),
-    )
-    before = F.lag("last").over(Window.partitionBy(*FEED, "slice").orderBy("step"))
-    pause = seconds_between(before["event_time"], "first.event_time")
-    continues = (before["price"] == F.col("first.price")) & (pause <= max_pause.total_seconds())
-    linked = (
-        with_overlap(steps, "step", DAY, reach=max_pause)
-        .withColumn("continues", F.coalesce(continues, F.lit(False)))
-        .where("is_own")
-        .select(*FEED, "step", "first.price", "n", "continues", "is_flat")
-    )
-    traced = with_running(
-        materialize(linked),
-        keys=FEED,
-        order=["step"],
-        slice_by=interval_no("step", DAY),
-        first_step=Running(F.max, F.expr("if(continues AND is_flat, NULL, step)"), exclusive=True),
-    )
-    return (
-        traced.where("continues")
-        .groupBy(*FEED, "first_step", "price")
-        .agg(F.max("step").alias("last_step"), F.expr("sum(n) - max_by(n, step) AS inner_ticks"))
-    )
-
-
 def price_spikes(
     ticks: DataFrame, width: timedelta = 5 * MINUTE, tolerance: float = 0.02, min_prices: int = 3
 ) -> DataFrame:

@@ -5,14 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE
+from tickflow.functions.times import MICROSECOND, MINUTE
 from tickflow.operators.quotes import watchlists
 from tickflow.operators.series import Running, serial_slice, with_running
 
 MAX_AGE = 5 * MINUTE
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def freshness(ticks: DataFrame, as_of: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
     """One row, also without ticks: how many are younger than ``max_age``, and the newest time."""
@@ -36,14 +34,14 @@ def freshness_history(
     A tick counts from the first check after it was stored until it is too old. Ticks are grouped by
     that span of checks, and only the spans are spread over the checks.
     """
-    step, n_checks = every // _MICROSECOND, (end - start) // every + 1
+    step, n_checks = every // MICROSECOND, (end - start) // every + 1
     origin = F.unix_micros(F.lit(start))
 
     def first_check_from(micros: Column) -> Column:
         return F.least(F.greatest(F.ceil((micros - origin) / step), F.lit(0)), F.lit(n_checks))
 
     stored = first_check_from(F.unix_micros(F.coalesce("processed_at", "event_time")))
-    expired = first_check_from(F.unix_micros("event_time") + max_age // _MICROSECOND)
+    expired = first_check_from(F.unix_micros("event_time") + max_age // MICROSECOND)
     counts = (
         ticks.groupBy(stored.alias("stored"), expired.alias("expired"))
         .count()

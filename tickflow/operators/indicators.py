@@ -1,4 +1,4 @@
-"""Chart indicators per symbol: averages, bands, strength, volatility and drawdown."""
+"""Chart indicators per symbol: averages, bands, strength and volatility."""
 
 import math
 from datetime import timedelta
@@ -7,15 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_usable
-from tickflow.functions.times import DAY, HOUR, MINUTE, interval_no, interval_start
+from tickflow.functions.times import DAY, HOUR, HOUR_MICROS, MICROSECOND, MINUTE, interval_no, interval_start
 from tickflow.operators.bars import BAR_KEY, priced_bars
-from tickflow.operators.joins import lookup_join
 from tickflow.operators.returns import minute_returns
-from tickflow.operators.series import Running, serial_slice, with_overlap, with_running
-from tickflow.sources.scratch import materialize
-
-_MICROSECOND = timedelta(microseconds=1)
-_HOUR_MICROS = HOUR // _MICROSECOND
+from tickflow.operators.series import Running, with_overlap, with_running
 
 # Natural logarithms: how much a term may be scaled up inside a block of a decayed sum, and the
 # decay beyond which even the largest double is lost against the smallest.
@@ -30,7 +25,7 @@ def moving_average_bands(
     frame = (
         Window.partitionBy("symbol", "slice")
         .orderBy(F.unix_micros("window_start"))
-        .rangeBetween(1 - span // _MICROSECOND, 0)
+        .rangeBetween(1 - span // MICROSECOND, 0)
     )
     mean, spread = F.col("moving_avg"), deviations * F.col("deviation")
     return (
@@ -152,7 +147,7 @@ def time_weighted_price(ticks: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
     """
     if max_hold > HOUR:
         raise ValueError("a price can be held for at most an hour")
-    limit = max_hold // _MICROSECOND
+    limit = max_hold // MICROSECOND
     instants = (
         ticks.where(is_usable("price"))
         .groupBy("symbol", "event_time")
@@ -177,7 +172,7 @@ def time_weighted_price(ticks: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
         .selectExpr("*", f"least({next_tick} - last_at, {limit}) AS last_hold")
         .where("is_own")
         .withColumn("hour", interval_no("minute", HOUR))
-        .selectExpr("*", f"least(last_hold, (hour + 1) * {_HOUR_MICROS} - last_at) AS this_hour")
+        .selectExpr("*", f"least(last_hold, (hour + 1) * {HOUR_MICROS} - last_at) AS this_hour")
         .selectExpr(
             "symbol",
             """stack(2, hour, inner_hold + this_hour, inner_value + this_hour * last_price,
@@ -190,71 +185,3 @@ def time_weighted_price(ticks: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
         .groupBy("symbol", F.expr("timestamp_seconds(hour * 3600) AS hour_start"))
         .agg(F.expr("sum(hold) / 1e6 AS covered_seconds"), F.expr("sum(value) / sum(hold) AS weighted_price"))
     )
-
-
-def max_drawdown(ticks: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and the first tick back at that peak."""
-    ticks = ticks.where(is_usable("price")).select(
-        "symbol", "event_time", "tick_id", "price", interval_no("event_time", MINUTE).alias("minute")
-    )
-    candidates = lookup_join(ticks, _possible_trough_minutes(ticks), ["symbol", "minute"], "tick_id")
-    peaked = with_running(
-        materialize(candidates),
-        keys=["symbol", "minute"],
-        order=["event_time", "tick_id"],
-        slice_by=F.struct("event_time", serial_slice("tick_id").alias("part")),
-        peak=Running(F.max, F.greatest("price", "earlier_peak")),
-    )
-    troughs = (
-        peaked.selectExpr("*", "(peak - price) / peak * 100 AS drawdown")
-        .groupBy("symbol")
-        .agg(F.expr("min(struct(-drawdown, event_time, tick_id, price, peak, drawdown)) AS trough"))
-    )
-    recovers = """trough.drawdown > 0 AND price >= trough.peak
-                  AND (event_time, tick_id) > (trough.event_time, trough.tick_id)"""
-    return (
-        lookup_join(ticks, troughs, ["symbol"], "tick_id")
-        .where("price >= trough.peak")
-        .groupBy("symbol", "trough")
-        .agg(
-            F.expr("min(event_time) AS peak_time"),
-            F.expr(f"min(event_time) FILTER (WHERE {recovers}) AS recovered_at"),
-        )
-        .selectExpr(
-            "symbol",
-            "trough.drawdown AS drawdown_pct",
-            "peak_time",
-            "trough.peak AS peak_price",
-            "trough.event_time AS trough_time",
-            "trough.price AS trough_price",
-            "recovered_at",
-        )
-    )
-
-
-def _possible_trough_minutes(ticks: DataFrame) -> DataFrame:
-    """The few minutes per symbol that can hold its deepest fall, each with the peak before it.
-
-    A minute's low certainly comes after the earlier minutes' peak, and possibly after its own high.
-    A minute is ruled out if its possible fall is less than another minute's certain one.
-    """
-    minutes = with_running(
-        ticks.groupBy("symbol", "minute").agg(F.max("price").alias("high"), F.min("price").alias("low")),
-        keys=["symbol"],
-        order=["minute"],
-        slice_by=F.expr("floor(minute / 1440)"),
-        highest=Running(F.max, F.struct("high", "low"), exclusive=True),
-    ).selectExpr(
-        "symbol",
-        "minute",
-        "highest.high AS earlier_peak",
-        "1 - low / highest.high AS certain",
-        "1 - low / greatest(highest.high, high) AS possible",
-    )
-    deepest = minutes.groupBy("symbol").agg(F.expr("greatest(max(certain), 0) AS to_beat"))
-    return (
-        lookup_join(minutes, deepest, ["symbol"], "minute")
-        # A symbol that never falls has its trough in its first minute. The margin absorbs rounding.
-        .where("earlier_peak IS NULL OR (possible > 0 AND possible >= to_beat - 1e-12)")
-        .select("symbol", "minute", "earlier_peak")
-    )

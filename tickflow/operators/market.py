@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_usable
 from tickflow.functions.times import DAY, interval_no
-from tickflow.operators.bars import priced_bars, tick_point
+from tickflow.operators.bars import priced_bars
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.returns import minute_returns
 from tickflow.operators.series import Running, with_running
+from tickflow.operators.summaries import summarize
 from tickflow.sources.scratch import materialize
 
 # Returns no larger than this are rounding noise of an unchanged price.
@@ -67,7 +68,7 @@ def asset_values(pairs: DataFrame, ticks: DataFrame, hub: str) -> DataFrame:
 
     A breadth-first search with one join per hop. Assets that no priced pair connects stay null.
     """
-    rates = ticks.where(is_usable("price")).groupBy("symbol").agg(F.max(tick_point())["price"].alias("rate"))
+    rates = summarize(ticks.where(is_usable("price")), "symbol").selectExpr("symbol", "last.price AS rate")
     links = materialize(
         pairs.join(rates, "symbol").selectExpr(
             "symbol AS via_symbol",

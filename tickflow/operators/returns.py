@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import DAY, MINUTE, interval_no
+from tickflow.functions.times import DAY, MINUTE, MINUTE_MICROS, interval_no
 from tickflow.operators.bars import priced_bars
 from tickflow.operators.series import with_overlap
 
-_MINUTE_MICROS = 60_000_000
-
 
 def with_earlier_minutes(bars: DataFrame, **lags: tuple[str, int]) -> DataFrame:
     """Add, per ``name=(column, minutes)``, that column of the symbol's bar so many minutes earlier.
@@ -21,12 +19,12 @@ def with_earlier_minutes(bars: DataFrame, **lags: tuple[str, int]) -> DataFrame:
 
     def earlier(column: str, minutes: int) -> Column:
         distance = micros - F.unix_micros(F.lag("window_start", minutes).over(series))
-        return F.when(distance == minutes * _MINUTE_MICROS, F.lag(column, minutes).over(series))
+        return F.when(distance == minutes * MINUTE_MICROS, F.lag(column, minutes).over(series))
 
     reach = max(minutes for _, minutes in lags.values()) * MINUTE
     return (
         with_overlap(bars, "window_start", DAY, reach)
-        .withColumn("phase", F.pmod(micros, F.lit(_MINUTE_MICROS)))
+        .withColumn("phase", F.pmod(micros, F.lit(MINUTE_MICROS)))
         .withColumns({name: earlier(*lag) for name, lag in lags.items()})
         .where("is_own")
         .drop("slice", "phase", "is_own")
@@ -51,7 +49,7 @@ def pack_returns(returns: DataFrame, minutes: int) -> DataFrame:
     slot = F.pmod(interval_no("window_start", MINUTE), F.lit(minutes)).cast("int")
     return (
         returns.withColumn("slot", slot)
-        .groupBy("symbol", F.expr(f"unix_micros(window_start) - slot * {_MINUTE_MICROS}L AS origin"))
+        .groupBy("symbol", F.expr(f"unix_micros(window_start) - slot * {MINUTE_MICROS}L AS origin"))
         .agg(F.expr("collect_list(struct(slot, log_return)) AS points"))
         .selectExpr("symbol", "origin", "points.slot AS slots", "points.log_return AS returns")
     )

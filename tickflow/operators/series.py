@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import ColumnOrName, as_column
 from tickflow.functions.times import SECOND, interval_no, whole_seconds
-from tickflow.sources.scratch import checkpoint
+from tickflow.operators.joins import lookup_join
+from tickflow.sources.scratch import materialize
 
 # Slices of a unique serial number, such as an offset or a tick id, hold at most 2**16 rows.
 _SERIAL_SLICE_BITS = 16
@@ -50,6 +51,9 @@ def with_running(
 
     ``slice_by`` must not fall as ``order`` rises. Each slice gets one extra row with the aggregate
     of the slices before it, so a task sees either one slice or one row per slice of a key.
+
+    ``rows`` is read twice, for the slice totals and for the rows themselves. Spark reuses an earlier
+    shuffle only if the measures need all of its columns; materialize other costly input first.
     """
     values = {name: as_column(measure.value) for name, measure in measures.items()}
     sliced = rows.withColumns({"_slice": as_column(slice_by), "_is_row": F.lit(True), **values})
@@ -72,21 +76,31 @@ def with_running(
 
 
 def with_balanced_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a ``slice`` that rises with ``order`` and holds about as many rows as any other.
+    """Add a ``slice`` that rises with ``order``, and a ``place`` that counts up within each slice.
 
-    For orders that have no natural cut. Spark finds the bounds by sampling, so the result is
-    checkpointed to make every later step see the same ones.
+    For orders that have no natural cut. Slices hold about equally many rows. Spark finds their bounds
+    by sampling, so the result is written out to make every later step see the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    added = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(added))
 
 
-def with_position(
-    rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each key from 1 in ``order``, however the rows are distributed."""
+def with_position(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each key from 1 in ``order``, however the rows are distributed.
+
+    The rows are shuffled once. Their places are then shifted by the sizes of the earlier slices.
+    """
     sliced = with_balanced_slices(rows, [*keys, *order])
-    count = Running(F.sum, F.lit(1))
-    return with_running(sliced, keys, order, "slice", **{name: count}).drop("slice")
+    # As a struct, the key also matches where it is null.
+    part = F.struct(*keys, "slice").alias("part")
+    so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice"))
+    shifts = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+        .select(part, (so_far - F.col("last_place")).alias("shift"))
+    )
+    shifted = lookup_join(sliced.select("*", part), shifts, ["part"], "place")
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
 
 
 def with_overlap(rows: DataFrame, time: str, width: timedelta, reach: timedelta) -> DataFrame:

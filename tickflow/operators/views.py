@@ -1,18 +1,24 @@
 """Answering many past dashboard requests at once, each as of its own time.
 
 Joining views to ticks by symbol and time range would pair every view of a busy symbol with all of
-its ticks. Instead, the two edges of each lookback are sorted in among the ticks, and running
-aggregates carry the answers to them. The work grows with ticks plus views.
+its ticks. Instead, each lookback becomes its two *edges*, and the ticks are summed up in *stretches*
+that no edge cuts. Edges are sorted in among the stretches, and running aggregates carry the answers
+to them. The work grows with ticks plus views, and most ticks are merged before any shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_usable, pct_change
-from tickflow.functions.times import MINUTE, interval_no
+from tickflow.functions.times import MINUTE, MINUTE_MICROS, interval_no
+from tickflow.operators.joins import lookup_join
 from tickflow.operators.series import Running, with_running
+from tickflow.operators.summaries import summarize_parts
+from tickflow.sources.scratch import materialize
 
-_LOOKBACK_START = "timestamp_micros(unix_micros(viewed_at) - lookback_minutes * 60000000L)"
+_LOOKBACK_START = f"timestamp_micros(unix_micros(viewed_at) - lookback_minutes * {MINUTE_MICROS}L)"
+
+_STRETCH = ["symbol", "minute", "cuts_before", "instant"]
 
 # At one instant ticks sort before edges: a lookback excludes its start and includes its end.
 _TIMELINE_ORDER = ["event_time", "is_edge"]
@@ -24,39 +30,22 @@ _RANGE_PARTS = {"n": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 _FAN_OUT = 8
 
 
-def _timeline(instants: DataFrame, views: DataFrame) -> DataFrame:
-    """Per-instant tick summaries, and one row for each edge of each view's lookback."""
-    edges = views.selectExpr(
-        "view_id",
-        "symbol",
-        "viewed_at",
-        f"stack(2, false, {_LOOKBACK_START}, true, viewed_at) AS (is_end, event_time)",
-    )
-    return instants.unionByName(edges, allowMissingColumns=True).withColumns(
-        {"is_edge": F.isnotnull("view_id"), "minute": interval_no("event_time", MINUTE)}
-    )
-
-
 def tiles_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     """For each view, the latest price at that time and its change over the view's lookback."""
-    instants = ticks.groupBy("symbol", "event_time").agg(
-        F.expr("struct(event_time, min_by(price, tick_id) AS price) AS first"),
-        F.expr("struct(event_time, max_by(price, tick_id) AS price) AS last"),
-    )
-    edges = with_running(
-        _timeline(instants, views),
+    edges = _edges(views)
+    stretches = summarize_parts(_with_stretch(ticks, edges), *_STRETCH)
+    answered_edges = with_running(
+        _timeline(materialize(stretches.select("symbol", "first.event_time", "first", "last")), edges),
         keys=["symbol"],
         order=_TIMELINE_ORDER,
         slice_by="minute",
         before=Running(F.max, "last"),
         after=Running(F.min, "first", ahead=True),
     ).where("is_edge")
-    answers = edges.groupBy("view_id").agg(
+    answers = answered_edges.groupBy("view_id").agg(
         F.expr("max(before.price) FILTER (WHERE is_end) AS price"),
         F.expr("max(before.event_time) FILTER (WHERE is_end) AS event_time"),
-        F.expr(
-            "max(after.price) FILTER (WHERE NOT is_end AND after.event_time <= viewed_at) AS ref_price"
-        ),
+        F.expr("max(after.price) FILTER (WHERE NOT is_end AND after.event_time <= viewed_at) AS ref_price"),
     )
     return answers.withColumn("pct_change", pct_change("price", "ref_price"))
 
@@ -74,12 +63,20 @@ def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     needed = F.col("event_time").between(
         F.timestamp_micros(F.lit(earliest or 0)), F.timestamp_micros(F.lit(latest or 0))
     )
-    instants = (
-        ticks.where(needed & is_usable("price") & F.isnotnull("symbol"))
-        .selectExpr("symbol", "event_time", "1L AS n", "price AS total", "price AS low", "price AS high")
-        .transform(_combine, "symbol", "event_time")
+    edges = _edges(asked)
+    stretches = materialize(
+        _with_stretch(ticks.where(needed & is_usable("price")), edges)
+        .groupBy(*_STRETCH)
+        .agg(
+            F.min("event_time").alias("event_time"),
+            F.count("*").alias("n"),
+            F.sum("price").alias("total"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
+        .select("symbol", "minute", "event_time", *_RANGE_PARTS)
     )
-    parts = _edge_minutes(instants, asked).unionByName(_whole_minutes(instants, asked, longest or 1))
+    parts = _edge_minutes(stretches, edges).unionByName(_whole_minutes(stretches, asked, longest or 1))
     every_view = parts.unionByName(views.select("view_id"), allowMissingColumns=True)
     return _combine(every_view, "view_id").selectExpr(
         "view_id",
@@ -90,11 +87,41 @@ def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def _edges(views: DataFrame) -> DataFrame:
+    """Two rows per view, whose ``event_time`` is the start and the end of its lookback."""
+    both = f"stack(2, false, {_LOOKBACK_START}, true, viewed_at) AS (is_end, event_time)"
+    return views.selectExpr("view_id", "symbol", "viewed_at", both)
+
+
+def _with_stretch(ticks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``_STRETCH`` columns. No edge lies between two ticks that agree in them.
+
+    The seconds of a minute that hold an edge are the bits of one number, however many edges there
+    are. Within such a second each instant is a stretch; between two of them all ticks form one.
+    """
+    minute = interval_no("event_time", MINUTE).alias("minute")
+    second_bit = F.expr("shiftleft(1L, int(pmod(unix_seconds(event_time), 60)))")
+    cuts = edges.groupBy("symbol", minute).agg(F.bit_or(second_bit).alias("cut_seconds"))
+    cut_seconds = F.col("cut_seconds")
+    return lookup_join(ticks.select("*", minute), cuts, ["symbol", "minute"], "tick_id", "left").withColumns(
+        {
+            "cuts_before": F.bit_count(cut_seconds.bitwiseAND(second_bit - 1)),
+            "instant": F.when(cut_seconds.bitwiseAND(second_bit) != 0, F.col("event_time")),
+        }
+    )
+
+
+def _timeline(stretches: DataFrame, edges: DataFrame) -> DataFrame:
+    return stretches.unionByName(edges, allowMissingColumns=True).withColumns(
+        {"is_edge": F.isnotnull("view_id"), "minute": interval_no("event_time", MINUTE)}
+    )
+
+
 def _combine(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys).agg(*[how(name).alias(name) for name, how in _RANGE_PARTS.items()])
 
 
-def _edge_minutes(instants: DataFrame, views: DataFrame) -> DataFrame:
+def _edge_minutes(stretches: DataFrame, edges: DataFrame) -> DataFrame:
     """Per view and edge, the summary of the part of that minute which lies in the lookback."""
     minute = Window.partitionBy("symbol", "minute").rowsBetween(Window.unboundedPreceding, 0)
     up_to = minute.orderBy(*_TIMELINE_ORDER)
@@ -103,24 +130,25 @@ def _edge_minutes(instants: DataFrame, views: DataFrame) -> DataFrame:
         name: F.when(F.col("is_end"), how(name).over(up_to)).otherwise(how(name).over(beyond))
         for name, how in _RANGE_PARTS.items()
     }
-    edges = _timeline(instants, views).withColumns(inside).where("is_edge")
-    return edges.select("view_id", *_RANGE_PARTS)
+    return _timeline(stretches, edges).withColumns(inside).where("is_edge").select("view_id", *_RANGE_PARTS)
+
 
+def _whole_minutes(stretches: DataFrame, views: DataFrame, longest: int) -> DataFrame:
+    """Per view, the summaries of the fewest aligned blocks that make up its whole minutes.
 
-def _whole_minutes(instants: DataFrame, views: DataFrame, longest: int) -> DataFrame:
-    """Per view, the summaries of the fewest aligned blocks that make up its whole minutes."""
+    Minutes 5 to 25, for example, are the single minutes 5, 6, 7, 24 and 25 and the blocks of eight
+    that start at 8 and 16. The number of blocks grows with the logarithm of the lookback.
+    """
     sizes = [1]
     while sizes[-1] * _FAN_OUT < longest:
         sizes.append(sizes[-1] * _FAN_OUT)
     each_size = F.explode(F.lit(sizes)).alias("size")
-
-    minutes = _combine(instants.withColumn("minute", interval_no("event_time", MINUTE)), "symbol", "minute")
-    blocks = minutes.select("*", each_size).selectExpr("*", "floor(minute / size) AS block")
+    blocks = stretches.select("*", each_size).selectExpr("*", "floor(minute / size) AS block")
 
     # Of the blocks from `start` up to `stop`, take those that no larger block covers. They can only
     # lie near the two ends.
     near_ends = f"array_union(sequence(start, start + {_FAN_OUT}), sequence(stop - {_FAN_OUT}, stop))"
-    sibling = f"(block - pmod(block, {_FAN_OUT}))"
+    first_sibling = f"(block - pmod(block, {_FAN_OUT}))"
     wanted = (
         views.select("*", interval_no("viewed_at", MINUTE).alias("end_minute"), each_size)
         .selectExpr(
@@ -130,7 +158,7 @@ def _whole_minutes(instants: DataFrame, views: DataFrame, longest: int) -> DataF
         )
         .selectExpr("*", f"explode({near_ends}) AS block")
         .where("block >= start AND block < stop")
-        .where(f"{sibling} < start OR {sibling} + {_FAN_OUT} > stop")
+        .where(f"{first_sibling} < start OR {first_sibling} + {_FAN_OUT} > stop")
     )
     key = ["symbol", "size", "block"]
     return wanted.select("view_id", *key).join(_combine(blocks, *key), key).select("view_id", *_RANGE_PARTS)

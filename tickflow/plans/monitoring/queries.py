@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import feed_quality, freshness, sketches
+from tickflow.operators import feed_quality, freshness, frozen, sketches
 from tickflow.plans.defaults import AS_OF, RETENTION_START
 from tickflow.sources.warehouse import read_table
 
@@ -38,7 +38,7 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds that look fresh but repeat one price for five minutes or more."""
-    return feed_quality.frozen_prices(read_table(spark, data_dir, "price_ticks"))
+    return frozen.frozen_prices(read_table(spark, data_dir, "price_ticks"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import bars, indicators, sketches
+from tickflow.operators import bars, drawdown, indicators, sketches
 from tickflow.plans.defaults import RETENTION_START
 from tickflow.sources.warehouse import read_table
 
@@ -60,7 +60,7 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when it recovered."""
-    return indicators.max_drawdown(read_table(spark, data_dir, "price_ticks"))
+    return drawdown.max_drawdown(read_table(spark, data_dir, "price_ticks"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

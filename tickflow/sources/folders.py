@@ -1,11 +1,30 @@
-"""Looking at folders through Hadoop's file API, so that any URI Spark can read will do."""
+"""Folders on any file system that Spark can read: looking into them, and adding files to them."""
 
+import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
 
+# Parquet has checksums of its own, so on mounted disks Hadoop's .crc files only double the number of
+# files. Its success marker means nothing in a folder that is appended to again and again.
+_DATA_FILES_ONLY = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    Hadoop stages output under the attempt number and commits whatever it finds there. A number of
+    its own keeps this write from also committing what a crashed predecessor left behind.
+    """
+    writer = rows.write.mode("append").options(**_DATA_FILES_ONLY)
+    return writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1))
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -77,3 +96,8 @@ class Generations:
     def upcoming(self) -> Folder:
         """An unused folder that supersedes all others once it is marked complete."""
         return self._folder(max(self._numbers(), default=0) + 1)
+
+    def superseded(self) -> list[Folder]:
+        """The folders before the one in force. No new reader opens them, so they can be expired."""
+        in_force = self.current().path
+        return [folder for folder in map(self._folder, self._numbers()) if folder.path < in_force]

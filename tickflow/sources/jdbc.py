@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY, HOUR
-from tickflow.sources.scratch import checkpoint
+from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import Layout, Table, no_rows
 
 logger = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ class JdbcTable(Table):
         except Py4JJavaError:
             # A task that commits and is then lost runs again and collides with its own rows.
             logger.warning("insert into %s failed; retrying with the rows it lacks", self.name)
-            self._insert(checkpoint(self.missing(rows)))
+            self._insert(materialize(self.missing(rows)))
 
     def _create(self) -> None:
         with self._statement() as statement:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.times import utc_date
-from tickflow.sources.folders import Folder
-from tickflow.sources.tables import Layout, Table, appender, no_rows
+from tickflow.session import temporary_settings
+from tickflow.sources.folders import Folder, appender
+from tickflow.sources.tables import Layout, Table, no_rows
 
 LAKE = Layout(
     schemas.columns(schemas.LAKE_TICKS, schemas.LOG_POSITION),
@@ -29,6 +30,9 @@ _FILE_SCHEMA = schemas.columns(LAKE.schema, exact_symbol=schemas.STRING)
 # a hundred-thousandth of the rows and is written by a single task, still in files of bounded size.
 _MAX_SPLIT_FOLDERS = 100_000
 
+# Spark lists each folder in a task of its own unless this says otherwise, and a lake has very many.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _folder_name(symbol: Column) -> Column:
     portable = symbol.rlike(rf"\A{_PORTABLE_SYMBOL}\z")
@@ -112,7 +116,10 @@ class Lake(Table):
         paths = [(self._root / pattern).path for pattern in patterns if self._root.matches(pattern)]
         if not paths:
             return no_rows(self.spark, schemas.columns(LAKE.schema, file=schemas.STRING))
-        files = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self._root.path).parquet(*paths)
+        reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self._root.path)
+        cores = self.spark.sparkContext.defaultParallelism
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(max(cores, 8))}):
+            files = reader.parquet(*paths)
         return files.select(
             # Other writers leave the empty symbol in Spark's folder for null.
             F.coalesce("exact_symbol", "symbol", F.lit("")).alias("symbol"),

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
-from tickflow.sources.folders import Folder
-from tickflow.sources.tables import appender, no_rows
+from tickflow.sources.folders import Folder, appender
+from tickflow.sources.tables import no_rows
 
 DEFAULT_BATCH_LIMIT = 1000
 
@@ -69,6 +69,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": start,
+            # Lets several tasks share a busy partition.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.sources.folders import appender
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,16 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and, unlike a checkpoint, tells later joins the true size.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    appender(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a reliable checkpoint that Spark's cleaner can reclaim."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a block."""

@@ -1,6 +1,5 @@
 """Tables with a key and required columns, and their Parquet form."""
 
-import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tickflow import schemas
 from tickflow.functions.times import utc_date
-from tickflow.sources.folders import Folder, Generations
+from tickflow.sources.folders import Folder, Generations, appender
 
 # Beyond this many days, whole days are read instead of a stretch of each.
 _MAX_TIME_FILTERS = 32
@@ -60,16 +59,6 @@ COMMITS = Layout(
 )
 
 
-def appender(rows: DataFrame) -> DataFrameWriter:
-    """A writer that adds files to a folder.
-
-    Hadoop stages output under the attempt number and commits whatever it finds there. A number of
-    its own keeps this write from also committing what a crashed predecessor left behind.
-    """
-    attempt = secrets.randbelow(2**31 - 1)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -126,7 +115,9 @@ class Table(ABC):
         """Those of ``rows`` whose key isn't stored yet."""
         if not self.exists():
             return rows
-        return join_on_key(rows, self.read_around(rows), self.layout.key, "left_anti")
+        # Imported rows may have no key at all. They match nothing, and would all go to one task.
+        keyed = self.read_around(rows).dropna(how="all", subset=self.layout.key)
+        return join_on_key(rows, keyed, self.layout.key, "left_anti")
 
 
 class ParquetTable(Table):

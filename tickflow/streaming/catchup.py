@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.operators.messages import as_table_rows, valid_ticks, with_reject_reason
 from tickflow.schemas import LONG
-from tickflow.sources.folders import Folder
+from tickflow.sources.folders import Folder, appender
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT, FolderLog
 from tickflow.sources.scratch import cached
-from tickflow.sources.tables import Layout, Table, appender
+from tickflow.sources.tables import Layout, Table
 from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import AppendOnce
 
