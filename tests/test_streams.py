@@ -210,8 +210,10 @@ def test_catching_up_goes_through_the_offsets_in_order_and_can_resume(spark, war
     for waiting in (backlog[:7], backlog):
         stream = throttled(frame(spark, schemas.TICK_MESSAGES, waiting[::-1]), warehouse.log, batch_limit=4)
         catch_up(stream, warehouse.ticks, batch_reports, warehouse.checkpoint("catch_up"))
+        forget_last_commits(warehouse)
 
-    assert rows_of(batch_reports.read()) == [(0, 0, 4, 4, 3), (1, 0, 3, 3, 6), (2, 0, 4, 4, 10), (3, 0, 1, 0, 11)]
+    counts = rows_of(batch_reports.read().drop("started_at"))
+    assert counts == [(0, 0, 4, 4, 3), (1, 0, 3, 3, 6), (2, 0, 4, 4, 10), (3, 0, 1, 0, 11)]
     assert warehouse.ticks.read().count() == 11
 
 

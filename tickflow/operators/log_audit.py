@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType, NumericType
 from tickflow import schemas
 from tickflow.functions.strict_json import evaluated_once, parse_json
 from tickflow.functions.symbols import key_bytes, key_text, utf8_text
-from tickflow.functions.times import MINUTE, SECOND, interval_no, iso_instant
+from tickflow.functions.times import iso_instant
 from tickflow.operators.joins import lookup_join, salted_join
 from tickflow.operators.messages import clean_ticks
 from tickflow.operators.series import Running, serial_slice, with_running
@@ -133,40 +133,55 @@ def integrity_audit(messages: DataFrame) -> DataFrame:
 def late_tick_loss(
     messages: DataFrame, waits_seconds: Sequence[int] = (0, 10, 30, 60, 300, 900)
 ) -> DataFrame:
-    """How many ticks, in how many bars, would arrive after their bar has closed under each wait."""
-    arrivals = (
-        clean_ticks(messages)
-        .groupBy("appended_at", interval_no("event_time", MINUTE).alias("minute"), "symbol")
-        .agg(F.count("*").alias("n"), F.max("ingest_ts").alias("newest"))
-    )
-    # Ticks that arrive together are taken oldest minute first, so none closes another's bar.
-    fronted = with_running(
-        materialize(arrivals),
-        keys=[],
-        order=["appended_at", "minute"],
-        slice_by=interval_no("appended_at", SECOND),
-        front=Running(F.max, "newest"),
-    )
-    lost = {wait: f"lost_{wait:d}" for wait in waits_seconds}
-    bars = fronted.groupBy("symbol", "minute").agg(
-        F.sum("n").alias("n"),
-        *[
-            F.expr(f"sum(n) FILTER (WHERE front >= ((minute + 1) * 60 + {wait}) * 1000) AS {name}")
-            for wait, name in lost.items()
-        ],
+    """How many ticks, in how many bars, would arrive after their bar has closed under each wait.
+
+    A minute closes at one moment for all symbols. Those moments are worked out first, so the ticks
+    are only compared with them and never put in order of arrival.
+    """
+    second = F.unix_seconds("event_time").alias("second")
+    arrivals = materialize(clean_ticks(messages).select("symbol", second, "appended_at"))
+    timed = lookup_join(
+        arrivals.selectExpr("*", "floor(second / 60) AS minute"),
+        _closing_times(arrivals, waits_seconds),
+        keys=["minute"],
+        spread_by=F.struct("symbol", "appended_at"),
+    )
+    bars = timed.groupBy("symbol", "minute").agg(
+        F.count("*").alias("n"),
+        *[F.expr(f"count_if(appended_at > closed_{wait:d}) AS lost_{wait:d}") for wait in waits_seconds],
     )
     per_wait = [
         F.struct(
             F.lit(wait).alias("wait_seconds"),
             F.expr("coalesce(sum(n), 0) AS n_ticks"),
-            F.expr(f"coalesce(sum({name}), 0) AS n_lost"),
-            F.expr(f"count({name}) AS n_bars_hit"),
+            F.expr(f"coalesce(sum(lost_{wait}), 0) AS n_lost"),
+            F.expr(f"count_if(lost_{wait} > 0) AS n_bars_hit"),
         )
-        for wait, name in lost.items()
+        for wait in waits_seconds
     ]
     return bars.agg(F.array(per_wait).alias("per_wait")).select(F.inline("per_wait"))
 
 
+def _closing_times(arrivals: DataFrame, waits_seconds: Sequence[int]) -> DataFrame:
+    """Per ``minute``, ``closed_<wait>``: when the first tick arrived that lies so far past its end."""
+    names = {wait: f"closed_{wait:d}" for wait in waits_seconds}
+    # A tick closes all minutes before the one that holds its time less the wait.
+    reached = (
+        arrivals.groupBy("second")
+        .agg(F.min("appended_at").alias("appended_at"))
+        .withColumn("wait", F.explode(F.lit(sorted({0, *waits_seconds}))))
+        .groupBy(F.expr("floor((second - wait) / 60) AS minute"))
+        .agg(*[F.expr(f"min(if(wait = {wait}, appended_at, NULL)) AS {name}") for wait, name in names.items()])
+    )
+    return with_running(
+        reached,
+        keys=[],
+        order=["minute"],
+        slice_by=serial_slice("minute"),
+        **{name: Running(F.min, name, ahead=True, exclusive=True) for name in names.values()},
+    )
+
+
 def committed_positions(commits: DataFrame) -> DataFrame:
     """The latest commit of each consumer group in each partition, even if it is a rewind."""
     return (
@@ -191,6 +206,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     partitions = messages.select("log_partition").distinct()
     groups = commits.select("consumer_group").distinct()
+    # The report has a row for every group in every partition, also where the group never committed.
     report_rows = salted_join(partitions, groups, keys=[], spread_by="log_partition")
     readers = materialize(report_rows.join(committed_positions(commits), reader, "left").drop("committed_at"))
 

@@ -28,7 +28,8 @@ def encode(wire_ticks: DataFrame) -> DataFrame:
     fields = schemas.WIRE_TICK.names
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     # Spark quotes NaN and the infinities, but on the wire a quoted price is not a number.
-    text = F.regexp_replace(text, ',"price":"(NaN|-?Infinity)"', ',"price":$1')
+    unquoted = F.regexp_replace(text, ',"price":"(NaN|-?Infinity)"', ',"price":$1')
+    text = F.when(is_finite("price"), text).otherwise(unquoted)
     key = F.nullif(F.col("symbol"), F.lit(""))
     encoded = {"msg_key": key.cast("binary"), "msg_value": text.cast("binary")}
     return wire_ticks.withColumns(encoded).drop(*fields)

@@ -50,7 +50,11 @@ def check_quotes(snapshots: DataFrame, producers: DataFrame) -> DataFrame:
     settings = producers.select("producer_id", "source", watched_symbols("watchlist").alias("watched"))
     polled = lookup_join(snapshots.distinct(), settings, ["producer_id"], "snapshot_id", "left")
     parsed = polled.withColumn("quotes", evaluated_once(_quotes("payload"))).withColumns(
-        {"fault": F.expr(_SNAPSHOT_FAULT), "elements": F.from_json("payload", "array<string>")}
+        {
+            "fault": F.expr(_SNAPSHOT_FAULT),
+            "elements": F.from_json("payload", "array<string>"),
+            "time_text": iso_text("fetched_at"),
+        }
     )
     quotes = parsed.selectExpr("*", "posexplode_outer(if(fault IS NULL, quotes, NULL)) AS (pos, quote)")
     # Read as text, a bare NaN or Infinity comes back wrapped in quotes.
@@ -63,6 +67,7 @@ def check_quotes(snapshots: DataFrame, producers: DataFrame) -> DataFrame:
             "coalesce(pos, -1) AS quote_pos",
             "producer_id",
             "fetched_at",
+            "time_text",
             "source",
             "symbol",
             "price",
@@ -77,14 +82,14 @@ def quote_messages(snapshots: DataFrame, producers: DataFrame) -> DataFrame:
     wire_ticks = (
         check_quotes(snapshots, producers)
         .where("reason IS NULL")
-        .withColumns({"event_time": iso_text("fetched_at"), "ingest_ts": F.unix_millis("fetched_at")})
+        .withColumns({"event_time": F.col("time_text"), "ingest_ts": F.unix_millis("fetched_at")})
     )
     return encode(wire_ticks.select("snapshot_id", "quote_pos", "fetched_at", *schemas.WIRE_TICK.names))
 
 
 def rejected_quotes(snapshots: DataFrame, producers: DataFrame) -> DataFrame:
     """The snapshots and quotes that ``quote_messages`` skips, with reason and raw text."""
-    return check_quotes(snapshots, producers).where("reason IS NOT NULL").drop("source", "price")
+    return check_quotes(snapshots, producers).where("reason IS NOT NULL").drop("time_text", "source", "price")
 
 
 def watchlists(producers: DataFrame) -> DataFrame:

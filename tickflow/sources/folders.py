@@ -1,6 +1,9 @@
 """Folders on any file system that Spark can read: looking into them, and adding files to them."""
 
 import secrets
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -37,7 +40,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -71,6 +74,16 @@ class Folder:
             file_system, path = (self / _COMPLETE_MARKER)._resolve()
             file_system.create(path).close()
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator["Folder"]:
+        """A subfolder with a new, random name, which is removed when the block ends."""
+        made_here = self / f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield made_here
+        finally:
+            file_system, path = made_here._resolve()
+            file_system.delete(path, True)
+
 
 @dataclass(frozen=True)
 class Generations:

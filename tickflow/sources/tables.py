@@ -7,13 +7,14 @@ from datetime import UTC, date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
 from tickflow.functions.times import utc_date
 from tickflow.sources.folders import Folder, Generations, appender
+from tickflow.sources.scratch import cached
 
 # Beyond this many days, whole days are read instead of a stretch of each.
 _MAX_TIME_FILTERS = 32
@@ -81,7 +82,7 @@ class Table(ABC):
 
     @abstractmethod
     def exists(self) -> bool:
-        """Whether anything was ever written."""
+        """Whether there is anything stored to read."""
 
     @abstractmethod
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -91,6 +92,14 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is missing."""
 
+    def append_and_count(self, rows: DataFrame) -> int:
+        """Add ``rows``, computing them only once, and return their number. No rows leave no trace."""
+        with cached(rows):
+            count = rows.count()
+            if count:
+                self.append(rows)
+        return count
+
     def read_after(self, instant: datetime) -> DataFrame:
         """The rows whose time is strictly after ``instant``."""
         return self.read().where(F.col(self.layout.time) > instant)
@@ -133,7 +142,7 @@ class ParquetTable(Table):
         self._generations = Generations(Folder(spark, path))
 
     def exists(self) -> bool:
-        return (self._generations.current() / "rows").exists()
+        return self._generations.current().matches("rows/{dt=*,part-*}")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         return self._read(None if days is None else F.col("dt").isin(list(days)))
@@ -145,6 +154,14 @@ class ParquetTable(Table):
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self._generations.current() / "rows")
 
+    def append_and_count(self, rows: DataFrame) -> int:
+        if self.layout.time is None:
+            return super().append_and_count(rows)
+        # A write by day makes no file without a row, so it needs no count in advance.
+        written = Observation()
+        self.append(rows.observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
         generation = self._generations.upcoming()
@@ -164,7 +181,7 @@ class ParquetTable(Table):
         return len((self._generations.current() / "changes").names("revision=*"))
 
     def compact(self) -> None:
-        """Fold all upserts into the table, so that reading it is a plain scan again."""
+        """Fold all upserts in and merge small files, so that reading the table is a plain scan again."""
         self.replace(self.read())
 
     def _read(self, day_filter: Column | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.operators.messages import as_table_rows, valid_ticks, with_reject_reason
-from tickflow.schemas import LONG
+from tickflow.schemas import LONG, TIMESTAMP
 from tickflow.sources.folders import Folder, appender
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT, FolderLog
 from tickflow.sources.scratch import cached
@@ -18,8 +18,16 @@ from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import AppendOnce
 
 BATCH_REPORTS = Layout(
-    schemas.columns(batch_id=LONG, log_partition=LONG, n_messages=LONG, n_ticks=LONG, last_offset=LONG),
+    schemas.columns(
+        batch_id=LONG,
+        log_partition=LONG,
+        n_messages=LONG,
+        n_ticks=LONG,
+        last_offset=LONG,
+        started_at=TIMESTAMP,
+    ),
     key=("batch_id", "log_partition"),
+    time="started_at",
 )
 
 # A batch is cut into several segments, to be read side by side, only if each gets about this many.
@@ -61,11 +69,13 @@ def catch_up(messages: DataFrame, ticks: Table, reports: Table, checkpoint: str)
     def load(checked: DataFrame, batch_id: int) -> None:
         with cached(checked):
             write_ticks(as_table_rows(valid_ticks(checked)), batch_id)
-            report = checked.groupBy("log_partition").agg(
+            report = checked.groupBy("started_at", "log_partition").agg(
                 F.count("*").alias("n_messages"),
                 F.count_if(F.isnull("reason")).alias("n_ticks"),
                 F.max("log_offset").alias("last_offset"),
             )
             write_report(report.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    run_together([start(with_reject_reason(messages).drop("msg_key", "msg_value"), load, checkpoint)])
+    # In a stream the current time is that of the batch, and stays the same when the batch is repeated.
+    stamped = with_reject_reason(messages).withColumn("started_at", F.current_timestamp())
+    run_together([start(stamped.drop("msg_key", "msg_value"), load, checkpoint)])

@@ -60,12 +60,15 @@ class _Splitter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         deciding, latest = self._last_two_fronts or self._stored_fronts(batch_id)
+        is_late = F.unix_millis(interval_end("tick.event_time", MINUTE)) <= deciding - self._wait_millis
         with cached(batch):
-            ticks = batch.where("tick IS NOT NULL").select("tick.*")
-            newest = ticks.agg(F.max("ingest_ts")).first()[0] or 0
-            is_late = F.unix_millis(interval_end("event_time", MINUTE)) <= deciding - self._wait_millis
-            self._write_bars(batch.where("bar IS NOT NULL").select("bar.*"), batch_id)
-            self._write_late(ticks.where(is_late), batch_id)
+            newest, n_bars, n_late = batch.agg(
+                F.zeroifnull(F.max("tick.ingest_ts")), F.count("bar"), F.count_if(is_late)
+            ).first()
+            if n_bars:
+                self._write_bars(batch.where("bar IS NOT NULL").select("bar.*"), batch_id)
+            if n_late:
+                self._write_late(batch.where(is_late).select("tick.*"), batch_id)
         if newest > latest:
             one_row = batch.sparkSession.range(0, 1, numPartitions=1)
             self._fronts.append(one_row.selectExpr(f"{batch_id} AS batch_id", f"{newest} AS newest"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.times import duration_text
 from tickflow.session import temporary_settings
+from tickflow.sources.scratch import scratch_block
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -23,11 +24,17 @@ def start(
     """Feed ``rows`` to ``sink``, resuming from ``checkpoint``.
 
     A batch starts ``every`` so often. With None, the stream works off what is waiting and ends.
+    Whatever the sink materializes is removed after each batch.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(batch.sparkSession):
+            sink(batch, batch_id)
+
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
     with temporary_settings(rows.sparkSession, _STREAM_SETTINGS):
-        return writer.foreachBatch(sink).trigger(**trigger).start()
+        return writer.foreachBatch(write).trigger(**trigger).start()
 
 
 def run_together(queries: Iterable[StreamingQuery]) -> None:

@@ -6,7 +6,6 @@ for every start.
 """
 
 import logging
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,8 +16,6 @@ from tickflow.sources.tables import ParquetTable, Table, join_on_key
 
 logger = logging.getLogger(__name__)
 
-_ROWS_PER_TASK = 100_000
-
 
 class AppendOnce:
     """Append each batch to a table, leaving out rows whose key is already stored.
@@ -32,20 +29,18 @@ class AppendOnce:
         self._may_overlap = table.exists()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        written = self._append_missing(batch) if self._may_overlap else self._table.append_and_count(batch)
+        if written:
+            logger.info("batch %d: wrote %d rows to %s", batch_id, written, self._table.name)
+
+    def _append_missing(self, batch: DataFrame) -> int:
         with cached(batch):
             offered = batch.count()
-            if offered and self._may_overlap:
-                with cached(self._table.missing(batch)) as missing:
-                    count = missing.count()
-                    self._append(missing, count, batch_id)
-                self._may_overlap = count < offered
-            else:
-                self._append(batch, offered, batch_id)
-
-    def _append(self, rows: DataFrame, count: int, batch_id: int) -> None:
-        if count:
-            self._table.append(rows.coalesce(math.ceil(count / _ROWS_PER_TASK)))
-            logger.info("batch %d: wrote %d rows to %s", batch_id, count, self._table.name)
+            if not offered:
+                return 0
+            written = self._table.append_and_count(self._table.missing(batch))
+        self._may_overlap = written < offered
+        return written
 
 
 class MergeOnce:
