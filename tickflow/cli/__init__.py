@@ -8,12 +8,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tickflow.cli import commands
 from tickflow.cli.options import add_keyword_options, keyword_values, name_and_value, show_or_write
 from tickflow.cli.site import Site
 from tickflow.jobs.health import StaleFeedError
 from tickflow.plans.catalog import named_queries, public_functions
 from tickflow.session import build_session
+from tickflow.sources.scratch import scratch_block
 
 logger = logging.getLogger("tickflow")
 
@@ -46,18 +49,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    options = keyword_values(arguments, arguments.function)
+    if arguments.command == "query":
+        show_or_write(arguments.function(spark, arguments.data_dir, **options), arguments.output)
+    else:
+        arguments.function(Site(spark, arguments.data_dir, **keyword_values(arguments, Site)), **options)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"tickflow {arguments.command}", dict(arguments.conf))
-    options = keyword_values(arguments, arguments.function)
-    if arguments.command == "query":
-        show_or_write(arguments.function(spark, arguments.data_dir, **options), arguments.output)
-        return 0
     try:
-        arguments.function(Site(spark, arguments.data_dir, **keyword_values(arguments, Site)), **options)
+        with scratch_block(spark):
+            _run(spark, arguments)
     except StaleFeedError as alert:
         logger.error("%s", alert)
         return 1

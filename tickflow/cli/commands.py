@@ -28,7 +28,7 @@ from tickflow.streaming.windows import WAIT
 def publish(site: Site, *, partitions: int = 8, every: timedelta = 2 * SECOND, drain: bool = False) -> None:
     """Publish landed quote snapshots to the message log, and to the topic if there is one."""
     publisher = Publisher(site.warehouse.log, partitions, mirror=site.broker)
-    snapshots = stream_table(site.spark, site.data_dir, "quote_snapshots")
+    snapshots = stream_table(site.spark, site.data_dir, "quote_snapshots", site.files_per_batch)
     checkpoint = site.warehouse.checkpoint("publish")
     run_together([publisher.start(snapshots, site.read("producers"), checkpoint, None if drain else every)])
 
@@ -39,15 +39,18 @@ def ingest(
     wait: timedelta = WAIT,
     table_interval: timedelta = TABLE_INTERVAL,
     lake_interval: timedelta = LAKE_INTERVAL,
+    keep_rejected: bool = False,
     drain: bool = False,
 ) -> None:
     """Clean the message stream into the tick table, the bar table and the lake."""
+    rejected = site.warehouse.table("rejected_messages", quarantine.REJECTED_MESSAGES)
     Ingest(
         site.message_stream(),
         site.warehouse.checkpoint("ingest"),
         ticks=site.ticks,
         bars=site.bars,
         lake=site.lake,
+        quarantine=rejected if keep_rejected else None,
         wait=wait,
         table_interval=table_interval,
         lake_interval=lake_interval,
@@ -201,3 +204,16 @@ def archive(site: Site, *, before: datetime | None = None) -> None:
 def compact_lake(site: Site, *, output: str) -> None:
     """Write the lake to a new place as few, time-sorted files."""
     lake.compact(site.read("lake_ticks"), Lake(site.spark, output))
+
+
+def compact_tables(site: Site) -> None:
+    """Rewrite the tick table and the bar table as few files. Stop ingest first."""
+    warehouse = site.folder_tables()
+    for table in (warehouse.ticks, warehouse.bars):
+        table.compact()
+
+
+def list_superseded(site: Site) -> None:
+    """Print the folders that rewrites have replaced, for a retention policy to expire."""
+    for path in site.warehouse.superseded_paths():
+        print(path)

@@ -27,6 +27,7 @@ class Site:
     kafka_servers: str | None = None
     topic: str = "price-ticks"
     batch_limit: int = DEFAULT_BATCH_LIMIT
+    files_per_batch: int | None = None
     jdbc_url: str | None = None
     jdbc_properties_file: str | None = None
     lake_uri: str | None = None
@@ -75,7 +76,7 @@ class Site:
     def message_stream(self, start: str = "earliest") -> DataFrame:
         if self.broker:
             return self.broker.stream(self.batch_limit, start)
-        return stream_table(self.spark, self.data_dir, "tick_messages")
+        return stream_table(self.spark, self.data_dir, "tick_messages", self.files_per_batch)
 
     def _table(self, name: str, layout: Layout) -> Table:
         if not self.jdbc_url:

@@ -1,13 +1,14 @@
-"""Whether ticks are arriving: now, at past check times, and for each watched symbol."""
+"""Whether ticks are arriving: now, in the past, for each watched symbol and for each viewer."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MICROSECOND, MINUTE
+from tickflow.functions.times import MICROSECOND, MINUTE, MINUTE_MICROS, interval_no, seconds_between
 from tickflow.operators.quotes import watchlists
 from tickflow.operators.series import Running, serial_slice, with_running
+from tickflow.sources.scratch import materialize
 
 MAX_AGE = 5 * MINUTE
 
@@ -66,6 +67,44 @@ def freshness_history(
     )
 
 
+def outages(ticks: DataFrame, start: datetime, end: datetime, share: float = 0.1) -> DataFrame:
+    """The stretches of whole minutes from ``start`` to ``end`` in which the table all but stood still.
+
+    A minute is quiet if it has at most ``share`` of the period's mean ticks per minute. Quiet by the
+    ticks' own times means 'feed_down': those prices are lost. Quiet only by load time means
+    'storage_stalled': prices were quoted, and stored later.
+    """
+    n_minutes, origin = (end - start) // MINUTE, F.unix_micros(F.lit(start))
+    minute_no = F.floor((F.unix_micros("time") - origin) / MINUTE_MICROS).alias("minute_no")
+    minutes = materialize(
+        ticks.selectExpr("stack(2, event_time, 1, 0, processed_at, 0, 1) AS (time, quoted, stored)")
+        .select(minute_no, "quoted", "stored")
+        .where(F.col("minute_no").between(0, n_minutes - 1))
+        .union(ticks.sparkSession.range(n_minutes).selectExpr("id", "0", "0"))
+        .groupBy("minute_no")
+        .agg(F.sum("quoted").alias("n_quoted"), F.sum("stored").alias("n_stored"))
+    )
+    quiet = minutes.agg(F.avg("n_quoted") * share).scalar()
+    cause = F.when(F.col("n_quoted") <= quiet, "feed_down").when(F.col("n_stored") <= quiet, "storage_stalled")
+    numbered = with_running(
+        minutes.withColumn("cause", cause).where("cause IS NOT NULL"),
+        keys=["cause"],
+        order=["minute_no"],
+        slice_by=serial_slice("minute_no"),
+        quiet_no=Running(F.sum, F.lit(1)),
+    )
+    return (
+        numbered.groupBy("cause", F.expr("minute_no - quiet_no AS stretch"))
+        .agg(
+            F.timestamp_micros(origin + F.min("minute_no") * MINUTE_MICROS).alias("outage_start"),
+            F.timestamp_micros(origin + (F.max("minute_no") + 1) * MINUTE_MICROS).alias("outage_end"),
+            F.sum("n_quoted").alias("n_quoted"),
+            F.sum("n_stored").alias("n_stored"),
+        )
+        .drop("stretch")
+    )
+
+
 def stale_symbols(
     producers: DataFrame, ticks: DataFrame, as_of: datetime, max_age: timedelta = MAX_AGE
 ) -> DataFrame:
@@ -82,3 +121,29 @@ def stale_symbols(
         "coalesce(recent, 0) AS n_recent",
         "CASE WHEN recent > 0 THEN 'fresh' WHEN recent = 0 THEN 'stale' ELSE 'never' END AS status",
     )
+
+
+def stale_views(views: DataFrame, ticks: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
+    """The dashboard requests for a symbol of which no tick had been stored for ``max_age`` or ever.
+
+    Such a pause doesn't fit inside an interval of that length, so only each interval's first and
+    last load time are sorted in among the requests. A tick without a load time goes by its own.
+    """
+    stored_at = F.coalesce("processed_at", "event_time")
+    loads = (
+        ticks.groupBy("symbol", interval_no(stored_at, max_age))
+        .agg(F.array(F.min(stored_at), F.max(stored_at)).alias("ends"))
+        .select("symbol", F.explode("ends").alias("time"))
+    )
+    requests = views.where("symbol IS NOT NULL").selectExpr("symbol", "viewed_at AS time", "view_id")
+    answered = with_running(
+        loads.unionByName(requests, allowMissingColumns=True),
+        keys=["symbol"],
+        order=["time", "view_id"],
+        slice_by=interval_no("time", MINUTE),
+        last_stored_at=Running(F.max, F.expr("if(view_id IS NULL, time, NULL)")),
+    ).withColumn("age_seconds", seconds_between("last_stored_at", "time"))
+    is_stale = F.isnull("age_seconds") | (F.col("age_seconds") >= max_age.total_seconds())
+    return answered.where(F.isnotnull("view_id") & is_stale).selectExpr(
+        "view_id", "symbol", "time AS viewed_at", "last_stored_at", "age_seconds"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType, NumericType
 from tickflow import schemas
 from tickflow.functions.strict_json import evaluated_once, parse_json
 from tickflow.functions.symbols import key_bytes, key_text, utf8_text
-from tickflow.functions.times import iso_instant
+from tickflow.functions.times import HOUR, interval_no, iso_instant
 from tickflow.operators.joins import lookup_join, salted_join
 from tickflow.operators.messages import clean_ticks
 from tickflow.operators.series import Running, serial_slice, with_running
@@ -191,6 +191,25 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     )
 
 
+def consumer_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group back in a partition, so that it read ``n_offsets`` again."""
+    positions = commits.groupBy("consumer_group", "log_partition", "committed_at").agg(
+        F.max("next_offset").alias("next_offset")
+    )
+    linked = with_running(
+        positions,
+        keys=["consumer_group", "log_partition"],
+        order=["committed_at"],
+        slice_by=interval_no("committed_at", HOUR),
+        previous=Running(F.max, F.struct("committed_at", "next_offset"), exclusive=True),
+    )
+    return linked.where("next_offset < previous.next_offset").selectExpr(
+        *positions.columns,
+        "previous.next_offset AS previous_offset",
+        "previous.next_offset - next_offset AS n_offsets",
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The number and the oldest of the messages that each group has yet to read in each partition.
 

@@ -47,6 +47,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.consumer_lag(read_table(spark, data_dir, "tick_messages"), commits)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a reader of the log went back and how far, which explains copies in what it wrote."""
+    return log_audit.consumer_rewinds(read_table(spark, data_dir, "consumer_offsets"))
+
+
 def log_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets, shared or wrong keys and out-of-order ticks per partition."""
     return log_audit.integrity_audit(read_table(spark, data_dir, "tick_messages"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import correlation, market
+from tickflow.operators import correlation, market, venues
 from tickflow.plans.defaults import MAIN_QUOTE_ASSET
 from tickflow.sources.warehouse import read_table
 
@@ -12,6 +12,11 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_index(read_table(spark, data_dir, "minute_bars"))
 
 
+def consolidated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per symbol and minute: the median across its sources, which no single one can skew."""
+    return venues.consolidated_prices(read_table(spark, data_dir, "price_ticks"))
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of symbols whose one-minute returns move closely together."""
     return correlation.correlated_pairs(read_table(spark, data_dir, "minute_bars"))

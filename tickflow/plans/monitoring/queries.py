@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import feed_quality, freshness, frozen, sketches
+from tickflow.operators import feed_quality, freshness, frozen, sketches, venues
 from tickflow.plans.defaults import AS_OF, RETENTION_START
 from tickflow.sources.warehouse import read_table
 
@@ -25,12 +25,30 @@ def freshness_history(
     return freshness.freshness_history(read_table(spark, data_dir, "price_ticks"), since, as_of)
 
 
+def feed_outages(
+    spark: SparkSession, data_dir: str, *, since: datetime = RETENTION_START, as_of: datetime = AS_OF
+) -> DataFrame:
+    """When the tick table stood still, and whether the feed or the storing was at fault."""
+    return freshness.outages(read_table(spark, data_dir, "price_ticks"), since, as_of)
+
+
 def stale_symbols(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Freshness per watched symbol, since one live symbol hides the dead ones from the overall check."""
     producers = read_table(spark, data_dir, "producers")
     return freshness.stale_symbols(producers, read_table(spark, data_dir, "price_ticks"), as_of)
 
 
+def stale_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard requests that showed an old price or none, to see whom an outage affected."""
+    requests = read_table(spark, data_dir, "dashboard_views")
+    return freshness.stale_views(requests, read_table(spark, data_dir, "price_ticks"))
+
+
+def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's hourly volume, faults and distance from the others, to decide which to trust."""
+    return venues.source_scorecard(read_table(spark, data_dir, "price_ticks"))
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than a minute in a symbol's ticks."""
     return feed_quality.feed_gaps(read_table(spark, data_dir, "price_ticks"))

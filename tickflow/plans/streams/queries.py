@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.jobs.quarantine import REJECTED_MESSAGES
 from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT
 from tickflow.sources.warehouse import Warehouse, read_table, stream_table
@@ -96,6 +97,19 @@ def stream_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set invalid messages aside as they arrive, and count them per partition and reason."""
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table("rejected_messages", REJECTED_MESSAGES)
+    Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), quarantine=table).run(drain=True)
+    faults = table.read().groupBy("log_partition", "reason")
+    return faults.agg(
+        F.count("*").alias("n_messages"),
+        F.min("appended_at").alias("first_seen"),
+        F.max("appended_at").alias("last_seen"),
+    )
+
+
 def stream_late_ticks(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = DELIVERY_CUTS
 ) -> DataFrame:

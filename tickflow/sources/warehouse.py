@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
-from tickflow.sources.folders import Folder
+from tickflow.sources.folders import Folder, Generations
 from tickflow.sources.lake import Lake
 from tickflow.sources.message_log import FolderLog, stream_parquet
 from tickflow.sources.scratch import scratch_path
@@ -40,6 +40,11 @@ class Warehouse:
     def checkpoint(self, job: str) -> str:
         return f"{self.checkpoint_root or self.path('checkpoints')}/{job}"
 
+    def superseded_paths(self) -> list[str]:
+        """The earlier versions of tables and dashboard panels, which no new reader will open."""
+        root = Folder(self.spark, self.root)
+        return [folder.path for name in root.names() for folder in Generations(root / name).superseded()]
+
     @property
     def log(self) -> FolderLog:
         return FolderLog(self.spark, self.path("tick_messages"))
@@ -97,12 +102,14 @@ def read_ticks_after(spark: SparkSession, data_dir: str, instant: datetime) -> D
     return read_table(spark, data_dir, "price_ticks").where(F.col("event_time") > instant)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The message log or the landed snapshots of a data folder, as a stream."""
     place = _locate(spark, data_dir, name)
     if isinstance(place, Table):
         raise ValueError(f"{name} is changed in place and cannot be read as a stream")
-    return stream_parquet(spark, place, schemas.BY_TABLE[name])
+    return stream_parquet(spark, place, schemas.BY_TABLE[name], files_per_batch)
 
 
 def run_sql(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.times import MINUTE, SECOND
-from tickflow.operators.messages import as_table_rows, clean_ticks
+from tickflow.operators.messages import as_table_rows, clean_ticks, rejected
 from tickflow.sources.tables import Table
 from tickflow.sources.warehouse import Warehouse
 from tickflow.streaming.runner import run_together, start
@@ -28,7 +28,8 @@ class Ingest:
     ``messages`` is a stream from a ``FolderLog`` or a ``KafkaTopic``. ``ticks`` and ``bars`` are a
     ``ParquetTable`` or a ``JdbcTable``, and ``lake`` is a ``Lake``. Each output is a query of its
     own with its own checkpoint, so a slow lake doesn't hold up the tables. Only the bars wait for
-    late ticks, and only the bars go without those that come later still.
+    late ticks, and only the bars go without those that come later still. ``quarantine`` takes the
+    messages that are no valid ticks, which are otherwise just skipped.
     """
 
     messages: DataFrame
@@ -36,6 +37,7 @@ class Ingest:
     ticks: Table | None = None
     bars: Table | None = None
     lake: Table | None = None
+    quarantine: Table | None = None
     wait: timedelta = WAIT
     table_interval: timedelta = TABLE_INTERVAL
     lake_interval: timedelta = LAKE_INTERVAL
@@ -56,6 +58,7 @@ class Ingest:
             "ticks": (self.ticks, rows, self.table_interval),
             "bars": (self.bars, closed_bars(ticks, self.wait), self.table_interval),
             "lake": (self.lake, rows.drop("tick_id", "processed_at"), self.lake_interval),
+            "quarantine": (self.quarantine, rejected(self.messages), self.lake_interval),
         }
         for name, (table, stream, interval) in outputs.items():
             if table is not None:
