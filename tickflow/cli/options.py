@@ -13,8 +13,8 @@ _ROWS_SHOWN = 50
 
 
 def instant(text: str) -> datetime:
-    """An ISO-8601 time, taken as UTC if it names no zone."""
-    parsed = datetime.fromisoformat(text)
+    """``now``, or an ISO-8601 time, taken as UTC if it names no zone."""
+    parsed = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 

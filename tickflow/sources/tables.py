@@ -181,8 +181,8 @@ class ParquetTable(Table):
         return len((self._generations.current() / "changes").names("revision=*"))
 
     def compact(self) -> None:
-        """Fold all upserts in and merge small files, so that reading the table is a plain scan again."""
-        self.replace(self.read())
+        """Rewrite the table as few files in time order, with all upserts folded in."""
+        self.replace(self.read().orderBy(self.layout.time or list(self.layout.key)))
 
     def _read(self, day_filter: Column | None) -> DataFrame:
         generation = self._generations.current()
