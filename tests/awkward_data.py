@@ -196,4 +196,5 @@ def _snapshots(random: Random) -> list[tuple]:
 def _views(random: Random) -> list[tuple]:
     lookbacks = [1, 1, 2, 8, 9, 10, 10, 17, 60, 65, 600, 0, -5, 2**31 - 1]
     symbols = [*SYMBOLS, *["STICKY"] * 20, "NEVER", None]
-    return [(view, _instant(random), random.choice(symbols), random.choice(lookbacks)) for view in range(400)]
+    requests = [(_instant(random), random.choice(symbols), random.choice(lookbacks)) for _ in range(400)]
+    return [(view_id, *request) for view_id, request in enumerate(requests + random.choices(requests, k=100))]

@@ -1,4 +1,7 @@
-"""Every named query against its SQL statement, on ordinary, awkward and empty data."""
+"""Every named query against its SQL statement, on ordinary, awkward and empty data.
+
+The awkward data runs with broadcasts turned off, so that joins take the path of large tables.
+"""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -14,9 +17,11 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
     """The selected cases, started side by side because each alone leaves most cores idle."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, data: str):
-        return QUERIES[name](spark, data_dirs[data]).toArrow()
+        return QUERIES[name](without_broadcasts if data == "awkward" else spark, data_dirs[data]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

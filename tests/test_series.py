@@ -1,5 +1,6 @@
 """The building blocks for skewed data, each against the plain calculation that it replaces."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from tests.building import frame
 from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.operators.components import connected_components
-from tickflow.operators.joins import lookup_join
+from tickflow.operators.joins import lookup_join, salted_join
 from tickflow.operators.series import Running, with_balanced_slices, with_position, with_running
 from tickflow.schemas import LONG, STRING
 from tickflow.session import temporary_settings
@@ -55,13 +56,33 @@ def test_positions_equal_row_numbers_and_split_a_hot_key(spark, rows):
     assert max(size for _, size in sizes) < 200
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_lookup_beyond_the_broadcast_limit_is_salted(spark, rows, how):
-    lookup = frame(spark, schemas.columns(key=STRING, label=LONG), [("hot", 1), ("hot", 2), ("absent", 3)])
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        joined = lookup_join(rows, lookup, ["key"], "step", how)
-        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
-        assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+@pytest.fixture(scope="module")
+def lookup(spark):
+    return frame(spark, schemas.columns(key=STRING, label=LONG), [("hot", 1), ("hot", 2), ("absent", 3)])
+
+
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, lookup, capsys):
+    for limit, is_shuffled in (("10m", False), ("1", True)):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            lookup_join(rows, lookup, ["key"], "step").explain()
+        assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(rows, lookup, how):
+    joined = salted_join(rows, lookup, ["key"], "step", how, rows_per_share=20)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, rows, lookup):
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, shuffled):
+        joined = salted_join(rows, lookup, ["key"], "step", rows_per_share=10)
+        sizes = Counter(joined.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < sizes.total() / 2
 
 
 def test_components_are_found_through_long_chains_and_hubs(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import MICROSECOND, MINUTE, MINUTE_MICROS, interval_no, seconds_between
+from tickflow.operators.joins import lookup_join
 from tickflow.operators.quotes import watchlists
 from tickflow.operators.series import Running, serial_slice, with_running
 from tickflow.sources.scratch import materialize
@@ -135,15 +136,16 @@ def stale_views(views: DataFrame, ticks: DataFrame, max_age: timedelta = MAX_AGE
         .agg(F.array(F.min(stored_at), F.max(stored_at)).alias("ends"))
         .select("symbol", F.explode("ends").alias("time"))
     )
-    requests = views.where("symbol IS NOT NULL").selectExpr("symbol", "viewed_at AS time", "view_id")
+    requests = views.where("symbol IS NOT NULL").select("symbol", "viewed_at").distinct()
     answered = with_running(
-        loads.unionByName(requests, allowMissingColumns=True),
+        loads.unionByName(requests.selectExpr("*", "viewed_at AS time"), allowMissingColumns=True),
         keys=["symbol"],
-        order=["time", "view_id"],
+        order=["time", "viewed_at"],
         slice_by=interval_no("time", MINUTE),
-        last_stored_at=Running(F.max, F.expr("if(view_id IS NULL, time, NULL)")),
+        last_stored_at=Running(F.max, F.expr("if(viewed_at IS NULL, time, NULL)")),
     ).withColumn("age_seconds", seconds_between("last_stored_at", "time"))
     is_stale = F.isnull("age_seconds") | (F.col("age_seconds") >= max_age.total_seconds())
-    return answered.where(F.isnotnull("view_id") & is_stale).selectExpr(
-        "view_id", "symbol", "time AS viewed_at", "last_stored_at", "age_seconds"
+    stale = answered.where(F.isnotnull("viewed_at") & is_stale)
+    return lookup_join(views, stale, requests.columns, "view_id").select(
+        "view_id", "symbol", "viewed_at", "last_stored_at", "age_seconds"
     )

@@ -6,17 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import ColumnOrName
+from tickflow.operators.hot_keys import find_hot_keys, with_shares
 from tickflow.sources.scratch import materialize
 
-_SALTS = 16
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark puts the size of ``table`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
 
 def lookup_join(
     rows: DataFrame,
@@ -25,14 +17,11 @@ def lookup_join(
     spread_by: ColumnOrName,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to the much smaller ``lookup``.
+    """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. Spark overrates the size of joins
-    and aggregates, so one that seems too large is first written out and measured.
-
-    Beyond the limit, each key's rows are salted by ``spread_by``, which should vary within a key.
-    Salting also gives both sides a shuffle that no later step relies on, which is the only shape in
-    which adaptive execution splits a hot key further.
+    and aggregates, so one that seems too large is first written out and measured. Beyond the limit
+    this is a ``salted_join``.
     """
     if _fits_broadcast(lookup) or _fits_broadcast(lookup := materialize(lookup)):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -45,8 +34,23 @@ def salted_join(
     keys: Sequence[str],
     spread_by: ColumnOrName,
     how: str = "inner",
+    rows_per_share: int = 100_000,
 ) -> DataFrame:
-    """Deal each key's ``rows`` into shares by ``spread_by``, and join each to a copy of ``lookup``."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    """A shuffle join that splits each hot key of ``rows`` into shares of about ``rows_per_share``.
+
+    Rows are dealt into the shares by ``spread_by``, which should be unique within a key, and each
+    share meets a copy of that key's ``lookup`` rows. Counting the keys takes one more pass over ``rows``.
+    """
+    hot_keys = materialize(find_hot_keys(rows, keys, rows_per_share))
+    # Equal keys hash alike only if they have the same type.
+    lookup = lookup.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in keys})
+    dealt = with_shares(rows, keys, hot_keys).withColumn("_share", F.pmod(F.xxhash64(spread_by), "shares"))
+    copied = with_shares(lookup, keys, hot_keys).selectExpr("*", "explode(sequence(0, shares - 1)) AS _share")
+    return dealt.drop("shares").join(copied.drop("shares"), [*keys, "_share"], how).drop("_share")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark puts the size of ``table`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit

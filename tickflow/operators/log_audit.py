@@ -10,7 +10,7 @@ from tickflow import schemas
 from tickflow.functions.strict_json import evaluated_once, parse_json
 from tickflow.functions.symbols import key_bytes, key_text, utf8_text
 from tickflow.functions.times import HOUR, interval_no, iso_instant
-from tickflow.operators.joins import lookup_join, salted_join
+from tickflow.operators.joins import lookup_join
 from tickflow.operators.messages import clean_ticks
 from tickflow.operators.series import Running, serial_slice, with_running
 from tickflow.sources.scratch import materialize
@@ -139,12 +139,12 @@ def late_tick_loss(
     are only compared with them and never put in order of arrival.
     """
     second = F.unix_seconds("event_time").alias("second")
-    arrivals = materialize(clean_ticks(messages).select("symbol", second, "appended_at"))
+    arrivals = materialize(clean_ticks(messages).select("log_offset", "symbol", second, "appended_at"))
     timed = lookup_join(
         arrivals.selectExpr("*", "floor(second / 60) AS minute"),
         _closing_times(arrivals, waits_seconds),
         keys=["minute"],
-        spread_by=F.struct("symbol", "appended_at"),
+        spread_by=F.struct("symbol", "log_offset"),
     )
     bars = timed.groupBy("symbol", "minute").agg(
         F.count("*").alias("n"),
@@ -223,11 +223,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     blocks = places.groupBy("log_partition", "block").agg(
         F.count("*").alias("n"), F.min("appended_at").alias("appended_at")
     )
-    partitions = messages.select("log_partition").distinct()
-    groups = commits.select("consumer_group").distinct()
-    # The report has a row for every group in every partition, also where the group never committed.
-    report_rows = salted_join(partitions, groups, keys=[], spread_by="log_partition")
-    readers = materialize(report_rows.join(committed_positions(commits), reader, "left").drop("committed_at"))
+    positions = committed_positions(commits).drop("committed_at")
+    readers = materialize(_report_rows(messages, commits).join(positions, reader, "left"))
 
     standing_in = serial_slice("next_offset")
     later_blocks = lookup_join(blocks, readers, ["log_partition"], "block").where(
@@ -243,3 +240,14 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy(*reader, "next_offset")
         .agg(F.sum("n").alias("n_unread"), F.min("appended_at").alias("oldest_unread_at"))
     )
+
+
+def _report_rows(messages: DataFrame, commits: DataFrame, lanes: int = 16) -> DataFrame:
+    """The rows of the lag report: each group in each partition, also where it has never committed.
+
+    Partitions are dealt into lanes that get a copy of the groups, so no task makes all the rows.
+    """
+    partitions = messages.selectExpr("log_partition", f"pmod(hash(log_partition), {lanes}) AS lane").distinct()
+    groups = commits.select("consumer_group").distinct()
+    copies = groups.selectExpr("consumer_group", f"explode(sequence(0, {lanes - 1})) AS lane")
+    return partitions.join(copies, "lane").drop("lane")

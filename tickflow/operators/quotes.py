@@ -112,25 +112,27 @@ def watchlist_coverage(producers: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def poll_health(producers: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per producer: failed polls, and gaps of more than twice the planned interval."""
-    polls = snapshots.select("producer_id", "fetched_at", "snapshot_id", "http_status").distinct()
+    instants = (
+        snapshots.select("producer_id", "fetched_at", "snapshot_id", "http_status")
+        .distinct()
+        .groupBy("producer_id", "fetched_at")
+        .agg(F.count("*").alias("polls"), F.expr("count_if(http_status = 200) AS successes"))
+    )
+    plans = producers.select("producer_id", "poll_seconds")
     spaced = with_running(
-        polls,
+        lookup_join(instants, plans, ["producer_id"], "fetched_at"),
         keys=["producer_id"],
-        order=["fetched_at", "snapshot_id"],
+        order=["fetched_at"],
         slice_by=interval_no("fetched_at", MINUTE),
         previous=Running(F.max, "fetched_at", exclusive=True),
     ).withColumn("gap", seconds_between("previous", "fetched_at"))
-    plans = producers.select("producer_id", "poll_seconds")
-    health = (
-        lookup_join(spaced, plans, ["producer_id"], "snapshot_id")
-        .groupBy("producer_id")
-        .agg(
-            F.expr("count(*) AS n_polls"),
-            F.expr("count_if(http_status IS DISTINCT FROM 200) AS n_failed"),
-            F.expr("count_if(gap > 2 * poll_seconds) AS n_overdue"),
-            F.expr("max(gap) AS longest_gap_seconds"),
-            F.expr("max(fetched_at) FILTER (WHERE http_status = 200) AS last_success_at"),
-        )
+    # Further polls at the same instant each follow a gap of zero.
+    health = spaced.groupBy("producer_id").agg(
+        F.expr("sum(polls) AS n_polls"),
+        F.expr("sum(polls - successes) AS n_failed"),
+        F.expr("count_if(gap > 2 * poll_seconds) + sum(if(poll_seconds < 0, polls - 1, 0)) AS n_overdue"),
+        F.expr("if(sum(polls) > 1, coalesce(max(gap), 0), NULL) AS longest_gap_seconds"),
+        F.expr("max(fetched_at) FILTER (WHERE successes > 0) AS last_success_at"),
     )
     everyone = producers.select("producer_id").join(health, "producer_id", "left")
     return everyone.fillna(0, ["n_polls", "n_failed", "n_overdue"])

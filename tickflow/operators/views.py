@@ -4,6 +4,8 @@ Joining views to ticks by symbol and time range would pair every view of a busy
 its ticks. Instead, each lookback becomes its two *edges*, and the ticks are summed up in *stretches*
 that no edge cuts. Edges are sorted in among the stretches, and running aggregates carry the answers
 to them. The work grows with ticks plus views, and most ticks are merged before any shuffle.
+
+Views that agree in symbol, time and lookback are one *request*, and are answered only once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +20,7 @@ from tickflow.sources.scratch import materialize
 
 _LOOKBACK_START = f"timestamp_micros(unix_micros(viewed_at) - lookback_minutes * {MINUTE_MICROS}L)"
 
+_REQUEST = "struct(symbol, viewed_at, lookback_minutes) AS request"
 _STRETCH = ["symbol", "minute", "cuts_before", "instant"]
 
 # At one instant ticks sort before edges: a lookback excludes its start and includes its end.
@@ -32,7 +35,7 @@ _FAN_OUT = 8
 
 def tiles_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     """For each view, the latest price at that time and its change over the view's lookback."""
-    edges = _edges(views)
+    edges = _edges(_requests(views))
     stretches = summarize_parts(_with_stretch(ticks, edges), *_STRETCH)
     answered_edges = with_running(
         _timeline(materialize(stretches.select("symbol", "first.event_time", "first", "last")), edges),
@@ -42,12 +45,13 @@ def tiles_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
         before=Running(F.max, "last"),
         after=Running(F.min, "first", ahead=True),
     ).where("is_edge")
-    answers = answered_edges.groupBy("view_id").agg(
+    opens_lookback = "NOT is_end AND after.event_time <= request.viewed_at"
+    answers = answered_edges.groupBy("request").agg(
         F.expr("max(before.price) FILTER (WHERE is_end) AS price"),
         F.expr("max(before.event_time) FILTER (WHERE is_end) AS event_time"),
-        F.expr("max(after.price) FILTER (WHERE NOT is_end AND after.event_time <= viewed_at) AS ref_price"),
+        F.expr(f"max(after.price) FILTER (WHERE {opens_lookback}) AS ref_price"),
     )
-    return answers.withColumn("pct_change", pct_change("price", "ref_price"))
+    return _per_view(views, answers).withColumn("pct_change", pct_change("price", "ref_price"))
 
 
 def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     A lookback is the rest of the minute in which it starts, some whole minutes, and the beginning
     of the minute in which it ends.
     """
-    asked = views.where("symbol IS NOT NULL AND lookback_minutes > 0")
+    asked = _requests(views.where("lookback_minutes > 0"))
     earliest, latest, longest = asked.selectExpr(
         f"unix_micros(min({_LOOKBACK_START}))", "unix_micros(max(viewed_at))", "max(lookback_minutes)"
     ).first()
@@ -77,8 +81,7 @@ def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
         .select("symbol", "minute", "event_time", *_RANGE_PARTS)
     )
     parts = _edge_minutes(stretches, edges).unionByName(_whole_minutes(stretches, asked, longest or 1))
-    every_view = parts.unionByName(views.select("view_id"), allowMissingColumns=True)
-    return _combine(every_view, "view_id").selectExpr(
+    return _per_view(views, _combine(parts, "request")).selectExpr(
         "view_id",
         "coalesce(n, 0) AS n_ticks",
         "low AS low_price",
@@ -87,10 +90,22 @@ def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def _edges(views: DataFrame) -> DataFrame:
-    """Two rows per view, whose ``event_time`` is the start and the end of its lookback."""
+def _requests(views: DataFrame) -> DataFrame:
+    """The distinct requests that name a symbol, both as a ``request`` struct and as its fields."""
+    requests = views.where("symbol IS NOT NULL").selectExpr(_REQUEST).distinct()
+    return materialize(requests).select("request", "request.*")
+
+
+def _per_view(views: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each ``view_id`` with the answer to its request, or with nulls."""
+    asking = views.selectExpr("view_id", _REQUEST)
+    return lookup_join(asking, answers, ["request"], "view_id", "left").drop("request")
+
+
+def _edges(requests: DataFrame) -> DataFrame:
+    """Two rows per request, whose ``event_time`` is the start and the end of its lookback."""
     both = f"stack(2, false, {_LOOKBACK_START}, true, viewed_at) AS (is_end, event_time)"
-    return views.selectExpr("view_id", "symbol", "viewed_at", both)
+    return requests.selectExpr("request", "symbol", both)
 
 
 def _with_stretch(ticks: DataFrame, edges: DataFrame) -> DataFrame:
@@ -113,7 +128,7 @@ def _with_stretch(ticks: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _timeline(stretches: DataFrame, edges: DataFrame) -> DataFrame:
     return stretches.unionByName(edges, allowMissingColumns=True).withColumns(
-        {"is_edge": F.isnotnull("view_id"), "minute": interval_no("event_time", MINUTE)}
+        {"is_edge": F.isnotnull("request"), "minute": interval_no("event_time", MINUTE)}
     )
 
 
@@ -122,7 +137,7 @@ def _combine(parts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _edge_minutes(stretches: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per view and edge, the summary of the part of that minute which lies in the lookback."""
+    """Per request and edge, the summary of the part of that minute which lies in the lookback."""
     minute = Window.partitionBy("symbol", "minute").rowsBetween(Window.unboundedPreceding, 0)
     up_to = minute.orderBy(*_TIMELINE_ORDER)
     beyond = minute.orderBy(*map(F.desc, _TIMELINE_ORDER))
@@ -130,11 +145,11 @@ def _edge_minutes(stretches: DataFrame, edges: DataFrame) -> DataFrame:
         name: F.when(F.col("is_end"), how(name).over(up_to)).otherwise(how(name).over(beyond))
         for name, how in _RANGE_PARTS.items()
     }
-    return _timeline(stretches, edges).withColumns(inside).where("is_edge").select("view_id", *_RANGE_PARTS)
+    return _timeline(stretches, edges).withColumns(inside).where("is_edge").select("request", *_RANGE_PARTS)
 
 
-def _whole_minutes(stretches: DataFrame, views: DataFrame, longest: int) -> DataFrame:
-    """Per view, the summaries of the fewest aligned blocks that make up its whole minutes.
+def _whole_minutes(stretches: DataFrame, requests: DataFrame, longest: int) -> DataFrame:
+    """Per request, the summaries of the fewest aligned blocks that make up its whole minutes.
 
     Minutes 5 to 25, for example, are the single minutes 5, 6, 7, 24 and 25 and the blocks of eight
     that start at 8 and 16. The number of blocks grows with the logarithm of the lookback.
@@ -150,7 +165,7 @@ def _whole_minutes(stretches: DataFrame, views: DataFrame, longest: int) -> Data
     near_ends = f"array_union(sequence(start, start + {_FAN_OUT}), sequence(stop - {_FAN_OUT}, stop))"
     first_sibling = f"(block - pmod(block, {_FAN_OUT}))"
     wanted = (
-        views.select("*", interval_no("viewed_at", MINUTE).alias("end_minute"), each_size)
+        requests.select("*", interval_no("viewed_at", MINUTE).alias("end_minute"), each_size)
         .selectExpr(
             "*",
             "ceil((end_minute - lookback_minutes + 1) / size) AS start",
@@ -161,4 +176,5 @@ def _whole_minutes(stretches: DataFrame, views: DataFrame, longest: int) -> Data
         .where(f"{first_sibling} < start OR {first_sibling} + {_FAN_OUT} > stop")
     )
     key = ["symbol", "size", "block"]
-    return wanted.select("view_id", *key).join(_combine(blocks, *key), key).select("view_id", *_RANGE_PARTS)
+    found = lookup_join(wanted.select("request", *key), _combine(blocks, *key), key, "request")
+    return found.select("request", *_RANGE_PARTS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.times import utc_date
+from tickflow.operators.hot_keys import find_hot_keys, with_shares
 from tickflow.session import temporary_settings
 from tickflow.sources.folders import Folder, appender
 from tickflow.sources.tables import Layout, Table, no_rows
@@ -21,15 +22,13 @@ LAKE = Layout(
     time="event_time",
 )
 
+_FOLDERS = ("dt", "symbol")
+
 # Symbols that survive as folder names on any file system: short, printable ASCII, and not Spark's
 # marker for null. Any other symbol is filed under "~" plus its digest, and kept in exact_symbol.
 _PORTABLE_SYMBOL = r"(?!__HIVE_DEFAULT_PARTITION__)[ -}]{1,80}"
 _FILE_SCHEMA = schemas.columns(LAKE.schema, exact_symbol=schemas.STRING)
 
-# How many oversized folders one write spreads over several tasks. Any further one holds less than
-# a hundred-thousandth of the rows and is written by a single task, still in files of bounded size.
-_MAX_SPLIT_FOLDERS = 100_000
-
 # Spark lists each folder in a task of its own unless this says otherwise, and a lake has very many.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -91,26 +90,13 @@ class Lake(Table):
         )
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         arranged = (
-            self._with_piece(filed)
-            .repartition(tasks, "dt", "symbol", "piece")
+            with_shares(filed, _FOLDERS, find_hot_keys(filed, _FOLDERS, self._rows_per_file))
+            .repartition(tasks, *_FOLDERS, F.pmod("row_hash", "shares"))
             .select(_FILE_SCHEMA.names)
-            .sortWithinPartitions("dt", "symbol", "event_time")
+            .sortWithinPartitions(*_FOLDERS, "event_time")
         )
         writer = appender(arranged).option("maxRecordsPerFile", self._rows_per_file)
-        writer.partitionBy("dt", "symbol").parquet(self._root.path)
-
-    def _with_piece(self, filed: DataFrame) -> DataFrame:
-        """Number the file-sized piece of its folder that each row goes to."""
-        filed = filed.withColumn("folder_hash", F.xxhash64("dt", "symbol"))
-        oversized = (
-            filed.groupBy("folder_hash")
-            .agg(F.ceil(F.count("*") / self._rows_per_file).alias("pieces"))
-            .where("pieces > 1")
-            .orderBy(F.desc("pieces"), "folder_hash")
-            .limit(_MAX_SPLIT_FOLDERS)
-        )
-        sized = filed.join(F.broadcast(oversized), "folder_hash", "left")
-        return sized.withColumn("piece", F.expr("pmod(row_hash, coalesce(pieces, 1))"))
+        writer.partitionBy(*_FOLDERS).parquet(self._root.path)
 
     def _scan(self, patterns: list[str]) -> DataFrame:
         paths = [(self._root / pattern).path for pattern in patterns if self._root.matches(pattern)]
