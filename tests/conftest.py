@@ -10,6 +10,9 @@ from tickflow.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Jobs this small end before the optimising compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,8 @@ def spark(tmp_path_factory):
         {
             # Every task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={folder}/derby.log",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),

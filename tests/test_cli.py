@@ -35,15 +35,22 @@ def test_from_landed_snapshots_to_the_dashboard(spark, warehouse, run, capsys):
     assert capsys.readouterr().out.count("venue") == 9
 
 
-def test_upkeep_jobs_work_on_what_the_stream_wrote(warehouse, run):
-    assert run("publish", "--drain") == run("ingest", "--drain") == 0
+def test_upkeep_jobs_work_on_what_the_stream_wrote(warehouse, run, capsys):
+    assert run("publish", "--drain") == run("ingest", "--drain", "--keep-rejected") == 0
     for command in ("backfill", "catch-up", "load-unread", "merge-log", "dedupe-ticks", "append-bars"):
         assert run(command) == 0
     assert run("repair-bars", "--compact") == run("rebuild-bars") == run("validate-bars") == 0
     assert run("quarantine-messages") == run("quarantine-quotes") == 0
     assert run("archive", "--before", at(0).isoformat()) == 0
-    assert run("compact-lake", "--output", warehouse.path("compacted")) == 0
-    assert [table.read().count() for table in (warehouse.ticks, warehouse.lake, warehouse.bars)] == [5, 9, 5]
+    assert run("compact-lake", "--output", warehouse.path("compacted")) == run("compact-tables") == 0
+
+    capsys.readouterr()
+    run("list-superseded")
+    superseded = tuple(f"file://{path}/" for path in capsys.readouterr().out.split())
+    tables = [table.read() for table in (warehouse.ticks, warehouse.lake, warehouse.bars)]
+    in_use = [file for rows in tables for file in rows.inputFiles()]
+    assert superseded and not any(file.startswith(superseded) for file in in_use)
+    assert [rows.count() for rows in tables] == [5, 9, 5]
 
 
 def test_side_streams_fill_their_tables(spark, warehouse, run):

@@ -43,7 +43,8 @@ def test_change_text_is_negative_exactly_for_a_fall(apply):
 def test_numeric_text_is_what_python_takes_for_a_float(apply):
     good = ["1.50", " 2\t", "3E-2", ".5", "5.", "+1e3", "-Infinity", "inf"]
     bad = ["", " ", "1,204.50", "1d", "0x1p3", "1 2", "e5", "halted", None]
-    assert apply(prices.parse_price("x"), schemas.STRING, good + bad) == [*map(float, good), *[None] * len(bad)]
+    parsed = apply(prices.parse_price("x"), schemas.STRING, good + bad)
+    assert parsed == [*map(float, good), *[None] * len(bad)]
     assert all(map(math.isnan, apply(prices.parse_price("x"), schemas.STRING, ["NaN", " nan "])))
 
 

@@ -54,9 +54,11 @@ def test_merging_the_log_adds_only_surplus_copies_under_new_ids(spark, warehouse
 
 
 def test_the_tick_table_can_be_cleaned_in_place(spark, warehouse):
-    warehouse.ticks.append(frame(spark, schemas.PRICE_TICKS, [tick(number, "A", 1, 0) for number in (3, 2, 8)]))
+    copies = [tick(number, "A", 1, 0) for number in (3, 2, 8)]
+    warehouse.ticks.append(frame(spark, schemas.PRICE_TICKS, copies))
+    cleaned = warehouse.table("price_ticks", ticks.DISTINCT_TICKS)
     for _ in range(2):
-        ticks.write_without_copies(warehouse.ticks.read(), warehouse.table("price_ticks", ticks.DISTINCT_TICKS))
+        ticks.write_without_copies(warehouse.ticks.read(), cleaned)
         assert rows_of(warehouse.ticks.read().select(schemas.PRICE_TICKS.names)) == [tick(2, "A", 1, 0)]
 
 
@@ -107,7 +109,8 @@ def test_quarantines_keep_the_raw_content_once(spark, warehouse):
 
 
 def test_a_refresh_replaces_all_panels_together(spark, warehouse, stored_ticks, caplog):
-    stored_bars = frame(spark, schemas.MINUTE_BARS, [bar("A", minute, minute + 0.004) for minute in range(40)])
+    rows = [bar("A", minute, minute + 0.004) for minute in range(40)]
+    stored_bars = frame(spark, schemas.MINUTE_BARS, rows)
     labels, path = frame(spark, schemas.SYMBOL_LABELS, []), warehouse.path("dashboard")
 
     def published() -> dict[str, list]:

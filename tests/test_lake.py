@@ -65,6 +65,17 @@ def test_compaction_leaves_few_sorted_files_of_bounded_size(spark, warehouse):
         compact(warehouse.lake.read(), target)
 
 
+def test_a_lake_can_be_compacted_one_day_after_another(spark, warehouse):
+    rows = [lake_row("A", second) for second in (-5, 0, 5)]
+    warehouse.lake.append(frame(spark, schemas.LAKE_TICKS, rows))
+    target = Lake(spark, warehouse.path("compacted"))
+    for second, total in ((0, 2), (-5, 3)):
+        compact(warehouse.lake.read(), target, days=[at(second).date()])
+        assert target.read().count() == total
+    with pytest.raises(ValueError, match="already holds"):
+        compact(warehouse.lake.read(), target, days=[at(0).date()])
+
+
 def test_archiving_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch):
     ticks, lake = warehouse.ticks, warehouse.lake
     old = [tick(number, "A", 1, -60, source=None) for number in range(3)]

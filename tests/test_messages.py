@@ -62,9 +62,8 @@ def test_decoding_undoes_encoding(spark):
     ticks = [(name, price, None, "text", 7) for name in names for price in prices]
     encoded = messages.encode(frame(spark, schemas.WIRE_TICK, ticks))
 
-    assert repr([tuple(row) for row in messages.decode(encoded).select(schemas.WIRE_TICK.names).collect()]) == (
-        repr(ticks)
-    )
+    decoded = messages.decode(encoded).select(schemas.WIRE_TICK.names)
+    assert repr([tuple(row) for row in decoded.collect()]) == repr(ticks)
     for (key, body), tick in zip(encoded.collect(), ticks):
         assert key == (tick[0].encode() or None)
         assert repr(tuple(json.loads(body).values())) == repr(tick)

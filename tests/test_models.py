@@ -75,7 +75,8 @@ def test_direction_is_predicted_at_least_as_well_as_from_the_last_move(spark, da
 def test_a_predicted_direction_does_not_depend_on_the_bar_itself(spark):
     history = np.random.default_rng(0).normal(0, 1e-3, 300)
     bars = bars_from(spark, UP=[*history, 0.5], DOWN=[*history, -0.5])
-    fell, rose = rows_of(DirectionModel.fit(bars).score(bars, start=at(60 * 301)).select("rising", "p_rising"))
+    scored = DirectionModel.fit(bars).score(bars, start=at(60 * 301))
+    fell, rose = rows_of(scored.select("rising", "p_rising"))
     assert (fell[0], rose[0]) == (False, True) and fell[1] == rose[1]
 
 
@@ -83,7 +84,8 @@ def cluster_quality(result: pd.DataFrame) -> tuple[np.ndarray, float, float]:
     """The standardised points, their squared distance to own means, and the share nearest to those."""
     points = np.column_stack([np.log(result.volatility + 1e-4), np.log(result.tick_rate + 1)])
     points = (points - points.mean(axis=0)) / np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), np.inf)
-    means = np.array([points[result.cluster_no == k].mean(axis=0) for k in range(result.cluster_no.max() + 1)])
+    numbers = range(result.cluster_no.max() + 1)
+    means = np.array([points[result.cluster_no == number].mean(axis=0) for number in numbers])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), result.cluster_no]
     return points, own.sum(), (own <= distances.min(axis=1) + 1e-12).mean()
@@ -116,8 +118,10 @@ def test_there_are_as_many_clusters_as_distinct_profiles_up_to_four(spark, profi
 
 def test_symbols_are_profiled_exactly_and_lie_nearest_their_own_cluster(spark, data_dirs):
     bars = lagged_bars(data_dirs["awkward"])
-    expected = bars.assign(square=bars.log_return**2, n=bars.n_ticks.fillna(0).clip(lower=0)).groupby("symbol")
-    expected = expected.agg(count=("square", "count"), square=("square", "mean"), n=("n", "mean"))
+    bars = bars.assign(square=bars.log_return**2, n=bars.n_ticks.fillna(0).clip(lower=0))
+    expected = bars.groupby("symbol").agg(
+        count=("square", "count"), square=("square", "mean"), n=("n", "mean")
+    )
     expected = expected[expected["count"] >= 10]
 
     result = learning.symbol_clusters(spark, data_dirs["awkward"]).toPandas().sort_values("symbol")
@@ -139,7 +143,8 @@ def assert_leading_direction(result: pd.DataFrame, returns: pd.DataFrame) -> Non
 
 
 def test_the_market_factor_is_the_top_singular_vector(spark, data_dirs):
-    returns = lagged_bars(data_dirs["awkward"]).pivot(index="window_start", columns="symbol", values="log_return")
+    bars = lagged_bars(data_dirs["awkward"])
+    returns = bars.pivot(index="window_start", columns="symbol", values="log_return")
     kept = returns.loc[:, (returns.count() >= 30) & (returns.abs().max() > 1e-12)]
     assert_leading_direction(learning.market_factor(spark, data_dirs["awkward"]).toPandas(), kept)
 
@@ -147,7 +152,8 @@ def test_the_market_factor_is_the_top_singular_vector(spark, data_dirs):
 @pytest.mark.parametrize("market", ["mirrored", "pure_noise"])
 def test_the_market_factor_is_found_where_equal_loadings_are_no_guide(spark, market):
     noise = np.random.default_rng(0).normal(0, 1e-3, (40, 100))
-    returns = {"A": noise[0], "B": -noise[0]} if market == "mirrored" else {f"S{i}": r for i, r in enumerate(noise)}
+    series = [noise[0], -noise[0]] if market == "mirrored" else noise
+    returns = {f"S{number}": moves for number, moves in enumerate(series)}
     result = factor.market_factor(bars_from(spark, **returns)).toPandas()
     assert_leading_direction(result, pd.DataFrame(returns))
 
@@ -167,7 +173,8 @@ def test_planted_regimes_are_recovered(spark):
     switching = labels[labels.symbol == "SWITCHING"]
 
     assert ((switching.regime == "turbulent") == is_turbulent).mean() > 0.95
-    assert switching.groupby("regime").regime_volatility.max().tolist() == pytest.approx([2e-4, 6e-4], rel=0.2)
+    volatilities = switching.groupby("regime").regime_volatility.max().tolist()
+    assert volatilities == pytest.approx([2e-4, 6e-4], rel=0.2)
     assert (labels[labels.symbol != "SWITCHING"].regime == "calm").mean() > 0.995
 
 

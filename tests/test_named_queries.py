@@ -3,9 +3,12 @@
 The awkward data runs with broadcasts turned off, so that joins take the path of large tables.
 """
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import assert_same_rows, duckdb_over
 from tickflow.plans.catalog import equivalent_sql, named_queries
@@ -14,6 +17,26 @@ QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    """``rows``, provided that their plan joins by key and calls no Python row by row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    return rows
+
+
+@pytest.fixture(scope="module", autouse=True)
+def check_the_plan_of_every_write():
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
     """The selected cases, started side by side because each alone leaves most cores idle."""
@@ -21,7 +44,8 @@ def results(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
     without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, data: str):
-        return QUERIES[name](without_broadcasts if data == "awkward" else spark, data_dirs[data]).toArrow()
+        session = without_broadcasts if data == "awkward" else spark
+        return scalable(QUERIES[name](session, data_dirs[data])).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
@@ -40,3 +64,8 @@ def test_query_returns_what_its_sql_states(results, data_dirs, name, data):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []

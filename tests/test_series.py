@@ -52,7 +52,8 @@ def test_positions_equal_row_numbers_and_split_a_hot_key(spark, rows):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = rows_of(with_position(rows, "position", ["value", "step"], keys=["key"]))
         sizes = with_balanced_slices(rows, ["key", "step"]).groupBy("slice").count().collect()
-    assert numbered == rows_of(rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value, step)"))
+    plain = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value, step)")
+    assert numbered == rows_of(plain)
     assert max(size for _, size in sizes) < 200
 
 

@@ -92,8 +92,9 @@ def test_hot_keys_include_all_above_two_percent_and_none_below_one(spark, tables
     for hour, key, estimate, total in result:
         assert total == hours[hour].total()
         assert hours[hour][key] >= 0.01 * total and abs(estimate - hours[hour][key]) <= 0.005 * total
-    hot = {(hour, key) for hour, counts in hours.items() for key, n in counts.most_common(50) if n >= 0.02 * counts.total()}
-    assert hot <= {row[:2] for row in result}
+    reported = {row[:2] for row in result}
+    for hour, counts in hours.items():
+        assert {(hour, key) for key, n in counts.most_common(50) if n >= 0.02 * counts.total()} <= reported
 
 
 def test_empty_tables_give_only_the_overall_zeros(spark, data_dirs):

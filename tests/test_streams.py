@@ -1,6 +1,7 @@
 """The stream jobs across batches, restarts and repeated batches."""
 
 import logging
+import math
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -14,11 +15,13 @@ from hypothesis import strategies as st
 from tests.building import at, bar, frame, land, message, raw_message, snapshot
 from tests.comparing import rows_of
 from tickflow import schemas
+from tickflow.jobs.quarantine import REJECTED_MESSAGES
 from tickflow.operators.messages import clean_ticks
 from tickflow.plans.streams.queries import stream_throttled_catchup
+from tickflow.sources.message_log import stream_parquet
 from tickflow.sources.warehouse import read_table
 from tickflow.streaming import reports
-from tickflow.streaming.alerts import could_alert
+from tickflow.streaming.alerts import screen
 from tickflow.streaming.catchup import BATCH_REPORTS, catch_up, throttled
 from tickflow.streaming.ingest import Ingest
 from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
@@ -82,6 +85,16 @@ def test_a_batch_without_ticks_writes_nothing(warehouse):
     assert not (warehouse.ticks.exists() or warehouse.bars.exists() or warehouse.lake.exists())
 
 
+def test_invalid_messages_are_quarantined_once_across_a_crash(warehouse):
+    quarantine = warehouse.table("rejected", REJECTED_MESSAGES)
+    for offset in (0, 2):
+        arriving = [raw_message(offset, b"ping"), message(offset + 1, "A", 1, 0)]
+        land(warehouse.log.path, schemas.TICK_MESSAGES, arriving)
+        Ingest(warehouse.log.stream(), warehouse.checkpoint("ingest"), quarantine=quarantine).run(drain=True)
+        forget_last_commits(warehouse)
+    assert rows_of(quarantine.read().select("log_offset", "msg_value")) == [(0, b"ping"), (2, b"ping")]
+
+
 def test_a_failing_output_ends_the_whole_job(spark, warehouse, send):
     send(("A", 1, 0))
     Path(warehouse.lake.name).write_text("a file where the lake should be")
@@ -140,7 +153,8 @@ def run_in_two_parts(report, warehouse, send, first: list, second: list, **param
 def test_copies_are_recognised_after_a_restart_and_ignored_beyond_the_horizon(warehouse, send):
     first = [("A", 1, 0), ("A", 1, 600), ("A", 1, 600)]
     second = [("A", 1, 0), ("A", 1, 600), ("A", 2, 600), ("A", 3, 1)]
-    table = run_in_two_parts(reports.FIRST_COPIES, warehouse, send, first, second, horizon=timedelta(minutes=5))
+    horizon = timedelta(minutes=5)
+    table = run_in_two_parts(reports.FIRST_COPIES, warehouse, send, first, second, horizon=horizon)
     assert rows_of(table.select("event_time", "price")) == [(at(0), 1.0), (at(600), 1.0), (at(600), 2.0)]
 
 
@@ -171,18 +185,30 @@ PRICES = st.one_of(st.floats(97, 103), st.sampled_from([99.0, 100.0, 101.0, 102.
 
 @settings(database=None, deadline=None, max_examples=500)
 @given(anchor=PRICES, prices=st.lists(PRICES, max_size=60))
-def test_screening_keeps_every_alert_whatever_the_anchor(anchor, prices):
-    for price, is_kept in zip(prices, could_alert(prices, 0.01)):
+def test_screening_keeps_every_alert_and_foresees_the_last_anchor(anchor, prices):
+    kept, alerts = screen(prices, 0.01), []
+    for place, price in enumerate(prices):
         if abs(price - anchor) >= 0.01 * anchor:
-            assert is_kept
+            alerts.append(place)
             anchor = price
+    assert set(alerts) <= kept.keys()
+    assert not alerts or kept[alerts[0]] == anchor
 
 
 def test_screening_lets_few_ticks_of_an_ordinary_feed_through():
     random, prices = Random(0), [100.0]
     while len(prices) < 50_000:
         prices.append(prices[-1] * (1 + random.gauss(0, 1e-4)))
-    assert sum(could_alert(prices, 0.01)) < 0.03 * len(prices)
+    assert len(screen(prices, 0.01)) < 0.03 * len(prices)
+
+
+@pytest.mark.parametrize(
+    "prices, n_openers", [([100.0, 101.5] * 5000, 2), ([1.02**step for step in range(10_000)], 3)]
+)
+def test_a_feed_that_alerts_on_every_tick_still_sends_little_to_its_state(prices, n_openers):
+    kept = screen(prices, 0.01)
+    assert len(kept) == len(prices)
+    assert sum(not math.isnan(anchor) for anchor in kept.values()) == n_openers
 
 
 def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark, warehouse):
@@ -191,11 +217,12 @@ def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark,
     for files in ([polls[1::-1]], [[polls[0], polls[2]], [polls[3], polls[3]]]):
         for rows in files:
             land(inbox, schemas.QUOTE_SNAPSHOTS, rows)
-        stream = spark.readStream.schema(schemas.QUOTE_SNAPSHOTS).option("maxFilesPerTrigger", 1).parquet(inbox)
+        stream = stream_parquet(spark, inbox, schemas.QUOTE_SNAPSHOTS, files_per_batch=1)
         run_together([Publisher(warehouse.log, 2).start(stream, producers, warehouse.checkpoint("publish"))])
         forget_last_commits(warehouse)
 
-    log = rows_of(clean_ticks(warehouse.log.read()).select("log_partition", "log_offset", "symbol", "event_time"))
+    ticks = clean_ticks(warehouse.log.read())
+    log = rows_of(ticks.select("log_partition", "log_offset", "symbol", "event_time"))
     assert len({(partition, symbol) for partition, _, symbol, _ in log}) == 3
     for name in "ABC":
         assert [time for _, _, symbol, time in log if symbol == name] == [at(0), at(2), at(4), at(6)]
@@ -221,7 +248,8 @@ def test_a_throttled_run_accounts_for_the_whole_log_within_its_limit(spark, data
     summary = stream_throttled_catchup(spark, data_dirs["awkward"])
     log = read_table(spark, data_dirs["awkward"], "tick_messages")
     counts = log.groupBy("log_partition").agg({"*": "count", "log_offset": "max"})
-    expected = counts.join(clean_ticks(log).groupBy("log_partition").count(), "log_partition", "left").fillna(0)
+    tick_counts = clean_ticks(log).groupBy("log_partition").count()
+    expected = counts.join(tick_counts, "log_partition", "left").fillna(0)
 
     assert rows_of(summary.drop("n_batches", "largest_batch")) == rows_of(
         expected.select("log_partition", "count(1)", "count", "max(log_offset)")

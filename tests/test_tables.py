@@ -11,7 +11,7 @@ from tests.building import at, bar, frame, land, message
 from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.sources.jdbc import JdbcTable
-from tickflow.sources.scratch import materialize, shared_folder
+from tickflow.sources.scratch import materialize, scratch_block, shared_folder
 from tickflow.sources.tables import BARS, TICKS
 from tickflow.sources.warehouse import read_table, run_sql
 from tickflow.streaming.ingest import Ingest
@@ -41,6 +41,8 @@ def test_the_latest_upsert_wins_before_and_after_compaction(warehouse, bars):
     table.upsert(bars(bar("A", 0, 3)))
     expected = [bar("A", -1, 1), bar("A", 0, 3), bar("A", 1, 1), bar("B", 0, 2)]
     assert (rows_of(table.read()), table.pending_revisions()) == (expected, 2)
+    assert rows_of(table.read([at(0).date()])) == expected[1:]
+    assert rows_of(table.read([at(-60).date()])) == expected[:1]
     table.compact()
     assert (rows_of(table.read()), table.pending_revisions()) == (expected, 0)
 
@@ -109,8 +111,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_a_scratch_block_removes_its_own_files_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with scratch_block(spark):
+        files = [Path(file.removeprefix("file://")) for file in materialize(before).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert before.count() == materialize(before).count() == 3
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

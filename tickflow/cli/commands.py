@@ -1,7 +1,7 @@
 """The jobs as a scheduler or an operator starts them. Unlike named queries, they work in place."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -201,9 +201,9 @@ def archive(site: Site, *, before: datetime | None = None) -> None:
     lake.archive(site.folder_tables().ticks, site.lake, before or midnight)
 
 
-def compact_lake(site: Site, *, output: str) -> None:
-    """Write the lake to a new place as few, time-sorted files."""
-    lake.compact(site.read("lake_ticks"), Lake(site.spark, output))
+def compact_lake(site: Site, *, output: str, days: Sequence[date] = ()) -> None:
+    """Write the lake, or some days of it, to a new place as few, time-sorted files."""
+    lake.compact(site.read("lake_ticks"), Lake(site.spark, output), days or None)
 
 
 def compact_tables(site: Site) -> None:

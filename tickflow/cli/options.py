@@ -5,7 +5,7 @@ import inspect
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,10 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def day(text: str) -> date:
+    return date.fromisoformat(text)
+
+
 def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
@@ -42,7 +46,7 @@ def add_keyword_options(parser: argparse.ArgumentParser, function: Callable) ->
         origin = typing.get_origin(kind)
         if origin in (Sequence, types.UnionType):
             kind = typing.get_args(kind)[0]
-        convert = {datetime: instant, timedelta: seconds}.get(kind, kind)
+        convert = {datetime: instant, date: day, timedelta: seconds}.get(kind, kind)
         is_required = parameter.default is parameter.empty
         parser.add_argument(
             flag,

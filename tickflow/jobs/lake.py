@@ -1,6 +1,7 @@
 """Upkeep of the lake: taking over old ticks, and merging small files."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,15 @@ def archive(ticks: ParquetTable, lake: Lake, before: datetime) -> DataFrame:
     return gained
 
 
-def compact(stored_ticks: DataFrame, target: Lake) -> None:
+def compact(stored_ticks: DataFrame, target: Lake, days: Collection[date] | None = None) -> None:
     """Write ticks that are read straight from files as a new lake of few, time-sorted files.
 
-    The source stays as it is; point readers at ``target`` once this returns.
+    A large lake can be done some ``days`` at a time. The source stays as it is; point readers at
+    ``target`` once it is whole.
     """
-    if target.exists():
-        raise ValueError(f"{target.name} already holds a lake")
+    if not target.read(days).isEmpty():
+        raise ValueError(f"{target.name} already holds ticks of these days")
+    if days is not None:
+        stored_ticks = stored_ticks.where(F.col("dt").isin(list(days)))
     # Lake rows have no id. Their place in the scan tells copies apart, and is the same on a retry.
     target.append(stored_ticks.withColumn("place", F.monotonically_increasing_id()))

@@ -84,5 +84,9 @@ def load_unread(messages: DataFrame, group: str, commits: Table, ticks: Table) -
         )
     )
     return ranges.join(loaded.groupBy("log_partition").count(), "log_partition", "left").selectExpr(
-        "log_partition", "start_offset", "n_messages", "coalesce(count, 0) AS n_ticks", "end_offset AS next_offset"
+        "log_partition",
+        "start_offset",
+        "n_messages",
+        "coalesce(count, 0) AS n_ticks",
+        "end_offset AS next_offset",
     )

@@ -85,7 +85,7 @@ def _map_tiles(
         stretches.selectExpr(
             "*", f"pmod(hash(symbol), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS other"
         )
-        .selectExpr("* EXCEPT (other)", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
+        .selectExpr("*", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
         .repartition(tasks, "left_block", "right_block")
         .sortWithinPartitions("left_block", "right_block", "origin")
     )

@@ -86,7 +86,8 @@ def outages(ticks: DataFrame, start: datetime, end: datetime, share: float = 0.1
         .agg(F.sum("quoted").alias("n_quoted"), F.sum("stored").alias("n_stored"))
     )
     quiet = minutes.agg(F.avg("n_quoted") * share).scalar()
-    cause = F.when(F.col("n_quoted") <= quiet, "feed_down").when(F.col("n_stored") <= quiet, "storage_stalled")
+    quoted, stored = F.col("n_quoted"), F.col("n_stored")
+    cause = F.when(quoted <= quiet, "feed_down").when(stored <= quiet, "storage_stalled")
     numbered = with_running(
         minutes.withColumn("cause", cause).where("cause IS NOT NULL"),
         keys=["cause"],

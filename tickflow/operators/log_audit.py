@@ -165,13 +165,14 @@ def late_tick_loss(
 def _closing_times(arrivals: DataFrame, waits_seconds: Sequence[int]) -> DataFrame:
     """Per ``minute``, ``closed_<wait>``: when the first tick arrived that lies so far past its end."""
     names = {wait: f"closed_{wait:d}" for wait in waits_seconds}
+    firsts = [f"min(appended_at) FILTER (WHERE wait = {wait}) AS {name}" for wait, name in names.items()]
     # A tick closes all minutes before the one that holds its time less the wait.
     reached = (
         arrivals.groupBy("second")
         .agg(F.min("appended_at").alias("appended_at"))
         .withColumn("wait", F.explode(F.lit(sorted({0, *waits_seconds}))))
         .groupBy(F.expr("floor((second - wait) / 60) AS minute"))
-        .agg(*[F.expr(f"min(if(wait = {wait}, appended_at, NULL)) AS {name}") for wait, name in names.items()])
+        .agg(*map(F.expr, firsts))
     )
     return with_running(
         reached,
@@ -247,7 +248,8 @@ def _report_rows(messages: DataFrame, commits: DataFrame, lanes: int = 16) -> Da
 
     Partitions are dealt into lanes that get a copy of the groups, so no task makes all the rows.
     """
-    partitions = messages.selectExpr("log_partition", f"pmod(hash(log_partition), {lanes}) AS lane").distinct()
+    lane = F.pmod(F.hash("log_partition"), F.lit(lanes)).alias("lane")
+    partitions = messages.select("log_partition", lane).distinct()
     groups = commits.select("consumer_group").distinct()
     copies = groups.selectExpr("consumer_group", f"explode(sequence(0, {lanes - 1})) AS lane")
     return partitions.join(copies, "lane").drop("lane")

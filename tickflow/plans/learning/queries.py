@@ -16,7 +16,9 @@ def symbol_betas(spark: SparkSession, data_dir: str, *, lead_symbol: str = LEAD_
     return regression.symbol_betas(read_table(spark, data_dir, "minute_bars"), lead_symbol)
 
 
-def next_bar_forecast(spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END) -> DataFrame:
+def next_bar_forecast(
+    spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Each symbol's next mean price, from a model of its own that has seen only earlier bars."""
     bars = read_table(spark, data_dir, "minute_bars")
     models = regression.fit_autoregression(bars.where(F.col("window_start") < training_end))

@@ -33,7 +33,9 @@ def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.topic_summary(read_table(spark, data_dir, "tick_messages"))
 
 
-def read_from_committed_offsets(spark: SparkSession, data_dir: str, *, group: str = "tick_loader") -> DataFrame:
+def read_from_committed_offsets(
+    spark: SparkSession, data_dir: str, *, group: str = "tick_loader"
+) -> DataFrame:
     """Load the log from where a consumer group stopped, and commit its new positions."""
     warehouse = Warehouse.scratch(spark)
     warehouse.commits.append(read_table(spark, data_dir, "consumer_offsets"))

@@ -134,7 +134,8 @@ def stream_throttled_catchup(
     backlog = read_table(spark, data_dir, "tick_messages")
     limit = max(batch_limit, math.ceil(backlog.count() / aim_batches))
     table = warehouse.table("batch_reports", BATCH_REPORTS)
-    catch_up(throttled(backlog, warehouse.log, limit), warehouse.ticks, table, warehouse.checkpoint("catchup"))
+    messages = throttled(backlog, warehouse.log, limit)
+    catch_up(messages, warehouse.ticks, table, warehouse.checkpoint("catchup"))
 
     batch_reports = table.read()
     sizes = batch_reports.groupBy("batch_id").agg(F.sum("n_messages").alias("size"))
@@ -156,7 +157,9 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("symbol", "price", "source", "event_time", "n_ticks")
 
 
-def stream_live_candles(spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = (MIDNIGHT,)) -> DataFrame:
+def stream_live_candles(
+    spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = (MIDNIGHT,)
+) -> DataFrame:
     """Replay the log in deliveries, revising true candles as more or late ticks arrive."""
     warehouse = Warehouse.scratch(spark)
     for _ in deliver(read_table(spark, data_dir, "tick_messages"), cuts, warehouse.log):

@@ -1,7 +1,7 @@
 """Tables with a key and required columns, and their Parquet form."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -9,13 +9,16 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tickflow import schemas
 from tickflow.functions.times import utc_date
 from tickflow.sources.folders import Folder, Generations, appender
 from tickflow.sources.scratch import cached
 
+# Says from the name of a day's folder, such as "dt=2025-03-13", whether to read it.
+DayFilter = Callable[[str], bool]
+
 # Beyond this many days, whole days are read instead of a stretch of each.
 _MAX_TIME_FILTERS = 32
 
@@ -145,11 +148,14 @@ class ParquetTable(Table):
         return self._generations.current().matches("rows/{dt=*,part-*}")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self._read(None if days is None else F.col("dt").isin(list(days)))
+        if days is None:
+            return self._read()
+        wanted = {f"dt={day}" for day in days}
+        return self._read(lambda name: name in wanted)
 
     def read_after(self, instant: datetime) -> DataFrame:
-        recent_days = self._read(F.col("dt") >= instant.astimezone(UTC).date())
-        return recent_days.where(F.col(self.layout.time) > instant)
+        first_day = f"dt={instant.astimezone(UTC).date()}"
+        return self._read(lambda name: name >= first_day).where(F.col(self.layout.time) > instant)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self._generations.current() / "rows")
@@ -184,22 +190,28 @@ class ParquetTable(Table):
         """Rewrite the table as few files in time order, with all upserts folded in."""
         self.replace(self.read().orderBy(self.layout.time or list(self.layout.key)))
 
-    def _read(self, day_filter: Column | None) -> DataFrame:
+    def _read(self, is_wanted: DayFilter | None = None) -> DataFrame:
         generation = self._generations.current()
         names, key = self.layout.schema.names, self.layout.key
-        if not (generation / "rows").exists():
-            return no_rows(self.spark, self.layout.schema)
-        rows = self._scan(generation / "rows", day_filter).select(names)
+        rows = self._scan(generation / "rows", is_wanted).select(names)
         if not (generation / "changes").exists():
             return rows
-        changes = self._scan(generation / "changes", day_filter, revision=schemas.INT)
+        changes = self._scan(generation / "changes", is_wanted, revision=schemas.INT)
         newest = changes.groupBy(*key).agg(F.max_by(F.struct(*names), "revision").alias("row"))
         return join_on_key(rows, changes, key, "left_anti").unionByName(newest.select("row.*"))
 
-    def _scan(self, folder: Folder, day_filter: Column | None, **folder_columns) -> DataFrame:
-        schema = schemas.columns(self.layout.schema, dt=schemas.DATE, **folder_columns)
-        rows = self.spark.read.schema(schema).parquet(folder.path)
-        return rows if day_filter is None else rows.where(day_filter)
+    def _scan(self, folder: Folder, is_wanted: DayFilter | None, **outer_folders: DataType) -> DataFrame:
+        """The rows below ``folder``. The files of unwanted days aren't even listed."""
+        schema = schemas.columns(self.layout.schema, dt=schemas.DATE, **outer_folders)
+        if is_wanted is None:
+            paths = [folder.path] if folder.exists() else []
+        else:
+            outer = "".join(f"{name}=*/" for name in outer_folders)
+            days = filter(is_wanted, set(folder.names(f"{outer}dt=*")))
+            paths = [(folder / f"{outer}{day}").path for day in sorted(days)]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows = rows.select(self.layout.conform(rows))

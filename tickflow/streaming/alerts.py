@@ -1,14 +1,19 @@
-"""Alerts for prices that have moved far from the price at the last alert.
+"""Alerts for prices that have moved far from the price at the last alert, the *anchor*.
 
-Each alert depends on the one before, so a symbol's alerts have to be found in order. Its ticks
-needn't be: blocks of offsets are screened side by side for the few ticks that could alert under
-some anchor, and only those go on to the symbol's state.
+Each alert depends on the one before, yet a busy symbol's ticks must not all pass through one task.
+So a batch is cut into blocks of offsets, and handled in three steps:
+
+1. Each block is screened on its own for the ticks that alert under some anchor. Only a few of them,
+   the *openers*, can be its first alert, and that one decides the anchor at the block's end.
+2. The openers alone go to the symbol's state, which hands the anchor on from block to block.
+3. Each block, now knowing the anchor at its start, finds its alerts on its own.
 """
 
 import bisect
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +22,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickflow import schemas
 from tickflow.functions.prices import is_usable
 from tickflow.operators.series import serial_slice
+from tickflow.schemas import DOUBLE, LONG, STRING
+
+_BLOCK = ["log_partition", "block"]
+_TICK = schemas.columns(schemas.LOG_POSITION, block=LONG, symbol=STRING, ingest_ts=LONG, price=DOUBLE)
+_CANDIDATE = schemas.columns(_TICK, end_anchor=DOUBLE)
+_ANCHORED = schemas.columns(_TICK, anchor_price=DOUBLE)
 
-_TICK = schemas.columns(
-    schemas.LOG_POSITION, symbol=schemas.STRING, ingest_ts=schemas.LONG, price=schemas.DOUBLE
-)
+# Openers meet their symbol's state. The other candidates pass that step block by block.
+_ROUTE = {
+    "is_opener": "end_anchor IS NOT NULL",
+    "followed_symbol": "if(end_anchor IS NULL, '', symbol)",
+    "passing_block": "if(end_anchor IS NULL, block, 0)",
+}
+
+# Keeps an opener that seems impossible only through rounding.
+_ROUNDING_MARGIN = 1e-9
 
 
 def jump_alerts(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
@@ -29,37 +46,25 @@ def jump_alerts(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
     Every partition and symbol is followed by offset. Its first usable price is the first anchor,
     and each alert's price is the next.
     """
-
-    def screen(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("log_offset")
-        prices = block.groupby("symbol", sort=False)["price"]
-        return block[prices.transform(lambda series: could_alert(series.tolist(), threshold)).astype(bool)]
-
-    def follow(_, portions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        candidates = pd.concat(portions).sort_values("log_offset")
-        prices = candidates["price"].tolist()
-        anchor = state.get[0] if state.exists else prices[0]
-        broken_anchors = []
-        for price in prices:
-            alerts = _has_jumped(price, anchor, threshold)
-            broken_anchors.append(anchor if alerts else math.nan)
-            anchor = price if alerts else anchor
-        state.update((anchor,))
-        yield candidates.assign(anchor_price=broken_anchors).dropna(subset="anchor_price")
-
+    if not 0 < threshold < 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
     return (
         ticks.where(is_usable("price"))
+        .withColumn("block", serial_slice("log_offset"))
         .select(_TICK.names)
-        .groupBy("log_partition", serial_slice("log_offset"))
-        .applyInPandas(screen, _TICK)
-        .groupBy("log_partition", "symbol")
+        .groupBy(*_BLOCK)
+        .applyInPandas(lambda block: _candidates(block, threshold), _CANDIDATE)
+        .withColumns({name: F.expr(value) for name, value in _ROUTE.items()})
+        .groupBy(*_ROUTE, "log_partition")
         .applyInPandasWithState(
-            follow,
-            outputStructType=schemas.columns(_TICK, anchor_price=schemas.DOUBLE),
+            lambda key, portions, state: _with_start_anchors(key, portions, state, threshold),
+            outputStructType=_ANCHORED,
             stateStructType="anchor double",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
+        .groupBy(*_BLOCK)
+        .applyInPandas(lambda block: _alerts(block, threshold), _ANCHORED)
         .select(
             "log_partition",
             "log_offset",
@@ -72,25 +77,71 @@ def jump_alerts(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
     )
 
 
+def screen(prices: Sequence[float], threshold: float) -> dict[int, float]:
+    """The places of the prices that alert under some anchor in force before the first of them.
+
+    An opener's place maps to the anchor after all prices if it alerts; other places map to NaN.
+    The first alert can only be a new high or low, while some anchor is still near all prices so far.
+    A later one has jumped from an earlier candidate that no price since has jumped from.
+    """
+    widest = (1 + threshold) / (1 - threshold) + _ROUNDING_MARGIN
+    next_alert, openers, unbroken, low, high = {}, set(), [], math.inf, -math.inf
+    for place, price in enumerate(prices):
+        can_alert = not low <= price <= high and high <= low * widest
+        if can_alert:
+            openers.add(place)
+            low, high = min(low, price), max(high, price)
+        for end in (0, -1):
+            while unbroken and _has_jumped(price, unbroken[end][0], threshold):
+                next_alert[unbroken.pop(end)[1]] = place
+                can_alert = True
+        if can_alert:
+            bisect.insort(unbroken, (price, place))
+
+    end_anchors = {place: price for price, place in unbroken}
+    for place, following in reversed(next_alert.items()):
+        end_anchors[place] = end_anchors[following]
+    return {place: anchor if place in openers else math.nan for place, anchor in end_anchors.items()}
+
+
 def _has_jumped(price: float, anchor: float, threshold: float) -> bool:
     return abs(price - anchor) >= threshold * anchor
 
 
-def could_alert(prices: Iterable[float], threshold: float) -> list[bool]:
-    """For each of some consecutive prices, whether it alerts for any anchor in force before them.
-
-    The first alert can only be a new high or low. A later one has jumped from an earlier candidate
-    that no price since has jumped from.
-    """
-    flags, anchors, low, high = [], [], math.inf, -math.inf
-    for price in prices:
-        possible = not low <= price <= high
-        for end in (0, -1):
-            while anchors and _has_jumped(price, anchors[end], threshold):
-                anchors.pop(end)
-                possible = True
-        if possible:
-            bisect.insort(anchors, price)
-            low, high = min(low, price), max(high, price)
-        flags.append(possible)
-    return flags
+def _candidates(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    block = block.sort_values("log_offset")
+    prices, end_anchors = block["price"].to_numpy(), {}
+    for rows in block.groupby("symbol", sort=False).indices.values():
+        found = screen(prices[rows].tolist(), threshold)
+        end_anchors.update(zip(rows[list(found)], found.values()))
+    return block.iloc[list(end_anchors)].assign(end_anchor=list(end_anchors.values()))
+
+
+def _with_start_anchors(
+    key: tuple, portions: Iterator[pd.DataFrame], state: GroupState, threshold: float
+) -> Iterator[pd.DataFrame]:
+    """Give a symbol's openers the anchor at the start of their block. Other candidates just pass."""
+    is_opener, *_ = key
+    if not is_opener:
+        yield from (portion[_TICK.names].assign(anchor_price=0.0) for portion in portions)
+        return
+    openers = pd.concat(portions).sort_values("log_offset")
+    anchor = state.get[0] if state.exists else openers["price"].iloc[0]
+    start_anchors, alerting_block = {}, None
+    for block, price, end_anchor in zip(openers["block"], openers["price"], openers["end_anchor"]):
+        start_anchors.setdefault(block, anchor)
+        if block != alerting_block and _has_jumped(price, anchor, threshold):
+            anchor, alerting_block = end_anchor, block
+    state.update((float(anchor),))
+    yield openers[_TICK.names].assign(anchor_price=openers["block"].map(start_anchors))
+
+
+def _alerts(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    block = block.sort_values("log_offset")
+    anchors, broken = {}, np.full(len(block), math.nan)
+    for row, tick in enumerate(block.itertuples()):
+        # A symbol's first tick in a block is always an opener, and so carries the anchor.
+        anchor = anchors.setdefault(tick.symbol, tick.anchor_price)
+        if _has_jumped(tick.price, anchor, threshold):
+            broken[row], anchors[tick.symbol] = anchor, tick.price
+    return block.assign(anchor_price=broken).dropna(subset="anchor_price")

@@ -1,7 +1,9 @@
 """The producer job: publish landed quote snapshots to the message log."""
 
 import logging
+from collections.abc import Iterable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,23 @@ logger = logging.getLogger(__name__)
 PUBLISHED = schemas.columns(schemas.TICK_MESSAGES, snapshot_id=schemas.LONG, quote_pos=schemas.INT)
 
 
+class _LogEnd(NamedTuple):
+    """Each partition's last offset, or -1, and the highest snapshot id in the whole log."""
+
+    offsets: list[int]
+    snapshot_id: int | None
+
+    def moved_by(self, additions: Iterable[tuple[int, int, int | None]]) -> "_LogEnd":
+        """The end after additions, each a partition, its number of new offsets and its highest id."""
+        offsets, ids = list(self.offsets), {self.snapshot_id}
+        for partition, count, snapshot_id in additions:
+            if partition >= len(offsets):
+                raise ValueError(f"the log has more than {len(offsets)} partitions")
+            offsets[partition] += count
+            ids.add(snapshot_id)
+        return _LogEnd(offsets, max(ids - {None}, default=None))
+
+
 class Publisher:
     """The only writer of a folder log, which publishes each quote exactly once.
 
@@ -34,7 +53,7 @@ class Publisher:
         self._log = log
         self._partitions = partitions
         self._mirror = mirror
-        self._last_offsets: list[int] | None = None
+        self._end: _LogEnd | None = None
 
     def published(self) -> DataFrame:
         """The log's messages, each with the ``snapshot_id`` and ``quote_pos`` it came from."""
@@ -48,37 +67,42 @@ class Publisher:
 
     def publish(self, snapshots: DataFrame, producers: DataFrame) -> int:
         """Publish the good quotes of ``snapshots`` that aren't in the log yet, and count them."""
-        messages = self._unpublished(quote_messages(snapshots, producers), snapshots)
+        # The log's end is remembered between batches, but looked up again after any failure.
+        end, self._end = self._end or self._stored_end(), None
+        messages = self._unpublished(quote_messages(snapshots, producers), snapshots, end)
         placed = messages.withColumn("log_partition", F.pmod(F.xxhash64("msg_key"), F.lit(self._partitions)))
         with cached(placed):
-            counts = dict(placed.groupBy("log_partition").count().collect())
-            if counts:
-                self._append(placed, counts)
-        logger.info("published %d messages to %s", sum(counts.values()), self._log.path)
-        return sum(counts.values())
-
-    def _unpublished(self, messages: DataFrame, snapshots: DataFrame) -> DataFrame:
-        if not self._log.exists():
+            added = placed.groupBy("log_partition").agg(F.count("*"), F.max("snapshot_id")).collect()
+            if added:
+                self._append(placed, end)
+        self._end = end.moved_by(added)
+        total = sum(count for _, count, _ in added)
+        logger.info("published %d messages to %s", total, self._log.path)
+        return total
+
+    def _unpublished(self, messages: DataFrame, snapshots: DataFrame, end: _LogEnd) -> DataFrame:
+        """The log is searched only if some snapshots are no newer than those in it, and only for those."""
+        if end.snapshot_id is None:
+            return messages
+        maybe_sent = snapshots.where(F.col("snapshot_id") <= end.snapshot_id)
+        lowest, highest = maybe_sent.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        if lowest is None:
             return messages
-        lowest, highest = snapshots.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
         sent = self.published().where(F.col("snapshot_id").between(lowest, highest))
         return messages.join(sent, ["snapshot_id", "quote_pos"], "left_anti")
 
-    def _append(self, placed: DataFrame, counts: dict[int, int]) -> None:
-        # Offsets are remembered between batches, but read from the log again after any failure.
-        last_offsets, self._last_offsets = self._last_offsets or self._stored_last_offsets(), None
+    def _append(self, placed: DataFrame, end: _LogEnd) -> None:
         order = ["fetched_at", "snapshot_id", "quote_pos"]
         messages = with_position(placed, "position", order, keys=["log_partition"]).withColumns(
             {
-                "log_offset": F.lit(last_offsets)[F.col("log_partition")] + F.col("position"),
+                "log_offset": F.lit(end.offsets)[F.col("log_partition")] + F.col("position"),
                 "appended_at": F.current_timestamp(),
             }
         )
         if self._mirror is not None:
             self._mirror.append(messages)
         self._log.append(messages.select(PUBLISHED.names))
-        self._last_offsets = [last + counts.get(number, 0) for number, last in enumerate(last_offsets)]
 
-    def _stored_last_offsets(self) -> list[int]:
-        stored = dict(self.published().groupBy("log_partition").max("log_offset").collect())
-        return [stored.get(number, -1) for number in range(self._partitions)]
+    def _stored_end(self) -> _LogEnd:
+        lengths = self.published().groupBy("log_partition").agg(F.max("log_offset") + 1, F.max("snapshot_id"))
+        return _LogEnd([-1] * self._partitions, None).moved_by(lengths.collect())
