@@ -14,8 +14,16 @@ Sink = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.2
 
-# Without this, session windows shuffle every tick of a symbol to one task before merging any.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Each of these applies unless the session has a value of its own.
+STREAM_DEFAULTS = {
+    # State grows with the number of symbols and with any backlog, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, session windows shuffle every tick of a symbol to one task before merging any.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 def start(
@@ -33,7 +41,9 @@ def start(
 
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
-    with temporary_settings(rows.sparkSession, _STREAM_SETTINGS):
+    spark = rows.sparkSession
+    settings = {name: spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
+    with temporary_settings(spark, settings):
         return writer.foreachBatch(write).trigger(**trigger).start()
 
 
