@@ -5,6 +5,7 @@ import pytest
 from tests.building import at, land, snapshot
 from tests.comparing import rows_of
 from tickflow import cli, schemas
+from tickflow.cli.site import Site
 from tickflow.jobs.dashboard import read_panels
 
 
@@ -66,3 +67,11 @@ def test_options_take_the_types_of_the_parameters():
         "query read_lake_range data --symbols 007 A --after 2025-03-13T01:00+01:00".split()
     )
     assert (arguments.symbols, arguments.after) == (["007", "A"], at(0))
+
+
+def test_broker_options_come_from_a_file(spark, tmp_path):
+    file = tmp_path / "broker.properties"
+    # A made-up client name, with an equals sign as in a login setting.
+    file.write_text("# the feed's broker\n\nkafka.client.id=team=prices\n")
+    site = Site(spark, str(tmp_path), kafka_servers="broker.invalid:9092", kafka_options_file=str(file))
+    assert site.broker.options == {"kafka.client.id": "team=prices"}

@@ -10,7 +10,7 @@ from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.jobs.lake import archive, compact
 from tickflow.sources.lake import Lake
-from tickflow.sources.tables import ParquetTable
+from tickflow.sources.tables import ConcurrentWriteError, ParquetTable
 
 
 def lake_row(symbol: str, second: float) -> tuple:
@@ -82,7 +82,7 @@ def test_archiving_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch
     ticks.append(frame(spark, schemas.PRICE_TICKS, [*old, tick(9, "A", 1, 0)]))
     lake.append(frame(spark, schemas.LAKE_TICKS, [lake_row("A", -60)]))
 
-    def crash(*_):
+    def crash(*_, **__):
         raise InterruptedError
 
     for step, lake_rows in (((Lake, "append"), 1), ((ParquetTable, "replace"), 3)):
@@ -94,3 +94,14 @@ def test_archiving_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch
     for _ in range(2):
         assert archive(ticks, lake, before=at(0)).count() == 0
         assert (ticks.read().count(), lake.read().count()) == (1, 3)
+
+
+def test_archiving_gives_up_rather_than_lose_a_tick_that_is_stored_meanwhile(spark, warehouse, monkeypatch):
+    ticks, lake = warehouse.ticks, warehouse.lake
+    ticks.append(frame(spark, schemas.PRICE_TICKS, [tick(1, "A", 1, -60)]))
+    newcomer = frame(spark, schemas.PRICE_TICKS, [tick(2, "A", 1, 5)])
+    monkeypatch.setattr(lake, "append", lambda _: ticks.append(newcomer))
+
+    with pytest.raises(ConcurrentWriteError):
+        archive(ticks, lake, before=at(0))
+    assert rows_of(ticks.read().select("tick_id")) == [(1,), (2,)]

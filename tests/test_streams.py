@@ -142,6 +142,16 @@ def test_live_tables_take_late_ticks_and_ignore_a_repeated_batch(warehouse, send
     assert LATEST_PRICES.table(warehouse).pending_revisions() < 2
 
 
+def test_a_live_table_refuses_a_new_checkpoint_that_would_count_its_ticks_again(warehouse, send):
+    send(("A", 1, 0))
+    send(("A", 2, 1))
+    run_together([LATEST_PRICES.start(warehouse.log.stream(files_per_batch=1), warehouse)])
+    afresh = replace(warehouse, checkpoint_root=warehouse.path("other_checkpoints"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_together([LATEST_PRICES.start(warehouse.log.stream(files_per_batch=1), afresh)])
+    assert rows_of(LATEST_PRICES.table(warehouse).read().select("n_ticks")) == [(2,)]
+
+
 def run_in_two_parts(report, warehouse, send, first: list, second: list, **parameters):
     for ticks in (first, second):
         send(*ticks)

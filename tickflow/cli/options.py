@@ -6,6 +6,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,12 @@ def name_and_value(text: str) -> tuple[str, str]:
     return name.strip(), value
 
 
+def read_settings(file: str | None) -> dict[str, str]:
+    """The NAME=VALUE lines of a file, apart from blank ones and comments; none without a file."""
+    lines = map(str.strip, Path(file).read_text().splitlines()) if file else []
+    return dict(name_and_value(line) for line in lines if line and not line.startswith("#"))
+
+
 def _keywords(function: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

@@ -2,11 +2,10 @@
 
 from dataclasses import KW_ONLY, dataclass
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.cli.options import name_and_value
+from tickflow.cli.options import read_settings
 from tickflow.sources.jdbc import JdbcTable
 from tickflow.sources.lake import Lake
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT, KafkaTopic
@@ -17,14 +16,15 @@ from tickflow.sources.warehouse import Warehouse, read_table, read_ticks_after,
 @dataclass(frozen=True)
 class Site:
     """A broker topic can stand in for the log, a database for the tick and bar tables, and any URI
-    for the lake and the checkpoints. The database's user, password and driver class are read from a
-    file of NAME=VALUE lines, to keep them off the command line.
+    for the lake and the checkpoints. Connector options for the broker and connection properties
+    for the database are read from files of NAME=VALUE lines, to keep passwords off the command line.
     """
 
     spark: SparkSession
     data_dir: str
     _: KW_ONLY
     kafka_servers: str | None = None
+    kafka_options_file: str | None = None
     topic: str = "price-ticks"
     batch_limit: int = DEFAULT_BATCH_LIMIT
     files_per_batch: int | None = None
@@ -39,7 +39,9 @@ class Site:
 
     @property
     def broker(self) -> KafkaTopic | None:
-        return KafkaTopic(self.spark, self.kafka_servers, self.topic) if self.kafka_servers else None
+        if not self.kafka_servers:
+            return None
+        return KafkaTopic(self.spark, self.kafka_servers, self.topic, read_settings(self.kafka_options_file))
 
     @property
     def ticks(self) -> Table:
@@ -81,6 +83,4 @@ class Site:
     def _table(self, name: str, layout: Layout) -> Table:
         if not self.jdbc_url:
             return self.warehouse.table(name, layout)
-        lines = Path(self.jdbc_properties_file).read_text().splitlines() if self.jdbc_properties_file else []
-        properties = dict(name_and_value(line) for line in lines if line.strip())
-        return JdbcTable(self.spark, self.jdbc_url, name, layout, properties)
+        return JdbcTable(self.spark, self.jdbc_url, name, layout, read_settings(self.jdbc_properties_file))

@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 
 PANELS = ("tiles", "history", "trend", "candles", "report")
 
+# Files in this order let a reader of one symbol's history skip the rest.
+_POINT_ORDER = ("symbol", "event_time", "tick_id")
+
 
 def refresh(
     ticks: DataFrame,
@@ -44,7 +47,7 @@ def refresh(
     with cached(dashboard.recent_bars(bars)) as shown_bars, ThreadPoolExecutor() as pool:
         panels = {
             "tiles": dashboard.price_tiles(ticks, labels, as_of, lookback_minutes),
-            "history": history.select("symbol", "event_time", "tick_id", "price"),
+            "history": history.select(*_POINT_ORDER, "price").sortWithinPartitions(*_POINT_ORDER),
             "trend": dashboard.trend_and_band(ticks, as_of, lookback_minutes),
             "candles": dashboard.recent_candles(shown_bars),
             "report": dashboard.recent_bar_report(shown_bars),

@@ -18,14 +18,14 @@ def archive(ticks: ParquetTable, lake: Lake, before: datetime) -> DataFrame:
     The lake only gains the copies it lacks, and the table changes last. A run that stops midway
     thus leaves ticks in both places, never in neither, and the next run doubles none.
     """
-    stored = ticks.read()
+    version, stored = ticks.version(), ticks.read()
     is_old = F.col("event_time") < before
     leaving = stored.where(is_old)
     if leaving.isEmpty():
         return leaving
     gained = materialize(surplus(leaving, lake.read_around(leaving), ["tick_id"]))
     lake.append(gained)
-    ticks.replace(stored.where(~is_old))
+    ticks.replace(stored.where(~is_old), based_on=version)
     return gained
 
 

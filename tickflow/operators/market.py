@@ -78,11 +78,8 @@ def asset_values(pairs: DataFrame, ticks: DataFrame, hub: str) -> DataFrame:
         )
     )
     assets = pairs.selectExpr("explode(array(base_asset, quote_asset)) AS asset").distinct()
-    levels = [
-        pairs.sparkSession.range(1)
-        .select(F.lit(hub).alias("asset"))
-        .selectExpr("asset", "0 AS hops", "string(NULL) AS via_symbol", "1D AS value")
-    ]
+    start = assets.where(F.col("asset") == hub)
+    levels = [materialize(start.selectExpr("*", "0 AS hops", "string(NULL) AS via_symbol", "1D AS value"))]
     while not (level := materialize(_next_level(links, levels))).isEmpty():
         levels.append(level)
     return assets.join(reduce(DataFrame.unionByName, levels), "asset", "left")

@@ -61,6 +61,11 @@ class Folder:
         file_system, path = (self / pattern)._resolve()
         return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])
 
+    def size(self) -> int:
+        """The bytes in all files below this folder; 0 if it doesn't exist."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def set_modified(self, epoch_millis: int) -> None:
         file_system, path = self._resolve()
         file_system.setTimes(path, epoch_millis, -1)

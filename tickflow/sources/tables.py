@@ -1,7 +1,7 @@
 """Tables with a key and required columns, and their Parquet form."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Hashable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -23,6 +23,10 @@ DayFilter = Callable[[str], bool]
 _MAX_TIME_FILTERS = 32
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A table has a second writer."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """What a table holds: its columns, its key, the columns that may not be null and its clock."""
@@ -168,10 +172,22 @@ class ParquetTable(Table):
         self.append(rows.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from this table, its whole content."""
+    def version(self) -> Hashable:
+        """A value that changes whenever rows are written."""
+        generation = self._generations.current()
+        return generation.path, generation.size()
+
+    def replace(self, rows: DataFrame, based_on: Hashable | None = None) -> None:
+        """Make ``rows``, which may be derived from this table, its whole content.
+
+        That would lose what another writer has added meanwhile. So it is refused if the table's
+        version is no longer the one at the start of the call, or an earlier one it is ``based_on``.
+        """
+        based_on = based_on or self.version()
         generation = self._generations.upcoming()
         self._write(rows, generation / "rows")
+        if self.version() != based_on:
+            raise ConcurrentWriteError(f"{self.name} changed while it was rewritten; is ingest running?")
         generation.mark_complete()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -188,7 +204,8 @@ class ParquetTable(Table):
 
     def compact(self) -> None:
         """Rewrite the table as few files in time order, with all upserts folded in."""
-        self.replace(self.read().orderBy(self.layout.time or list(self.layout.key)))
+        version = self.version()
+        self.replace(self.read().orderBy(self.layout.time or list(self.layout.key)), based_on=version)
 
     def _read(self, is_wanted: DayFilter | None = None) -> DataFrame:
         generation = self._generations.current()

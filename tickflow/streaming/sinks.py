@@ -60,6 +60,8 @@ class MergeOnce:
         self._may_be_replay = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self._may_be_replay and self._holds_later_batch_than(batch_id):
+            raise ValueError(f"{self._table.name} was filled from another checkpoint; use a new table")
         with cached(self._summarize(batch)) as fresh:
             count = fresh.count()
             if count:
@@ -71,6 +73,9 @@ class MergeOnce:
         if self._table.pending_revisions() >= self._compact_after:
             self._table.compact()
 
+    def _holds_later_batch_than(self, batch_id: int) -> bool:
+        return self._table.exists() and not self._table.read().where(F.col("batch_id") > batch_id).isEmpty()
+
     def _merged(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         key = self._table.layout.key
         stored = join_on_key(self._table.read_around(fresh), fresh, key, "left_semi")
