@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.building import at, land, snapshot
+from tests.building import at, bar, land, snapshot, tick
 from tests.comparing import rows_of
 from tickflow import cli, schemas
 from tickflow.cli.site import Site
@@ -62,6 +62,19 @@ def test_side_streams_fill_their_tables(spark, warehouse, run):
     assert {name: reader.parquet(warehouse.path(name)).count() for name in tables} == tables
 
 
+def test_existing_tables_are_imported_once(warehouse, run, tmp_path, capsys):
+    old_ticks, old_bars = str(tmp_path / "old_ticks"), str(tmp_path / "old_bars")
+    old_schema = schemas.columns(schemas.columns(id=schemas.LONG), schemas.PRICE_TICKS[1:])
+    for number in (1, 2):
+        land(old_ticks, old_schema, [tick(number, "A", 1, 0)])
+        land(old_bars, schemas.MINUTE_BARS, [bar("A", number, 1)])
+        run("import-ticks", "--source", old_ticks, "--id-column", "id")
+        run("import-bars", "--source", old_bars)
+        assert capsys.readouterr().out == "imported 1 ticks\nimported 1 bars\n"
+    assert rows_of(warehouse.ticks.read().select("tick_id")) == [(1,), (2,)]
+    assert rows_of(warehouse.bars.read()) == [bar("A", 1, 1), bar("A", 2, 1)]
+
+
 def test_options_take_the_types_of_the_parameters():
     arguments = cli.build_parser().parse_args(
         "query read_lake_range data --symbols 007 A --after 2025-03-13T01:00+01:00".split()

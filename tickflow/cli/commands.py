@@ -5,17 +5,18 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tickflow import schemas
 from tickflow.cli.options import name_and_value, show_or_write
 from tickflow.cli.site import Site
 from tickflow.functions.times import SECOND
-from tickflow.jobs import bars, dashboard, health, lake, quarantine, ticks
+from tickflow.jobs import bars, dashboard, health, imports, lake, quarantine, ticks
 from tickflow.operators import messages
 from tickflow.operators.dashboard import DEFAULT_LOOKBACK
 from tickflow.operators.freshness import MAX_AGE
 from tickflow.sources.lake import Lake
 from tickflow.sources.message_log import FolderLog
 from tickflow.sources.scratch import scratch_path
-from tickflow.sources.tables import BARS
+from tickflow.sources.tables import BARS, Layout
 from tickflow.sources.warehouse import run_sql, stream_table
 from tickflow.streaming import catchup, late, live, reports
 from tickflow.streaming.ingest import LAKE_INTERVAL, TABLE_INTERVAL, Ingest
@@ -143,6 +144,19 @@ def backfill(site: Site) -> None:
     ticks.backfill_from_quotes(site.read("quote_snapshots"), site.read("producers"), site.folder_tables())
 
 
+def import_ticks(site: Site, *, source: str, id_column: str = "tick_id") -> None:
+    """Take over ticks from a Parquet path or, with --jdbc-url, from a table of that database."""
+    others = {field.name: field.dataType for field in schemas.PRICE_TICKS if field.name != "tick_id"}
+    layout = Layout(schemas.columns(**{id_column: schemas.LONG}, **others), (id_column,), time="event_time")
+    rows = site.read_foreign(source, layout).withColumnRenamed(id_column, "tick_id")
+    print(f"imported {imports.import_ticks(rows, site.warehouse.ticks)} ticks")
+
+
+def import_bars(site: Site, *, source: str) -> None:
+    """Take over bars from a Parquet path or, with --jdbc-url, from a table of that database."""
+    print(f"imported {imports.import_bars(site.read_foreign(source, BARS), site.warehouse.bars)} bars")
+
+
 def load_unread(site: Site, *, group: str = "tick_loader") -> None:
     """Load the ticks that a consumer group hasn't read, and commit its new positions."""
     ticks.load_unread(site.read("tick_messages"), group, site.warehouse.commits, site.ticks).show()

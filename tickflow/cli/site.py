@@ -70,6 +70,12 @@ class Site:
             return (self.ticks if name == "price_ticks" else self.bars).read()
         return read_table(self.spark, self.data_dir, name)
 
+    def read_foreign(self, source: str, layout: Layout) -> DataFrame:
+        """The database table of that name or, without a database, the Parquet files at that path."""
+        if self.jdbc_url:
+            return self._table(source, layout).read()
+        return self.spark.read.parquet(source).select(layout.schema.names)
+
     def ticks_after(self, instant: datetime) -> DataFrame:
         if self.jdbc_url:
             return self.ticks.read_after(instant)

@@ -1,4 +1,4 @@
-"""Faults in a feed that ingest lets through: silences, spikes and stray symbols."""
+"""Faults in a feed that ingest lets through: silences, spikes, wrong times and stray symbols."""
 
 from datetime import timedelta
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_usable
 from tickflow.functions.symbols import normal_form
-from tickflow.functions.times import DAY, MINUTE, interval_no, interval_start, seconds_between
+from tickflow.functions.times import DAY, MINUTE, SECOND, interval_no, interval_start, seconds_between
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.series import Running, with_running
 from tickflow.operators.summaries import summarize
@@ -97,6 +97,35 @@ def _exact_medians(ticks: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def misdated_ticks(
+    ticks: DataFrame, max_ahead: timedelta = 5 * SECOND, max_behind: timedelta = DAY
+) -> DataFrame:
+    """Per source and ``problem``, the ticks whose time cannot be right, judging by their load time.
+
+    'clock_ahead' ticks are dated after they were stored, and close every symbol's bars too early.
+    'seconds_for_millis' ticks lie in 1970 but fit once their time is read as seconds. Any other
+    tick from more than ``max_behind`` before its load is 'too_old'.
+    """
+    delay = seconds_between("event_time", "processed_at")
+    delay_if_seconds = F.unix_seconds("processed_at") - F.unix_millis("event_time")
+    problem = (
+        F.when(delay < 0, "clock_ahead")
+        .when(F.abs(delay_if_seconds) <= max_behind.total_seconds(), "seconds_for_millis")
+        .otherwise("too_old")
+    )
+    return (
+        ticks.where(~delay.between(-max_ahead.total_seconds(), max_behind.total_seconds()))
+        .groupBy("source", problem.alias("problem"))
+        .agg(
+            F.count("*").alias("n_ticks"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.min("processed_at").alias("first_seen"),
+            F.max("processed_at").alias("last_seen"),
+            F.min("tick_id").alias("first_tick_id"),
+        )
+    )
+
+
 def unlisted_symbols(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     """Stored symbols that aren't listed, each with the listed symbol it misspells, if there is one."""
     stored = ticks.groupBy("symbol").agg(

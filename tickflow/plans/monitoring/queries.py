@@ -64,6 +64,11 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.price_spikes(read_table(spark, data_dir, "price_ticks"))
 
 
+def misdated_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources send times that cannot be right, such as seconds for milliseconds, and since when."""
+    return feed_quality.misdated_ticks(read_table(spark, data_dir, "price_ticks"))
+
+
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored symbols that aren't listed pairs, and the listed ones they misspell."""
     pairs = read_table(spark, data_dir, "trading_pairs")
