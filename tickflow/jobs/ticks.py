@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.jobs.bars import repair
+from tickflow.operators.consumers import committed_positions
 from tickflow.operators.copies import surplus, without_copies
 from tickflow.operators.joins import lookup_join
-from tickflow.operators.log_audit import committed_positions
 from tickflow.operators.messages import FIRST_POSITION_ID, as_table_rows, clean_ticks
 from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import TICKS, ParquetTable, Table

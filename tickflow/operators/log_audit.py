@@ -1,6 +1,4 @@
-"""Reports on the message log itself: what it holds, whether it is sound, and who is behind."""
-
-from collections.abc import Sequence
+"""Reports on the message log itself: what it holds and whether it is sound."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +7,7 @@ from pyspark.sql.types import MapType, NumericType
 from tickflow import schemas
 from tickflow.functions.strict_json import evaluated_once, parse_json
 from tickflow.functions.symbols import key_bytes, key_text, utf8_text
-from tickflow.functions.times import HOUR, interval_no, iso_instant
-from tickflow.operators.joins import lookup_join
+from tickflow.functions.times import iso_instant
 from tickflow.operators.messages import clean_ticks
 from tickflow.operators.series import Running, serial_slice, with_running
 from tickflow.sources.scratch import materialize
@@ -128,128 +125,3 @@ def integrity_audit(messages: DataFrame) -> DataFrame:
         F.expr("count_if(ingest_ts < newest) AS n_out_of_order"),
     )
     return placement.join(content, "log_partition", "left").fillna(0, ["n_wrong_key", "n_out_of_order"])
-
-
-def late_tick_loss(
-    messages: DataFrame, waits_seconds: Sequence[int] = (0, 10, 30, 60, 300, 900)
-) -> DataFrame:
-    """How many ticks, in how many bars, would arrive after their bar has closed under each wait.
-
-    A minute closes at one moment for all symbols. Those moments are worked out first, so the ticks
-    are only compared with them and never put in order of arrival.
-    """
-    second = F.unix_seconds("event_time").alias("second")
-    arrivals = materialize(clean_ticks(messages).select("log_offset", "symbol", second, "appended_at"))
-    timed = lookup_join(
-        arrivals.selectExpr("*", "floor(second / 60) AS minute"),
-        _closing_times(arrivals, waits_seconds),
-        keys=["minute"],
-        spread_by=F.struct("symbol", "log_offset"),
-    )
-    bars = timed.groupBy("symbol", "minute").agg(
-        F.count("*").alias("n"),
-        *[F.expr(f"count_if(appended_at > closed_{wait:d}) AS lost_{wait:d}") for wait in waits_seconds],
-    )
-    per_wait = [
-        F.struct(
-            F.lit(wait).alias("wait_seconds"),
-            F.expr("coalesce(sum(n), 0) AS n_ticks"),
-            F.expr(f"coalesce(sum(lost_{wait}), 0) AS n_lost"),
-            F.expr(f"count_if(lost_{wait} > 0) AS n_bars_hit"),
-        )
-        for wait in waits_seconds
-    ]
-    return bars.agg(F.array(per_wait).alias("per_wait")).select(F.inline("per_wait"))
-
-
-def _closing_times(arrivals: DataFrame, waits_seconds: Sequence[int]) -> DataFrame:
-    """Per ``minute``, ``closed_<wait>``: when the first tick arrived that lies so far past its end."""
-    names = {wait: f"closed_{wait:d}" for wait in waits_seconds}
-    firsts = [f"min(appended_at) FILTER (WHERE wait = {wait}) AS {name}" for wait, name in names.items()]
-    # A tick closes all minutes before the one that holds its time less the wait.
-    reached = (
-        arrivals.groupBy("second")
-        .agg(F.min("appended_at").alias("appended_at"))
-        .withColumn("wait", F.explode(F.lit(sorted({0, *waits_seconds}))))
-        .groupBy(F.expr("floor((second - wait) / 60) AS minute"))
-        .agg(*map(F.expr, firsts))
-    )
-    return with_running(
-        reached,
-        keys=[],
-        order=["minute"],
-        slice_by=serial_slice("minute"),
-        **{name: Running(F.min, name, ahead=True, exclusive=True) for name in names.values()},
-    )
-
-
-def committed_positions(commits: DataFrame) -> DataFrame:
-    """The latest commit of each consumer group in each partition, even if it is a rewind."""
-    return (
-        commits.groupBy("consumer_group", "log_partition")
-        .agg(F.max(F.struct("committed_at", "next_offset")).alias("latest"))
-        .select("consumer_group", "log_partition", "latest.*")
-    )
-
-
-def consumer_rewinds(commits: DataFrame) -> DataFrame:
-    """The commits that moved a group back in a partition, so that it read ``n_offsets`` again."""
-    positions = commits.groupBy("consumer_group", "log_partition", "committed_at").agg(
-        F.max("next_offset").alias("next_offset")
-    )
-    linked = with_running(
-        positions,
-        keys=["consumer_group", "log_partition"],
-        order=["committed_at"],
-        slice_by=interval_no("committed_at", HOUR),
-        previous=Running(F.max, F.struct("committed_at", "next_offset"), exclusive=True),
-    )
-    return linked.where("next_offset < previous.next_offset").selectExpr(
-        *positions.columns,
-        "previous.next_offset AS previous_offset",
-        "previous.next_offset - next_offset AS n_offsets",
-    )
-
-
-def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """The number and the oldest of the messages that each group has yet to read in each partition.
-
-    Messages are summed per block of offsets. Only the block in which a group stands is looked at
-    message by message, so the log isn't multiplied by the number of groups.
-    """
-    reader = ["consumer_group", "log_partition"]
-    places = messages.select(
-        "log_partition", "log_offset", "appended_at", serial_slice("log_offset").alias("block")
-    )
-    blocks = places.groupBy("log_partition", "block").agg(
-        F.count("*").alias("n"), F.min("appended_at").alias("appended_at")
-    )
-    positions = committed_positions(commits).drop("committed_at")
-    readers = materialize(_report_rows(messages, commits).join(positions, reader, "left"))
-
-    standing_in = serial_slice("next_offset")
-    later_blocks = lookup_join(blocks, readers, ["log_partition"], "block").where(
-        F.isnull("next_offset") | (F.col("block") > standing_in)
-    )
-    rest_of_block = lookup_join(
-        places, readers.withColumn("block", standing_in), ["log_partition", "block"], "log_offset"
-    ).where("log_offset >= next_offset")
-    return (
-        readers.selectExpr("*", "0L AS n")
-        .unionByName(later_blocks, allowMissingColumns=True)
-        .unionByName(rest_of_block.selectExpr("*", "1L AS n"), allowMissingColumns=True)
-        .groupBy(*reader, "next_offset")
-        .agg(F.sum("n").alias("n_unread"), F.min("appended_at").alias("oldest_unread_at"))
-    )
-
-
-def _report_rows(messages: DataFrame, commits: DataFrame, lanes: int = 16) -> DataFrame:
-    """The rows of the lag report: each group in each partition, also where it has never committed.
-
-    Partitions are dealt into lanes that get a copy of the groups, so no task makes all the rows.
-    """
-    lane = F.pmod(F.hash("log_partition"), F.lit(lanes)).alias("lane")
-    partitions = messages.select("log_partition", lane).distinct()
-    groups = commits.select("consumer_group").distinct()
-    copies = groups.selectExpr("consumer_group", f"explode(sequence(0, {lanes - 1})) AS lane")
-    return partitions.join(copies, "lane").drop("lane")

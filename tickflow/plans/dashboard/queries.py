@@ -15,7 +15,11 @@ from tickflow.sources.warehouse import read_table, read_ticks_after
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, lookback_minutes: int = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """Write every panel for one ``as_of``, and sum the written panels up per symbol."""
+    """Write every panel for one ``as_of``, and sum the written panels up per symbol.
+
+    The front end then only reads small files, and all its panels show the same moment. The panels are
+    the tiles, the history with trend and axis, the candles and the bar report.
+    """
     panels = refresh(
         read_table(spark, data_dir, "price_ticks"),
         read_table(spark, data_dir, "minute_bars"),
@@ -30,7 +34,11 @@ def dashboard_refresh(
 def price_tiles(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, lookback_minutes: int = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """Latest price and percent change of every symbol, labelled and formatted."""
+    """Latest price and percent change of every symbol, labelled and formatted.
+
+    The change is measured from the first tick of the lookback. A symbol without one keeps its tile with
+    its last known price, and has no change.
+    """
     ticks, labels = read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "symbol_labels")
     return dashboard.price_tiles(ticks, labels, as_of, lookback_minutes)
 
@@ -43,7 +51,11 @@ def price_history(
     as_of: datetime = AS_OF,
     lookback_minutes: int = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    """One symbol's ticks in the lookback, numbered from the oldest."""
+    """One symbol's ticks in the lookback, numbered from the oldest.
+
+    These are the points of the line chart, so copies and odd prices stay in. The symbol is bound as a
+    value, and a lookback outside 1 to 60 minutes is refused.
+    """
     ticks = read_ticks_after(spark, data_dir, lookback_start(as_of, lookback_minutes))
     return dashboard.price_history(ticks, symbol=symbol, as_of=as_of, lookback_minutes=lookback_minutes)
 
@@ -51,54 +63,90 @@ def price_history(
 def trend_and_band(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, lookback_minutes: int = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """Trend, price range and padded chart axis of every symbol over the lookback."""
+    """Trend, price range and padded chart axis of every symbol over the lookback.
+
+    ``rising`` picks the chart's colour, and a flat price counts as rising. The axis hugs the finite
+    prices, so that small moves stay visible.
+    """
     ticks = read_ticks_after(spark, data_dir, lookback_start(as_of, lookback_minutes))
     return dashboard.trend_and_band(ticks, as_of, lookback_minutes)
 
 
 def change_by_lookback(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Change and price range of every symbol for each lookback from 1 to 60 minutes."""
+    """Change and price range of every symbol for each lookback from 1 to 60 minutes.
+
+    Sixty rows per symbol, so that moving the dashboard's slider needs no new scan of the ticks.
+    """
     return dashboard.change_by_lookback(read_table(spark, data_dir, "price_ticks"), as_of)
 
 
 def recent_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles for every symbol, imitated from its newest 30 stored bars."""
+    """Candles for every symbol, imitated from its newest 30 stored bars.
+
+    Bars store no first and last price. So a candle closes at its bar's mean and opens at the mean
+    before, which may lie outside its range. ``ohlc_bars`` gives true candles.
+    """
     return dashboard.recent_candles(read_table(spark, data_dir, "minute_bars"))
 
 
 def recent_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's newest 30 bars, with prices to two decimals."""
+    """Every symbol's newest 30 bars, with prices to two decimals.
+
+    The table below the chart. ``bar_no`` counts back from 1 for the newest.
+    """
     return dashboard.recent_bar_report(read_table(spark, data_dir, "minute_bars"))
 
 
 def newest_bars(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The newest bars across all symbols, as a spot check."""
+    """The newest bars across all symbols, as a spot check.
+
+    It shows at a glance whether the bar stream is still writing. Bars of one minute go by symbol.
+    """
     return dashboard.newest_bars(read_table(spark, data_dir, "minute_bars"), count)
 
 
 def symbol_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted list of symbols, with display names and the span of their data."""
+    """The sorted list of symbols, with display names and the span of their data.
+
+    It fills the symbol selector. A symbol without a label is shown as it is.
+    """
     ticks, labels = read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "symbol_labels")
     return dashboard.symbol_directory(ticks, labels)
 
 
 def top_movers(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
-    """The strongest gainers and losers of each hour."""
+    """The strongest gainers and losers of each hour.
+
+    A move runs from a symbol's first to its last usable price of the hour. Each side has at most
+    ``places`` rows, and an unchanged symbol is on neither.
+    """
     return dashboard.top_movers(read_table(spark, data_dir, "price_ticks"), places)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's history thinned to at most four ticks per five minutes, keeping its shape."""
+    """Every symbol's history thinned to at most four ticks per five minutes, keeping its shape.
+
+    A chart cannot show more points than it has pixels. Keeping the first, last, lowest and highest tick
+    of each interval loses no spike.
+    """
     return dashboard.downsample(read_table(spark, data_dir, "price_ticks"))
 
 
 def tiles_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest price and percent change as of each past dashboard request."""
+    """The latest price and percent change as of each past dashboard request.
+
+    For answering what the tile should have said. One row per view, from all ticks dated up to then,
+    even those stored later; ``stale_views`` goes by what had been stored.
+    """
     requests = read_table(spark, data_dir, "dashboard_views")
     return views.tiles_at_view_time(requests, read_table(spark, data_dir, "price_ticks"))
 
 
 def ranges_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, range and mean of the prices in each past request's own lookback."""
+    """Count, range and mean of the prices in each past request's own lookback.
+
+    One row per view, from the usable prices after the lookback's start and up to the view. A view
+    without any has a count of 0.
+    """
     requests = read_table(spark, data_dir, "dashboard_views")
     return views.ranges_at_view_time(requests, read_table(spark, data_dir, "price_ticks"))

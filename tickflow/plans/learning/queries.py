@@ -12,14 +12,22 @@ from tickflow.sources.warehouse import read_table
 
 
 def symbol_betas(spark: SparkSession, data_dir: str, *, lead_symbol: str = LEAD_SYMBOL) -> DataFrame:
-    """How strongly each symbol's returns follow those of the lead symbol."""
+    """How strongly each symbol's returns follow those of the lead symbol.
+
+    A least-squares line per symbol over at least 30 common minutes. ``r_squared`` is the share of its
+    movement that the lead symbol explains.
+    """
     return regression.symbol_betas(read_table(spark, data_dir, "minute_bars"), lead_symbol)
 
 
 def next_bar_forecast(
     spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Each symbol's next mean price, from a model of its own that has seen only earlier bars."""
+    """Each symbol's next mean price, from a model of its own that has seen only earlier bars.
+
+    A return is regressed on the two before it. Rows are the bars from ``training_end`` on, with actual
+    and predicted price side by side to judge the fit.
+    """
     bars = read_table(spark, data_dir, "minute_bars")
     models = regression.fit_autoregression(bars.where(F.col("window_start") < training_end))
     return regression.forecast(bars, models, training_end)
@@ -28,28 +36,48 @@ def next_bar_forecast(
 def direction_classifier(
     spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """The probability that the next mean price rises, learnt across symbols from earlier bars."""
+    """The probability that the next mean price rises, learnt across symbols from earlier bars.
+
+    Rows are the bars from ``training_end`` on, with the outcome beside the prediction. An unchanged
+    price counts as rising.
+    """
     bars = read_table(spark, data_dir, "minute_bars")
     return DirectionModel.fit(bars.where(F.col("window_start") < training_end)).score(bars, training_end)
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
-    """Symbols clustered by volatility and tick rate."""
+    """Symbols clustered by volatility and tick rate.
+
+    Symbols of one cluster can share alert thresholds and polling intervals. One row per symbol with at
+    least ten returns; the cluster numbers have no order.
+    """
     profiles = clusters.symbol_profiles(read_table(spark, data_dir, "minute_bars"))
     return clusters.cluster_profiles(profiles, k)
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one movement that explains most of all returns, and each symbol's part in it."""
+    """The one movement that explains most of all returns, and each symbol's part in it.
+
+    This is the first principal direction of the returns, with every symbol scaled alike. A high
+    ``explained_share`` means that the market moves as one.
+    """
     return factor.market_factor(read_table(spark, data_dir, "minute_bars"))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute of every symbol labelled calm or turbulent."""
+    """Every minute of every symbol labelled calm or turbulent.
+
+    What counts as turbulent is learnt per symbol, by a two-state hidden Markov model. Labels use later
+    minutes too, so they describe the past and are no trading signal.
+    """
     return regimes.volatility_regimes(read_table(spark, data_dir, "minute_bars"))
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each minute of each feed is in tick rate, silence, delay and price."""
+    """How unusual each minute of each feed is in tick rate, silence, delay and price.
+
+    Each symbol and source is measured against its own history, which catches what one fixed rule for
+    all cannot. ``score`` is in deviations; above 4 the minute is an anomaly with a ``reason``.
+    """
     minutes = anomalies.feed_minutes(read_table(spark, data_dir, "price_ticks"))
     return anomalies.score_minutes(minutes, anomalies.fit_baselines(minutes))

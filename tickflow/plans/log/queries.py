@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.jobs.quarantine import REJECTED_MESSAGES, quarantine_messages
 from tickflow.jobs.ticks import load_unread
-from tickflow.operators import log_audit, messages, sketches
+from tickflow.operators import consumers, lateness, log_audit, messages, sketches
 from tickflow.sources.warehouse import Warehouse, read_table
 
 logger = logging.getLogger(__name__)
 
 
 def inspect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its place, key and fields, broken ones included."""
+    """Every message with its place, key and fields, broken ones included.
+
+    For debugging a producer. Nothing is filtered, and a field that is missing or mistyped is null on
+    its own. The number of messages is logged.
+    """
     log = read_table(spark, data_dir, "tick_messages")
     logger.info("read %d messages", log.count())
     return messages.inspect(log)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that are no valid ticks, each with a reason."""
+    """Quarantine the messages that are no valid ticks, each with a reason.
+
+    These and the ticks add up to the whole log. The reason is the first of 'no_symbol', 'no_price' and
+    'no_time' that applies. The quarantine table also keeps the raw bytes.
+    """
     quarantine = Warehouse.scratch(spark).table("rejected_messages", REJECTED_MESSAGES)
     quarantine_messages(read_table(spark, data_dir, "tick_messages"), quarantine)
     return quarantine.read().selectExpr(
@@ -29,14 +37,21 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message count, volume and offset range per partition and key."""
+    """Message count, volume and offset range per partition and key.
+
+    It shows what fills each partition. Keys compare as bytes, and messages without one form one group.
+    """
     return log_audit.topic_summary(read_table(spark, data_dir, "tick_messages"))
 
 
 def read_from_committed_offsets(
     spark: SparkSession, data_dir: str, *, group: str = "tick_loader"
 ) -> DataFrame:
-    """Load the log from where a consumer group stopped, and commit its new positions."""
+    """Load the log from where a consumer group stopped, and commit its new positions.
+
+    For loading on a schedule instead of as a stream. One row per partition with where the load began
+    and ended. A partition without a commit is read from its start.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.commits.append(read_table(spark, data_dir, "consumer_offsets"))
     log = read_table(spark, data_dir, "tick_messages")
@@ -44,36 +59,63 @@ def read_from_committed_offsets(
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader of the log is behind in each partition."""
+    """How far each reader of the log is behind in each partition.
+
+    Offsets have holes, so ``n_unread`` counts the messages that really wait. A group without a commit
+    in a partition has all of it ahead.
+    """
     commits = read_table(spark, data_dir, "consumer_offsets")
-    return log_audit.consumer_lag(read_table(spark, data_dir, "tick_messages"), commits)
+    return consumers.consumer_lag(read_table(spark, data_dir, "tick_messages"), commits)
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a reader of the log went back and how far, which explains copies in what it wrote."""
-    return log_audit.consumer_rewinds(read_table(spark, data_dir, "consumer_offsets"))
+    """When a reader of the log went back and how far, which explains copies in what it wrote.
+
+    One row per commit that is lower than the group's previous one in that partition.
+    """
+    return consumers.consumer_rewinds(read_table(spark, data_dir, "consumer_offsets"))
 
 
 def log_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets, shared or wrong keys and out-of-order ticks per partition."""
+    """Missing offsets, shared or wrong keys and out-of-order ticks per partition.
+
+    Readers rely on each symbol staying in one partition and in order. One row per partition; in a sound
+    log every count but ``n_messages`` is 0.
+    """
     return log_audit.integrity_audit(read_table(spark, data_dir, "tick_messages"))
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that really occur in the log, to spot schema drift."""
+    """The fields and JSON types that really occur in the log, to spot schema drift.
+
+    The fixed schema hides a renamed or retyped field as a null. One row per top-level field and type,
+    with when it was first and last seen and whether ingest expects it.
+    """
     return log_audit.field_census(read_table(spark, data_dir, "tick_messages"))
 
 
 def clock_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks whose readable time disagrees with the epoch time that ingest trusts."""
+    """Ticks whose readable time disagrees with the epoch time that ingest trusts.
+
+    A producer writes both from one clock, so a difference points to a bug there. ``problem`` is
+    'missing', 'unreadable' or 'skewed'.
+    """
     return log_audit.clock_mismatches(read_table(spark, data_dir, "tick_messages"))
 
 
 def late_tick_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ticks the bars would lose under different waits for late ones."""
-    return log_audit.late_tick_loss(read_table(spark, data_dir, "tick_messages"))
+    """How many ticks the bars would lose under different waits for late ones.
+
+    For choosing the wait of the ingest job: a longer one loses fewer ticks but publishes every bar
+    later. One row per wait, from none to 15 minutes.
+    """
+    return lateness.late_tick_loss(read_table(spark, data_dir, "tick_messages"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that dominate each hour of the log."""
+    """The keys that dominate each hour of the log.
+
+    A key stays in one partition, so a dominant one overloads it. Lists the keys estimated at 1.5% of
+    the hour's messages or more.
+    """
     return sketches.hot_keys(read_table(spark, data_dir, "tick_messages"))

@@ -8,33 +8,56 @@ from tickflow.sources.warehouse import read_table
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equal-weight index of all symbols, with the number rising and falling each minute."""
+    """An equal-weight index of all symbols, with the number rising and falling each minute.
+
+    It tells a move of one symbol from a move of the market. The index starts from 100 and compounds the
+    mean log return of each minute.
+    """
     return market.market_index(read_table(spark, data_dir, "minute_bars"))
 
 
 def consolidated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One price per symbol and minute: the median across its sources, which no single one can skew."""
+    """One price per symbol and minute: the median across its sources, which no single one can skew.
+
+    Each named source has one vote, its last usable price of the minute, however often it is polled.
+    """
     return venues.consolidated_prices(read_table(spark, data_dir, "price_ticks"))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of symbols whose one-minute returns move closely together."""
+    """All pairs of symbols whose one-minute returns move closely together.
+
+    For finding hedges and duplicate listings. A pair needs a correlation of at least 0.7 over the
+    minutes in which both have a return, and at least 30 of those.
+    """
     return correlation.correlated_pairs(read_table(spark, data_dir, "minute_bars"))
 
 
 def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols that chains of strong correlation connect."""
+    """Groups of symbols that chains of strong correlation connect.
+
+    It turns ``correlated_pairs`` into sectors. One row per symbol with a return; a group is named after
+    its first symbol, and a symbol without links is alone in its own.
+    """
     return correlation.comoving_groups(read_table(spark, data_dir, "minute_bars"))
 
 
 def cross_rate_gaps(spark: SparkSession, data_dir: str, *, asset: str = MAIN_QUOTE_ASSET) -> DataFrame:
-    """Each cross pair's price against the rate implied by the main quote asset."""
+    """Each cross pair's price against the rate implied by the main quote asset.
+
+    The ratio should be 1, so a lasting gap means a stale feed or an arbitrage. One row per triangle of
+    pairs; ``n_wide`` counts its minutes that are over 0.1% off.
+    """
     pairs = read_table(spark, data_dir, "trading_pairs")
     return market.cross_rate_gaps(pairs, read_table(spark, data_dir, "minute_bars"), asset)
 
 
 def asset_values(spark: SparkSession, data_dir: str, *, asset: str = MAIN_QUOTE_ASSET) -> DataFrame:
-    """Every asset valued in one asset, through the shortest chain of latest prices."""
+    """Every asset valued in one asset, through the shortest chain of latest prices.
+
+    It makes holdings comparable that aren't quoted against each other. Pairs are used in either
+    direction, and ``via_symbol`` is the first on the way. Assets without a route stay null.
+    """
     pairs = read_table(spark, data_dir, "trading_pairs")
     values = market.asset_values(pairs, read_table(spark, data_dir, "price_ticks"), asset)
     return values.withColumnRenamed("value", f"value_in_{asset.lower()}")

@@ -21,66 +21,113 @@ def freshness_check(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
 def freshness_history(
     spark: SparkSession, data_dir: str, *, since: datetime = RETENTION_START, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The five-minute health check replayed over a past period."""
+    """The five-minute health check replayed over a past period.
+
+    It shows when the alert would have fired and for how many checks in a row. Each check sees only the
+    ticks that had been stored by then.
+    """
     return freshness.freshness_history(read_table(spark, data_dir, "price_ticks"), since, as_of)
 
 
 def feed_outages(
     spark: SparkSession, data_dir: str, *, since: datetime = RETENTION_START, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """When the tick table stood still, and whether the feed or the storing was at fault."""
+    """When the tick table stood still, and whether the feed or the storing was at fault.
+
+    The health check cannot tell these apart, but they need different people. One row per stretch of
+    minutes: 'feed_down' lost its prices, while 'storage_stalled' only delayed them.
+    """
     return freshness.outages(read_table(spark, data_dir, "price_ticks"), since, as_of)
 
 
 def stale_symbols(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Freshness per watched symbol, since one live symbol hides the dead ones from the overall check."""
+    """Freshness per watched symbol, since one live symbol hides the dead ones from the overall check.
+
+    A symbol is 'fresh' with a tick in the last five minutes, 'never' without any tick, and otherwise
+    'stale'.
+    """
     producers = read_table(spark, data_dir, "producers")
     return freshness.stale_symbols(producers, read_table(spark, data_dir, "price_ticks"), as_of)
 
 
 def stale_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard requests that showed an old price or none, to see whom an outage affected."""
+    """The dashboard requests that showed an old price or none, to see whom an outage affected.
+
+    One row per request made five minutes or more after the symbol's last tick was stored.
+    ``age_seconds`` is null if none had been.
+    """
     requests = read_table(spark, data_dir, "dashboard_views")
     return freshness.stale_views(requests, read_table(spark, data_dir, "price_ticks"))
 
 
 def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's hourly volume, faults and distance from the others, to decide which to trust."""
+    """Each source's hourly volume, faults and distance from the others, to decide which to trust.
+
+    A tick is late if it took over a minute to be stored. The distance is measured from
+    ``consolidated_prices``, in minutes that another source quoted too.
+    """
     return venues.source_scorecard(read_table(spark, data_dir, "price_ticks"))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than a minute in a symbol's ticks."""
+    """Every silence of more than a minute in a symbol's ticks.
+
+    One row per silence, with the price on either side to show how much movement was missed.
+    """
     return feed_quality.feed_gaps(read_table(spark, data_dir, "price_ticks"))
 
 
 def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feeds that look fresh but repeat one price for five minutes or more."""
+    """Feeds that look fresh but repeat one price for five minutes or more.
+
+    A venue that serves a cached answer passes every freshness check. One row per run of one symbol and
+    source; a pause of over a minute ends a run.
+    """
     return frozen.frozen_prices(read_table(spark, data_dir, "price_ticks"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible prices, and prices far from the median of their five minutes."""
+    """Impossible prices, and prices far from the median of their five minutes.
+
+    Ingest stores any number, and a single wrong one ruins a bar. A tick is 'unusable' unless its price
+    is finite and positive, and a 'spike' if it is over 2% off the median of at least three.
+    """
     return feed_quality.price_spikes(read_table(spark, data_dir, "price_ticks"))
 
 
 def misdated_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sources send times that cannot be right, such as seconds for milliseconds, and since when."""
+    """Which sources send times that cannot be right, such as seconds for milliseconds, and since when.
+
+    Such ticks end up in the wrong bars and lake folders, and those from the future close every bar
+    early. ``first_tick_id`` is an example to look at.
+    """
     return feed_quality.misdated_ticks(read_table(spark, data_dir, "price_ticks"))
 
 
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored symbols that aren't listed pairs, and the listed ones they misspell."""
+    """Stored symbols that aren't listed pairs, and the listed ones they misspell.
+
+    A symbol in the wrong case or with padding becomes a series of its own. ``listed_symbol`` is null if
+    trimming and upper-casing don't lead to a listed pair.
+    """
     pairs = read_table(spark, data_dir, "trading_pairs")
     return feed_quality.unlisted_symbols(read_table(spark, data_dir, "price_ticks"), pairs)
 
 
 def approx_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delay from quote to stored tick, per five minutes."""
+    """Percentiles of the delay from quote to stored tick, per five minutes.
+
+    Rising percentiles show ingest falling behind before the health check fails. Intervals go by load
+    time. Count and maximum are exact, and percentiles are within 0.1% by rank.
+    """
     return sketches.load_latency(read_table(spark, data_dir, "price_ticks"))
 
 
 def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct ticks and symbols in the lake and the tick table together."""
+    """Estimated distinct ticks and symbols in the lake and the tick table together.
+
+    The gap to ``n_rows`` is what copies and the overlap of the two stores take up. One row per UTC day
+    and one for 'all', each typically within 1%.
+    """
     lake, table = read_table(spark, data_dir, "lake_ticks"), read_table(spark, data_dir, "price_ticks")
     return sketches.distinct_ticks(lake.unionByName(table, allowMissingColumns=True))

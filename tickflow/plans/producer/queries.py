@@ -14,7 +14,12 @@ from tickflow.streaming.runner import run_together
 
 
 def publish_quotes(spark: SparkSession, data_dir: str, *, partitions: int = 8) -> DataFrame:
-    """Stream the snapshots into a message log, and decode the messages written."""
+    """Stream the snapshots into a message log, and decode the messages written.
+
+    This is the start of the feed. A quote is published if its poll succeeded, its producer watches the
+    symbol and its price is numeric; anything else is skipped. One row per message, traced to its quote
+    by ``snapshot_id`` and ``quote_pos``.
+    """
     warehouse = Warehouse.scratch(spark)
     publisher = Publisher(warehouse.log, partitions)
     snapshots = stream_table(spark, data_dir, "quote_snapshots")
@@ -26,7 +31,11 @@ def publish_quotes(spark: SparkSession, data_dir: str, *, partitions: int = 8) -
 
 
 def quotes_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill from snapshots through the log and the tick table to stored one-minute bars."""
+    """Backfill from snapshots through the log and the tick table to stored one-minute bars.
+
+    For periods that the streams missed. The quotes are encoded and cleaned exactly as in the streams,
+    so the bars agree with theirs, except that no minute is held back as still open.
+    """
     warehouse = Warehouse.scratch(spark)
     snapshots = read_table(spark, data_dir, "quote_snapshots")
     backfill_from_quotes(snapshots, read_table(spark, data_dir, "producers"), warehouse)
@@ -34,7 +43,11 @@ def quotes_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the snapshots and quotes that cannot be published, each with a reason."""
+    """Quarantine the snapshots and quotes that cannot be published, each with a reason.
+
+    Publishing skips these silently, so this is where a broken venue or watchlist shows. A snapshot that
+    is unusable as a whole has ``quote_pos`` -1. The quarantine table also keeps the raw text.
+    """
     quarantine = Warehouse.scratch(spark).table("rejected_quotes", REJECTED_QUOTES)
     snapshots = read_table(spark, data_dir, "quote_snapshots")
     quarantine_quotes(snapshots, read_table(spark, data_dir, "producers"), quarantine)
@@ -42,12 +55,19 @@ def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's normalised watchlist, and how often each symbol was really quoted."""
+    """Each producer's normalised watchlist, and how often each symbol was really quoted.
+
+    One row per producer and watched symbol. A count of 0 points to a typo or a delisted symbol.
+    """
     snapshots = read_table(spark, data_dir, "quote_snapshots")
     return quotes.watchlist_coverage(read_table(spark, data_dir, "producers"), snapshots)
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed and overdue polls per producer."""
+    """Failed and overdue polls per producer.
+
+    A poll fails without HTTP status 200, and is overdue after more than twice the planned interval. A
+    producer that never polled is listed with zeros.
+    """
     snapshots = read_table(spark, data_dir, "quote_snapshots")
     return quotes.poll_health(read_table(spark, data_dir, "producers"), snapshots)

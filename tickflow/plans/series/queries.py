@@ -11,17 +11,29 @@ from tickflow.sources.warehouse import read_table
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True one-minute candles from the stored ticks."""
+    """True one-minute candles from the stored ticks.
+
+    First, highest, lowest and last usable price per symbol and minute, which the bar table doesn't
+    keep.
+    """
     return bars.ohlc_bars(read_table(spark, data_dir, "price_ticks"))
 
 
 def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minute bars as five-minute, hourly and daily bars."""
+    """The stored minute bars as five-minute, hourly and daily bars.
+
+    For charts over long ranges. Means are weighted by ticks, and bars without ticks or finite prices
+    are left out.
+    """
     return bars.roll_up(read_table(spark, data_dir, "minute_bars"))
 
 
 def daily_summary(spark: SparkSession, data_dir: str, *, table_from: datetime = RETENTION_START) -> DataFrame:
-    """Daily prices over the whole history: from the lake at first, then from the tick table."""
+    """Daily prices over the whole history: from the lake at first, then from the tick table.
+
+    The two stores overlap, so each is used on one side of ``table_from`` only. One candle per symbol
+    and UTC day, with the change from the day before if that had ticks.
+    """
     is_recent = F.col("event_time") >= table_from
     old = read_table(spark, data_dir, "lake_ticks").where(~is_recent)
     recent = read_table(spark, data_dir, "price_ticks").where(is_recent)
@@ -29,40 +41,71 @@ def daily_summary(spark: SparkSession, data_dir: str, *, table_from: datetime =
 
 
 def fill_bar_gaps(spark: SparkSession, data_dir: str, *, max_age_minutes: int = 60) -> DataFrame:
-    """A regular minute series, with the last price carried into holes for a limited time."""
+    """A regular minute series, with the last price carried into holes for a limited time.
+
+    For tools that cannot take missing minutes. ``age_minutes`` is 0 for a real bar. Nothing is made up
+    after a symbol's last bar.
+    """
     return bars.fill_gaps(read_table(spark, data_dir, "minute_bars"), max_age_minutes)
 
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly mean prices weighted by how long each price held."""
+    """Hourly mean prices weighted by how long each price held.
+
+    Unlike the plain mean, it isn't swayed by bursts or copies. A price holds until the next tick, for
+    at most five minutes; ``covered_seconds`` says how much of the hour had one.
+    """
     return indicators.time_weighted_price(read_table(spark, data_dir, "price_ticks"))
 
 
 def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 30-minute moving average with two-deviation bands."""
+    """A 30-minute moving average with two-deviation bands.
+
+    A chart overlay with one row per priced bar. The 30 minutes go by the clock, so ``n_bars`` is lower
+    after a hole.
+    """
     return indicators.moving_average_bands(read_table(spark, data_dir, "minute_bars"))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fast and slow exponential averages, with the trend they signal."""
+    """Fast and slow exponential averages, with the trend they signal.
+
+    They span 12 and 26 bars and step over holes. The trend is 'flat' while they are within 0.01% of
+    each other. No row depends on later bars.
+    """
     return indicators.exponential_averages(read_table(spark, data_dir, "minute_bars"))
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar relative strength index."""
+    """The 14-bar relative strength index.
+
+    The share of recent movement that was upward, from 0 to 100, to spot overbought and oversold prices.
+    It starts at a symbol's 15th bar and is null while nothing has moved.
+    """
     return indicators.relative_strength(read_table(spark, data_dir, "minute_bars"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly realised volatility from one-minute returns."""
+    """Hourly realised volatility from one-minute returns.
+
+    The root of the summed squared log returns, not annualised, which makes symbols of any price
+    comparable. No return spans a missing minute.
+    """
     return indicators.realized_volatility(read_table(spark, data_dir, "minute_bars"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it recovered."""
+    """Each symbol's deepest fall from an earlier peak, and when it recovered.
+
+    The worst loss that a holder could have seen, tick by tick. Spikes count, so check an extreme result
+    against ``price_spikes``.
+    """
     return drawdown.max_drawdown(read_table(spark, data_dir, "price_ticks"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily price percentiles from the lake, as a chart range that spikes don't stretch."""
+    """Daily price percentiles from the lake, as a chart range that spikes don't stretch.
+
+    One row per symbol and UTC day. Each percentile is a real price, within 0.2% by rank.
+    """
     return sketches.price_quantiles(read_table(spark, data_dir, "lake_ticks"))

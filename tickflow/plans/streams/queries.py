@@ -40,7 +40,11 @@ def _ingested_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed tick table, bar table and lake from the log, and count per symbol what each holds."""
+    """Feed tick table, bar table and lake from the log, and count per symbol what each holds.
+
+    This is the main job. Table and lake always hold the same number of ticks. The bars hold fewer while
+    the newest minutes are open, or if ticks came late.
+    """
     warehouse = Warehouse.scratch(spark)
     Ingest.into(warehouse, _messages(spark, data_dir)).run(drain=True)
     sums = [F.sum(name).alias(name) for name in _OUTPUT_COUNTS]
@@ -53,7 +57,11 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, *, stop_at: datetime = MIDNIGHT) -> DataFrame:
-    """Ingest the log in two runs with a full stop between them, and count what each run added."""
+    """Ingest the log in two runs with a full stop between them, and count what each run added.
+
+    A rehearsal of a deployment or a crash: the second run knows only the checkpoints. Bars that were
+    open at ``stop_at`` are finished by the second run; closed ones stay as they are.
+    """
     warehouse = Warehouse.scratch(spark)
     changes = []
     for run_no in deliver(read_table(spark, data_dir, "tick_messages"), [stop_at], warehouse.log):
@@ -69,21 +77,33 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, *, stop_at: dateti
 
 
 def stream_ticks_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every tick of the log to the tick table exactly once."""
+    """Append every tick of the log to the tick table exactly once.
+
+    Returns the table. A tick is identified by its place in the log, so a repeated batch adds nothing
+    while a message that was sent twice gives two rows.
+    """
     warehouse = Warehouse.scratch(spark)
     Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), ticks=warehouse.ticks).run(drain=True)
     return warehouse.ticks.read().select(*schemas.LOG_POSITION.names, *schemas.TICK.names)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each one-minute bar to the bar table once it is final."""
+    """Append each one-minute bar to the bar table once it is final.
+
+    Returns the table: mean, extremes and count per symbol and minute. A bar is final once any symbol
+    has a tick 30 seconds past its end, so the newest minutes are absent.
+    """
     warehouse = Warehouse.scratch(spark)
     Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), bars=warehouse.bars).run(drain=True)
     return warehouse.bars.read()
 
 
 def stream_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every tick of the log in the lake, and describe each day and symbol."""
+    """Archive every tick of the log in the lake, and describe each day and symbol.
+
+    The lake keeps what the tick table cannot afford to, late ticks included. The description is read
+    back from its folders, and so also shows that unusual symbols survive as folder names.
+    """
     warehouse = Warehouse.scratch(spark)
     Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), lake=warehouse.lake).run(drain=True)
     folders = warehouse.lake.read().groupBy("dt", "symbol")
@@ -98,7 +118,11 @@ def stream_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set invalid messages aside as they arrive, and count them per partition and reason."""
+    """Set invalid messages aside as they arrive, and count them per partition and reason.
+
+    With this output of the ingest job, a producer that starts sending garbage is noticed within a
+    minute, and its raw messages are kept for a later repair.
+    """
     warehouse = Warehouse.scratch(spark)
     table = warehouse.table("rejected_messages", REJECTED_MESSAGES)
     Ingest(_messages(spark, data_dir), warehouse.checkpoint("ingest"), quarantine=table).run(drain=True)
@@ -113,7 +137,11 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_ticks(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = DELIVERY_CUTS
 ) -> DataFrame:
-    """Replay the log in deliveries, and keep the ticks that came after their bar had closed."""
+    """Replay the log in deliveries, and keep the ticks that came after their bar had closed.
+
+    The bar stream drops such ticks without a trace. One row for each, with the delivery that brought
+    it. A new delivery begins at each of ``cuts``, by the time at which the log took the message.
+    """
     warehouse = Warehouse.scratch(spark)
     late, checkpoint = warehouse.table("late_ticks", LATE_TICKS), warehouse.checkpoint("late_ticks")
     for _ in deliver(read_table(spark, data_dir, "tick_messages"), cuts, warehouse.log):
@@ -150,7 +178,11 @@ def stream_throttled_catchup(
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each symbol's current price up to date."""
+    """Keep a table of each symbol's current price up to date.
+
+    Tiles can read this instead of all history. One row per symbol, from its newest tick by time and
+    then by place in the log, so a late tick is counted but displaces nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     run_together([LATEST_PRICES.start(_messages(spark, data_dir), warehouse)])
     latest = LATEST_PRICES.table(warehouse).read()
@@ -160,7 +192,11 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_candles(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = (MIDNIGHT,)
 ) -> DataFrame:
-    """Replay the log in deliveries, revising true candles as more or late ticks arrive."""
+    """Replay the log in deliveries, revising true candles as more or late ticks arrive.
+
+    Unlike the bar table, this shows the running minute at once and takes ticks however late. One row
+    per symbol and minute with a usable price.
+    """
     warehouse = Warehouse.scratch(spark)
     for _ in deliver(read_table(spark, data_dir, "tick_messages"), cuts, warehouse.log):
         run_together([LIVE_CANDLES.start(warehouse.log.stream(), warehouse)])
@@ -168,25 +204,45 @@ def stream_live_candles(
 
 
 def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each distinct tick once, however often it was sent."""
+    """Append each distinct tick once, however often it was sent.
+
+    Producers resend after a timeout, which would give those prices double weight. Ticks are the same if
+    symbol, price, source and time are; they are remembered for an hour.
+    """
     return reports.FIRST_COPIES.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
 def stream_sliding_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute change and range of every symbol, emitted each minute."""
+    """The ten-minute change and range of every symbol, emitted each minute.
+
+    A history of what the tiles would have shown. One row per symbol and closed window, from usable
+    prices only.
+    """
     return reports.SLIDING_CHANGE.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of a symbol's activity that five minutes of silence have ended."""
+    """Each stretch of a symbol's activity that five minutes of silence have ended.
+
+    Each row is an alert that the symbol went stale at ``stale_at``. Symbols that are still ticking have
+    no row.
+    """
     return reports.ENDED_SESSIONS.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert whenever a price has moved one percent since the last one."""
+    """An alert whenever a price has moved one percent since the last one.
+
+    Measuring from the last alert catches a slow drift as well as a leap, and stays quiet while the
+    price hovers. ``anchor_price`` is the price that the move is measured from.
+    """
     return reports.JUMP_ALERTS.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
 def stream_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the sources of one symbol disagree, minute by minute."""
+    """How far the sources of one symbol disagree, minute by minute.
+
+    A wide spread means a stale or wrong venue. One row per closed minute with at least two named
+    sources; ``spread_ratio`` is the highest of their mean prices over the lowest.
+    """
     return reports.SOURCE_SPREAD.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()

@@ -18,14 +18,22 @@ from tickflow.sources.warehouse import Warehouse, read_table
 
 
 def backfill_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole bar table from the stored ticks."""
+    """Rebuild the whole bar table from the stored ticks.
+
+    For when the table is lost or beyond repair. Late ticks count and no minute is held back, so the
+    bars account for every tick. Returns the new table.
+    """
     bars = Warehouse.scratch(spark).bars
     rebuild(read_table(spark, data_dir, "price_ticks"), bars)
     return bars.read()
 
 
 def append_new_bars(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Catch the bar table up from the stored ticks, leaving stored bars as they are."""
+    """Catch the bar table up from the stored ticks, leaving stored bars as they are.
+
+    For when the bar stream was down. Only bars that closed by ``as_of`` are added. Returns the whole
+    table, with those marked as ``appended``.
+    """
     bars = Warehouse.scratch(spark).bars
     bars.append(read_table(spark, data_dir, "minute_bars"))
     added = append_closed(read_table(spark, data_dir, "price_ticks"), bars, as_of)
@@ -34,7 +42,11 @@ def append_new_bars(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
 
 
 def repair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the bar table from the stored ticks, correcting bars that closed too early."""
+    """Upsert the bar table from the stored ticks, correcting bars that closed too early.
+
+    A stored bar is replaced only by one with more ticks, so bars whose ticks are archived are safe.
+    Returns the whole table, each bar 'inserted', 'updated' or 'kept'.
+    """
     bars = Warehouse.scratch(spark).bars
     bars.append(read_table(spark, data_dir, "minute_bars"))
     marks = repair(read_table(spark, data_dir, "price_ticks"), bars).select(*BAR_KEY, "outcome")
@@ -42,7 +54,11 @@ def repair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate sound bars from offending ones, and list every rule broken."""
+    """Separate sound bars from offending ones, and list every rule broken.
+
+    Files enforce no constraints, so this does. A bar must span one whole minute, have ticks, and have
+    finite prices with the mean between the extremes.
+    """
     warehouse = Warehouse.scratch(spark)
     offending = warehouse.table("offending_bars", OFFENDING_BARS)
     separate_bars(read_table(spark, data_dir, "minute_bars"), warehouse.bars, offending)
@@ -50,7 +66,11 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_bars(spark: SparkSession, data_dir: str, *, since: datetime = RETENTION_START) -> DataFrame:
-    """Compare the stored bars with the ticks behind them."""
+    """Compare the stored bars with the ticks behind them.
+
+    It says whether a repair is due. One row per symbol and minute from ``since`` on, before which ticks
+    are no longer complete: 'match', 'differs', 'missing' or 'orphan'.
+    """
     in_scope = F.col("window_start") >= since
     ticks = read_table(spark, data_dir, "price_ticks").where(F.col("event_time") >= since)
     stored = read_table(spark, data_dir, "minute_bars")
@@ -58,7 +78,11 @@ def reconcile_bars(spark: SparkSession, data_dir: str, *, since: datetime = RETE
 
 
 def merge_log_into_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the whole log, adding only the ticks that the tick table lacks."""
+    """Replay the whole log, adding only the ticks that the tick table lacks.
+
+    The way back after a lost checkpoint. Ticks are compared by symbol, price, source and time, counting
+    copies. Returns the added ones.
+    """
     ticks = Warehouse.scratch(spark).ticks
     ticks.append(read_table(spark, data_dir, "price_ticks"))
     added = merge_log(read_table(spark, data_dir, "tick_messages"), ticks)
@@ -66,14 +90,22 @@ def merge_log_into_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_stored_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the tick table without the copies that resends and replays left in it."""
+    """Write the tick table without the copies that resends and replays left in it.
+
+    Copies give their price extra weight in every mean. Of the ticks with the same symbol, price, source
+    and time, the first stored is kept, and ``n_copies`` says how many there were.
+    """
     cleaned = Warehouse.scratch(spark).table("price_ticks", DISTINCT_TICKS)
     write_without_copies(read_table(spark, data_dir, "price_ticks"), cleaned)
     return cleaned.read().drop("ingest_ts", "log_partition", "log_offset")
 
 
 def archive_old_ticks(spark: SparkSession, data_dir: str, *, before: datetime = MIDNIGHT) -> DataFrame:
-    """Move finished days from the tick table to the lake, and count what each holds afterwards."""
+    """Move finished days from the tick table to the lake, and count what each holds afterwards.
+
+    This keeps the tick table small. The lake gains only the ticks that it lacks, and they leave the
+    table only afterwards. One row per day and symbol.
+    """
     warehouse = Warehouse.scratch(spark)
     ticks, lake = warehouse.ticks, warehouse.lake
     ticks.append(read_table(spark, data_dir, "price_ticks"))
@@ -97,7 +129,11 @@ def archive_old_ticks(spark: SparkSession, data_dir: str, *, before: datetime =
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake as few, time-sorted files per day and symbol, and describe each folder."""
+    """Rewrite the lake as few, time-sorted files per day and symbol, and describe each folder.
+
+    The stream adds a file per symbol every minute, and opening them soon costs more than reading them.
+    A folder gets one file per million rows, and no row changes.
+    """
     lake = Warehouse.scratch(spark).lake
     compact(read_table(spark, data_dir, "lake_ticks"), lake)
     folders = lake.read_with_files().groupBy("dt", "symbol")
@@ -116,7 +152,11 @@ def read_lake_range(
     symbols: Sequence[str] = LAKE_QUERY_SYMBOLS,
     after: datetime = LAKE_QUERY_AFTER,
 ) -> DataFrame:
-    """Lay out the lake, then get hourly prices of some symbols from just the folders needed."""
+    """Lay out the lake, then get hourly prices of some symbols from just the folders needed.
+
+    This is how to look far back: the cost of the read follows the symbols and days asked for, not the
+    size of the lake.
+    """
     lake = Warehouse.scratch(spark).lake
     compact(read_table(spark, data_dir, "lake_ticks").drop("dt"), lake)
     return time_bars(lake.read_symbols(symbols, after), HOUR).selectExpr(
@@ -125,6 +165,10 @@ def read_lake_range(
 
 
 def reconcile_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the tick table with the lake, per symbol and hour."""
+    """Compare the tick table with the lake, per symbol and hour.
+
+    Both are fed from one log, so where their periods overlap every tick should be in both. Ticks are
+    compared by symbol, price, source and time, counting copies.
+    """
     lake = read_table(spark, data_dir, "lake_ticks")
     return copies.reconcile_lake(read_table(spark, data_dir, "price_ticks"), lake)
