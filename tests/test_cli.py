@@ -56,9 +56,17 @@ def test_upkeep_jobs_work_on_what_the_stream_wrote(warehouse, run, capsys):
 
 def test_side_streams_fill_their_tables(spark, warehouse, run):
     assert run("publish", "--drain") == run("stream-live", "--drain") == run("stream-late", "--drain") == 0
-    assert run("stream-report", "--name", "jump_alerts", "--drain") == 0
+    assert run("stream-alerts", "--drain") == run("stream-dedupe", "--horizon", "600", "--drain") == 0
+    assert run("stream-report", "--name", "sliding_change", "--wait", "0", "--drain") == 0
     reader = spark.read.option("recursiveFileLookup", True)
-    tables = {"latest_prices": 1, "live_candles": 5, "on_time_bars": 3, "jump_alerts": 8}
+    tables = {
+        "latest_prices": 1,
+        "live_candles": 5,
+        "on_time_bars": 3,
+        "jump_alerts": 8,
+        "first_copies": 9,
+        "sliding_change": 4,
+    }
     assert {name: reader.parquet(warehouse.path(name)).count() for name in tables} == tables
 
 

@@ -19,14 +19,17 @@ from tickflow.sources.scratch import scratch_path
 from tickflow.sources.tables import BARS, Layout
 from tickflow.sources.warehouse import run_sql, stream_table
 from tickflow.streaming import catchup, late, live, reports
+from tickflow.streaming.alerts import THRESHOLD
 from tickflow.streaming.ingest import LAKE_INTERVAL, TABLE_INTERVAL, Ingest
-from tickflow.streaming.producer import Publisher
+from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher
 from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import Printer
-from tickflow.streaming.windows import WAIT
+from tickflow.streaming.windows import HORIZON, WAIT
 
 
-def publish(site: Site, *, partitions: int = 8, every: timedelta = 2 * SECOND, drain: bool = False) -> None:
+def publish(
+    site: Site, *, partitions: int = DEFAULT_PARTITIONS, every: timedelta = 2 * SECOND, drain: bool = False
+) -> None:
     """Publish landed quote snapshots to the message log, and to the topic if there is one."""
     publisher = Publisher(site.warehouse.log, partitions, mirror=site.broker)
     snapshots = stream_table(site.spark, site.data_dir, "quote_snapshots", site.files_per_batch)
@@ -70,11 +73,28 @@ def catch_up(site: Site) -> None:
     catchup.catch_up(stream, site.ticks, batch_reports, f"{checkpoint}/query")
 
 
-def stream_report(site: Site, *, name: str, every: timedelta = TABLE_INTERVAL, drain: bool = False) -> None:
-    """Fill one of sliding_change, source_spread, ended_sessions, jump_alerts or first_copies."""
-    if name not in reports.BY_NAME:
-        raise ValueError(f"unknown report {name!r}; choose from {', '.join(reports.BY_NAME)}")
-    reports.BY_NAME[name].run(site.message_stream(), site.warehouse, None if drain else every)
+def stream_report(
+    site: Site, *, name: str, wait: timedelta = WAIT, every: timedelta = TABLE_INTERVAL, drain: bool = False
+) -> None:
+    """Fill one of sliding_change, source_spread or ended_sessions as its windows close."""
+    if name not in reports.WINDOWED:
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(reports.WINDOWED)}")
+    reports.WINDOWED[name].run(site.message_stream(), site.warehouse, None if drain else every, wait=wait)
+
+
+def stream_dedupe(
+    site: Site, *, horizon: timedelta = HORIZON, every: timedelta = TABLE_INTERVAL, drain: bool = False
+) -> None:
+    """Fill first_copies with each distinct tick once, remembering ticks back to the horizon."""
+    reports.FIRST_COPIES.run(site.message_stream(), site.warehouse, None if drain else every, horizon=horizon)
+
+
+def stream_alerts(
+    site: Site, *, threshold: float = THRESHOLD, every: timedelta = TABLE_INTERVAL, drain: bool = False
+) -> None:
+    """Fill jump_alerts with the ticks that have moved by the threshold since the last alert."""
+    every = None if drain else every
+    reports.JUMP_ALERTS.run(site.message_stream(), site.warehouse, every, threshold=threshold)
 
 
 def stream_live(site: Site, *, every: timedelta = TABLE_INTERVAL, drain: bool = False) -> None:
@@ -139,9 +159,10 @@ def sql(site: Site, *, statement: str, bind: Sequence[str] = (), output: str | N
     show_or_write(run_sql(site.spark, site.folder_tables().root, statement, parameters), output)
 
 
-def backfill(site: Site) -> None:
+def backfill(site: Site, *, partitions: int = DEFAULT_PARTITIONS) -> None:
     """Take the landed snapshots through the log and the tick table to the bar table, in batch."""
-    ticks.backfill_from_quotes(site.read("quote_snapshots"), site.read("producers"), site.folder_tables())
+    snapshots, producers = site.read("quote_snapshots"), site.read("producers")
+    ticks.backfill_from_quotes(snapshots, producers, site.folder_tables(), partitions)
 
 
 def import_ticks(site: Site, *, source: str, id_column: str = "tick_id") -> None:

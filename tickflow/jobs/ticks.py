@@ -14,15 +14,17 @@ from tickflow.operators.messages import FIRST_POSITION_ID, as_table_rows, clean_
 from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import TICKS, ParquetTable, Table
 from tickflow.sources.warehouse import Warehouse
-from tickflow.streaming.producer import Publisher
+from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher
 
 # The tick table after cleaning. Readers of the plain tick table simply don't see the extra column.
 DISTINCT_TICKS = replace(TICKS, schema=schemas.columns(TICKS.schema, n_copies=schemas.LONG))
 
 
-def backfill_from_quotes(snapshots: DataFrame, producers: DataFrame, warehouse: Warehouse) -> None:
+def backfill_from_quotes(
+    snapshots: DataFrame, producers: DataFrame, warehouse: Warehouse, partitions: int = DEFAULT_PARTITIONS
+) -> None:
     """Take snapshots the whole way in batch: into the log, the tick table and the bar table."""
-    Publisher(warehouse.log).publish(snapshots, producers)
+    Publisher(warehouse.log, partitions).publish(snapshots, producers)
     ticks = warehouse.ticks
     ticks.append(ticks.missing(as_table_rows(clean_ticks(warehouse.log.read()))))
     repair(ticks.read(), warehouse.bars)

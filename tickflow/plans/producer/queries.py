@@ -9,11 +9,11 @@ from tickflow.jobs.ticks import backfill_from_quotes
 from tickflow.operators import quotes
 from tickflow.operators.messages import decode
 from tickflow.sources.warehouse import Warehouse, read_table, stream_table
-from tickflow.streaming.producer import Publisher
+from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher
 from tickflow.streaming.runner import run_together
 
 
-def publish_quotes(spark: SparkSession, data_dir: str, *, partitions: int = 8) -> DataFrame:
+def publish_quotes(spark: SparkSession, data_dir: str, *, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Stream the snapshots into a message log, and decode the messages written.
 
     This is the start of the feed. A quote is published if its poll succeeded, its producer watches the

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,14 @@ from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT
 from tickflow.sources.warehouse import Warehouse, read_table, stream_table
 from tickflow.streaming import reports
+from tickflow.streaming.alerts import THRESHOLD
 from tickflow.streaming.catchup import BATCH_REPORTS, catch_up, throttled
 from tickflow.streaming.ingest import Ingest
 from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
 from tickflow.streaming.live import LATEST_PRICES, LIVE_CANDLES
 from tickflow.streaming.replay import deliver, delivery_no
 from tickflow.streaming.runner import run_together
+from tickflow.streaming.windows import HORIZON
 
 _OUTPUT_COUNTS = ("table_rows", "lake_rows", "bar_rows", "bar_ticks")
 
@@ -203,13 +205,14 @@ def stream_live_candles(
     return LIVE_CANDLES.table(warehouse).read().drop("opened", "closed", "batch_id")
 
 
-def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_ticks(spark: SparkSession, data_dir: str, *, horizon: timedelta = HORIZON) -> DataFrame:
     """Append each distinct tick once, however often it was sent.
 
     Producers resend after a timeout, which would give those prices double weight. Ticks are the same if
-    symbol, price, source and time are; they are remembered for an hour.
+    symbol, price, source and time are; they are remembered back to ``horizon``.
     """
-    return reports.FIRST_COPIES.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
+    messages = _messages(spark, data_dir)
+    return reports.FIRST_COPIES.run(messages, Warehouse.scratch(spark), horizon=horizon).read()
 
 
 def stream_sliding_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,13 +233,14 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ENDED_SESSIONS.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
-def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_jump_alerts(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
     """An alert whenever a price has moved one percent since the last one.
 
     Measuring from the last alert catches a slow drift as well as a leap, and stays quiet while the
     price hovers. ``anchor_price`` is the price that the move is measured from.
     """
-    return reports.JUMP_ALERTS.run(_messages(spark, data_dir), Warehouse.scratch(spark)).read()
+    messages = _messages(spark, data_dir)
+    return reports.JUMP_ALERTS.run(messages, Warehouse.scratch(spark), threshold=threshold).read()
 
 
 def stream_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:

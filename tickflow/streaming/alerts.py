@@ -24,6 +24,8 @@ from tickflow.functions.prices import is_usable
 from tickflow.operators.series import serial_slice
 from tickflow.schemas import DOUBLE, LONG, STRING
 
+THRESHOLD = 0.01
+
 _BLOCK = ["log_partition", "block"]
 _TICK = schemas.columns(schemas.LOG_POSITION, block=LONG, symbol=STRING, ingest_ts=LONG, price=DOUBLE)
 _CANDIDATE = schemas.columns(_TICK, end_anchor=DOUBLE)
@@ -40,7 +42,7 @@ _ROUTE = {
 _ROUNDING_MARGIN = 1e-9
 
 
-def jump_alerts(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
+def jump_alerts(ticks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The ticks of a stream that lie at least ``threshold`` times the anchor away from it.
 
     Every partition and symbol is followed by offset. Its first usable price is the first anchor,

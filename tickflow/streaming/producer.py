@@ -18,6 +18,8 @@ from tickflow.streaming.runner import start
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_PARTITIONS = 8
+
 PUBLISHED = schemas.columns(schemas.TICK_MESSAGES, snapshot_id=schemas.LONG, quote_pos=schemas.INT)
 
 
@@ -49,7 +51,9 @@ class Publisher:
     the log's commit, so a crash between the two steps repeats that batch there.
     """
 
-    def __init__(self, log: FolderLog, partitions: int = 8, mirror: KafkaTopic | None = None):
+    def __init__(
+        self, log: FolderLog, partitions: int = DEFAULT_PARTITIONS, mirror: KafkaTopic | None = None
+    ):
         self._log = log
         self._partitions = partitions
         self._mirror = mirror

@@ -43,7 +43,4 @@ ENDED_SESSIONS = StreamReport("ended_sessions", windows.ended_sessions, ("symbol
 JUMP_ALERTS = StreamReport("jump_alerts", alerts.jump_alerts, ("log_partition", "log_offset"), "event_time")
 FIRST_COPIES = StreamReport("first_copies", windows.first_copies, tuple(KIND), "event_time", "update")
 
-BY_NAME = {
-    report.name: report
-    for report in (SLIDING_CHANGE, SOURCE_SPREAD, ENDED_SESSIONS, JUMP_ALERTS, FIRST_COPIES)
-}
+WINDOWED = {report.name: report for report in (SLIDING_CHANGE, SOURCE_SPREAD, ENDED_SESSIONS)}

@@ -18,6 +18,9 @@ from tickflow.operators.copies import KIND
 
 WAIT = 30 * SECOND
 
+# How far back copies of a tick are recognised.
+HORIZON = HOUR
+
 
 def logged_point() -> Column:
     """A tick from the log as a struct whose minimum is the first tick and whose maximum the last."""
@@ -110,7 +113,7 @@ def ended_sessions(
     )
 
 
-def first_copies(ticks: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
+def first_copies(ticks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Each distinct tick, in the batch that first brings it. Run this in ``update`` mode.
 
     Ticks more than ``horizon`` behind the newest are forgotten, and from then on ignored.
