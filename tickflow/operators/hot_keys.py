@@ -14,14 +14,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) ->
     """The largest keys with more than ``rows_per_share`` rows, by hash, and the shares each needs."""
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_share).alias("shares"))
-        .where("shares > 1")
-        .orderBy(F.desc("shares"), "_key_hash")
+        .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+        .where("_shares > 1")
+        .orderBy(F.desc("_shares"), "_key_hash")
         .limit(_MAX_HOT_KEYS)
     )
 
 
 def with_shares(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    """Add the number of ``shares`` that each row's key is split into, which is 1 unless it is hot."""
+    """Add the number of ``_shares`` that each row's key is split into, which is 1 unless it is hot."""
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"shares": 1}).drop("_key_hash")
+    return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_shares": 1}).drop("_key_hash")

@@ -44,9 +44,10 @@ def salted_join(
     hot_keys = materialize(find_hot_keys(rows, keys, rows_per_share))
     # Equal keys hash alike only if they have the same type.
     lookup = lookup.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in keys})
-    dealt = with_shares(rows, keys, hot_keys).withColumn("_share", F.pmod(F.xxhash64(spread_by), "shares"))
-    copied = with_shares(lookup, keys, hot_keys).selectExpr("*", "explode(sequence(0, shares - 1)) AS _share")
-    return dealt.drop("shares").join(copied.drop("shares"), [*keys, "_share"], how).drop("_share")
+    one_share, every_share = F.pmod(F.xxhash64(spread_by), "_shares"), F.expr("sequence(0, _shares - 1)")
+    dealt = with_shares(rows, keys, hot_keys).withColumn("_share", one_share)
+    copied = with_shares(lookup, keys, hot_keys).withColumn("_share", F.explode(every_share))
+    return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -91,7 +91,7 @@ class Lake(Table):
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         arranged = (
             with_shares(filed, _FOLDERS, find_hot_keys(filed, _FOLDERS, self._rows_per_file))
-            .repartition(tasks, *_FOLDERS, F.pmod("row_hash", "shares"))
+            .repartition(tasks, *_FOLDERS, F.pmod("row_hash", "_shares"))
             .select(_FILE_SCHEMA.names)
             .sortWithinPartitions(*_FOLDERS, "event_time")
         )
