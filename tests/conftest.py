@@ -11,7 +11,7 @@ from tickflow.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.comparing")
 
 # Jobs this small end before the optimising compiler would pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

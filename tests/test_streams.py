@@ -79,10 +79,17 @@ def test_ingest_carries_open_bars_over_a_crash_and_doubles_nothing(warehouse, se
     assert data_files(warehouse) == files
 
 
+def test_the_bars_of_a_small_batch_share_one_file(warehouse, send):
+    send(*[(f"S{number}", 1, 0) for number in range(20)], ("CLOSER", 1, 90))
+    Ingest(warehouse.log.stream(), warehouse.checkpoint("ingest"), bars=warehouse.bars).run(drain=True)
+    assert (warehouse.bars.read().count(), len(data_files(warehouse))) == (20, 1)
+
+
 def test_a_batch_without_ticks_writes_nothing(warehouse):
     land(warehouse.log.path, schemas.TICK_MESSAGES, [raw_message(0, b"ping")])
     Ingest.into(warehouse, warehouse.log.stream()).run(drain=True)
     assert not (warehouse.ticks.exists() or warehouse.bars.exists() or warehouse.lake.exists())
+    assert not data_files(warehouse)
 
 
 def test_invalid_messages_are_quarantined_once_across_a_crash(warehouse):

@@ -70,7 +70,7 @@ class KafkaTopic:
             "subscribe": self.topic,
             "startingOffsets": start,
             # Lets several tasks share a busy partition.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": "200000",
             **self.options,
         }
 

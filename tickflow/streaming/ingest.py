@@ -62,5 +62,5 @@ class Ingest:
         }
         for name, (table, stream, interval) in outputs.items():
             if table is not None:
-                checkpoint = f"{self.checkpoint_root}/{name}"
-                yield start(stream, AppendOnce(table), checkpoint, None if drain else interval)
+                sink = AppendOnce(table, merge_partitions=table is self.bars)
+                yield start(stream, sink, f"{self.checkpoint_root}/{name}", None if drain else interval)

@@ -52,7 +52,7 @@ class _Splitter:
     """
 
     def __init__(self, bars: Table, late: Table, fronts: ParquetTable, wait: timedelta):
-        self._write_bars = AppendOnce(bars)
+        self._write_bars = AppendOnce(bars, merge_partitions=True)
         self._write_late = AppendOnce(late)
         self._fronts = fronts
         self._wait_millis = whole_seconds(wait) * 1000

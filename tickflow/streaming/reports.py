@@ -31,7 +31,8 @@ class StreamReport:
         """Resume the job, and return its table once it ends. ``parameters`` go to ``derive``."""
         rows = self.derive(clean_ticks(messages), **parameters)
         table = warehouse.table(self.name, Layout(rows.schema, self.key, time=self.time))
-        run_together([start(rows, AppendOnce(table), warehouse.checkpoint(self.name), every, self.mode)])
+        sink = AppendOnce(table, merge_partitions=True)
+        run_together([start(rows, sink, warehouse.checkpoint(self.name), every, self.mode)])
         return table
 
 

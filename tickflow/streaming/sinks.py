@@ -6,6 +6,7 @@ for every start.
 """
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,29 +17,39 @@ from tickflow.sources.tables import ParquetTable, Table, join_on_key
 
 logger = logging.getLogger(__name__)
 
+_ROWS_PER_TASK = 100_000
+
 
 class AppendOnce:
     """Append each batch to a table, leaving out rows whose key is already stored.
 
     Keys are compared until a batch turns out to be entirely new. Besides a repeated batch, that
     covers rows which a batch job added while the stream was stopped.
+
+    A stateful stream spreads even a handful of rows over all its state partitions. With
+    ``merge_partitions``, each batch is counted first and then written as few files.
     """
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, merge_partitions: bool = False):
         self._table = table
+        self._merge_partitions = merge_partitions
         self._may_overlap = table.exists()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        written = self._append_missing(batch) if self._may_overlap else self._table.append_and_count(batch)
+        if self._may_overlap or self._merge_partitions:
+            with cached(batch):
+                written = self._append_cached(batch)
+        else:
+            written = self._table.append_and_count(batch)
         if written:
             logger.info("batch %d: wrote %d rows to %s", batch_id, written, self._table.name)
 
-    def _append_missing(self, batch: DataFrame) -> int:
-        with cached(batch):
-            offered = batch.count()
-            if not offered:
-                return 0
-            written = self._table.append_and_count(self._table.missing(batch))
+    def _append_cached(self, batch: DataFrame) -> int:
+        offered = batch.count()
+        if not offered:
+            return 0
+        rows = batch.coalesce(math.ceil(offered / _ROWS_PER_TASK))
+        written = self._table.append_and_count(self._table.missing(rows) if self._may_overlap else rows)
         self._may_overlap = written < offered
         return written
 
