@@ -1,15 +1,20 @@
 """Upkeep of the bar table from stored ticks."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow import schemas
 from tickflow.operators.bars import corrections, time_bars
 from tickflow.sources.scratch import materialize
-from tickflow.sources.tables import ParquetTable, Table
+from tickflow.sources.tables import BARS, ParquetTable, Table
 from tickflow.streaming.windows import WAIT
 
+# A bar table that also records which bars these jobs 'inserted' or 'updated'.
+TRACED_BARS = replace(BARS, schema=schemas.columns(BARS.schema, outcome=schemas.STRING))
+
 
 def rebuild(ticks: DataFrame, bars: ParquetTable) -> None:
     """Replace the whole bar table by the bars of ``ticks``, late ones included."""
@@ -20,7 +25,7 @@ def append_closed(ticks: DataFrame, bars: Table, as_of: datetime, wait: timedelt
     """Append the bars that ended at least ``wait`` before ``as_of`` and aren't stored; return them."""
     closed = materialize(time_bars(ticks).where(F.col("window_end") <= as_of - wait))
     added = materialize(bars.missing(closed))
-    bars.append(added)
+    bars.append(added.withColumn("outcome", F.lit("inserted")))
     return added
 
 
@@ -28,6 +33,9 @@ def repair(ticks: DataFrame, bars: ParquetTable) -> DataFrame:
     """Upsert the bars that are missing or saw too few ticks; return them with their ``outcome``."""
     computed = materialize(time_bars(ticks))
     changes = materialize(corrections(bars.read_around(computed), computed))
-    if not changes.isEmpty():
-        bars.upsert(changes)
+    # New bars displace nothing. Appending them spares every later read from matching their keys.
+    bars.append(changes.where("outcome = 'inserted'"))
+    updated = changes.where("outcome = 'updated'")
+    if not updated.isEmpty():
+        bars.upsert(updated)
     return changes

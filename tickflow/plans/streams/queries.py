@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -65,15 +65,16 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, *, stop_at: dateti
     open at ``stop_at`` are finished by the second run; closed ones stay as they are.
     """
     warehouse = Warehouse.scratch(spark)
-    changes = []
+    after_each_run = []
     for run_no in deliver(read_table(spark, data_dir, "tick_messages"), [stop_at], warehouse.log):
-        changes.append(_ingested_rows(warehouse).selectExpr(f"{run_no} AS run_no", "-1 AS sign", "*"))
         Ingest.into(warehouse, warehouse.log.stream()).run(drain=True)
-        changes.append(_ingested_rows(warehouse).selectExpr(f"{run_no} AS run_no", "1 AS sign", "*"))
+        after_each_run.append(_ingested_rows(warehouse).withColumn("run_no", F.lit(run_no)))
+    runs = Window.partitionBy("symbol").orderBy("run_no")
     return (
-        reduce(DataFrame.union, changes)
+        reduce(DataFrame.union, after_each_run)
         .groupBy("run_no", "symbol")
-        .agg(*[F.expr(f"sum(sign * {name}) AS {name}") for name in _OUTPUT_COUNTS])
+        .agg(*[F.sum(name).alias(name) for name in _OUTPUT_COUNTS])
+        .withColumns({name: F.col(name) - F.lag(name, default=0).over(runs) for name in _OUTPUT_COUNTS})
         .where(F.greatest(*_OUTPUT_COUNTS) > 0)
     )
 

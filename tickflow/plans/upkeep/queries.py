@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR, utc_date
-from tickflow.jobs.bars import append_closed, rebuild, repair
+from tickflow.jobs.bars import TRACED_BARS, append_closed, rebuild, repair
 from tickflow.jobs.lake import archive, compact
 from tickflow.jobs.quarantine import OFFENDING_BARS, separate_bars
 from tickflow.jobs.ticks import DISTINCT_TICKS, merge_log, write_without_copies
 from tickflow.operators import copies
 from tickflow.operators.bars import BAR_KEY, reconcile, time_bars
 from tickflow.plans.defaults import AS_OF, LAKE_QUERY_AFTER, LAKE_QUERY_SYMBOLS, MIDNIGHT, RETENTION_START
+from tickflow.sources.tables import ParquetTable
 from tickflow.sources.warehouse import Warehouse, read_table
 
 
+def _copy_of_bars(spark: SparkSession, data_dir: str) -> ParquetTable:
+    bars = Warehouse.scratch(spark).table("minute_bars", TRACED_BARS)
+    bars.append(read_table(spark, data_dir, "minute_bars"))
+    return bars
+
+
 def backfill_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole bar table from the stored ticks.
 
@@ -34,11 +41,9 @@ def append_new_bars(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
     For when the bar stream was down. Only bars that closed by ``as_of`` are added. Returns the whole
     table, with those marked as ``appended``.
     """
-    bars = Warehouse.scratch(spark).bars
-    bars.append(read_table(spark, data_dir, "minute_bars"))
-    added = append_closed(read_table(spark, data_dir, "price_ticks"), bars, as_of)
-    marks = added.selectExpr(*BAR_KEY, "true AS appended")
-    return bars.read().join(marks, BAR_KEY, "left").fillna({"appended": False})
+    bars = _copy_of_bars(spark, data_dir)
+    append_closed(read_table(spark, data_dir, "price_ticks"), bars, as_of)
+    return bars.read().withColumn("appended", F.isnotnull("outcome")).drop("outcome")
 
 
 def repair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +52,9 @@ def repair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     A stored bar is replaced only by one with more ticks, so bars whose ticks are archived are safe.
     Returns the whole table, each bar 'inserted', 'updated' or 'kept'.
     """
-    bars = Warehouse.scratch(spark).bars
-    bars.append(read_table(spark, data_dir, "minute_bars"))
-    marks = repair(read_table(spark, data_dir, "price_ticks"), bars).select(*BAR_KEY, "outcome")
-    return bars.read().join(marks, BAR_KEY, "left").fillna({"outcome": "kept"})
+    bars = _copy_of_bars(spark, data_dir)
+    repair(read_table(spark, data_dir, "price_ticks"), bars)
+    return bars.read().fillna({"outcome": "kept"})
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
