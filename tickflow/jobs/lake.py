@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.copies import surplus
 from tickflow.sources.lake import Lake
-from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import ParquetTable
 
 
@@ -23,7 +22,7 @@ def archive(ticks: ParquetTable, lake: Lake, before: datetime) -> DataFrame:
     leaving = stored.where(is_old)
     if leaving.isEmpty():
         return leaving
-    gained = materialize(surplus(leaving, lake.read_around(leaving), ["tick_id"]))
+    gained = surplus(leaving, lake.read_around(leaving), ["tick_id"])
     lake.append(gained)
     ticks.replace(stored.where(~is_old), based_on=version)
     return gained

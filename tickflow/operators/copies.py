@@ -6,11 +6,13 @@ NaN. Copies are counted before any shuffle, so one huge kind costs no more than
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR, interval_start
-from tickflow.operators.series import serial_slice
+from tickflow.operators.joins import lookup_join
+from tickflow.operators.series import Running, serial_slice, with_running
+from tickflow.sources.scratch import materialize
 
 KIND = ["event_time", "symbol", "price", "source"]
 
@@ -29,28 +31,38 @@ def surplus(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> Data
 
     The first copies in ``order`` count as the stored ones. ``order`` must be unique and end in a
     serial number, by which a kind's copies are cut into slices of bounded size.
-    """
-    sliced = offered.withColumn("_slice", F.struct(*order[:-1], serial_slice(order[-1]).alias("part")))
 
-    # Per slice, how many stored copies the earlier slices leave unmatched. Stored rows sort first.
-    balance = (
-        stored.select(*KIND, F.lit(1).alias("_unmatched"))
-        .unionByName(sliced.select(*KIND, "_slice", F.lit(-1).alias("_unmatched")), allowMissingColumns=True)
-        .groupBy(*KIND, "_slice")
-        .agg(F.sum("_unmatched").alias("_unmatched"))
+    One count per kind settles nearly everything. Only the copies of kinds that are offered several
+    times, and more often than they are stored, are then put in order. The result is written out, so
+    it stays the same when the inputs change.
+    """
+    # Grouping turns -0.0 into 0.0, so the price is also carried as a value.
+    carried = [name for name in offered.columns if name == "price" or name not in KIND]
+    kinds = materialize(
+        offered.withColumn("is_offered", F.lit(True))
+        .unionByName(stored.select(*KIND), allowMissingColumns=True)
+        .groupBy("event_time", "symbol", "source", F.col("price").alias("equal_price"))
+        .agg(
+            F.expr("count(is_offered) AS n_offered"),
+            F.expr("count_if(is_offered IS NULL) AS n_stored"),
+            *[F.max(name).alias(name) for name in carried],
+        )
+        .where("n_offered > n_stored")
+        .drop("equal_price")
     )
-    earlier = Window.partitionBy(*KIND).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = balance.withColumn("_unmatched", F.sum("_unmatched").over(earlier)).where("_unmatched > 0")
-
-    # Within a slice, that count comes first and each offered copy uses up one of it.
-    so_far = Window.partitionBy(*KIND, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_unmatched", F.lit(-1))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn("_unmatched", F.sum("_unmatched").over(so_far))
-        .where("_unmatched < 0")
-        .select(offered.columns)
+    # As a struct, the kind also matches when its source is null.
+    kind = F.struct(*KIND).alias("kind")
+    repeated = kinds.where("n_offered > 1").select(kind, "n_stored")
+    copies = lookup_join(offered.select("*", kind), repeated, ["kind"], spread_by=F.struct(*order))
+    numbered = with_running(
+        materialize(copies.drop("kind")),
+        keys=KIND,
+        order=order,
+        slice_by=F.struct(*order[:-1], serial_slice(order[-1]).alias("part")),
+        copy_no=Running(F.sum, F.lit(1)),
     )
+    only_copies = kinds.where("n_offered = 1").select(offered.columns)
+    return only_copies.union(numbered.where("copy_no > n_stored").select(offered.columns))
 
 
 def reconcile_lake(table: DataFrame, lake: DataFrame) -> DataFrame:
