@@ -60,11 +60,12 @@ class Lake(Table):
         return self._root.matches("dt=*")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self._scan(["dt=*"] if days is None else [f"dt={day}" for day in days]).drop("file")
+        folders = self._root.names("dt=*") if days is None else [f"dt={day}" for day in days]
+        return self._scan(folders).drop("file")
 
     def read_with_files(self) -> DataFrame:
         """All rows, each with the path of its data file in ``file``."""
-        return self._scan(["dt=*"])
+        return self._scan(self._root.names("dt=*"))
 
     def read_symbols(self, symbols: Collection[str], after: datetime) -> DataFrame:
         """The ticks of ``symbols`` strictly after an instant. No other folder is even listed."""

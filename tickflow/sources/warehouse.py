@@ -1,5 +1,6 @@
 """Data folders: a warehouse that the jobs maintain, or a plain extract of its tables."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -117,6 +118,8 @@ def run_sql(
 ) -> DataFrame:
     """Run SQL over the tables of a data folder, binding each ``:name`` from ``parameters``."""
     present = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()}
-    for name in present & schemas.BY_TABLE.keys():
+    # Opening a table lists its files, so only those that the statement mentions are opened.
+    mentioned = set(re.findall(r"\w+", statement.lower()))
+    for name in present & mentioned & schemas.BY_TABLE.keys():
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(statement, args=dict(parameters or {}))
