@@ -91,7 +91,7 @@ def test_components_are_found_through_long_chains_and_hubs(spark):
     hub = [("h", f"h{number}") for number in range(60)]
     edges = frame(spark, schemas.columns(a=STRING, b=STRING), chain + hub + [("p", "pq"), ("pq", "p")])
 
-    members = rows_of(connected_components(edges, single_task_edges=25))
+    members = rows_of(connected_components(edges))
     assert len(members) == 121 + 61 + 2
     assert len({component for _, component in members}) == 3
     assert all(node[0] == component[0] for node, component in members)

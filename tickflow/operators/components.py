@@ -1,7 +1,6 @@
 """Connected components of a graph that is given as a DataFrame of edges."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +19,21 @@ def lowest_connected(n_nodes: int, ends_a: np.ndarray, ends_b: np.ndarray) -> np
     return lowest
 
 
-def connected_components(edges: DataFrame, single_task_edges: int = 200_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``(a, b)``, one node that stands for its whole ``component``.
 
-    Every node merges into whichever of itself and its neighbours hashes lowest. That shrinks any
-    graph by a constant factor in expectation (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Once ``single_task_edges`` or fewer are left, one task finishes.
+    Every node merges into whichever of itself and its neighbours ranks lowest, until no edge is left.
+    Under a random ranking that shrinks any graph by a constant factor in expectation (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020). Each ranking serves two rounds, which
+    collapse a star of any size. The first is the order of the nodes themselves, so stars around their
+    lowest node take one round.
     """
-    merges = []
     edges = materialize(edges.select("a", "b"))
-    while edges.count() > single_task_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
+    merges = [materialize(_merge_targets(edges, ranking=0))]
+    while not (edges := materialize(_contracted(edges, merges[-1]))).isEmpty():
+        merges.append(materialize(_merge_targets(edges, ranking=len(merges) // 2)))
 
-    components = edges.groupBy().applyInPandas(_finish, "node string, component string")
+    components = merges.pop().withColumnRenamed("target", "component")
     for merge in reversed(merges):
         resolved = components.withColumnRenamed("node", "target")
         joined = lookup_join(merge, resolved, ["target"], "node", "left")
@@ -41,11 +41,12 @@ def connected_components(edges: DataFrame, single_task_edges: int = 200_000) ->
     return components
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, ranking: int) -> DataFrame:
+    lowest = f"min(struct(xxhash64({ranking}, other), other)).other" if ranking else "min(other)"
     return (
         edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, other)")
         .groupBy("node")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, other), other)).other AS target"))
+        .agg(F.expr(lowest).alias("target"))
     )
 
 
@@ -54,9 +55,3 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
         moved = lookup_join(edges, merge.withColumnRenamed("node", end), [end], other_end)
         edges = moved.selectExpr(f"target AS {end}", other_end)
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _finish(edges: pd.DataFrame) -> pd.DataFrame:
-    numbers, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    lowest = lowest_connected(len(nodes), *numbers.reshape(2, -1))
-    return pd.DataFrame({"node": nodes, "component": nodes[lowest]})

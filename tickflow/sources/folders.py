@@ -43,6 +43,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The location with its scheme, by which libraries other than Spark can open it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
