@@ -1,15 +1,30 @@
 """Named queries that apply each corpus operator to the ``documents`` of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import mixing, quality_classifier, rule_ledger, secret_scan
+from tickflow.llm import mixing, quality_classifier, rule_ledger, secret_scan, token_counts
 from tickflow.llm.boosting import Forest
 from tickflow.llm.exact_dedup import HashIndex
+from tickflow.llm.jaccard_join import Similarity, similar_groups
+from tickflow.llm.pieces import PieceCodec
+from tickflow.llm.suffix_dedup import remove_repeats
+from tickflow.llm.token_files import TokenFiles
 
 # Dealt again and again to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 2
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """The file ``name`` in ``tokenizer_dir``, by default the folder in the variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` of the data folder."""
@@ -45,6 +60,28 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mixture(read_documents(spark, data_dir), SOURCE_WEIGHTS).per_document().drop("row")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that came earlier, and a digest of what is left."""
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links between texts that share 90% of their three-word shingles."""
+    return similar_groups(read_documents(spark, data_dir), Similarity(shingle_words=3, threshold=0.9)).drop("row")
+
+
+def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files in scratch space, and read each document's place and checksum back."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    return TokenFiles.write(read_documents(spark, data_dir), tokenizer, END_ID).checksums()
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, with the verdicts of the first and the latest policy."""
     judged = rule_ledger.apply_policy(rule_ledger.write_ledger(read_documents(spark, data_dir)))
@@ -55,6 +92,18 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text again."""
+    codec = PieceCodec(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return codec.encode(read_documents(spark, data_dir), verify=True)
+
+
+def line_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and how they fall on its lines."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    return token_counts.count_tokens(read_documents(spark, data_dir), token_counts.line_sections(), tokenizer)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of those that patterns find."""
     docs = read_documents(spark, data_dir)
