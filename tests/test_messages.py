@@ -4,7 +4,7 @@ import math
 from tests.building import T0, frame, millis, raw_message
 from tests.comparing import rows_of
 from tickflow import schemas
-from tickflow.operators import log_audit, messages
+from tickflow.operators import log_audit, messages, quotes
 from tickflow.sources.message_log import KafkaTopic, from_kafka
 
 
@@ -28,6 +28,9 @@ REASONS = {
     value()[:-1]: "no_symbol",
     value() + b"]": "no_symbol",
     value() + b"," + value(): "no_symbol",
+    value() + b"," + value() + b"]": "no_symbol",
+    value() + b",null] junk": "no_symbol",
+    value(symbol="007"): "no_symbol",
     value()[:-1] + b",}": "no_symbol",
     b"[" + value() + b"]": "no_symbol",
     value(symbol=None, Symbol='"AAA"'): "no_symbol",
@@ -56,6 +59,36 @@ def test_every_message_is_either_a_tick_or_rejected_for_its_first_fault(spark):
     assert dict(outcomes) == REASONS
 
 
+def test_a_bare_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["7.50", "1e3", "NaN", "-Infinity", "-0", "7"]
+    values = [value(symbol=text, source=text, event_time=text) for text in spellings]
+    decoded = messages.decode(log_of(spark, [*values, value(symbol='"\\"NaN\\""', source='"7.50"')]))
+    assert [tuple(row) for row in decoded.select("symbol", "source", "event_time").collect()] == [
+        *[(text,) * 3 for text in spellings],
+        ('"NaN"', "7.50", None),
+    ]
+
+
+def test_payloads_are_judged_strictly_and_element_by_element(spark):
+    # Made-up payloads, most of them corrupted on purpose, with the symbol and reason of each row they give.
+    good = '{"symbol":"A","price":"1"}'
+    payloads = {
+        f"[{good}],[]] junk": [(None, "bad_payload")],
+        f"[{good}],[{good}]]": [(None, "bad_payload")],
+        f'[5,{{"symbol":"B","symbol":"A","price":1}},{good}]': [(None, "no_symbol"), ("A", None), ("A", None)],
+        f'[{json.dumps(good)},[{good}],null,{{"symbol":"A","price":NaN}}]': [(None, "no_symbol")] * 3 + [("A", None)],
+        '[{"symbol":7.50,"price":1},{"symbol" : 1e3},{"symbol":NaN}]': [
+            ("7.50", None),
+            ("1e3", "not_watched"),
+            ("NaN", "not_watched"),
+        ],
+    }
+    snapshots = frame(spark, schemas.QUOTE_SNAPSHOTS, [(n, 1, T0, 200, text) for n, text in enumerate(payloads)])
+    checked = quotes.check_quotes(snapshots, frame(spark, schemas.PRODUCERS, [(1, None, "a,7.50", 2.0)]))
+    outcomes = rows_of(checked.select("snapshot_id", "quote_pos", "symbol", "reason"))
+    assert [row[2:] for row in outcomes] == [outcome for expected in payloads.values() for outcome in expected]
+
+
 def test_decoding_undoes_encoding(spark):
     prices = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, math.nan, math.inf, -math.inf]
     names = ["AAA", "", '雲"\\\n', ',"price":"NaN"']

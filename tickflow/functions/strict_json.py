@@ -2,25 +2,69 @@
 
 Left to itself, ``from_json`` ignores text after the first value, reads a lone object where an array
 is expected, and returns the same all-null struct for garbage as for ``{}``. Parsing the text as the
-first element of a two-element array exposes all three cases.
+first element of a two-element array exposes all three cases. The second element is a random mark, so a
+text that closes the array itself cannot pass for one value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from tickflow.functions import ColumnOrName
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_MARK = secrets.token_hex(8)
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity"
 
 
 def parse_json(text: ColumnOrName, schema: DataType) -> Column:
     """``text`` as a value of ``schema``; null unless it is one complete value of that shape.
 
-    A mistyped struct field is null on its own and leaves the other fields intact.
+    A mistyped struct field is null on its own and leaves the other fields intact. The schema's first
+    leaf must be a string.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _OPTIONS)
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    marker, path = _marker(schema)
+
+    def first_if_alone(pair: Column) -> Column:
+        mark = F.get(pair, 1)
+        for step in path:
+            mark = F.get(mark, step) if isinstance(step, int) else mark[step]
+        return F.when(mark == _MARK, pair[0])
+
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), ArrayType(schema), _OPTIONS)
+    return F.transform(F.array(pair), first_if_alone)[0]
+
+
+def _marker(schema: DataType) -> tuple[str, list[int | str]]:
+    """The JSON of a value of ``schema`` that holds only the mark, and the path to the mark in it."""
+    if isinstance(schema, StringType):
+        return f'"{_MARK}"', []
+    if isinstance(schema, ArrayType):
+        inner, path = _marker(schema.elementType)
+        return f"[{inner}]", [0, *path]
+    if isinstance(schema, MapType | StructType):
+        name, kind = ("", schema.valueType) if isinstance(schema, MapType) else (schema[0].name, schema[0].dataType)
+        inner, path = _marker(kind)
+        return f'{{"{name}":{inner}}}', [name, *path]
+    raise TypeError(f"the first leaf of the schema is {schema.simpleString()}, not string")
+
+
+def may_be_number(parsed: Column) -> Column:
+    """Whether a string field may have been a bare number. Spark respells ``7.50`` and puts ``NaN`` in quotes."""
+    return parsed.rlike(rf'\A"?(?:{_NUMBER})"?\z')
+
+
+def quote_numbers(text: ColumnOrName, name: str) -> Column:
+    """JSON ``text`` with quotes around the bare numbers in fields called ``name``, which keeps their spelling."""
+    return F.regexp_replace(text, rf'("{name}"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
+def as_written(parsed: Column, text: Column, name: str) -> Column:
+    """The string field ``name``, ``parsed`` from the object ``text``, with a bare number spelt as it is there."""
+    again = F.from_json(quote_numbers(text, name), f"`{name}` string", _OPTIONS)[name]
+    return F.when(may_be_number(parsed), again).otherwise(parsed)
 
 
 def evaluated_once(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.prices import is_finite
-from tickflow.functions.strict_json import evaluated_once, parse_json
+from tickflow.functions.strict_json import as_written, evaluated_once, parse_json
 from tickflow.functions.symbols import key_text, utf8_text
 from tickflow.functions.times import MAX_EPOCH_MILLIS
 
@@ -38,9 +38,16 @@ def encode(wire_ticks: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the five wire fields, each null if missing or mistyped. Never fails."""
     text = utf8_text("msg_value")
+
+    def exact(wire: Column) -> Column:
+        fields = {name: wire[name] for name in schemas.WIRE_TICK.names}
+        fields |= {name: as_written(wire[name], text, name) for name in ("symbol", "source", "event_time")}
+        fields["price"] = _unless_quoted(wire["price"], text)
+        return F.struct(wire.isNotNull().alias("is_object"), *[value.alias(name) for name, value in fields.items()])
+
+    # As generators, neither step is copied into the filters that follow.
     parsed = messages.withColumn("wire", evaluated_once(parse_json(text, schemas.WIRE_TICK)))
-    fields = parsed.selectExpr("*", "wire IS NOT NULL AS is_object", "wire.*").drop("wire")
-    return fields.withColumn("price", _unless_quoted(F.col("price"), text))
+    return parsed.select(*messages.columns, F.inline(F.array(exact(F.col("wire")))))
 
 
 def _unless_quoted(price: Column, text: Column) -> Column:

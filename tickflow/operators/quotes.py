@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType
 
 from tickflow import schemas
 from tickflow.functions.prices import parse_price
-from tickflow.functions.strict_json import evaluated_once, parse_json
+from tickflow.functions.strict_json import evaluated_once, may_be_number, parse_json, quote_numbers
 from tickflow.functions.symbols import watched_symbols
 from tickflow.functions.times import MINUTE, interval_no, iso_text, seconds_between
 from tickflow.operators.joins import lookup_join
@@ -30,15 +30,22 @@ _QUOTE_FAULT = """
 def _quotes(payload: str) -> Column:
     """Symbol and price text of each element of a JSON array; null if the payload isn't one.
 
-    A single element that is no object spoils the typed parse, so such payloads are read again.
+    An element that is no object spoils the typed parse, and a bare number as symbol loses its spelling.
+    Such payloads are read again, element by element.
     """
-    untyped = F.transform(
-        parse_json(payload, ArrayType(VariantType())),
-        lambda element: F.struct(
-            *[F.try_variant_get(element, f"$.{name}", "string").alias(name) for name in _QUOTE.names]
-        ),
-    )
-    return F.coalesce(parse_json(payload, ArrayType(_QUOTE)), untyped)
+
+    def quote(element: Column, masked: Column) -> Column:
+        # A string whose content looks like an object has no quotes left once escapes are masked.
+        return F.when(masked.contains('"'), parse_json(element, _QUOTE))
+
+    def unless_inexact(quotes: Column) -> Column:
+        has_number = F.coalesce(F.exists(quotes["symbol"], may_be_number), F.lit(False))
+        return F.when(~has_number, quotes)
+
+    texts = ArrayType(schemas.STRING)
+    elements = parse_json(quote_numbers(payload, "symbol"), texts)
+    one_by_one = F.zip_with(elements, parse_json(F.regexp_replace(payload, r"\\.", "x"), texts), quote)
+    return F.coalesce(F.transform(F.array(parse_json(payload, ArrayType(_QUOTE))), unless_inexact)[0], one_by_one)
 
 
 def check_quotes(snapshots: DataFrame, producers: DataFrame) -> DataFrame:
