@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.building import at, bar, frame, millis, write_extract
+from tests.building import at, bar, frame, millis, tick, write_extract
 from tests.comparing import duckdb_over, rows_of
 from tickflow import schemas
 from tickflow.models import clusters, factor, regimes, regression
 from tickflow.models.direction import DirectionModel
 from tickflow.plans.defaults import TRAINING_END
 from tickflow.plans.learning import queries as learning
+from tickflow.sources.warehouse import read_table
 
 
 def bars_from(spark, **returns: np.ndarray):
@@ -178,6 +179,28 @@ def test_planted_regimes_are_recovered(spark):
     assert (labels[labels.symbol != "SWITCHING"].regime == "calm").mean() > 0.995
 
 
+def test_regimes_depend_neither_on_more_rounds_nor_on_the_stretches(spark, data_dirs):
+    bars = read_table(spark, data_dirs["sample"], "minute_bars")
+    usual, longer, recut = (
+        regimes.volatility_regimes(bars, **options).toArrow().to_pandas().set_index(["symbol", "window_start"]).sort_index()
+        for options in ({}, {"tolerance": 1e-9}, {"stretch": 7})
+    )
+    assert (usual.regime != longer.regime).mean() < 0.001
+    assert usual.p_turbulent.tolist() == pytest.approx(recut.p_turbulent.tolist(), abs=1e-6)
+
+
+def test_fits_that_run_out_of_steps_fail(spark, data_dirs, monkeypatch):
+    bars = read_table(spark, data_dirs["sample"], "minute_bars")
+    monkeypatch.setattr(clusters, "_MAX_STEPS", 0)
+    for fit in (
+        lambda: regimes.volatility_regimes(bars, max_rounds=4),
+        lambda: factor.market_factor(bars, max_steps=1),
+        lambda: clusters.cluster_profiles(clusters.symbol_profiles(bars), 4),
+    ):
+        with pytest.raises(Exception, match="not settled"):
+            fit().collect()
+
+
 def test_every_return_gets_a_regime(spark, data_dirs):
     labels = learning.volatility_regimes(spark, data_dirs["awkward"]).toArrow().to_pandas()
     returns = lagged_bars(data_dirs["awkward"]).dropna(subset="log_return")
@@ -197,27 +220,44 @@ def test_planted_faults_are_the_only_anomalies(spark, tmp_path):
                 delay = {80: 120, 100: -300}.get(minute, delay)
                 price = {7230: price * 1.03, 8430: math.nan}.get(second, price)
             rows += [("A", price, source, at(second), millis(at(second)), at(second + delay))] * copies
-    rows.append(("NEW", 1.0, "fast", at(0), None, None))
+    rows.append(("NEW", 1.0, "slow", at(11_990), None, None))
     data_dir = write_extract(tmp_path, price_ticks=[(number, *row) for number, row in enumerate(rows)])
 
-    scores = learning.feed_anomaly_scores(spark, data_dir)
+    scores = learning.feed_anomaly_scores(spark, data_dir, as_of=at(12_000))
     planted = {
         20: "tick_burst",
         40: "few_ticks",
-        63: "silence",
+        **dict.fromkeys(range(60, 64), "silence"),
         80: "late_load",
         100: "clock_ahead",
         120: "price_swing",
         140: "unusable_price",
     }
-    assert rows_of(scores.where("is_anomaly").select("source", "window_start", "reason")) == [
+    assert rows_of(scores.where("is_anomaly AND symbol = 'A'").select("source", "window_start", "reason")) == [
         ("fast", at(60 * minute), reason) for minute, reason in planted.items()
     ]
-    assert rows_of(scores.where("score IS NULL").select("symbol")) == [("NEW",)]
+    assert scores.where("symbol = 'NEW'").count() == 1 and scores.where("score IS NULL").isEmpty()
+
+
+def test_a_feed_that_never_returns_is_flagged_up_to_now_in_few_rows(spark, tmp_path):
+    seconds = [-1_700_000_000, *range(0, 1800, 5)]
+    data_dir = write_extract(tmp_path, price_ticks=[tick(number, "A", 1, second) for number, second in enumerate(seconds)])
+
+    scores = learning.feed_anomaly_scores(spark, data_dir, as_of=at(86_400))
+    silent = rows_of(scores.where(scores.window_start >= at(1800)).select("window_start", "window_end", "reason"))
+    minutes = [(at(60 * minute), at(60 * minute + 60), "silence") for minute in range(30, 90)]
+    assert silent == [*minutes, (at(5400), at(86_400), "silence")]
+    assert scores.count() == 1 + 61 + 30 + 61
+
+
+def test_the_outage_in_the_sample_is_flagged_while_it_lasts(spark, data_dirs):
+    scores = learning.feed_anomaly_scores(spark, data_dirs["sample"])
+    flagged = scores.where("symbol = 'KORVXQD' AND reason = 'silence'").select("window_start").distinct()
+    assert set(rows_of(flagged)) >= {(at(60 * minute),) for minute in range(42, 57)}
 
 
 def test_every_tick_of_an_awkward_feed_is_in_a_scored_minute(spark, data_dirs):
     scores = learning.feed_anomaly_scores(spark, data_dirs["awkward"]).toArrow().to_pandas()
     with duckdb_over(data_dirs["awkward"]) as connection:
         assert [(scores.n_ticks.sum(),)] == connection.sql("SELECT count(*) FROM price_ticks").fetchall()
-    assert np.isfinite(scores.score.dropna()).all()
+    assert np.isfinite(scores.score).all()

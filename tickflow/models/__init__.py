@@ -1 +1,5 @@
 """Models that are fitted to bars or ticks by Spark aggregations and applied as column expressions."""
+
+
+class NotSettledError(RuntimeError):
+    """An iterative fit has used up its steps before it converged."""

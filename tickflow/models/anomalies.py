@@ -1,12 +1,14 @@
 """Unusual minutes of a feed, measured against what is normal for that same feed.
 
 A feed is a symbol from one source. Its normal level and spread of each signal are a median and a
-range of quantiles, which the anomalies themselves hardly shift.
+range of quantiles, which the anomalies themselves hardly shift. A feed with a short history borrows
+from what is normal for all feeds.
 """
 
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_usable
@@ -40,11 +42,14 @@ _SIGNALS = {
 # The 10th and the 90th percentile of a normal distribution are this many deviations apart.
 _DECILE_RANGE = 2.563
 
+# A silence gets a row for each of its first so many minutes, and then one row for all the rest.
+_SILENT_ROWS = 60
 
-def feed_minutes(ticks: DataFrame) -> DataFrame:
-    """What each feed did in each minute with ticks.
 
-    ``silence_seconds`` is the wait for the minute's first tick, so an outage shows where it ends.
+def feed_minutes(ticks: DataFrame, as_of: datetime) -> DataFrame:
+    """What each feed did in each minute with ticks, and in its silences up to ``as_of``.
+
+    ``silence_seconds`` is the wait for the minute's first tick or, without one, until ``window_end``.
     ``price_swing`` is the log of the highest over the lowest price, counting the last minute's mean.
     """
     usable = F.when(is_usable("price"), F.col("price"))
@@ -57,41 +62,71 @@ def feed_minutes(ticks: DataFrame) -> DataFrame:
         F.min(usable).alias("low"),
         F.max(usable).alias("high"),
     )
-    return with_running(
-        materialize(minutes),
-        keys=FEED,
-        order=["window_start"],
-        slice_by=interval_no("window_start", DAY),
-        previous=Running(F.max, "ending", exclusive=True),
-    ).select(
+    active = materialize(
+        with_running(
+            materialize(minutes),
+            keys=FEED,
+            order=["window_start"],
+            slice_by=interval_no("window_start", DAY),
+            previous=Running(F.max, "ending", exclusive=True),
+            resumed_at=Running(F.min, "window_start", ahead=True, exclusive=True),
+        )
+    )
+    return active.select(
         *FEED,
         "window_start",
+        (F.col("window_start") + MINUTE).alias("window_end"),
         "n_ticks",
         "n_unusable",
         "delay_seconds",
         seconds_between("previous.time", "first_time").alias("silence_seconds"),
         F.expr("ln(greatest(high, previous.price) / least(low, previous.price)) AS price_swing"),
-    )
+    ).unionByName(_silences(active, as_of), allowMissingColumns=True)
 
 
-def fit_baselines(minutes: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """Per ``feed`` with enough history, the 10th, 50th and 90th percentile of every signal."""
-    deciles = [
-        F.expr(f"percentile_approx({signal.value}, array(0.1, 0.5, 0.9), 200) AS {name}")
-        for name, signal in _SIGNALS.items()
-    ]
+def _silences(active: DataFrame, as_of: datetime) -> DataFrame:
+    """The whole minutes after each of the ``active`` ones until the feed resumed, or until ``as_of``."""
+    until = F.least("resumed_at", interval_start(F.lit(as_of), MINUTE))
+    n_silent = interval_no(until, MINUTE) - interval_no("window_start", MINUTE) - 1
+    start = F.timestamp_seconds(F.unix_seconds("window_start") + 60 * F.col("nth"))
+    end = F.when(F.col("nth") > _SILENT_ROWS, until).otherwise(start + MINUTE)
     return (
-        minutes.groupBy(*FEED)
-        .agg(F.count("*").alias("n_minutes"), *deciles)
-        .where(F.col("n_minutes") >= min_minutes)
-        .select(F.struct(*FEED).alias("feed"), *_SIGNALS)
+        active.where(n_silent > 0)
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), F.least(n_silent, F.lit(_SILENT_ROWS + 1)))))
+        .select(
+            *FEED,
+            start.alias("window_start"),
+            end.alias("window_end"),
+            F.lit(0).alias("n_ticks"),
+            F.lit(0).alias("n_unusable"),
+            seconds_between("ending.time", end).alias("silence_seconds"),
+        )
     )
 
 
+def fit_baselines(minutes: DataFrame, own_from_minutes: int = 10) -> DataFrame:
+    """Per ``feed``, the 10th, 50th and 90th percentile of every signal over the minutes with ticks.
+
+    They start as those of all feeds together, and become the feed's own over ``own_from_minutes`` values.
+    """
+    signals = minutes.where("n_ticks > 0").selectExpr(
+        *FEED, *[f"{signal.value} AS {name}" for name, signal in _SIGNALS.items()]
+    )
+    deciles = {name: F.percentile_approx(name, [0.1, 0.5, 0.9], 200) for name in _SIGNALS}
+    pooled = signals.agg(*[value.alias(name) for name, value in deciles.items()]).first()
+
+    def shrunk(name: str) -> Column:
+        trust, overall = F.least(F.count(name) / own_from_minutes, F.lit(1)), pooled[name] or [0.0] * 3
+        own = F.coalesce(deciles[name], F.lit(overall))
+        return F.array(*[trust * own[i] + (1 - trust) * value for i, value in enumerate(overall)]).alias(name)
+
+    return signals.groupBy(F.struct(*FEED).alias("feed")).agg(*map(shrunk, _SIGNALS))
+
+
 def score_minutes(minutes: DataFrame, baselines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Add ``score``, the largest departure from normal in deviations, and above ``threshold`` a ``reason``.
 
-    A feed without a baseline has a null score and is no anomaly.
+    A row without ticks is unusual if the feed normally ticks more often, and its reason is "silence".
     """
     departures = []
     for name, signal in _SIGNALS.items():
@@ -109,6 +144,6 @@ def score_minutes(minutes: DataFrame, baselines: DataFrame, threshold: float = 4
             *minutes.columns,
             F.col("worst.size").alias("score"),
             is_anomaly.alias("is_anomaly"),
-            F.when(is_anomaly, F.col("worst.reason")).alias("reason"),
+            F.when(is_anomaly, F.expr("if(n_ticks = 0, 'silence', worst.reason)")).alias("reason"),
         )
     )

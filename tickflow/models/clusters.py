@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.models import NotSettledError
 from tickflow.operators.bars import priced_bars
 from tickflow.operators.returns import with_earlier_minutes
 from tickflow.sources.scratch import materialize
@@ -111,6 +112,6 @@ def _refined(points: DataFrame, centres: list, k: int) -> list:
         elif len(clusters) == len(centres):
             moved = points.where(_nearest(centres) != _nearest(means)).count()
             if moved <= _SETTLED * sum(cluster.size for cluster in clusters):
-                break
+                return centres
         centres = means
-    return centres
+    raise NotSettledError(f"the clusters have not settled after {_MAX_STEPS} steps")

@@ -5,19 +5,16 @@ eigenvector of A'A. It is found by a restarted block Krylov search that never fo
 by it is two joins. All vectors stay in tables; only their few inner products are collected.
 """
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.models import NotSettledError
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.market import FLAT_RETURN
 from tickflow.operators.returns import minute_returns
 from tickflow.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # Directions added in each step, and best directions carried over to the next.
 _NEW, _KEPT = 6, 12
 
@@ -56,7 +53,7 @@ def market_factor(
             break
         state, size = _restarted(searched, strengths, mixes), mixes.shape[1] + _NEW
     else:
-        logger.warning("the market factor has not settled after %d steps", max_steps)
+        raise NotSettledError(f"the market factor has not settled after {max_steps} steps")
 
     basis_sums, n_symbols = products[-1, :size], products[-1, -1]
     leading = mixes[:, 0] if basis_sums[: len(mixes)] @ mixes[:, 0] >= 0 else -mixes[:, 0]

@@ -1,46 +1,54 @@
 """Calm and turbulent stretches, from a two-state hidden Markov model per symbol.
 
 Each state has its own scale of returns, which follow Student's t so that a single bad price is no
-regime. The model is fitted by expectation-maximisation. The expectation runs on six-hour stretches
-wherever they lie, and Spark sums the results per symbol, so no task needs a whole history.
+regime. The model is fitted by expectation-maximisation until its likelihood stands still, which can take
+hundreds of rounds. So the returns are shuffled once, and each task iterates on its own symbols. However
+busy a symbol is, it has one return a minute, or 8 MB a year.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.joins import lookup_join
-from tickflow.operators.returns import minute_returns, pack_returns
-from tickflow.sources.scratch import materialize
+from tickflow.functions.times import MINUTE_MICROS
+from tickflow.models import NotSettledError
+from tickflow.operators.market import FLAT_RETURN
+from tickflow.operators.returns import minute_returns
 
-_STRETCH_MINUTES = 360
-_STRETCHES_AT_ONCE = 2000
 _DEGREES_OF_FREEDOM = 6
+_RETURNS_AT_ONCE = 100_000
 
 # A turbulent state moves at least this many times as much as the calm one.
 _MIN_CONTRAST = 2
 
-# Before any evidence, calm lasts four hours and turbulence half an hour.
-_CALM_MINUTES, _TURBULENT_MINUTES = 240, 30
+# Before any evidence, calm lasts four hours and turbulence half an hour, as if seen so many times.
+_CALM_MINUTES, _TURBULENT_MINUTES, _PRIOR_EPISODES = 240, 30, 5
 
-_SUMS = ("calm", "turbulent", "calm_squares", "turbulent_squares", "entries", "exits")
 
+def volatility_regimes(
+    bars: DataFrame, tolerance: float = 1e-6, max_rounds: int = 5000, stretch: int | None = None
+) -> DataFrame:
+    """Label every minute that has a return, using all of the symbol's minutes before and after it.
 
-def volatility_regimes(bars: DataFrame, iterations: int = 4) -> DataFrame:
-    """Label every minute that has a return, using the minutes before and after it.
-
-    Gives ``regime`` ('calm' or 'turbulent'), ``p_turbulent``, and ``regime_volatility``, the
-    standard deviation of the symbol's returns in that regime.
+    Gives ``regime`` ('calm' or 'turbulent'), ``p_turbulent``, and ``regime_volatility``, the standard
+    deviation of the symbol's returns in that regime. A symbol's fit ends when a round changes its
+    log-likelihood by less than ``tolerance``. ``stretch`` only sets how the arithmetic is vectorised.
     """
-    stretches = materialize(pack_returns(minute_returns(bars), _STRETCH_MINUTES))
     deviation_per_scale = (_DEGREES_OF_FREEDOM / (_DEGREES_OF_FREEDOM - 2)) ** 0.5
+    points = F.sort_array(F.collect_list(F.struct(F.unix_micros("window_start").alias("at"), "log_return")))
+    label = partial(_labels, tolerance=tolerance, max_rounds=max_rounds, stretch=stretch)
     return (
-        lookup_join(stretches, fit_regimes(stretches, iterations), ["symbol"], "origin")
-        .mapInPandas(_labels, "symbol string, at bigint, log_return double, p double, scale double")
+        minute_returns(bars)
+        .repartition(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
+        .groupBy("symbol")
+        .agg(points.alias("points"))
+        .mapInArrow(label, "symbol string, at bigint, log_return double, p double, scale double")
         .selectExpr(
             "symbol",
             "timestamp_micros(at) AS window_start",
@@ -52,113 +60,135 @@ def volatility_regimes(bars: DataFrame, iterations: int = 4) -> DataFrame:
     )
 
 
-def fit_regimes(stretches: DataFrame, iterations: int) -> DataFrame:
-    """Per symbol, the two scales and the chances per minute to ``enter`` and ``leave`` turbulence."""
-    # The mean root of the absolute returns gives a first scale that outliers hardly move.
-    roots = "aggregate(returns, 0D, (total, r) -> total + sqrt(abs(r)))"
-    models = (
-        stretches.groupBy("symbol")
-        .agg(F.expr(f"greatest(1.3 * pow(sum({roots}) / sum(size(returns)), 2), 1e-12) AS typical"))
-        .selectExpr(
-            "*",
-            "0.9 * typical AS calm_scale",
-            f"{_MIN_CONTRAST} * typical AS turbulent_scale",
-            f"1D / {_CALM_MINUTES} AS enter",
-            f"1D / {_TURBULENT_MINUTES} AS leave",
-        )
-    )
-    schema = "symbol string, typical double, " + ", ".join(f"{name} double" for name in _SUMS)
-    for _ in range(iterations):
-        models = materialize(
-            lookup_join(stretches, models, ["symbol"], "origin")
-            .mapInPandas(_expected_sums, schema)
-            .groupBy("symbol", "typical")
-            .agg(*[F.sum(name).alias(name) for name in _SUMS])
-            # The floor keeps a frozen feed from becoming the calm state and all else turbulent.
-            .selectExpr("*", "greatest(sqrt(try_divide(calm_squares, calm)), typical / 2) AS calm_scale")
-            .selectExpr(
-                "symbol",
-                "typical",
-                "calm_scale",
-                f"""greatest(sqrt(try_divide(turbulent_squares, turbulent)), {_MIN_CONTRAST} * calm_scale)
-                    AS turbulent_scale""",
-                f"(entries + 1) / (calm + {_CALM_MINUTES}) AS enter",
-                f"(exits + 1) / (turbulent + {_TURBULENT_MINUTES}) AS leave",
+class _Chains(NamedTuple):
+    """The returns of several symbols, one after another. ``minutes`` have passed since the return before."""
+
+    owner: np.ndarray
+    minutes: np.ndarray
+    returns: np.ndarray
+
+    def per_symbol(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.flatnonzero(np.isinf(self.minutes)), dtype=float)
+
+
+def _labels(
+    batches: Iterator[pa.RecordBatch], tolerance: float, max_rounds: int, stretch: int | None
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portion = np.cumsum(batch["points"].value_lengths()) // _RETURNS_AT_ONCE
+        for symbols in (batch.filter(portion == number) for number in np.unique(portion)):
+            at, returns = (field.to_numpy() for field in symbols["points"].flatten().flatten())
+            owner = symbols["points"].value_parent_indices().to_numpy()
+            minutes = np.maximum(np.diff(at, prepend=0) // MINUTE_MICROS, 1)
+            chains = _Chains(owner, np.where(np.diff(owner, prepend=-1) > 0, np.inf, minutes), returns)
+            model = _fit(chains, tolerance, max_rounds, stretch)
+            p = _posterior(chains, model, stretch).turbulent
+            scale = np.where(p > 0.5, model[1, owner], model[0, owner])
+            yield pa.record_batch(
+                {"symbol": symbols["symbol"].take(owner), "at": at, "log_return": returns, "p": p, "scale": scale}
             )
-        )
-    return models
+
+
+def _fit(chains: _Chains, tolerance: float, max_rounds: int, stretch: int | None) -> np.ndarray:
+    """Per symbol a column: calm scale, turbulent scale, and the chances per minute to enter and leave turbulence."""
+    # The mean root of the absolute returns gives a first scale that outliers hardly move.
+    n_moves = np.maximum(chains.per_symbol(abs(chains.returns) > FLAT_RETURN), 1)
+    typical = np.maximum(1.3 * (chains.per_symbol(abs(chains.returns) ** 0.5) / n_moves) ** 2, FLAT_RETURN)
+    model = np.array(np.broadcast_arrays(typical, _MIN_CONTRAST * typical, 1 / _CALM_MINUTES, 1 / _TURBULENT_MINUTES))
+    unsettled, likelihood = np.ones(len(typical), bool), np.full(len(typical), -np.inf)
+    for _ in range(max_rounds):
+        posterior = _posterior(chains, model, stretch)
+        model[:, unsettled] = _likeliest_model(chains, model, posterior, typical[unsettled])
+        before, likelihood[unsettled] = likelihood.copy(), chains.per_symbol(posterior.log_likelihood)
+        unsettled = abs(likelihood - before) >= tolerance
+        if not unsettled.any():
+            return model
+        chains = _Chains(*(column[unsettled[chains.owner]] for column in chains))
+    raise NotSettledError(f"the regimes of {unsettled.sum()} symbols have not settled after {max_rounds} rounds")
 
 
 class _Posterior(NamedTuple):
-    """Arrays of minutes by stretches. ``entries`` and ``exits`` are expected switches into a minute."""
+    """Per return: the chance of turbulence, and the expected switches since the return before."""
 
-    returns: np.ndarray
-    is_seen: np.ndarray
     turbulent: np.ndarray
     entries: np.ndarray
     exits: np.ndarray
+    log_likelihood: np.ndarray
 
 
-def _in_portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), _STRETCHES_AT_ONCE):
-            yield batch.iloc[start : start + _STRETCHES_AT_ONCE]
-
-
-def _tail_weight(returns: np.ndarray, scale: pd.Series) -> np.ndarray:
+def _tail_weight(returns: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """How much Student's t trusts each return: about 1 near the scale, and near 0 far beyond it."""
-    return (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + (returns / scale.to_numpy()) ** 2)
+    return (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + (returns / scale) ** 2)
 
 
-def _posterior(stretches: pd.DataFrame) -> _Posterior:
-    """Forward filtering and backward smoothing, for all stretches side by side."""
-    returns, filtered, predicted, entries, exits = np.zeros((5, _STRETCH_MINUTES, len(stretches)))
-    is_seen = np.zeros(returns.shape, dtype=bool)
-    cells = (
-        np.concatenate(stretches["slots"].to_numpy()),
-        np.repeat(np.arange(len(stretches)), stretches["slots"].map(len)),
+def _posterior(chains: _Chains, model: np.ndarray, stretch: int | None) -> _Posterior:
+    """Forward filtering and backward smoothing. After infinitely many minutes a chain has forgotten all."""
+    calm_scale, turbulent_scale, enter, leave = model[:, chains.owner]
+    calm_density, turbulent_density = (
+        (_DEGREES_OF_FREEDOM + 1) / 2 * np.log(_tail_weight(chains.returns, scale)) - np.log(scale)
+        for scale in (calm_scale, turbulent_scale)
     )
-    returns[cells], is_seen[cells] = np.concatenate(stretches["returns"].to_numpy()), True
-
-    calm, turbulent = stretches["calm_scale"], stretches["turbulent_scale"]
-    tails = _tail_weight(returns, turbulent) / _tail_weight(returns, calm)
-    evidence = np.where(is_seen, (calm / turbulent).to_numpy() * tails ** ((_DEGREES_OF_FREEDOM + 1) / 2), 1)
-
-    enter, leave = stretches["enter"].to_numpy(), stretches["leave"].to_numpy()
-    belief = enter / (enter + leave)
-    for minute in range(_STRETCH_MINUTES):
-        prior = predicted[minute] = belief * (1 - leave) + (1 - belief) * enter
-        belief = filtered[minute] = prior * evidence[minute] / (prior * evidence[minute] + 1 - prior)
-
-    smoothed = filtered.copy()
-    for minute in range(_STRETCH_MINUTES - 1, 0, -1):
-        before = filtered[minute - 1]
-        entries[minute] = (1 - before) * enter * smoothed[minute] / predicted[minute]
-        exits[minute] = before * leave * (1 - smoothed[minute]) / (1 - predicted[minute])
-        smoothed[minute - 1] = smoothed[minute] - entries[minute] + exits[minute]
-    return _Posterior(returns, is_seen, smoothed.clip(0, 1), entries, exits)
-
-
-def _expected_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for stretches in _in_portions(batches):
-        returns, is_seen, turbulent, entries, exits = _posterior(stretches)
-        per_minute = {"calm": 1 - turbulent, "turbulent": turbulent, "entries": entries, "exits": exits}
-        for state in ("calm", "turbulent"):
-            weight = per_minute[state] * _tail_weight(returns, stretches[f"{state}_scale"])
-            per_minute[f"{state}_squares"] = weight * returns**2
-        sums = {name: (per_minute[name] * is_seen).sum(axis=0) for name in _SUMS}
-        yield stretches[["symbol", "typical"]].assign(**sums)
-
-
-def _labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for stretches in _in_portions(batches):
-        posterior = _posterior(stretches)
-        slots, numbers = np.nonzero(posterior.is_seen)
-        owners = stretches[["symbol", "origin", "calm_scale", "turbulent_scale"]].iloc[numbers]
-        p = posterior.turbulent[slots, numbers]
-        yield owners[["symbol"]].assign(
-            at=owners["origin"].to_numpy() + slots * 60_000_000,
-            log_return=posterior.returns[slots, numbers],
-            p=p,
-            scale=np.where(p > 0.5, owners["turbulent_scale"], owners["calm_scale"]),
-        )
+    # A frozen price says nothing about the market. As evidence, it would make all movement turbulent.
+    moves = abs(chains.returns) > FLAT_RETURN
+    evidence = np.exp(moves * (turbulent_density - calm_density))
+    forgotten = (1 - abs(1 - enter - leave) ** chains.minutes) / (enter + leave)
+    enter, leave = enter * forgotten, leave * forgotten
+
+    odds = _odds_along(np.array([(1 - leave) * evidence, enter * evidence, leave, 1 - enter]), stretch)
+    backwards = np.array([(1 - leave) * evidence, leave, enter * evidence, 1 - enter])[:, ::-1]
+    from_later = np.append(_odds_along(backwards, stretch)[-2::-1], 1)
+    smoothed = odds * from_later / (1 + odds * from_later)
+
+    before = np.roll(odds / (1 + odds), 1)
+    predicted = before * (1 - leave) + (1 - before) * enter
+    return _Posterior(
+        smoothed,
+        entries=(1 - before) * enter * smoothed / predicted,
+        exits=before * leave * (1 - smoothed) / (1 - predicted),
+        log_likelihood=moves * calm_density + np.log1p(predicted * (evidence - 1)),
+    )
+
+
+def _odds_along(steps: np.ndarray, stretch: int | None) -> np.ndarray:
+    """The odds, from 1, after each of the ``steps`` ``(a, b, c, d)``, which take x to (ax + b) / (cx + d).
+
+    The steps of each stretch multiply to one 2x2 transfer matrix, for all stretches side by side. Only
+    those are applied in sequence, which gives every stretch the exact odds at its start.
+    """
+    n_steps = steps.shape[1]
+    stretch = stretch or math.isqrt(n_steps // 20) + 1
+    side_by_side = np.pad(steps, ((0, 0), (0, -n_steps % stretch)), "edge").reshape(4, -1, stretch).transpose(2, 0, 1)
+    upper, lower = np.eye(2)[:, :, None]
+    for a, b, c, d in side_by_side:
+        upper, lower = a * upper + b * lower, c * upper + d * lower
+        upper, lower = upper / lower[1], lower / lower[1]
+
+    starts = [1.0]
+    for a, b, c, d in np.vstack([upper, lower]).T[:-1].tolist():
+        starts.append((a * starts[-1] + b) / (c * starts[-1] + d))
+    odds = [np.array(starts)]
+    for a, b, c, d in side_by_side:
+        odds.append((a * odds[-1] + b) / (c * odds[-1] + d))
+    return np.transpose(odds[1:]).ravel()[:n_steps]
+
+
+def _likeliest_model(chains: _Chains, model: np.ndarray, posterior: _Posterior, typical: np.ndarray) -> list:
+    """The maximisation step, for the symbols in ``chains``."""
+    moves, adjacent = abs(chains.returns) > FLAT_RETURN, chains.minutes == 1
+    calm, turbulent = 1 - posterior.turbulent, posterior.turbulent
+
+    def scale(share: np.ndarray, so_far: np.ndarray) -> np.ndarray:
+        squares = chains.per_symbol(share * _tail_weight(chains.returns, so_far[chains.owner]) * chains.returns**2)
+        return np.sqrt(squares / np.maximum(chains.per_symbol(share * moves), 1e-12))
+
+    def rate(switches: np.ndarray, share: np.ndarray, usual_minutes: int) -> np.ndarray:
+        exposure = chains.per_symbol(np.roll(share, 1) * adjacent) + _PRIOR_EPISODES * usual_minutes
+        return (chains.per_symbol(switches * adjacent) + _PRIOR_EPISODES) / exposure
+
+    calm_scale = np.maximum(scale(calm, model[0]), typical / 2)
+    return [
+        calm_scale,
+        np.maximum(scale(turbulent, model[1]), _MIN_CONTRAST * calm_scale),
+        rate(posterior.entries, calm, _CALM_MINUTES),
+        rate(posterior.exits, turbulent, _TURBULENT_MINUTES),
+    ]

@@ -52,11 +52,9 @@ def _closes(ticks: DataFrame) -> DataFrame:
 
 
 def _across_sources(closes: DataFrame) -> DataFrame:
-    # Sketches have a bounded size, and are exact for up to thousands of sources.
-    lower, upper = F.percentile_approx("price", 0.5), -F.percentile_approx(-F.col("price"), 0.5)
     return closes.groupBy(*BAR_KEY).agg(
         F.count("*").alias("n_sources"),
-        (lower / 2 + upper / 2).alias("median_price"),
+        F.median("price").alias("median_price"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
     )

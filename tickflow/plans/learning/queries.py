@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.models import anomalies, clusters, factor, regimes, regression
 from tickflow.models.direction import DirectionModel
-from tickflow.plans.defaults import LEAD_SYMBOL, TRAINING_END
+from tickflow.plans.defaults import AS_OF, LEAD_SYMBOL, TRAINING_END
 from tickflow.sources.warehouse import read_table
 
 
@@ -73,11 +73,12 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.volatility_regimes(read_table(spark, data_dir, "minute_bars"))
 
 
-def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_anomaly_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """How unusual each minute of each feed is in tick rate, silence, delay and price.
 
     Each symbol and source is measured against its own history, which catches what one fixed rule for
-    all cannot. ``score`` is in deviations; above 4 the minute is an anomaly with a ``reason``.
+    all cannot. ``score`` is in deviations; above 4 the minute is an anomaly with a ``reason``. Minutes
+    without ticks are scored too, up to ``as_of``, so an outage shows while it lasts.
     """
-    minutes = anomalies.feed_minutes(read_table(spark, data_dir, "price_ticks"))
+    minutes = anomalies.feed_minutes(read_table(spark, data_dir, "price_ticks"), as_of)
     return anomalies.score_minutes(minutes, anomalies.fit_baselines(minutes))
