@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dirs() -> dict[str, str]:
     """The sample extracts, by scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample extracts")
     root = Path(os.environ["TEST_DATA_DIR"])
     return {scale: str(root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
 

@@ -1,12 +1,17 @@
 """The commands, run one after another on the same warehouse as an operator would."""
 
+import time
+import uuid
+
 import pytest
 
-from tests.building import at, bar, land, snapshot, tick
+from tests.building import at, bar, frame, land, message, snapshot, tick
 from tests.comparing import rows_of
 from tickflow import cli, schemas
 from tickflow.cli.site import Site
 from tickflow.jobs.dashboard import read_panels
+from tickflow.sources.jdbc import JdbcTable
+from tickflow.sources.tables import BARS
 
 
 @pytest.fixture
@@ -51,7 +56,60 @@ def test_upkeep_jobs_work_on_what_the_stream_wrote(warehouse, run, capsys):
     tables = [table.read() for table in (warehouse.ticks, warehouse.lake, warehouse.bars)]
     in_use = [file for rows in tables for file in rows.inputFiles()]
     assert superseded and not any(file.startswith(superseded) for file in in_use)
-    assert [rows.count() for rows in tables] == [5, 9, 5]
+    # The newest tick is at 120 seconds, so the last two of the five minutes are still open.
+    assert [rows.count() for rows in tables] == [5, 9, 3]
+
+
+def send(warehouse, *seconds_by_file: dict[int, float]) -> None:
+    """Add one file to the log for each mapping of offsets to the times of their ticks."""
+    for seconds in seconds_by_file:
+        land(warehouse.log.path, schemas.TICK_MESSAGES, [message(n, "A", 1, seconds[n]) for n in seconds])
+        time.sleep(0.01)
+
+
+def bar_counts(warehouse) -> list[tuple]:
+    return rows_of(warehouse.bars.read().select("window_start", "n_ticks"))
+
+
+def test_a_repair_between_two_runs_of_ingest_leaves_each_bar_whole_and_single(warehouse, run):
+    send(warehouse, {0: 0, 1: 60})
+    assert run("ingest", "--drain") == run("repair-bars") == 0
+    assert bar_counts(warehouse) == []
+
+    send(warehouse, {2: 70}, {3: 95}, {4: 150}, {5: 215})
+    assert run("load-unread") == run("repair-bars") == run("ingest", "--drain", "--files-per-batch", "1") == 0
+    assert bar_counts(warehouse) == [(at(0), 1), (at(60), 3), (at(120), 1)]
+
+
+def test_ingest_skips_ticks_that_a_batch_job_loaded_ahead_of_it(spark, warehouse, run):
+    send(warehouse, *[{offset: offset} for offset in range(6)])
+    warehouse.commits.append(frame(spark, schemas.CONSUMER_OFFSETS, [("tick_loader", 0, 3, at(0))]))
+    assert run("load-unread") == run("ingest", "--drain", "--files-per-batch", "1") == 0
+    assert rows_of(warehouse.ticks.read().select("log_offset")) == [(offset,) for offset in range(6)]
+
+
+def test_no_command_undoes_archiving(warehouse, run):
+    assert run("publish", "--drain") == run("ingest", "--drain") == 0
+    assert run("archive", "--before", at(15).isoformat()) == run("rebuild-bars") == 0
+    assert bar_counts(warehouse) == [(at(-120), 2), (at(-60), 2), (at(0), 2)]
+
+    land(warehouse.path("quote_snapshots"), schemas.QUOTE_SNAPSHOTS, [snapshot(9, -100, A="1")])
+    for command in ("backfill", "rebuild-bars"):
+        assert run(command) == 0
+        assert bar_counts(warehouse) == [(at(-120), 3), (at(-60), 2), (at(0), 2)]
+    assert rows_of(warehouse.ticks.read().select("event_time")) == [(at(s),) for s in (-100, 30, 60, 90, 120)]
+
+
+def test_statements_and_queries_can_read_database_tables(spark, warehouse, run, capsys):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    table = JdbcTable(spark, url, "minute_bars", BARS, sql_types={"symbol": "VARCHAR(40)", "timestamp": "TIMESTAMP"})
+    table.append(frame(spark, schemas.MINUTE_BARS, [bar("it's", 0, 1), bar("it's", 1, 2), bar("B", 0, 4)]))
+
+    run("sql", "--jdbc-url", url, "--statement", "SELECT 1000 + sum(avg_price) FROM minute_bars")
+    assert "1007" in capsys.readouterr().out
+    run("query recent_candles", "--jdbc-url", url, "--symbol", "it's", "--output", warehouse.path("candles"))
+    candles = spark.read.parquet(warehouse.path("candles"))
+    assert rows_of(candles.select("open_price", "close_price")) == [(1.0, 1.0), (1.0, 2.0)]
 
 
 def test_side_streams_fill_their_tables(spark, warehouse, run):

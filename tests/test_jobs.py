@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tickflow import schemas
 from tickflow.jobs import bars, dashboard, quarantine, ticks
 from tickflow.jobs.health import StaleFeedError, check_freshness
 from tickflow.operators.dashboard import price_history
+from tickflow.operators.messages import clean_ticks
 
 
 @pytest.fixture
@@ -93,6 +95,21 @@ def test_a_second_backfill_from_quotes_changes_neither_table(spark, warehouse):
     assert states[0][1] == [FIRST_BAR]
 
 
+def test_a_later_backfill_reads_only_new_offsets_and_makes_their_bars_whole(spark, warehouse, monkeypatch):
+    polls = [snapshot(1, -86_400, A="9"), snapshot(2, 0, A="1"), snapshot(3, 59, A="3")]
+    producers, decoded = frame(spark, schemas.PRODUCERS, [(1, "venue", "a", 2.0)]), []
+
+    def counting(messages):
+        decoded.append(messages.count())
+        return clean_ticks(messages)
+
+    monkeypatch.setattr(ticks, "clean_ticks", counting)
+    for landed in (polls[:2], polls, polls):
+        ticks.backfill_from_quotes(frame(spark, schemas.QUOTE_SNAPSHOTS, landed), producers, warehouse)
+    assert decoded == [2, 1]
+    assert rows_of(warehouse.bars.read()) == [bar("A", -1440, 9, 1), FIRST_BAR]
+
+
 def test_quarantines_keep_the_raw_content_once(spark, warehouse):
     # A made-up corrupt message, a failed poll and a quote without a usable price.
     log = frame(spark, schemas.TICK_MESSAGES, [raw_message(0, b"\xff{", b"\xfe"), message(1, "A", 1, 0)])
@@ -117,15 +134,40 @@ def test_a_refresh_replaces_all_panels_together(spark, warehouse, stored_ticks,
         panels = dashboard.read_panels(spark, path)
         return {name: rows_of(panel.groupBy("as_of").count()) for name, panel in panels.items()}
 
-    dashboard.refresh(stored_ticks.limit(0), stored_bars, labels, path, as_of=at(0))
+    no_ticks, is_recent = stored_ticks.limit(0), stored_ticks.event_time > at(60)
+    dashboard.refresh(dashboard.Feed(no_ticks, no_ticks, stored_bars, labels), path, as_of=at(0))
     assert published() == {name: [] for name in dashboard.PANELS}
     assert "tick table is empty" in caplog.text
 
-    dashboard.refresh(stored_ticks, stored_bars, labels, path, as_of=at(120), lookback_minutes=1)
+    feed = dashboard.Feed(stored_ticks.where(is_recent), stored_ticks.where(~is_recent), stored_bars, labels)
+    dashboard.refresh(feed, path, as_of=at(120), lookback_minutes=1)
     sizes = {"tiles": 2, "history": 1, "trend": 1, "candles": 30, "report": 30}
     assert published() == {name: [(at(120), size)] for name, size in sizes.items()}
 
 
+def test_a_refresh_that_builds_on_the_last_one_opens_no_old_day_and_expires_its_own_panels(spark, warehouse):
+    old_ticks = [tick(days, name, days, -86_400 * days) for days in range(1, 6) for name in ("A", "GONE")]
+    old_bars = [bar(name, -1440 * days, days) for days in range(1, 6) for name in ("A", "GONE")]
+    warehouse.ticks.append(frame(spark, schemas.PRICE_TICKS, old_ticks))
+    warehouse.bars.append(frame(spark, schemas.MINUTE_BARS, old_bars))
+    stepwise, at_once = warehouse.path("stepwise"), warehouse.path("at_once")
+    dashboard.keep_refreshing(spark, warehouse.root, stepwise, [at(7200)])
+
+    new_ticks = [tick(10, "PAUSED", 7, 7300), tick(11, "A", 8, 8900), tick(12, "A", 10, 8990)]
+    warehouse.ticks.append(frame(spark, schemas.PRICE_TICKS, new_ticks))
+    warehouse.bars.append(frame(spark, schemas.MINUTE_BARS, [bar("A", minute, minute) for minute in range(120, 148)]))
+    dashboard.keep_refreshing(spark, warehouse.root, at_once, [at(9000)])
+    for file in Path(warehouse.root).glob("*/g*/rows/dt=*/*.parquet"):
+        if file.parent.name < "dt=2025-03-13":
+            file.write_bytes(b"ruined for the test")
+    dashboard.keep_refreshing(spark, warehouse.root, stepwise, [at(8995), at(9000)], kept=1)
+
+    expected, found = ({n: rows_of(p) for n, p in dashboard.read_panels(spark, path).items()} for path in (at_once, stepwise))
+    assert found == expected
+    assert [(tile[0], tile[2], tile[5]) for tile in found["tiles"]] == [("A", 10, 25), ("GONE", 1, None), ("PAUSED", 7, None)]
+    assert sorted(folder.name for folder in Path(stepwise).iterdir()) == ["g000000001", "g000000003"]
+
+
 def test_history_takes_the_symbol_as_data_and_checks_the_lookback(stored_ticks):
     assert rows_of(price_history(stored_ticks, symbol="it's", as_of=at(130))) == [(4, 1, at(125), 7.0)]
     assert rows_of(price_history(stored_ticks, symbol="' OR ''='", as_of=at(130))) == []

@@ -1,4 +1,5 @@
 import math
+import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,6 +38,15 @@ def test_a_range_query_touches_no_other_day_or_symbol(spark, warehouse):
     }
 
 
+def test_no_odd_symbol_opens_the_folder_of_a_similar_one(spark, warehouse):
+    similar = [f"TAZM{middle}XQD" for middle in (*string.punctuation, " ", "A", "ORV", "%2F")]
+    symbols = sorted({*ODD_SYMBOLS, *similar})
+    warehouse.lake.append(frame(spark, schemas.LAKE_TICKS, [lake_row(symbol, 1) for symbol in symbols]))
+
+    opened = [warehouse.lake.read_symbols([symbol], after=at(0)).inputFiles() for symbol in symbols]
+    assert sorted(opened) == [[file] for file in sorted(warehouse.lake.read().inputFiles())]
+
+
 def test_a_lake_from_a_plain_partitioned_write_is_readable(spark, warehouse):
     rows = [lake_row(symbol, 0) for symbol in ("", "007", "A/B")]
     frame(spark, schemas.LAKE_TICKS, rows).write.partitionBy("dt", "symbol").parquet(warehouse.lake.name)
@@ -85,7 +95,7 @@ def test_archiving_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch
     def crash(*_, **__):
         raise InterruptedError
 
-    for step, lake_rows in (((Lake, "append"), 1), ((ParquetTable, "replace"), 3)):
+    for step, lake_rows in (((Lake, "append"), 1), ((ParquetTable, "rewrite_days"), 3)):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(*step, crash)
             archive(ticks, lake, before=at(0))

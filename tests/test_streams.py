@@ -1,18 +1,17 @@
 """The stream jobs across batches, restarts and repeated batches."""
 
 import logging
-import math
+import time
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from tests.building import at, bar, frame, land, message, raw_message, snapshot
+from tests.building import at, bar, forget_last_commits, frame, land, message, raw_message, snapshot
 from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.jobs.quarantine import REJECTED_MESSAGES
@@ -21,12 +20,12 @@ from tickflow.plans.streams.queries import stream_throttled_catchup
 from tickflow.sources.message_log import stream_parquet
 from tickflow.sources.warehouse import read_table
 from tickflow.streaming import reports
-from tickflow.streaming.alerts import screen
-from tickflow.streaming.catchup import BATCH_REPORTS, catch_up, throttled
+from tickflow.streaming.catchup import BATCH_REPORTS, catch_up_folder
+from tickflow.streaming.dedupe import store_first_copies
 from tickflow.streaming.ingest import Ingest
 from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
 from tickflow.streaming.live import LATEST_PRICES, LIVE_CANDLES
-from tickflow.streaming.producer import Publisher
+from tickflow.streaming.producer import Publisher, start_sending
 from tickflow.streaming.runner import run_together
 from tickflow.streaming.sinks import AppendOnce
 
@@ -40,14 +39,6 @@ def send(warehouse):
     )
 
 
-def forget_last_commits(warehouse) -> None:
-    """Make every stream look as if it had died after writing its last batch."""
-    for commits in Path(warehouse.root).glob("checkpoints/**/commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 def data_files(warehouse) -> set[Path]:
     return set(Path(warehouse.root).rglob("part-*.parquet"))
 
@@ -110,11 +101,11 @@ def test_a_failing_output_ends_the_whole_job(spark, warehouse, send):
     assert spark.streams.active == []
 
 
-def test_a_sink_keeps_comparing_keys_while_batches_overlap_the_table(spark, warehouse):
-    rows = [bar("A", minute, 1) for minute in range(4)]
-    warehouse.bars.append(frame(spark, schemas.MINUTE_BARS, rows[:2]))
+def test_a_sink_keeps_comparing_keys_until_it_is_past_all_stored_rows(spark, warehouse):
+    rows = [bar("A", minute, 1) for minute in range(5)]
+    warehouse.bars.append(frame(spark, schemas.MINUTE_BARS, [rows[0], rows[3]]))
     sink = AppendOnce(warehouse.bars)
-    for batch_id, batch in enumerate([[], rows[:1], rows[1:3], rows[3:]]):
+    for batch_id, batch in enumerate([[], rows[:1], rows[1:2], rows[2:4], rows[4:]]):
         sink(frame(spark, schemas.MINUTE_BARS, batch), batch_id)
     assert rows_of(warehouse.bars.read()) == rows
 
@@ -167,19 +158,51 @@ def run_in_two_parts(report, warehouse, send, first: list, second: list, **param
     return table.read()
 
 
-def test_copies_are_recognised_after_a_restart_and_ignored_beyond_the_horizon(warehouse, send):
-    first = [("A", 1, 0), ("A", 1, 600), ("A", 1, 600)]
-    second = [("A", 1, 0), ("A", 1, 600), ("A", 2, 600), ("A", 3, 1)]
-    horizon = timedelta(minutes=5)
-    table = run_in_two_parts(reports.FIRST_COPIES, warehouse, send, first, second, horizon=horizon)
-    assert rows_of(table.select("event_time", "price")) == [(at(0), 1.0), (at(600), 1.0), (at(600), 2.0)]
+def test_a_tick_dated_a_day_ahead_costs_no_later_tick(warehouse, send):
+    send(("A", 1, 0), ("A", 1, 86_400))
+    for number in range(1, 6):
+        send(("A", 1, number), ("B", 1, number))
+    assert store_first_copies(warehouse.log.stream(files_per_batch=1), warehouse).read().count() == 12
+
+
+@pytest.mark.parametrize("horizon_seconds", [1, 3600])
+def test_an_old_first_copy_is_stored_once_across_batches_and_a_restart(warehouse, send, horizon_seconds):
+    for batches in (
+        [[("A", 1, 0), ("A", 1, 9000), ("A", 1, 9000)], [("A", 1, 9000)], [("A", 3, 1)], [("A", 1, 0), ("A", 3, 1)]],
+        [[("A", 1, 0), ("A", 2, 9000), ("A", 3, 1), ("A", 4, 2)], [("A", 4, 2), ("A", 2, 9000)]],
+    ):
+        for ticks in batches:
+            send(*ticks)
+        stream = warehouse.log.stream(files_per_batch=1)
+        table = store_first_copies(stream, warehouse, horizon=timedelta(seconds=horizon_seconds))
+        forget_last_commits(warehouse)
+    stored = [(at(0), 1.0), (at(1), 3.0), (at(2), 4.0), (at(9000), 1.0), (at(9000), 2.0)]
+    assert rows_of(table.read().select("event_time", "price")) == stored
 
 
-def test_copies_are_recognised_across_the_batches_of_one_run(warehouse, send):
-    for price in (2, 3):
-        send(("A", 1, 0), ("A", price, 0))
-    table = reports.FIRST_COPIES.run(warehouse.log.stream(files_per_batch=1), warehouse)
-    assert rows_of(table.read().select("price")) == [(1.0,), (2.0,), (3.0,)]
+def test_sliding_windows_run_on_across_a_restart(warehouse, send):
+    first, second = [("A", 100, 0), ("A", 90, 70)], [("A", 120, 110), ("A", 0, 115), ("A", 45, 130), ("B", 1, 210)]
+    table = run_in_two_parts(reports.SLIDING_CHANGE, warehouse, send, first, second, span=timedelta(minutes=2))
+    assert rows_of(table) == [
+        ("A", at(-60), at(60), 1, 100.0, 100.0, 100.0, 100.0, 0.0),
+        ("A", at(0), at(120), 3, 100.0, 120.0, 90.0, 120.0, 20.0),
+        ("A", at(60), at(180), 3, 90.0, 45.0, 45.0, 120.0, -50.0),
+    ]
+
+
+def test_the_spread_of_a_minute_counts_sources_from_both_sides_of_a_restart(warehouse, send):
+    first = [("A", 10, 0, "east"), ("B", 5, 1, "east")]
+    second = [("A", 30, 30, "east"), ("A", 25, 40, "west"), ("A", 99, 41, ""), ("C", 1, 90, "east")]
+    table = run_in_two_parts(reports.SOURCE_SPREAD, warehouse, send, first, second)
+    assert rows_of(table) == [("A", at(0), 2, 20.0, 25.0, 1.25)]
+
+
+def test_ingest_warns_when_a_future_tick_makes_the_bars_ignore_others(warehouse, send, caplog):
+    for second in (86_400, 1, 2):
+        send(("A", 1, second))
+    stream = warehouse.log.stream(files_per_batch=1)
+    Ingest(stream, warehouse.checkpoint("ingest"), bars=warehouse.bars).run(drain=True)
+    assert "batch 2: ignored 1 groups of late rows; the watermark is at 2025-03-13T23:59:30" in caplog.text
 
 
 def test_a_session_runs_on_across_a_restart(warehouse, send):
@@ -188,44 +211,30 @@ def test_a_session_runs_on_across_a_restart(warehouse, send):
     assert rows_of(table) == [("A", at(0), at(600), at(900), 3)]
 
 
-def test_anchors_survive_a_restart(warehouse, send):
-    first, second = [("A", 100, 9), ("A", 100.5, 8), ("A", 101, 7)], [("A", 100, 6), ("A", 99.5, 5)]
-    table = run_in_two_parts(reports.JUMP_ALERTS, warehouse, send, first, second)
-    assert rows_of(table.select("log_offset", "anchor_price", "direction")) == [
-        (2, 100.0, "up"),
-        (4, 101.0, "down"),
-    ]
-
-
-PRICES = st.one_of(st.floats(97, 103), st.sampled_from([99.0, 100.0, 101.0, 102.01]))
-
+def test_a_producer_that_is_added_in_mid_stream_is_published(spark, warehouse):
+    for number in (1, 2):
+        land(warehouse.path("inbox"), schemas.QUOTE_SNAPSHOTS, [snapshot(number, number, producer_id=number, A="1")])
+        time.sleep(0.01)
+    newcomers = iter([1, 2])
 
-@settings(database=None, deadline=None, max_examples=500)
-@given(anchor=PRICES, prices=st.lists(PRICES, max_size=60))
-def test_screening_keeps_every_alert_and_foresees_the_last_anchor(anchor, prices):
-    kept, alerts = screen(prices, 0.01), []
-    for place, price in enumerate(prices):
-        if abs(price - anchor) >= 0.01 * anchor:
-            alerts.append(place)
-            anchor = price
-    assert set(alerts) <= kept.keys()
-    assert not alerts or kept[alerts[0]] == anchor
+    def read_producers():
+        land(warehouse.path("producers"), schemas.PRODUCERS, [(next(newcomers), None, "a", 2.0)])
+        return read_table(spark, warehouse.root, "producers")
 
+    stream = stream_parquet(spark, warehouse.path("inbox"), schemas.QUOTE_SNAPSHOTS, files_per_batch=1)
+    run_together([Publisher(warehouse.log).start(stream, read_producers, warehouse.checkpoint("publish"))])
+    assert warehouse.log.read().count() == 2
 
-def test_screening_lets_few_ticks_of_an_ordinary_feed_through():
-    random, prices = Random(0), [100.0]
-    while len(prices) < 50_000:
-        prices.append(prices[-1] * (1 + random.gauss(0, 1e-4)))
-    assert len(screen(prices, 0.01)) < 0.03 * len(prices)
 
+def test_quotes_can_go_straight_to_a_topic_in_the_order_of_fetching(spark, warehouse):
+    land(warehouse.path("inbox"), schemas.QUOTE_SNAPSHOTS, [snapshot(2, 9, A="2"), snapshot(1, 0, A="1", B="5")])
+    producers, sent = frame(spark, schemas.PRODUCERS, [(1, None, "a", 2.0)]), []
+    topic = SimpleNamespace(append=lambda messages: sent.extend(clean_ticks(messages).collect()))
 
-@pytest.mark.parametrize(
-    "prices, n_openers", [([100.0, 101.5] * 5000, 2), ([1.02**step for step in range(10_000)], 3)]
-)
-def test_a_feed_that_alerts_on_every_tick_still_sends_little_to_its_state(prices, n_openers):
-    kept = screen(prices, 0.01)
-    assert len(kept) == len(prices)
-    assert sum(not math.isnan(anchor) for anchor in kept.values()) == n_openers
+    stream = stream_parquet(spark, warehouse.path("inbox"), schemas.QUOTE_SNAPSHOTS)
+    run_together([start_sending(stream, lambda: producers, topic, warehouse.checkpoint("publish"))])
+    assert [(tick.symbol, tick.price) for tick in sent] == [("A", 1.0), ("A", 2.0)]
+    assert not warehouse.log.exists()
 
 
 def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark, warehouse):
@@ -235,7 +244,8 @@ def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark,
         for rows in files:
             land(inbox, schemas.QUOTE_SNAPSHOTS, rows)
         stream = stream_parquet(spark, inbox, schemas.QUOTE_SNAPSHOTS, files_per_batch=1)
-        run_together([Publisher(warehouse.log, 2).start(stream, producers, warehouse.checkpoint("publish"))])
+        publisher = Publisher(warehouse.log, 2)
+        run_together([publisher.start(stream, lambda: producers, warehouse.checkpoint("publish"))])
         forget_last_commits(warehouse)
 
     ticks = clean_ticks(warehouse.log.read())
@@ -248,17 +258,19 @@ def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark,
         assert offsets == list(range(len(offsets)))
 
 
-def test_catching_up_goes_through_the_offsets_in_order_and_can_resume(spark, warehouse):
-    backlog = [message(offset, "A", 1, offset) for offset in range(11)] + [raw_message(11, b"ping")]
-    batch_reports = warehouse.table("reports", BATCH_REPORTS)
-    for waiting in (backlog[:7], backlog):
-        stream = throttled(frame(spark, schemas.TICK_MESSAGES, waiting[::-1]), warehouse.log, batch_limit=4)
-        catch_up(stream, warehouse.ticks, batch_reports, warehouse.checkpoint("catch_up"))
+def test_catching_up_splits_only_oversized_files_and_can_resume(spark, warehouse, send):
+    batch_reports, checkpoint = warehouse.table("reports", BATCH_REPORTS), warehouse.checkpoint("catch_up")
+    for file_sizes in ((7, 2, 2), (4, 5)):
+        for size in file_sizes:
+            send(*[("A", 1, 0)] * size)
+        catch_up_folder(warehouse.log, warehouse.ticks, batch_reports, checkpoint, batch_limit=4)
         forget_last_commits(warehouse)
 
-    counts = rows_of(batch_reports.read().drop("started_at"))
-    assert counts == [(0, 0, 4, 4, 3), (1, 0, 3, 3, 6), (2, 0, 4, 4, 10), (3, 0, 1, 0, 11)]
-    assert warehouse.ticks.read().count() == 11
+    counts = rows_of(batch_reports.read().select("last_offset", "n_messages", "n_ticks"))
+    assert all(n_messages == n_ticks <= 4 for _, n_messages, n_ticks in counts)
+    assert (sum(n_messages for _, n_messages, _ in counts), counts[-1][0]) == (20, 19)
+    assert rows_of(warehouse.ticks.read().select("log_offset")) == [(offset,) for offset in range(20)]
+    assert spark.read.parquet(f"{checkpoint}/segments").count() == 7 + 5
 
 
 def test_a_throttled_run_accounts_for_the_whole_log_within_its_limit(spark, data_dirs):

@@ -47,6 +47,25 @@ def test_the_latest_upsert_wins_before_and_after_compaction(warehouse, bars):
     assert (rows_of(table.read()), table.pending_revisions()) == (expected, 0)
 
 
+def test_folding_in_upserts_leaves_the_files_of_other_days_in_use(warehouse, bars):
+    table, days = warehouse.bars, [-2880, -1440, 0]
+    table.append(bars(*[bar("A", minute, 1) for minute in days]))
+    (oldest_file,) = table.read([at(-2880 * 60).date()]).inputFiles()
+    for minute in days[1:]:
+        table.upsert(bars(bar("A", minute, 2)))
+        table.fold_changes()
+    table.append(bars(bar("B", -2880, 3)))
+
+    assert oldest_file in table.read().inputFiles() and table.pending_revisions() == 0
+    for path in warehouse.superseded_paths():
+        for file in Path(path).rglob("*.parquet"):
+            file.write_bytes(b"expired for the test")
+    expected = [bar("A", -2880, 1), bar("A", -1440, 2), bar("A", 0, 2), bar("B", -2880, 3)]
+    assert rows_of(table.read()) == expected
+    assert rows_of(table.read_after(at(-86_401))) == expected[1:3]
+    assert sum(file.read_bytes().startswith(b"PAR1") for file in Path(table.name).rglob("*.parquet")) == 4
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(warehouse, bars):
     table = warehouse.bars
     table.replace(bars(bar("A", 0, 1)))
@@ -151,3 +170,13 @@ def test_a_database_insert_that_collides_is_finished_with_the_missing_rows(datab
     table.append(bars(bar("A", 0, 1)))
     table.append(bars(bar("A", 0, 1), bar("A", 1, 1)))
     assert rows_of(table.read()) == [bar("A", 0, 1), bar("A", 1, 1)]
+
+
+def test_database_reads_are_shared_evenly_despite_stray_dates(database, bars):
+    table = database("minute_bars", BARS)
+    rows = [bar("A", minute, 1) for minute in (-(10**7), *range(0, 18_000, 1000), 10**8)]
+    table.append(bars(*rows))
+
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read().groupBy(F.spark_partition_id()).count()) == [(0, 10), (1, 10)]
+    assert rows_of(table.read_after(at(60 * 10_500)).groupBy(F.spark_partition_id()).count()) == [(0, 4), (1, 4)]

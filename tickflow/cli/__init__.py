@@ -17,18 +17,23 @@ from tickflow.jobs.health import StaleFeedError
 from tickflow.plans.catalog import named_queries, public_functions
 from tickflow.session import build_session
 from tickflow.sources.scratch import scratch_block
+from tickflow.sources.warehouse import standing_in
 
 logger = logging.getLogger("tickflow")
 
 
 def _add_command(group, name: str, function) -> argparse.ArgumentParser:
     description = inspect.getdoc(function)
-    parser = group.add_parser(name, help=description.splitlines()[0], description=description)
+    # A query may share an option, such as the batch limit, with the site.
+    parser = group.add_parser(
+        name, help=description.splitlines()[0], description=description, conflict_handler="resolve"
+    )
     parser.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet extracts")
     parser.add_argument(
         "--conf", action="append", default=[], type=name_and_value, help="a Spark setting as NAME=VALUE"
     )
     add_keyword_options(parser, function)
+    add_keyword_options(parser.add_argument_group("other places than the data folder", inspect.getdoc(Site)), Site)
     parser.set_defaults(function=function)
     return parser
 
@@ -37,10 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickflow", description="Price tick jobs and queries on Spark.")
     group = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in public_functions(commands).items():
-        places = _add_command(group, name.replace("_", "-"), command).add_argument_group(
-            "other places than the data folder", inspect.getdoc(Site)
-        )
-        add_keyword_options(places, Site)
+        _add_command(group, name.replace("_", "-"), command)
 
     query_parser = group.add_parser("query", help="Run a named query.")
     queries = query_parser.add_subparsers(required=True, metavar="NAME")
@@ -51,10 +53,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = keyword_values(arguments, arguments.function)
-    if arguments.command == "query":
-        show_or_write(arguments.function(spark, arguments.data_dir, **options), arguments.output)
-    else:
-        arguments.function(Site(spark, arguments.data_dir, **keyword_values(arguments, Site)), **options)
+    site = Site(spark, arguments.data_dir, **keyword_values(arguments, Site))
+    with standing_in(site.stand_ins()):
+        if arguments.command == "query":
+            show_or_write(arguments.function(spark, arguments.data_dir, **options), arguments.output)
+        else:
+            arguments.function(site, **options)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

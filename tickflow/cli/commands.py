@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -14,27 +16,40 @@ from tickflow.operators import messages
 from tickflow.operators.dashboard import DEFAULT_LOOKBACK
 from tickflow.operators.freshness import MAX_AGE
 from tickflow.sources.lake import Lake
-from tickflow.sources.message_log import FolderLog
+from tickflow.sources.message_log import ROWS_PER_FILE
 from tickflow.sources.scratch import scratch_path
 from tickflow.sources.tables import BARS, Layout
-from tickflow.sources.warehouse import run_sql, stream_table
+from tickflow.sources.warehouse import folder_log, run_sql, stream_table
 from tickflow.streaming import catchup, late, live, reports
-from tickflow.streaming.alerts import THRESHOLD
+from tickflow.streaming.alerts import THRESHOLD, store_jump_alerts
+from tickflow.streaming.dedupe import HORIZON, store_first_copies
 from tickflow.streaming.ingest import LAKE_INTERVAL, TABLE_INTERVAL, Ingest
-from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher
+from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher, start_sending
 from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import Printer
-from tickflow.streaming.windows import HORIZON, WAIT
+from tickflow.streaming.windows import WAIT
 
 
 def publish(
-    site: Site, *, partitions: int = DEFAULT_PARTITIONS, every: timedelta = 2 * SECOND, drain: bool = False
+    site: Site,
+    *,
+    partitions: int = DEFAULT_PARTITIONS,
+    rows_per_file: int = ROWS_PER_FILE,
+    topic_only: bool = False,
+    every: timedelta = 2 * SECOND,
+    drain: bool = False,
 ) -> None:
-    """Publish landed quote snapshots to the message log, and to the topic if there is one."""
-    publisher = Publisher(site.warehouse.log, partitions, mirror=site.broker)
+    """Publish landed quote snapshots to the message log and, if there is one, to the topic."""
     snapshots = stream_table(site.spark, site.data_dir, "quote_snapshots", site.files_per_batch)
-    checkpoint = site.warehouse.checkpoint("publish")
-    run_together([publisher.start(snapshots, site.read("producers"), checkpoint, None if drain else every)])
+    read_producers, checkpoint = partial(site.read, "producers"), site.warehouse.checkpoint("publish")
+    every = None if drain else every
+    if not topic_only:
+        publisher = Publisher(site.warehouse.log, partitions, site.broker, rows_per_file)
+        run_together([publisher.start(snapshots, read_producers, checkpoint, every)])
+    elif site.broker:
+        run_together([start_sending(snapshots, read_producers, site.broker, checkpoint, every)])
+    else:
+        raise ValueError("--topic-only needs --kafka-servers")
 
 
 def ingest(
@@ -64,13 +79,12 @@ def ingest(
 def catch_up(site: Site) -> None:
     """Work off the log into the tick table in bounded batches, recording each in batch_reports."""
     checkpoint = site.warehouse.checkpoint("catch_up")
+    batch_reports = site.warehouse.table("batch_reports", catchup.BATCH_REPORTS)
     if site.broker:
-        stream = site.message_stream()
+        catchup.catch_up(site.message_stream(), site.ticks, batch_reports, f"{checkpoint}/query")
     else:
-        segments = FolderLog(site.spark, f"{checkpoint}/segments")
-        stream = catchup.throttled(site.read("tick_messages"), segments, site.batch_limit)
-    batch_reports = site.warehouse.table("batch_reports", catchup.BATCH_REPORTS)
-    catchup.catch_up(stream, site.ticks, batch_reports, f"{checkpoint}/query")
+        log = folder_log(site.spark, site.data_dir)
+        catchup.catch_up_folder(log, site.ticks, batch_reports, checkpoint, site.batch_limit)
 
 
 def stream_report(
@@ -85,16 +99,20 @@ def stream_report(
 def stream_dedupe(
     site: Site, *, horizon: timedelta = HORIZON, every: timedelta = TABLE_INTERVAL, drain: bool = False
 ) -> None:
-    """Fill first_copies with each distinct tick once, remembering ticks back to the horizon."""
-    reports.FIRST_COPIES.run(site.message_stream(), site.warehouse, None if drain else every, horizon=horizon)
+    """Fill first_copies with each distinct tick once, looking up in the table what is beyond the horizon."""
+    store_first_copies(site.message_stream(), site.warehouse, None if drain else every, horizon)
 
 
 def stream_alerts(
     site: Site, *, threshold: float = THRESHOLD, every: timedelta = TABLE_INTERVAL, drain: bool = False
 ) -> None:
     """Fill jump_alerts with the ticks that have moved by the threshold since the last alert."""
-    every = None if drain else every
-    reports.JUMP_ALERTS.run(site.message_stream(), site.warehouse, every, threshold=threshold)
+    if site.broker:
+        stream = site.message_stream()
+    else:
+        # Files that are still to come may land in any order, so only a draining run can limit its batches.
+        stream = folder_log(site.spark, site.data_dir).ordered_stream(site.files_per_batch if drain else None)
+    store_jump_alerts(stream, site.warehouse, None if drain else every, threshold)
 
 
 def stream_live(site: Site, *, every: timedelta = TABLE_INTERVAL, drain: bool = False) -> None:
@@ -135,16 +153,19 @@ def refresh_dashboard(
     as_of: datetime | None = None,
     lookback_minutes: int = DEFAULT_LOOKBACK,
     output: str | None = None,
+    every: timedelta | None = None,
+    from_scratch: bool = False,
 ) -> None:
-    """Write all dashboard panels, by default as of now and to the folder dashboard."""
-    dashboard.refresh(
-        site.read("price_ticks"),
-        site.read("minute_bars"),
-        site.read("symbol_labels"),
-        output or site.warehouse.path("dashboard"),
-        as_of or datetime.now(UTC),
-        lookback_minutes,
-    )
+    """Write all dashboard panels, by default once, as of now and to the folder dashboard.
+
+    A refresh builds on the one before; use --from-scratch after old ticks or bars were repaired. With
+    --every it keeps running, and removes the panels that it has replaced.
+    """
+    if every is not None and as_of is not None:
+        raise ValueError("--every always refreshes as of now")
+    moments = [as_of or datetime.now(UTC)] if every is None else dashboard.clock(every)
+    path = output or site.warehouse.path("dashboard")
+    dashboard.keep_refreshing(site.spark, site.data_dir, path, moments, lookback_minutes, from_scratch)
 
 
 def check_freshness(site: Site, *, as_of: datetime | None = None, max_age: timedelta = MAX_AGE) -> None:
@@ -156,13 +177,13 @@ def check_freshness(site: Site, *, as_of: datetime | None = None, max_age: timed
 def sql(site: Site, *, statement: str, bind: Sequence[str] = (), output: str | None = None) -> None:
     """Run Spark SQL over the data folder's tables, binding each :name from --bind NAME=VALUE."""
     parameters = dict(map(name_and_value, bind))
-    show_or_write(run_sql(site.spark, site.folder_tables().root, statement, parameters), output)
+    show_or_write(run_sql(site.spark, site.data_dir, statement, parameters), output)
 
 
 def backfill(site: Site, *, partitions: int = DEFAULT_PARTITIONS) -> None:
     """Take the landed snapshots through the log and the tick table to the bar table, in batch."""
     snapshots, producers = site.read("quote_snapshots"), site.read("producers")
-    ticks.backfill_from_quotes(snapshots, producers, site.folder_tables(), partitions)
+    ticks.backfill_from_quotes(snapshots, producers, site.folder_tables(), partitions, WAIT, site.lake)
 
 
 def import_ticks(site: Site, *, source: str, id_column: str = "tick_id") -> None:
@@ -195,21 +216,26 @@ def dedupe_ticks(site: Site) -> None:
 
 
 def rebuild_bars(site: Site) -> None:
-    """Replace the bar table by the bars of the stored ticks."""
-    bars.rebuild(site.read("price_ticks"), site.folder_tables().bars)
+    """Compute the closed bars anew, on the days that the tick table covers."""
+    bars.rebuild_days(_ticks_of_closed_minutes(site), site.folder_tables().bars)
 
 
 def append_bars(site: Site, *, as_of: datetime | None = None) -> None:
-    """Append the closed bars that the bar table lacks."""
-    bars.append_closed(site.read("price_ticks"), site.bars, as_of or datetime.now(UTC))
+    """Append the closed bars that the bar table lacks. --as-of also closes a feed that has ended."""
+    stored = bars.with_archived(site.read("price_ticks"), site.lake)
+    bars.append_closed(stored if as_of else bars.closed_ticks(stored), site.bars, as_of or datetime.now(UTC))
 
 
 def repair_bars(site: Site, *, compact: bool = False) -> None:
-    """Upsert the bars that are missing or saw too few ticks."""
+    """Upsert the closed bars that are missing or saw too few ticks."""
     table = site.folder_tables().bars
-    bars.repair(site.read("price_ticks"), table)
+    bars.repair(_ticks_of_closed_minutes(site), table)
     if compact:
-        table.compact()
+        table.fold_changes()
+
+
+def _ticks_of_closed_minutes(site: Site) -> DataFrame:
+    return bars.closed_ticks(bars.with_archived(site.read("price_ticks"), site.lake))
 
 
 def validate_bars(site: Site) -> None:

@@ -10,7 +10,7 @@ from tickflow.sources.jdbc import JdbcTable
 from tickflow.sources.lake import Lake
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT, KafkaTopic
 from tickflow.sources.tables import BARS, TICKS, Layout, Table
-from tickflow.sources.warehouse import Warehouse, read_table, read_ticks_after, stream_table
+from tickflow.sources.warehouse import Warehouse, read_table, read_ticks_after, standing_in, stream_table
 
 
 @dataclass(frozen=True)
@@ -61,14 +61,16 @@ class Site:
             raise ValueError("this command works on folder tables only")
         return self.warehouse
 
+    def stand_ins(self) -> dict[str, Table]:
+        """The tables that lie outside the data folder, by name."""
+        in_database = {"price_ticks": self.ticks, "minute_bars": self.bars} if self.jdbc_url else {}
+        return in_database | ({"lake_ticks": self.lake} if self.lake_uri else {})
+
     def read(self, name: str) -> DataFrame:
         if name == "tick_messages" and self.broker:
             return self.broker.read()
-        if name == "lake_ticks" and self.lake_uri:
-            return self.lake.read()
-        if name in ("price_ticks", "minute_bars") and self.jdbc_url:
-            return (self.ticks if name == "price_ticks" else self.bars).read()
-        return read_table(self.spark, self.data_dir, name)
+        with standing_in(self.stand_ins()):
+            return read_table(self.spark, self.data_dir, name)
 
     def read_foreign(self, source: str, layout: Layout) -> DataFrame:
         """The database table of that name or, without a database, the Parquet files at that path."""
@@ -77,9 +79,8 @@ class Site:
         return self.spark.read.parquet(source).select(layout.schema.names)
 
     def ticks_after(self, instant: datetime) -> DataFrame:
-        if self.jdbc_url:
-            return self.ticks.read_after(instant)
-        return read_ticks_after(self.spark, self.data_dir, instant)
+        with standing_in(self.stand_ins()):
+            return read_ticks_after(self.spark, self.data_dir, instant)
 
     def message_stream(self, start: str = "earliest") -> DataFrame:
         if self.broker:

@@ -1,15 +1,17 @@
 """Upkeep of the bar table from stored ticks."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.functions.times import MINUTE, interval_start, utc_date
 from tickflow.operators.bars import corrections, time_bars
+from tickflow.operators.copies import KIND
 from tickflow.sources.scratch import materialize
-from tickflow.sources.tables import BARS, ParquetTable, Table
+from tickflow.sources.tables import BARS, ParquetTable, Table, among
 from tickflow.streaming.windows import WAIT
 
 # A bar table that also records which bars these jobs 'inserted' or 'updated'.
@@ -21,6 +23,35 @@ def rebuild(ticks: DataFrame, bars: ParquetTable) -> None:
     bars.replace(time_bars(ticks))
 
 
+def rebuild_days(ticks: DataFrame, bars: ParquetTable) -> None:
+    """``rebuild`` the days that ``ticks`` reach into. Other days, such as archived ones, keep their bars."""
+    computed = materialize(time_bars(ticks))
+    bars.rewrite_days(among(_days_of(computed, "window_start")), lambda _: computed)
+
+
+def closed_ticks(ticks: DataFrame, wait: timedelta = WAIT, feed: DataFrame | None = None) -> DataFrame:
+    """Those of ``ticks`` whose minute has closed: both the newest tick and the clock are ``wait`` past its end.
+
+    The newest tick is that of the whole ``feed``, if ``ticks`` are only a part of it.
+    A bar stored for an open minute would keep the stream from storing the final one.
+    """
+    newest = F.least(F.max("event_time"), F.current_timestamp())
+    (micros,) = (ticks if feed is None else feed).agg(F.unix_micros(newest)).first()
+    return ticks.where(F.col("event_time") < interval_start(F.timestamp_micros(F.lit(micros)) - wait, MINUTE))
+
+
+def with_archived(ticks: DataFrame, lake: Table) -> DataFrame:
+    """``ticks`` and those of the same days that only the lake still has, so that their minutes are whole."""
+    if not lake.exists():
+        return ticks
+    archived = lake.read(_days_of(ticks, "event_time")).select(KIND).exceptAll(ticks.select(KIND))
+    return ticks.select(KIND).union(materialize(archived))
+
+
+def _days_of(rows: DataFrame, time: str) -> list[date]:
+    return [day for (day,) in rows.select(utc_date(time)).distinct().collect()]
+
+
 def append_closed(ticks: DataFrame, bars: Table, as_of: datetime, wait: timedelta = WAIT) -> DataFrame:
     """Append the bars that ended at least ``wait`` before ``as_of`` and aren't stored; return them."""
     closed = materialize(time_bars(ticks).where(F.col("window_end") <= as_of - wait))

@@ -1,39 +1,106 @@
 """Precomputing everything that the dashboard shows, so that the web front end only reads files."""
 
 import logging
+import time
+from collections import deque
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import HOUR
 from tickflow.operators import dashboard
-from tickflow.sources.folders import Folder, Generations
+from tickflow.operators.bars import BAR_KEY
+from tickflow.sources.folders import Folder, Generations, NewFolder
 from tickflow.sources.scratch import cached
+from tickflow.sources.warehouse import Warehouse, read_after, read_table, read_ticks_after
+from tickflow.streaming.live import LATEST_PRICES
 
 logger = logging.getLogger(__name__)
 
 PANELS = ("tiles", "history", "trend", "candles", "report")
 
+# How far before the previous refresh ticks and bars are read again, in case they were stored late.
+LATENESS = HOUR
+
+# A reader may still be working on the panels of this many refreshes.
+REFRESHES_KEPT = 12
+
 # Files in this order let a reader of one symbol's history skip the rest.
 _POINT_ORDER = ("symbol", "event_time", "tick_id")
+_POINT = (*_POINT_ORDER, "price")
 
 
-def refresh(
-    ticks: DataFrame,
-    bars: DataFrame,
-    labels: DataFrame,
-    path: str,
-    as_of: datetime,
-    lookback_minutes: int = dashboard.DEFAULT_LOOKBACK,
-) -> dict[str, DataFrame]:
-    """Write all ``PANELS`` below ``path``, each stamped with ``as_of``, and return them as written.
+@dataclass(frozen=True)
+class Feed:
+    """What a refresh needs: the ticks of the ``lookback``, ``earlier`` ones among which is each symbol's last,
+    ``bars`` among which are each symbol's newest, and the ``labels``.
+    """
+
+    lookback: DataFrame
+    earlier: DataFrame
+    bars: DataFrame
+    labels: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, lookback_start: datetime) -> "Feed":
+        """The feed from the whole tables of a data folder."""
+        return cls(
+            read_ticks_after(spark, data_dir, lookback_start),
+            read_table(spark, data_dir, "price_ticks").where(F.col("event_time") <= lookback_start),
+            read_table(spark, data_dir, "minute_bars"),
+            read_table(spark, data_dir, "symbol_labels"),
+        )
+
+    @classmethod
+    def carried_over(cls, spark: SparkSession, data_dir: str, lookback_start: datetime, path: str) -> "Feed":
+        """The feed from the panels at ``path`` and the days since, so that its cost is not that of all history.
+
+        Without earlier panels this is ``read``. A symbol whose last tick was stored more than ``LATENESS``
+        late has it only if ``latest_prices`` is being kept, and bars that old show no later repair.
+        """
+        if not Generations(Folder(spark, path)).current().is_complete():
+            return cls.read(spark, data_dir, lookback_start)
+        panels = read_panels(spark, path)
+        if (previous := panels["tiles"].select(F.unix_seconds("as_of")).first()) is None:
+            return cls.read(spark, data_dir, lookback_start)
+        since = min(datetime.fromtimestamp(previous[0], UTC) - LATENESS, lookback_start)
+
+        earlier = read_ticks_after(spark, data_dir, since).select(*_POINT)
+        for known in (panels["tiles"], LATEST_PRICES.table(Warehouse(spark, data_dir)).read()):
+            earlier = earlier.union(known.withColumn("tick_id", F.lit(-1)).select(*_POINT))
+        shown = panels["candles"].join(panels["report"].select("symbol", "window_start", "n_ticks"), BAR_KEY)
+        shown = shown.where(F.col("window_start") <= since).selectExpr(
+            *BAR_KEY, "close_price AS avg_price", "low_price AS min_price", "high_price AS max_price", "n_ticks"
+        )
+        return cls(
+            read_ticks_after(spark, data_dir, lookback_start),
+            earlier.where(F.col("event_time") <= lookback_start),
+            shown.union(read_after(spark, data_dir, "minute_bars", since).select(shown.columns)),
+            read_table(spark, data_dir, "symbol_labels"),
+        )
+
+
+class Refreshed(NamedTuple):
+    """The ``panels`` of one refresh as they were written, and their ``folder``."""
+
+    panels: dict[str, DataFrame]
+    folder: NewFolder
+
+
+def refresh(feed: Feed, path: str, as_of: datetime, lookback_minutes: int = dashboard.DEFAULT_LOOKBACK) -> Refreshed:
+    """Write all ``PANELS`` below ``path``, each stamped with ``as_of``.
 
     The panels replace those of the previous refresh together, once all of them are complete.
     """
-    spark = ticks.sparkSession
-    history = ticks.where(dashboard.in_lookback(as_of, lookback_minutes))
+    spark = feed.lookback.sparkSession
+    history = feed.lookback.select(*_POINT)
+    ticks, bars = history.union(feed.earlier.select(*_POINT)), feed.bars
     if ticks.isEmpty():
         logger.warning("the tick table is empty, so all panels are; is ingest running?")
         bars = bars.limit(0)
@@ -44,11 +111,11 @@ def refresh(
         stamped.write.parquet((generation / name).path)
         return spark.read.schema(stamped.schema).parquet((generation / name).path)
 
-    with cached(dashboard.recent_bars(bars)) as shown_bars, ThreadPoolExecutor() as pool:
+    with cached(history), cached(dashboard.recent_bars(bars)) as shown_bars, ThreadPoolExecutor() as pool:
         panels = {
-            "tiles": dashboard.price_tiles(ticks, labels, as_of, lookback_minutes),
-            "history": history.select(*_POINT_ORDER, "price").sortWithinPartitions(*_POINT_ORDER),
-            "trend": dashboard.trend_and_band(ticks, as_of, lookback_minutes),
+            "tiles": dashboard.price_tiles(ticks, feed.labels, as_of, lookback_minutes),
+            "history": history.sortWithinPartitions(*_POINT_ORDER),
+            "trend": dashboard.trend_and_band(history, as_of, lookback_minutes),
             "candles": dashboard.recent_candles(shown_bars),
             "report": dashboard.recent_bar_report(shown_bars),
         }
@@ -58,7 +125,40 @@ def refresh(
         }
         written = {name: future.result() for name, future in writes.items()}
     generation.mark_complete()
-    return written
+    return Refreshed(written, generation)
+
+
+def keep_refreshing(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    moments: Iterable[datetime],
+    lookback_minutes: int = dashboard.DEFAULT_LOOKBACK,
+    from_scratch: bool = False,
+    kept: int = REFRESHES_KEPT,
+) -> None:
+    """Refresh as of each of ``moments``, building on the refresh before unless the first is ``from_scratch``.
+
+    Of the panels that this call writes, it removes all but those of its last ``kept`` refreshes.
+    """
+    own: deque[NewFolder] = deque()
+    for as_of in moments:
+        start = dashboard.lookback_start(as_of, lookback_minutes)
+        if from_scratch and not own:
+            feed = Feed.read(spark, data_dir, start)
+        else:
+            feed = Feed.carried_over(spark, data_dir, start, path)
+        own.append(refresh(feed, path, as_of, lookback_minutes).folder)
+        if len(own) > max(kept, 1):
+            own.popleft().remove()
+
+
+def clock(every: timedelta) -> Iterator[datetime]:
+    """The current time, again and again, at least ``every`` apart."""
+    while True:
+        due = time.monotonic() + every.total_seconds()
+        yield datetime.now(UTC)
+        time.sleep(max(due - time.monotonic(), 0))
 
 
 def read_panels(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -1,11 +1,12 @@
 """Upkeep of the lake: taking over old ticks, and merging small files."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import MICROSECOND
 from tickflow.operators.copies import surplus
 from tickflow.sources.lake import Lake
 from tickflow.sources.tables import ParquetTable
@@ -15,7 +16,8 @@ def archive(ticks: ParquetTable, lake: Lake, before: datetime) -> DataFrame:
     """Move the ticks older than ``before`` from the table to the lake; return the rows it gained.
 
     The lake only gains the copies it lacks, and the table changes last. A run that stops midway
-    thus leaves ticks in both places, never in neither, and the next run doubles none.
+    thus leaves ticks in both places, never in neither, and the next run doubles none. The files of
+    later days stay as they are.
     """
     version, stored = ticks.version(), ticks.read()
     is_old = F.col("event_time") < before
@@ -24,7 +26,8 @@ def archive(ticks: ParquetTable, lake: Lake, before: datetime) -> DataFrame:
         return leaving
     gained = surplus(leaving, lake.read_around(leaving), ["tick_id"])
     lake.append(gained)
-    ticks.replace(stored.where(~is_old), based_on=version)
+    last_day = f"dt={(before - MICROSECOND).astimezone(UTC).date()}"
+    ticks.rewrite_days(lambda day: day <= last_day, lambda rows: rows.where(~is_old), based_on=version)
     return gained
 
 

@@ -1,33 +1,80 @@
 """Batch loads into the tick table, and its cleaning."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
-from tickflow.jobs.bars import repair
+from tickflow.functions.times import MICROSECOND, MINUTE, interval_start
+from tickflow.jobs.bars import closed_ticks, repair
 from tickflow.operators.consumers import committed_positions
-from tickflow.operators.copies import surplus, without_copies
+from tickflow.operators.copies import KIND, surplus, without_copies
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.messages import FIRST_POSITION_ID, as_table_rows, clean_ticks
-from tickflow.sources.scratch import materialize
+from tickflow.sources.scratch import cached, materialize
 from tickflow.sources.tables import TICKS, ParquetTable, Table
 from tickflow.sources.warehouse import Warehouse
 from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher
 
+BACKFILL_GROUP = "backfill"
+
 # The tick table after cleaning. Readers of the plain tick table simply don't see the extra column.
 DISTINCT_TICKS = replace(TICKS, schema=schemas.columns(TICKS.schema, n_copies=schemas.LONG))
 
 
 def backfill_from_quotes(
-    snapshots: DataFrame, producers: DataFrame, warehouse: Warehouse, partitions: int = DEFAULT_PARTITIONS
+    snapshots: DataFrame,
+    producers: DataFrame,
+    warehouse: Warehouse,
+    partitions: int = DEFAULT_PARTITIONS,
+    wait: timedelta | None = None,
+    lake: Table | None = None,
 ) -> None:
-    """Take snapshots the whole way in batch: into the log, the tick table and the bar table."""
-    Publisher(warehouse.log, partitions).publish(snapshots, producers)
-    ticks = warehouse.ticks
-    ticks.append(ticks.missing(as_table_rows(clean_ticks(warehouse.log.read()))))
-    repair(ticks.read(), warehouse.bars)
+    """Take snapshots the whole way in batch: into the log, the tick table and the bar table.
+
+    Only the messages since the last backfill are read, and only the bars that they touch are repaired.
+    Ticks that are in the ``lake``, by default the warehouse's, don't return to the table. With a ``wait``,
+    minutes that are still open are left to the stream.
+    """
+    publisher, ticks, lake = Publisher(warehouse.log, partitions), warehouse.ticks, lake or warehouse.lake
+    publisher.publish(snapshots, producers)
+    read_up_to = _positions(warehouse.commits, BACKFILL_GROUP)
+    ends = {number: end for number, end in enumerate(publisher.next_offsets()) if end > read_up_to.get(number, 0)}
+    if not ends:
+        return
+
+    unread = " OR ".join(f"log_partition = {number} AND log_offset >= {read_up_to.get(number, 0)}" for number in ends)
+    with cached(as_table_rows(clean_ticks(warehouse.log.read().where(unread)))) as loaded:
+        is_first_load = not (ticks.exists() or lake.exists())
+        ticks.append(lake.missing(ticks.missing(loaded)))
+        touched = loaded if is_first_load else _whole_minutes(loaded, ticks, lake)
+        repair(touched if wait is None else closed_ticks(touched, wait, ticks.read()), warehouse.bars)
+    commits = ", ".join(f"({number}, {end})" for number, end in ends.items())
+    warehouse.commits.append(
+        warehouse.spark.sql(
+            f"SELECT '{BACKFILL_GROUP}' AS consumer_group, *, current_timestamp() AS committed_at "
+            f"FROM VALUES {commits} AS ends (log_partition, next_offset)"
+        ).coalesce(1)
+    )
+
+
+def _positions(commits: Table, group: str) -> dict[int, int]:
+    """The first offset in each partition that ``group`` has not read."""
+    if not commits.exists():
+        return {}
+    positions = committed_positions(commits.read().where(F.col("consumer_group") == group))
+    return dict(positions.select("log_partition", "next_offset").collect())
+
+
+def _whole_minutes(loaded: DataFrame, ticks: Table, lake: Table) -> DataFrame:
+    """All stored or archived ticks of the minutes that ``loaded`` spans, and of the two before, which it may close."""
+    start = interval_start("event_time", MINUTE)
+    bounds = [start - back * MINUTE + within for back in range(3) for within in (timedelta(0), MINUTE - MICROSECOND)]
+    edges = loaded.select(start.alias("event_time")).distinct().select(F.explode(F.array(*bounds)).alias("event_time"))
+    stored, archived = (table.read_around(edges).select(KIND) for table in (ticks, lake))
+    return stored.union(archived.exceptAll(stored))
 
 
 def merge_log(messages: DataFrame, ticks: Table) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.jobs.dashboard import overview, refresh
+from tickflow.jobs.dashboard import Feed, overview, refresh
 from tickflow.operators import dashboard, views
 from tickflow.operators.dashboard import DEFAULT_LOOKBACK, lookback_start
 from tickflow.plans.defaults import AS_OF, LEAD_SYMBOL
@@ -20,15 +20,8 @@ def dashboard_refresh(
     The front end then only reads small files, and all its panels show the same moment. The panels are
     the tiles, the history with trend and axis, the candles and the bar report.
     """
-    panels = refresh(
-        read_table(spark, data_dir, "price_ticks"),
-        read_table(spark, data_dir, "minute_bars"),
-        read_table(spark, data_dir, "symbol_labels"),
-        scratch_path(spark, "dashboard"),
-        as_of,
-        lookback_minutes,
-    )
-    return overview(panels)
+    feed = Feed.read(spark, data_dir, lookback_start(as_of, lookback_minutes))
+    return overview(refresh(feed, scratch_path(spark, "dashboard"), as_of, lookback_minutes).panels)
 
 
 def price_tiles(
@@ -80,21 +73,21 @@ def change_by_lookback(spark: SparkSession, data_dir: str, *, as_of: datetime =
     return dashboard.change_by_lookback(read_table(spark, data_dir, "price_ticks"), as_of)
 
 
-def recent_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles for every symbol, imitated from its newest 30 stored bars.
+def recent_candles(spark: SparkSession, data_dir: str, *, symbol: str | None = None) -> DataFrame:
+    """Candles for one ``symbol`` or for each, imitated from its newest 30 stored bars.
 
     Bars store no first and last price. So a candle closes at its bar's mean and opens at the mean
     before, which may lie outside its range. ``ohlc_bars`` gives true candles.
     """
-    return dashboard.recent_candles(read_table(spark, data_dir, "minute_bars"))
+    return dashboard.recent_candles(dashboard.of_symbol(read_table(spark, data_dir, "minute_bars"), symbol))
 
 
-def recent_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's newest 30 bars, with prices to two decimals.
+def recent_bar_report(spark: SparkSession, data_dir: str, *, symbol: str | None = None) -> DataFrame:
+    """The newest 30 bars of one ``symbol`` or of each, with prices to two decimals.
 
     The table below the chart. ``bar_no`` counts back from 1 for the newest.
     """
-    return dashboard.recent_bar_report(read_table(spark, data_dir, "minute_bars"))
+    return dashboard.recent_bar_report(dashboard.of_symbol(read_table(spark, data_dir, "minute_bars"), symbol))
 
 
 def newest_bars(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:

@@ -1,5 +1,7 @@
 """From quote snapshots to messages, and how well the producers poll."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
@@ -23,8 +25,8 @@ def publish_quotes(spark: SparkSession, data_dir: str, *, partitions: int = DEFA
     warehouse = Warehouse.scratch(spark)
     publisher = Publisher(warehouse.log, partitions)
     snapshots = stream_table(spark, data_dir, "quote_snapshots")
-    producers = read_table(spark, data_dir, "producers")
-    run_together([publisher.start(snapshots, producers, warehouse.checkpoint("publish"))])
+    read_producers = partial(read_table, spark, data_dir, "producers")
+    run_together([publisher.start(snapshots, read_producers, warehouse.checkpoint("publish"))])
     return decode(publisher.published()).select(
         "snapshot_id", "quote_pos", key_text("msg_key").alias("key_text"), *schemas.WIRE_TICK.names
     )

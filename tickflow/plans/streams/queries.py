@@ -12,16 +12,16 @@ from tickflow import schemas
 from tickflow.jobs.quarantine import REJECTED_MESSAGES
 from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT
-from tickflow.sources.warehouse import Warehouse, read_table, stream_table
+from tickflow.sources.warehouse import Warehouse, folder_log, read_table, stream_table
 from tickflow.streaming import reports
-from tickflow.streaming.alerts import THRESHOLD
-from tickflow.streaming.catchup import BATCH_REPORTS, catch_up, throttled
+from tickflow.streaming.alerts import THRESHOLD, store_jump_alerts
+from tickflow.streaming.catchup import BATCH_REPORTS, catch_up_folder
+from tickflow.streaming.dedupe import HORIZON, store_first_copies
 from tickflow.streaming.ingest import Ingest
 from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
 from tickflow.streaming.live import LATEST_PRICES, LIVE_CANDLES
 from tickflow.streaming.replay import deliver, delivery_no
 from tickflow.streaming.runner import run_together
-from tickflow.streaming.windows import HORIZON
 
 _OUTPUT_COUNTS = ("table_rows", "lake_rows", "bar_rows", "bar_ticks")
 
@@ -162,14 +162,13 @@ def stream_throttled_catchup(
     The limit is raised if the backlog would otherwise take more than about ``aim_batches``.
     """
     warehouse = Warehouse.scratch(spark)
-    backlog = read_table(spark, data_dir, "tick_messages")
-    limit = max(batch_limit, math.ceil(backlog.count() / aim_batches))
+    log = folder_log(spark, data_dir)
+    limit = max(batch_limit, math.ceil(log.read().count() / aim_batches))
     table = warehouse.table("batch_reports", BATCH_REPORTS)
-    messages = throttled(backlog, warehouse.log, limit)
-    catch_up(messages, warehouse.ticks, table, warehouse.checkpoint("catchup"))
+    catch_up_folder(log, warehouse.ticks, table, warehouse.checkpoint("catchup"), limit)
 
     batch_reports = table.read()
-    sizes = batch_reports.groupBy("batch_id").agg(F.sum("n_messages").alias("size"))
+    sizes = batch_reports.groupBy("started_at", "batch_id").agg(F.sum("n_messages").alias("size"))
     n_batches, largest_batch = sizes.agg(F.count("*"), F.max("size")).first()
     return batch_reports.groupBy("log_partition").agg(
         F.sum("n_messages").alias("n_messages"),
@@ -210,10 +209,11 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str, *, horizon: timedelt
     """Append each distinct tick once, however often it was sent.
 
     Producers resend after a timeout, which would give those prices double weight. Ticks are the same if
-    symbol, price, source and time are; they are remembered back to ``horizon``.
+    symbol, price, source and time are; they are remembered for about ``horizon``, and older
+    ones are looked up in the table.
     """
     messages = _messages(spark, data_dir)
-    return reports.FIRST_COPIES.run(messages, Warehouse.scratch(spark), horizon=horizon).read()
+    return store_first_copies(messages, Warehouse.scratch(spark), horizon=horizon).read()
 
 
 def stream_sliding_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +240,8 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str, *, threshold: float =
     Measuring from the last alert catches a slow drift as well as a leap, and stays quiet while the
     price hovers. ``anchor_price`` is the price that the move is measured from.
     """
-    messages = _messages(spark, data_dir)
-    return reports.JUMP_ALERTS.run(messages, Warehouse.scratch(spark), threshold=threshold).read()
+    messages = folder_log(spark, data_dir).ordered_stream()
+    return store_jump_alerts(messages, Warehouse.scratch(spark), threshold=threshold).read()
 
 
 def stream_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import secrets
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
+_INHERITED_LIST = "_INHERITED"
 
 # Parquet has checksums of its own, so on mounted disks Hadoop's .crc files only double the number of
 # files. Its success marker means nothing in a folder that is appended to again and again.
@@ -39,6 +40,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -71,9 +76,19 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
-    def set_modified(self, epoch_millis: int) -> None:
+    def read_lines(self) -> list[str]:
+        """The lines of the small text file at this path; none if it doesn't exist."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Make this path a new text file."""
         file_system, path = self._resolve()
-        file_system.setTimes(path, epoch_millis, -1)
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(bytearray("\n".join(lines).encode()))
 
     def is_complete(self) -> bool:
         """Whether a writer has declared this folder finished."""
@@ -87,12 +102,24 @@ class Folder:
     @contextmanager
     def temporary_subfolder(self) -> Iterator["Folder"]:
         """A subfolder with a new, random name, which is removed when the block ends."""
-        made_here = self / f"temporary-{uuid.uuid4().hex}"
+        made_here = NewFolder(self.spark, (self / f"temporary-{uuid.uuid4().hex}").path)
         try:
             yield made_here
         finally:
-            file_system, path = made_here._resolve()
-            file_system.delete(path, True)
+            made_here.remove()
+
+
+class NewFolder(Folder):
+    """A location that this run found unused and fills itself. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
 
 
 @dataclass(frozen=True)
@@ -100,7 +127,8 @@ class Generations:
     """Numbered subfolders of which the newest complete one counts.
 
     Replacing content means filling the next folder and marking it complete. Readers never see half
-    a replacement, a failed run leaves the old content in force, and nothing is ever deleted.
+    a replacement, a failed run leaves the old content in force, and nothing is ever deleted. A generation
+    can inherit subfolders of earlier ones, which then need not be written again.
     """
 
     root: Folder
@@ -116,11 +144,28 @@ class Generations:
         folders = map(self._folder, reversed(self._numbers()))
         return next((folder for folder in folders if folder.is_complete()), self._folder(0))
 
-    def upcoming(self) -> Folder:
+    def upcoming(self) -> NewFolder:
         """An unused folder that supersedes all others once it is marked complete."""
-        return self._folder(max(self._numbers(), default=0) + 1)
+        return NewFolder(self.root.spark, self._folder(max(self._numbers(), default=0) + 1).path)
+
+    def bequeath(self, parts: Iterable[Folder], heir: Folder) -> None:
+        """Make ``parts`` of earlier generations belong to ``heir`` too."""
+        (heir / _INHERITED_LIST).write_lines(part.path.removeprefix((self.root / "").path) for part in parts)
+
+    def inherited(self, generation: Folder) -> list[Folder]:
+        return [self.root / path for path in (generation / _INHERITED_LIST).read_lines()]
 
     def superseded(self) -> list[Folder]:
-        """The folders before the one in force. No new reader opens them, so they can be expired."""
-        in_force = self.current().path
-        return [folder for folder in map(self._folder, self._numbers()) if folder.path < in_force]
+        """The earlier folders that the one in force doesn't inherit. No new reader opens them."""
+        in_force = self.current()
+        in_use = {part.path for part in self.inherited(in_force)}
+
+        def unused(folder: Folder) -> list[Folder]:
+            if folder.path in in_use:
+                return []
+            if not any(path.startswith(f"{folder.path}/") for path in in_use):
+                return [folder]
+            return [part for name in folder.names("[!_]*") for part in unused(folder / name)]
+
+        earlier = [folder for folder in map(self._folder, self._numbers()) if folder.path < in_force.path]
+        return [part for folder in earlier for part in unused(folder)]

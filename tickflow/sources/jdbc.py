@@ -5,13 +5,15 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import DAY, HOUR
+from tickflow.functions.times import DAY
 from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import Layout, Table, no_rows
 
@@ -76,17 +78,16 @@ class JdbcTable(Table):
         return True
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        if not self.exists():
+        if days is None:
+            return self._read()
+        if not days:
             return no_rows(self.spark, self.layout.schema)
-        rows = self.spark.read.options(**self._time_strides()).jdbc(
-            self._url, self.name, properties=self._properties
-        )
-        if days is not None:
-            clock = F.col(self.layout.time)
-            starts = [datetime.combine(day, time(), UTC) for day in days]
-            within = [(clock >= start) & (clock < F.lit(start) + DAY) for start in starts]
-            rows = rows.where(reduce(or_, within, F.lit(False)))
-        return rows.select(self.layout.schema.names)
+        clock, starts = F.col(self.layout.time), [datetime.combine(day, time(), UTC) for day in days]
+        within = [(clock >= start) & (clock < F.lit(start) + DAY) for start in starts]
+        return self._read(min(starts), datetime.combine(max(days), time.max, UTC)).where(reduce(or_, within))
+
+    def read_after(self, instant: datetime) -> DataFrame:
+        return self._read(first=instant).where(F.col(self.layout.time) > instant)
 
     def append(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -102,31 +103,51 @@ class JdbcTable(Table):
     def _create(self) -> None:
         with self._statement() as statement:
             statement.execute(self.create_statement())
-            if self.layout.time is not None:
-                index = f"{self.name.rpartition('.')[2]}_by_time"
-                statement.execute(f'CREATE INDEX {index} ON {self.name} ("{self.layout.time}")')
+            index, clock = f"CREATE INDEX {self.name.rpartition('.')[2]}", self.layout.time
+            if clock is not None:
+                statement.execute(f'{index}_by_time ON {self.name} ("{clock}")')
+            if clock is not None and "symbol" in self.layout.required and "symbol" not in self.layout.key:
+                statement.execute(f'{index}_by_symbol ON {self.name} ("symbol", "{clock}" DESC)')
 
     def _insert(self, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self._connections)
         writer.jdbc(self._url, self.name, mode="append", properties=self._properties)
 
-    def _time_strides(self) -> dict[str, str]:
-        """Reader options that split the newest day over the connections; one takes older rows."""
-        if self.layout.time is None:
-            return {}
+    def _read(self, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
+        """All rows, over connections that get equal shares of those from ``first`` to ``last``."""
+        if not self.exists():
+            return no_rows(self.spark, self.layout.schema)
+        clock, strides = f'"{self.layout.time}"', None
+        if self.layout.time is not None and (cuts := self._even_cuts(clock, first, last)):
+            inner = [f"{clock} > {low} AND {clock} <= {high}" for low, high in pairwise(cuts)]
+            strides = [f"({clock} <= {cuts[0]} OR {clock} IS NULL)", *inner, f"{clock} > {cuts[-1]}"]
+        rows = self.spark.read.jdbc(self._url, self.name, predicates=strides, properties=self._properties)
+        return rows.select(self.layout.schema.names)
+
+    def _even_cuts(self, clock: str, first: datetime | None, last: datetime | None) -> list[str]:
+        """Quantiles of the time as SQL literals, from one walk along its index. Stray dates cannot skew them."""
+
+        def bound(comparison: str, instant: datetime | None) -> str:
+            if instant is None:
+                return f"{clock} IS NOT NULL"
+            timestamp = self.spark._jvm.java.sql.Timestamp(int(instant.timestamp() * 1000))
+            return f"{clock} {comparison} {_literal(timestamp)}"
+
+        cuts, lower, upper = [], bound(">=", first), bound("<=", last)
         with self._statement() as statement:
-            result = statement.executeQuery(f'SELECT MAX("{self.layout.time}") FROM {self.name}')
-            result.next()
-            newest = result.getTimestamp(1)
-        if newest is None:
-            return {}
-        upper = datetime.fromtimestamp(newest.getTime() // 1000, UTC)
-        return {
-            "partitionColumn": self.layout.time,
-            "lowerBound": (upper - 24 * HOUR).isoformat(),
-            "upperBound": upper.isoformat(),
-            "numPartitions": str(self._connections),
-        }
+            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {self.name} WHERE {lower} AND {upper}")
+            counted.next()
+            share = counted.getLong(1) // self._connections
+            while share and len(cuts) < self._connections - 1:
+                found = statement.executeQuery(
+                    f"SELECT {clock} FROM {self.name} WHERE {lower} AND {upper} "
+                    f"ORDER BY {clock} OFFSET {share - 1} ROWS FETCH FIRST 1 ROWS ONLY"
+                )
+                if not found.next():
+                    break
+                cuts.append(_literal(found.getTimestamp(1)))
+                lower = f"{clock} > {cuts[-1]}"
+        return cuts
 
     @contextmanager
     def _statement(self) -> Iterator:
@@ -143,3 +164,8 @@ class JdbcTable(Table):
             yield connection.createStatement()
         finally:
             connection.close()
+
+
+def _literal(timestamp: JavaObject) -> str:
+    """A ``java.sql.Timestamp`` in JDBC's escape syntax, which every driver translates."""
+    return f"{{ts '{timestamp.toString()}'}}"

@@ -23,10 +23,12 @@ LAKE = Layout(
 )
 
 _FOLDERS = ("dt", "symbol")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_BY_SPARK = r"""["#%'*/:=?\\{\[\]^]"""
 
 # Symbols that survive as folder names on any file system: short, printable ASCII, and not Spark's
 # marker for null. Any other symbol is filed under "~" plus its digest, and kept in exact_symbol.
-_PORTABLE_SYMBOL = r"(?!__HIVE_DEFAULT_PARTITION__)[ -}]{1,80}"
+_PORTABLE_SYMBOL = rf"(?!{_NULL_FOLDER})[ -}}]{{1,80}}"
 _FILE_SCHEMA = schemas.columns(LAKE.schema, exact_symbol=schemas.STRING)
 
 # Spark lists each folder in a task of its own unless this says otherwise, and a lake has very many.
@@ -38,11 +40,15 @@ def _folder_name(symbol: Column) -> Column:
     return F.when(portable, symbol).otherwise(F.concat(F.lit("~"), F.sha2(symbol, 256)))
 
 
-def _folder_pattern(symbol: str) -> str:
-    """A glob for the symbol's folder, with a wildcard wherever Spark may escape a character."""
-    if not re.fullmatch(_PORTABLE_SYMBOL, symbol):
-        return "~" + hashlib.sha256(symbol.encode()).hexdigest()
-    return re.sub(r"[^A-Za-z0-9]", "?*", symbol)
+def _filed_under(symbol: str) -> str:
+    """``_folder_name`` for one symbol."""
+    return symbol if re.fullmatch(_PORTABLE_SYMBOL, symbol) else "~" + hashlib.sha256(symbol.encode()).hexdigest()
+
+
+def _folder_pattern(name: str) -> str:
+    """A glob for just the folder in which Spark files ``name``."""
+    escaped = re.sub(_ESCAPED_BY_SPARK, lambda match: f"%{ord(match[0]):02X}", name)
+    return re.sub("[,}]", r"\\\g<0>", escaped)
 
 
 class Lake(Table):
@@ -71,8 +77,10 @@ class Lake(Table):
         """The ticks of ``symbols`` strictly after an instant. No other folder is even listed."""
         first_day = f"dt={after.astimezone(UTC).date()}"
         days = [name for name in self._root.names("dt=[0-9]*") if name >= first_day]
-        folders = ",".join(sorted({_folder_pattern(symbol) for symbol in symbols}))
-        ticks = self._scan([f"{day}/symbol={{{folders}}}" for day in days]).drop("file")
+        names = [_filed_under(symbol) for symbol in symbols] + [_NULL_FOLDER] * ("" in symbols)
+        folders = ",".join(sorted(set(map(_folder_pattern, names))))
+        in_folder = F.coalesce("symbol", F.lit(_NULL_FOLDER)).isin(names)
+        ticks = self._scan([f"{day}/symbol={{{folders}}}" for day in days], in_folder).drop("file")
         return ticks.where(F.col("symbol").isin(list(symbols)) & (F.col("event_time") > after))
 
     def append(self, rows: DataFrame) -> None:
@@ -99,7 +107,7 @@ class Lake(Table):
         writer = appender(arranged).option("maxRecordsPerFile", self._rows_per_file)
         writer.partitionBy(*_FOLDERS).parquet(self._root.path)
 
-    def _scan(self, patterns: list[str]) -> DataFrame:
+    def _scan(self, patterns: list[str], folder_filter: Column | None = None) -> DataFrame:
         paths = [(self._root / pattern).path for pattern in patterns if self._root.matches(pattern)]
         if not paths:
             return no_rows(self.spark, schemas.columns(LAKE.schema, file=schemas.STRING))
@@ -107,6 +115,8 @@ class Lake(Table):
         cores = self.spark.sparkContext.defaultParallelism
         with temporary_settings(self.spark, {_LISTING_TASKS: str(max(cores, 8))}):
             files = reader.parquet(*paths)
+        if folder_filter is not None:
+            files = files.where(folder_filter)
         return files.select(
             # Other writers leave the empty symbol in Spark's folder for null.
             F.coalesce("exact_symbol", "symbol", F.lit("")).alias("symbol"),

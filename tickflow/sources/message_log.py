@@ -3,17 +3,22 @@
 Both forms give rows of ``schemas.TICK_MESSAGES``, so every job runs on either.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
 from tickflow.sources.folders import Folder, appender
 from tickflow.sources.tables import no_rows
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_BATCH_LIMIT = 1000
+ROWS_PER_FILE = 100_000
 
 
 def stream_parquet(
@@ -50,8 +55,28 @@ class FolderLog:
         """The log from its start, oldest file first."""
         return stream_parquet(self.spark, self.path, schemas.TICK_MESSAGES, files_per_batch)
 
-    def append(self, messages: DataFrame) -> None:
-        appender(messages).parquet(self.path)
+    def ordered_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """``stream``, but such that no batch has offsets below those of an earlier one.
+
+        Spark takes files by age, and the tasks of one write finish in any order. Where ages and offsets
+        disagree, each batch therefore takes all the files that are waiting.
+        """
+        if files_per_batch is not None and self.exists() and not self._ages_follow_offsets():
+            logger.warning("the files of %s are not in offset order, so batches are not limited", self.path)
+            files_per_batch = None
+        return self.stream(files_per_batch)
+
+    def append(self, messages: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Add ``messages`` in files small enough that a limit on files also limits a batch."""
+        appender(messages).option("maxRecordsPerFile", rows_per_file).parquet(self.path)
+
+    def _ages_follow_offsets(self) -> bool:
+        written = F.col("_metadata.file_modification_time").alias("written")
+        spans = self.read().groupBy("log_partition", "_metadata.file_path", written).agg(
+            F.min("log_offset").alias("first"), F.max("log_offset").alias("last")
+        )
+        before = F.lag(F.struct("written", "last")).over(Window.partitionBy("log_partition").orderBy("first"))
+        return spans.withColumn("before", before).where("before.written >= written OR before.last > first").isEmpty()
 
 
 @dataclass(frozen=True)

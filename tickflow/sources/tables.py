@@ -67,6 +67,11 @@ COMMITS = Layout(
 )
 
 
+def among(days: Collection[date]) -> DayFilter:
+    """The filter for just these days."""
+    return {f"dt={day}" for day in days}.__contains__
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -141,7 +146,7 @@ class ParquetTable(Table):
 
     No write touches an existing file, so a run that stops midway loses nothing. ``replace`` starts
     a new generation. ``upsert`` stores changed rows beside the others and ``read`` prefers them,
-    so its cost follows the change and not the table; ``compact`` folds the changes in.
+    so its cost follows the change and not the table; ``fold_changes`` rewrites the changed days.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -149,13 +154,11 @@ class ParquetTable(Table):
         self._generations = Generations(Folder(spark, path))
 
     def exists(self) -> bool:
-        return self._generations.current().matches("rows/{dt=*,part-*}")
+        generation = self._generations.current()
+        return generation.matches("rows/{dt=*,part-*}") or bool(self._generations.inherited(generation))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        if days is None:
-            return self._read()
-        wanted = {f"dt={day}" for day in days}
-        return self._read(lambda name: name in wanted)
+        return self._read(None if days is None else among(days))
 
     def read_after(self, instant: datetime) -> DataFrame:
         first_day = f"dt={instant.astimezone(UTC).date()}"
@@ -183,12 +186,21 @@ class ParquetTable(Table):
         That would lose what another writer has added meanwhile. So it is refused if the table's
         version is no longer the one at the start of the call, or an earlier one it is ``based_on``.
         """
-        based_on = based_on or self.version()
-        generation = self._generations.upcoming()
-        self._write(rows, generation / "rows")
-        if self.version() != based_on:
-            raise ConcurrentWriteError(f"{self.name} changed while it was rewritten; is ingest running?")
-        generation.mark_complete()
+        self._supersede(rows, [], based_on or self.version())
+
+    def rewrite_days(
+        self, is_chosen: DayFilter, change: Callable[[DataFrame], DataFrame], based_on: Hashable | None = None
+    ) -> None:
+        """``replace`` the rows of the chosen days by ``change`` of them, and leave other days' files alone.
+
+        Days with upserts are also written again, with those folded in.
+        """
+        based_on, generation = based_on or self.version(), self._generations.current()
+        changed = set((generation / "changes").names("revision=*/dt=*"))
+        folded = self._read(lambda day: day in changed and not is_chosen(day)).orderBy(self.layout.time)
+        rows = change(self._read(is_chosen)).unionByName(folded, allowMissingColumns=True)
+        untouched = self._day_folders(generation, lambda day: day not in changed and not is_chosen(day))
+        self._supersede(rows, untouched, based_on)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, which have distinct keys, in place of stored rows with the same key."""
@@ -207,10 +219,33 @@ class ParquetTable(Table):
         version = self.version()
         self.replace(self.read().orderBy(self.layout.time or list(self.layout.key)), based_on=version)
 
+    def fold_changes(self) -> None:
+        """``compact`` only the days that have upserts."""
+        if self.layout.time is None:
+            self.compact()
+        else:
+            self.rewrite_days(among([]), lambda rows: rows)
+
+    def _supersede(self, rows: DataFrame, inherited: list[Folder], based_on: Hashable) -> None:
+        generation = self._generations.upcoming()
+        self._write(rows, generation / "rows")
+        if self.version() != based_on:
+            raise ConcurrentWriteError(f"{self.name} changed while it was rewritten; is ingest running?")
+        if inherited:
+            self._generations.bequeath(inherited, generation)
+        generation.mark_complete()
+
+    def _day_folders(self, generation: Folder, is_wanted: DayFilter) -> list[Folder]:
+        own = [generation / f"rows/{day}" for day in (generation / "rows").names("dt=*")]
+        return [day for day in own + self._generations.inherited(generation) if is_wanted(day.name)]
+
     def _read(self, is_wanted: DayFilter | None = None) -> DataFrame:
         generation = self._generations.current()
         names, key = self.layout.schema.names, self.layout.key
         rows = self._scan(generation / "rows", is_wanted).select(names)
+        inherited = self._generations.inherited(generation)
+        if paths := [day.path for day in inherited if is_wanted is None or is_wanted(day.name)]:
+            rows = rows.union(self.spark.read.schema(self.layout.schema).parquet(*paths))
         if not (generation / "changes").exists():
             return rows
         changes = self._scan(generation / "changes", is_wanted, revision=schemas.INT)

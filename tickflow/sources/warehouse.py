@@ -1,7 +1,9 @@
 """Data folders: a warehouse that the jobs maintain, or a plain extract of its tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,6 +20,10 @@ from tickflow.sources.tables import BARS, COMMITS, TICKS, Layout, ParquetTable,
 # Inputs that a data folder can do without.
 _OPTIONAL = {"symbol_labels"}
 
+_CLOCKS = {"price_ticks": TICKS.time, "minute_bars": BARS.time}
+
+_stand_ins: ContextVar[Mapping[str, Table]] = ContextVar("stand_ins")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -67,8 +73,20 @@ class Warehouse:
         return Lake(self.spark, self.path("lake_ticks"))
 
 
+@contextmanager
+def standing_in(tables: Mapping[str, Table]) -> Iterator[None]:
+    """Inside the block, queries read these tables, such as a database's, for those of the data folder."""
+    token = _stand_ins.set(tables)
+    try:
+        yield
+    finally:
+        _stand_ins.reset(token)
+
+
 def _locate(spark: SparkSession, data_dir: str, name: str) -> Table | str:
     """The maintained table of that name, or else the path of its plain Parquet files."""
+    if name in _stand_ins.get({}):
+        return _stand_ins.get()[name]
     warehouse = Warehouse(spark, data_dir)
     extract = warehouse.path(f"{name}.parquet")
     if Folder(spark, extract).exists():
@@ -95,12 +113,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(place)
 
 
-def read_ticks_after(spark: SparkSession, data_dir: str, instant: datetime) -> DataFrame:
-    """The stored ticks strictly after ``instant``; a warehouse's earlier days aren't opened."""
-    place = _locate(spark, data_dir, "price_ticks")
+def read_after(spark: SparkSession, data_dir: str, name: str, instant: datetime) -> DataFrame:
+    """The stored ticks or bars strictly after ``instant``; a warehouse's earlier days aren't opened."""
+    place = _locate(spark, data_dir, name)
     if isinstance(place, Table):
-        return place.read_after(instant).select(schemas.PRICE_TICKS.names)
-    return read_table(spark, data_dir, "price_ticks").where(F.col("event_time") > instant)
+        return place.read_after(instant).select(schemas.BY_TABLE[name].names)
+    return read_table(spark, data_dir, name).where(F.col(_CLOCKS[name]) > instant)
+
+
+def read_ticks_after(spark: SparkSession, data_dir: str, instant: datetime) -> DataFrame:
+    """``read_after`` for the tick table."""
+    return read_after(spark, data_dir, "price_ticks", instant)
+
+
+def folder_log(spark: SparkSession, data_dir: str) -> FolderLog:
+    """The message log of a data folder."""
+    return FolderLog(spark, _locate(spark, data_dir, "tick_messages"))
 
 
 def stream_table(
@@ -117,7 +145,7 @@ def run_sql(
     spark: SparkSession, data_dir: str, statement: str, parameters: Mapping | None = None
 ) -> DataFrame:
     """Run SQL over the tables of a data folder, binding each ``:name`` from ``parameters``."""
-    present = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()}
+    present = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()} | set(_stand_ins.get({}))
     # Opening a table lists its files, so only those that the statement mentions are opened.
     mentioned = set(re.findall(r"\w+", statement.lower()))
     for name in present & mentioned & schemas.BY_TABLE.keys():

@@ -1,149 +1,214 @@
 """Alerts for prices that have moved far from the price at the last alert, the *anchor*.
 
-Each alert depends on the one before, yet a busy symbol's ticks must not all pass through one task.
-So a batch is cut into blocks of offsets, and handled in three steps:
+Every partition and symbol is followed by offset. Its first usable price is the first anchor, and each
+alert's price is the next. Each alert thus depends on the one before, yet a busy symbol's ticks must not
+all pass through one task. So a batch is cut into blocks of offsets, and handled in three steps:
 
 1. Each block is screened on its own for the ticks that alert under some anchor. Only a few of them,
    the *openers*, can be its first alert, and that one decides the anchor at the block's end.
-2. The openers alone go to the symbol's state, which hands the anchor on from block to block.
-3. Each block, now knowing the anchor at its start, finds its alerts on its own.
+2. One row per block goes to the symbol's task, which hands the anchor on from block to block.
+3. Each block that alerts, now knowing the anchor at its start, finds its alerts on its own.
+
+A creeping price makes every tick an opener. Such a block sends only its range of prices, and its openers
+follow in another round if the anchor turns out to break inside it.
 """
 
-import bisect
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from datetime import timedelta
+from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickflow import schemas
 from tickflow.functions.prices import is_usable
+from tickflow.operators.joins import lookup_join
+from tickflow.operators.jumps import alerts_after, has_jumped, screen
+from tickflow.operators.messages import clean_ticks
 from tickflow.operators.series import serial_slice
-from tickflow.schemas import DOUBLE, LONG, STRING
+from tickflow.schemas import DOUBLE, LONG, STRING, TIMESTAMP
+from tickflow.sources.scratch import materialize
+from tickflow.sources.tables import Layout, ParquetTable
+from tickflow.sources.warehouse import Warehouse
+from tickflow.streaming.runner import run_together, start
+from tickflow.streaming.sinks import AppendOnce
 
 THRESHOLD = 0.01
-
-_BLOCK = ["log_partition", "block"]
-_TICK = schemas.columns(schemas.LOG_POSITION, block=LONG, symbol=STRING, ingest_ts=LONG, price=DOUBLE)
-_CANDIDATE = schemas.columns(_TICK, end_anchor=DOUBLE)
-_ANCHORED = schemas.columns(_TICK, anchor_price=DOUBLE)
-
-# Openers meet their symbol's state. The other candidates pass that step block by block.
-_ROUTE = {
-    "is_opener": "end_anchor IS NOT NULL",
-    "followed_symbol": "if(end_anchor IS NULL, '', symbol)",
-    "passing_block": "if(end_anchor IS NULL, block, 0)",
-}
-
-# Keeps an opener that seems impossible only through rounding.
-_ROUNDING_MARGIN = 1e-9
-
-
-def jump_alerts(ticks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The ticks of a stream that lie at least ``threshold`` times the anchor away from it.
-
-    Every partition and symbol is followed by offset. Its first usable price is the first anchor,
-    and each alert's price is the next.
+MAX_OPENERS_SENT = 2048
+
+ALERTS = Layout(
+    schemas.columns(
+        schemas.LOG_POSITION, symbol=STRING, event_time=TIMESTAMP, price=DOUBLE, anchor_price=DOUBLE, direction=STRING
+    ),
+    key=("log_partition", "log_offset"),
+    time="event_time",
+)
+ANCHORS = Layout(
+    schemas.columns(log_partition=LONG, symbol=STRING, last_offset=LONG, anchor=DOUBLE, batch_id=LONG),
+    key=("log_partition", "symbol"),
+)
+
+_FOLLOWED = list(ANCHORS.key)
+_COMPACT_AFTER = 20
+_BLOCK = """log_partition long, symbol string, first_offset long, last_offset long, first_price double,
+    low double, high double, openers array<double>, end_anchors array<double>,
+    candidates array<struct<log_offset: long, ingest_ts: long, price: double>>"""
+_STEP = pa.schema(
+    {
+        "log_partition": pa.int64(),
+        "symbol": pa.string(),
+        "last_offset": pa.int64(),
+        "anchor": pa.float64(),
+        "broken_anchor": pa.float64(),
+        "waits": pa.bool_(),
+    }
+)
+
+
+def store_jump_alerts(
+    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None, threshold: float = THRESHOLD
+) -> ParquetTable:
+    """Resume filling ``jump_alerts``, and return it once the job ends.
+
+    No batch may bring offsets below those of an earlier one. A topic and ``FolderLog.ordered_stream`` see
+    to that; on a stream that steps back the job fails rather than alert wrongly.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
-    return (
-        ticks.where(is_usable("price"))
-        .withColumn("block", serial_slice("log_offset"))
-        .select(_TICK.names)
-        .groupBy(*_BLOCK)
-        .applyInPandas(lambda block: _candidates(block, threshold), _CANDIDATE)
-        .withColumns({name: F.expr(value) for name, value in _ROUTE.items()})
-        .groupBy(*_ROUTE, "log_partition")
-        .applyInPandasWithState(
-            lambda key, portions, state: _with_start_anchors(key, portions, state, threshold),
-            outputStructType=_ANCHORED,
-            stateStructType="anchor double",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+    alerts = warehouse.table("jump_alerts", ALERTS)
+    sink = _Follower(alerts, warehouse.table("jump_anchors", ANCHORS), threshold)
+    ticks = clean_ticks(messages).where(is_usable("price"))
+    rows = ticks.select(*schemas.LOG_POSITION.names, "symbol", "ingest_ts", "price")
+    run_together([start(rows, sink, warehouse.checkpoint("jump_alerts"), every)])
+    return alerts
+
+
+class _Follower:
+    """Writes a batch's alerts and then its anchors, so that a repeated batch finds the same alerts."""
+
+    def __init__(self, alerts: ParquetTable, anchors: ParquetTable, threshold: float):
+        self._append_alerts, self._anchors, self._threshold = AppendOnce(alerts), anchors, threshold
+
+    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+        threshold = self._threshold
+        in_blocks = ticks.groupBy("log_partition", serial_slice("log_offset"))
+        blocks = materialize(in_blocks.applyInArrow(lambda block: _screened(block, threshold), _BLOCK))
+        steps = reduce(DataFrame.union, self._rounds(blocks, batch_id))
+
+        alerting = blocks.join(steps.where("broken_anchor IS NOT NULL"), [*_FOLLOWED, "last_offset"])
+        alerts = alerting.select(*_FOLLOWED, "broken_anchor", "candidates").mapInArrow(
+            partial(_alerts, threshold=threshold),
+            "log_partition long, symbol string, log_offset long, ingest_ts long, price double, anchor_price double",
         )
-        .groupBy(*_BLOCK)
-        .applyInPandas(lambda block: _alerts(block, threshold), _ANCHORED)
-        .select(
-            "log_partition",
-            "log_offset",
-            "symbol",
-            F.timestamp_millis("ingest_ts").alias("event_time"),
-            "price",
-            "anchor_price",
-            F.expr("if(price > anchor_price, 'up', 'down') AS direction"),
+        direction = F.expr("if(price > anchor_price, 'up', 'down')")
+        self._append_alerts(
+            alerts.withColumns({"event_time": F.timestamp_millis("ingest_ts"), "direction": direction}), batch_id
         )
-    )
 
+        reached = steps.groupBy(_FOLLOWED).agg(
+            F.max("last_offset").alias("last_offset"), F.max_by("anchor", "last_offset").alias("anchor")
+        )
+        self._anchors.upsert(reached.withColumn("batch_id", F.lit(batch_id)))
+        if self._anchors.pending_revisions() >= _COMPACT_AFTER:
+            self._anchors.compact()
+
+    def _rounds(self, blocks: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Per block the ``anchor`` at its end and, if it alerts, the ``broken_anchor`` at its start."""
+        anchors, pending = self._anchors.read(), blocks.withColumn("is_awaited", F.lit(False))
+        sent = F.col("is_awaited") | (F.size("openers") <= MAX_OPENERS_SENT)
+        while True:
+            summaries = pending.withColumns({name: F.when(sent, F.col(name)) for name in ("openers", "end_anchors")})
+            steps = materialize(
+                summaries.drop("candidates")
+                .unionByName(anchors, allowMissingColumns=True)
+                .repartition(*_FOLLOWED)
+                .sortWithinPartitions(*_FOLLOWED, "first_offset")
+                .mapInArrow(partial(_hand_on, threshold=self._threshold, batch_id=batch_id), from_arrow_schema(_STEP))
+            )
+            yield steps.where("NOT waits")
+            if (waiting := steps.where("waits")).isEmpty():
+                return
+            anchors = waiting.selectExpr(*_FOLLOWED, "anchor", "bigint(NULL) AS batch_id")
+            awaited = waiting.selectExpr(*_FOLLOWED, "last_offset AS awaited_offset")
+            pending = (
+                lookup_join(blocks, awaited, _FOLLOWED, "last_offset")
+                .where("last_offset >= awaited_offset")
+                .withColumn("is_awaited", F.expr("last_offset = awaited_offset"))
+            )
+
+
+def _screened(block: pa.Table, threshold: float) -> pa.Table:
+    """One row for each symbol of a block."""
+    (ticks,) = block.sort_by([("symbol", "ascending"), ("log_offset", "ascending")]).combine_chunks().to_batches()
+    prices = ticks["price"].to_numpy()
+    bounds = np.flatnonzero(np.diff(ticks["symbol"].dictionary_encode().indices.to_numpy(), prepend=-1, append=-1))
+    firsts, found = bounds[:-1], screen(prices, bounds, threshold)
+
+    def per_symbol(values: pa.Array | np.ndarray, places: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(places, bounds), pa.int32()), values)
+
+    candidates = ticks.select(["log_offset", "ingest_ts", "price"]).take(found.candidates).to_struct_array()
+    return pa.table(
+        {
+            **{name: ticks[name].take(firsts) for name in _FOLLOWED},
+            "first_offset": ticks["log_offset"].take(firsts),
+            "last_offset": ticks["log_offset"].take(bounds[1:] - 1),
+            "first_price": prices[firsts],
+            "low": np.minimum.reduceat(prices, firsts),
+            "high": np.maximum.reduceat(prices, firsts),
+            "openers": per_symbol(prices[found.openers], found.openers),
+            "end_anchors": per_symbol(found.end_anchors, found.openers),
+            "candidates": per_symbol(candidates, found.candidates),
+        }
+    )
 
-def screen(prices: Sequence[float], threshold: float) -> dict[int, float]:
-    """The places of the prices that alert under some anchor in force before the first of them.
 
-    An opener's place maps to the anchor after all prices if it alerts; other places map to NaN.
-    The first alert can only be a new high or low, while some anchor is still near all prices so far.
-    A later one has jumped from an earlier candidate that no price since has jumped from.
-    """
-    widest = (1 + threshold) / (1 - threshold) + _ROUNDING_MARGIN
-    next_alert, openers, unbroken, low, high = {}, set(), [], math.inf, -math.inf
-    for place, price in enumerate(prices):
-        can_alert = not low <= price <= high and high <= low * widest
-        if can_alert:
-            openers.add(place)
-            low, high = min(low, price), max(high, price)
-        for end in (0, -1):
-            while unbroken and _has_jumped(price, unbroken[end][0], threshold):
-                next_alert[unbroken.pop(end)[1]] = place
-                can_alert = True
-        if can_alert:
-            bisect.insort(unbroken, (price, place))
-
-    end_anchors = {place: price for price, place in unbroken}
-    for place, following in reversed(next_alert.items()):
-        end_anchors[place] = end_anchors[following]
-    return {place: anchor if place in openers else math.nan for place, anchor in end_anchors.items()}
-
-
-def _has_jumped(price: float, anchor: float, threshold: float) -> bool:
-    return abs(price - anchor) >= threshold * anchor
-
-
-def _candidates(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    block = block.sort_values("log_offset")
-    prices, end_anchors = block["price"].to_numpy(), {}
-    for rows in block.groupby("symbol", sort=False).indices.values():
-        found = screen(prices[rows].tolist(), threshold)
-        end_anchors.update(zip(rows[list(found)], found.values()))
-    return block.iloc[list(end_anchors)].assign(end_anchor=list(end_anchors.values()))
-
-
-def _with_start_anchors(
-    key: tuple, portions: Iterator[pd.DataFrame], state: GroupState, threshold: float
-) -> Iterator[pd.DataFrame]:
-    """Give a symbol's openers the anchor at the start of their block. Other candidates just pass."""
-    is_opener, *_ = key
-    if not is_opener:
-        yield from (portion[_TICK.names].assign(anchor_price=0.0) for portion in portions)
-        return
-    openers = pd.concat(portions).sort_values("log_offset")
-    anchor = state.get[0] if state.exists else openers["price"].iloc[0]
-    start_anchors, alerting_block = {}, None
-    for block, price, end_anchor in zip(openers["block"], openers["price"], openers["end_anchor"]):
-        start_anchors.setdefault(block, anchor)
-        if block != alerting_block and _has_jumped(price, anchor, threshold):
-            anchor, alerting_block = end_anchor, block
-    state.update((float(anchor),))
-    yield openers[_TICK.names].assign(anchor_price=openers["block"].map(start_anchors))
-
-
-def _alerts(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    block = block.sort_values("log_offset")
-    anchors, broken = {}, np.full(len(block), math.nan)
-    for row, tick in enumerate(block.itertuples()):
-        # A symbol's first tick in a block is always an opener, and so carries the anchor.
-        anchor = anchors.setdefault(tick.symbol, tick.anchor_price)
-        if _has_jumped(tick.price, anchor, threshold):
-            broken[row], anchors[tick.symbol] = anchor, tick.price
-    return block.assign(anchor_price=broken).dropna(subset="anchor_price")
+def _hand_on(batches: Iterator[pa.RecordBatch], threshold: float, batch_id: int) -> Iterator[pa.RecordBatch]:
+    """Walk through rows that are sorted by symbol: first its anchor, if it has one, and then its blocks."""
+
+    def rows() -> Iterator[dict]:
+        for batch in batches:
+            plain = batch.drop_columns(["openers", "end_anchors"]).to_pylist()
+            for row, openers, end_anchors in zip(plain, batch["openers"], batch["end_anchors"]):
+                yield row | {"openers": openers.values, "end_anchors": end_anchors.values}
+
+    by_symbol = groupby(rows(), itemgetter(*_FOLLOWED))
+    steps = (step for _, own in by_symbol for step in _steps(own, threshold, batch_id))
+    while portion := list(islice(steps, 10_000)):
+        yield pa.RecordBatch.from_pylist(portion, _STEP)
+
+
+def _steps(rows: Iterator[dict], threshold: float, batch_id: int) -> Iterator[dict]:
+    anchor = reached = None
+    for row in rows:
+        if row["first_offset"] is None:
+            if row["batch_id"] == batch_id:
+                return
+            anchor, reached = row["anchor"], row["last_offset"]
+            continue
+        if reached is not None and row["first_offset"] <= reached:
+            raise ValueError(f"partition {row['log_partition']} stepped back from {reached} to {row['first_offset']}")
+        anchor = row["first_price"] if anchor is None else anchor
+        step = {name: row[name] for name in (*_FOLLOWED, "last_offset")} | {"waits": False}
+        if has_jumped(row["low"], anchor, threshold) or has_jumped(row["high"], anchor, threshold):
+            if row["openers"] is None:
+                yield step | {"anchor": anchor, "waits": True}
+                return
+            first_alert = has_jumped(row["openers"].to_numpy(), anchor, threshold).argmax()
+            step["broken_anchor"], anchor = anchor, row["end_anchors"][first_alert].as_py()
+        yield step | {"anchor": anchor}
+
+
+def _alerts(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, (anchor, candidates) in enumerate(zip(batch["broken_anchor"].to_pylist(), batch["candidates"])):
+            ticks = pa.RecordBatch.from_struct_array(candidates.values)
+            ticks = ticks.take(alerts_after(anchor, ticks["price"].to_numpy(), threshold))
+            followed = {name: pa.repeat(batch[name][row], len(ticks)) for name in _FOLLOWED}
+            anchors = {"anchor_price": np.append(anchor, ticks["price"].to_numpy()[:-1])}
+            yield pa.record_batch(followed | dict(zip(ticks.column_names, ticks.columns)) | anchors)

@@ -1,18 +1,16 @@
 """Working off a backlog in batches of bounded size, with a report for each batch."""
 
 import math
-import re
-import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.operators.joins import lookup_join
 from tickflow.operators.messages import as_table_rows, valid_ticks, with_reject_reason
-from tickflow.schemas import LONG, TIMESTAMP
-from tickflow.sources.folders import Folder, appender
+from tickflow.schemas import LONG, STRING, TIMESTAMP
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT, FolderLog
-from tickflow.sources.scratch import cached
+from tickflow.sources.scratch import cached, materialize
 from tickflow.sources.tables import Layout, Table
 from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import AppendOnce
@@ -26,40 +24,40 @@ BATCH_REPORTS = Layout(
         last_offset=LONG,
         started_at=TIMESTAMP,
     ),
-    key=("batch_id", "log_partition"),
+    key=("started_at", "batch_id", "log_partition"),
     time="started_at",
 )
 
+_SEGMENT = schemas.columns(schemas.TICK_MESSAGES, file=STRING)
+
 # A batch is cut into several segments, to be read side by side, only if each gets about this many.
 _SEGMENT_ROWS = 20_000
 
 
-def throttled(backlog: DataFrame, segments: FolderLog, batch_limit: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
-    """Stored messages as a stream in offset order, in batches of at most ``batch_limit``.
+def catch_up_folder(
+    log: FolderLog, ticks: Table, reports: Table, checkpoint: str, batch_limit: int = DEFAULT_BATCH_LIMIT
+) -> None:
+    """``catch_up`` with a folder log, in batches of at most ``batch_limit`` messages.
 
-    A file stream can limit files but not rows, so messages not yet in ``segments`` are first copied
-    there in files of known size. A topic needs none of this: ``KafkaTopic.stream`` takes the limit.
+    A file stream can limit files but not rows. Files within the limit, such as the publisher's, are
+    streamed where they lie. Only a larger one is first split into segments beside the checkpoint.
     """
     if batch_limit < 1:
         raise ValueError("the batch limit must be at least 1")
-    cores = backlog.sparkSession.sparkContext.defaultParallelism
-    files_per_batch = min(math.ceil(batch_limit / _SEGMENT_ROWS), 4 * cores)
-    position = schemas.LOG_POSITION.names
-
-    folder = Folder(segments.spark, segments.path)
-    before = set(folder.names("part-*"))
-    in_order = backlog.join(segments.read(), position, "left_anti").orderBy(*position)
-    appender(in_order).option("maxRecordsPerFile", batch_limit // files_per_batch).parquet(folder.path)
-
-    # The stream takes files by age, and tasks finish in any order.
-    added = sorted(set(folder.names("part-*")) - before, key=_numbers_in)
-    for millis, name in enumerate(added, start=time.time_ns() // 1_000_000):
-        (folder / name).set_modified(millis)
-    return segments.stream(files_per_batch)
-
-
-def _numbers_in(name: str) -> list[int]:
-    return [int(digits) for digits in re.findall(r"\d+", name)]
+    if not log.exists():
+        return
+    sizes = materialize(_with_file(log.read()).groupBy("file", "_metadata.file_size").count())
+    oversized = sizes.where(F.col("count") > batch_limit)
+    largest_fitting, n_oversized = sizes.selectExpr(
+        f"max(count) FILTER (WHERE count <= {batch_limit:d})", f"count_if(count > {batch_limit:d})"
+    ).first()
+    if n_oversized:
+        segments = _segments(log, oversized, FolderLog(log.spark, f"{checkpoint}/segments"), batch_limit)
+        catch_up(segments, ticks, reports, f"{checkpoint}/split_files")
+    if largest_fitting:
+        stream = _with_file(log.stream(batch_limit // largest_fitting))
+        fitting = stream.join(oversized, "file", "left_anti") if n_oversized else stream
+        catch_up(fitting.drop("file"), ticks, reports, f"{checkpoint}/whole_files")
 
 
 def catch_up(messages: DataFrame, ticks: Table, reports: Table, checkpoint: str) -> None:
@@ -79,3 +77,19 @@ def catch_up(messages: DataFrame, ticks: Table, reports: Table, checkpoint: str)
     # In a stream the current time is that of the batch, and stays the same when the batch is repeated.
     stamped = with_reject_reason(messages).withColumn("started_at", F.current_timestamp())
     run_together([start(stamped.drop("msg_key", "msg_value"), load, checkpoint)])
+
+
+def _with_file(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("file", F.col("_metadata.file_path"))
+
+
+def _segments(log: FolderLog, oversized: DataFrame, segments: FolderLog, batch_limit: int) -> DataFrame:
+    """Split those of the ``oversized`` files that aren't in ``segments`` yet, and stream the segments."""
+    files_per_batch = min(math.ceil(batch_limit / _SEGMENT_ROWS), 4 * log.spark.sparkContext.defaultParallelism)
+    unsplit = oversized.join(segments.read(_SEGMENT).select("file").distinct(), "file", "left_anti")
+    if fewest_bytes := unsplit.agg(F.min("file_size")).first()[0]:
+        # The scan skips whole files by their size, so it opens hardly any but those to be split.
+        large = _with_file(log.read().where(F.col("_metadata.file_size") >= fewest_bytes))
+        messages = lookup_join(large, unsplit.select("file"), ["file"], "log_offset", "left_semi")
+        segments.append(messages.select(_SEGMENT.names), rows_per_file=batch_limit // files_per_batch)
+    return segments.stream(files_per_batch)

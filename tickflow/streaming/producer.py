@@ -1,7 +1,7 @@
 """The producer job: publish landed quote snapshots to the message log."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow import schemas
 from tickflow.operators.quotes import quote_messages
 from tickflow.operators.series import with_position
-from tickflow.sources.message_log import FolderLog, KafkaTopic
+from tickflow.sources.message_log import ROWS_PER_FILE, FolderLog, KafkaTopic
 from tickflow.sources.scratch import cached
 from tickflow.streaming.runner import start
 
@@ -22,6 +22,8 @@ DEFAULT_PARTITIONS = 8
 
 PUBLISHED = schemas.columns(schemas.TICK_MESSAGES, snapshot_id=schemas.LONG, quote_pos=schemas.INT)
 
+_FETCH_ORDER = ("fetched_at", "snapshot_id", "quote_pos")
+
 
 class _LogEnd(NamedTuple):
     """Each partition's last offset, or -1, and the highest snapshot id in the whole log."""
@@ -52,22 +54,31 @@ class Publisher:
     """
 
     def __init__(
-        self, log: FolderLog, partitions: int = DEFAULT_PARTITIONS, mirror: KafkaTopic | None = None
+        self,
+        log: FolderLog,
+        partitions: int = DEFAULT_PARTITIONS,
+        mirror: KafkaTopic | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ):
         self._log = log
         self._partitions = partitions
         self._mirror = mirror
+        self._rows_per_file = rows_per_file
         self._end: _LogEnd | None = None
 
     def published(self) -> DataFrame:
         """The log's messages, each with the ``snapshot_id`` and ``quote_pos`` it came from."""
         return self._log.read(PUBLISHED)
 
+    def next_offsets(self) -> list[int]:
+        """The offset that each partition's next message will get."""
+        return [last + 1 for last in (self._end or self._stored_end()).offsets]
+
     def start(
-        self, snapshots: DataFrame, producers: DataFrame, checkpoint: str, every: timedelta | None = None
+        self, snapshots: DataFrame, read_producers: Callable[[], DataFrame], checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
-        """Publish a stream of snapshots."""
-        return start(snapshots, lambda batch, _: self.publish(batch, producers), checkpoint, every)
+        """Publish a stream of snapshots. The producers are read for each batch, so new ones count at once."""
+        return start(snapshots, lambda batch, _: self.publish(batch, read_producers()), checkpoint, every)
 
     def publish(self, snapshots: DataFrame, producers: DataFrame) -> int:
         """Publish the good quotes of ``snapshots`` that aren't in the log yet, and count them."""
@@ -96,8 +107,7 @@ class Publisher:
         return messages.join(sent, ["snapshot_id", "quote_pos"], "left_anti")
 
     def _append(self, placed: DataFrame, end: _LogEnd) -> None:
-        order = ["fetched_at", "snapshot_id", "quote_pos"]
-        messages = with_position(placed, "position", order, keys=["log_partition"]).withColumns(
+        messages = with_position(placed, "position", _FETCH_ORDER, keys=["log_partition"]).withColumns(
             {
                 "log_offset": F.lit(end.offsets)[F.col("log_partition")] + F.col("position"),
                 "appended_at": F.current_timestamp(),
@@ -105,8 +115,26 @@ class Publisher:
         )
         if self._mirror is not None:
             self._mirror.append(messages)
-        self._log.append(messages.select(PUBLISHED.names))
+        self._log.append(messages.select(PUBLISHED.names), self._rows_per_file)
 
     def _stored_end(self) -> _LogEnd:
         lengths = self.published().groupBy("log_partition").agg(F.max("log_offset") + 1, F.max("snapshot_id"))
         return _LogEnd([-1] * self._partitions, None).moved_by(lengths.collect())
+
+
+def start_sending(
+    snapshots: DataFrame,
+    read_producers: Callable[[], DataFrame],
+    topic: KafkaTopic,
+    checkpoint: str,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Publish a stream of snapshots straight to a topic, with no folder log beside it.
+
+    Nothing records what was sent, so a repeated batch or a snapshot that lands again later is sent again.
+    """
+
+    def send(batch: DataFrame, _: int) -> None:
+        topic.append(quote_messages(batch, read_producers()).orderBy("msg_key", *_FETCH_ORDER))
+
+    return start(snapshots, send, checkpoint, every)

@@ -6,11 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickflow.operators.copies import KIND
 from tickflow.operators.messages import clean_ticks
 from tickflow.sources.tables import Layout, ParquetTable
 from tickflow.sources.warehouse import Warehouse
-from tickflow.streaming import alerts, windows
+from tickflow.streaming import windows
 from tickflow.streaming.runner import run_together, start
 from tickflow.streaming.sinks import AppendOnce
 
@@ -23,7 +22,6 @@ class StreamReport:
     derive: Callable[..., DataFrame]
     key: tuple[str, ...]
     time: str
-    mode: str = "append"
 
     def run(
         self, messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None, **parameters
@@ -32,7 +30,7 @@ class StreamReport:
         rows = self.derive(clean_ticks(messages), **parameters)
         table = warehouse.table(self.name, Layout(rows.schema, self.key, time=self.time))
         sink = AppendOnce(table, merge_partitions=True)
-        run_together([start(rows, sink, warehouse.checkpoint(self.name), every, self.mode)])
+        run_together([start(rows, sink, warehouse.checkpoint(self.name), every)])
         return table
 
 
@@ -41,7 +39,5 @@ _WINDOW_KEY = ("symbol", "window_start")
 SLIDING_CHANGE = StreamReport("sliding_change", windows.sliding_change, _WINDOW_KEY, "window_start")
 SOURCE_SPREAD = StreamReport("source_spread", windows.source_spread, _WINDOW_KEY, "window_start")
 ENDED_SESSIONS = StreamReport("ended_sessions", windows.ended_sessions, ("symbol", "first_time"), "stale_at")
-JUMP_ALERTS = StreamReport("jump_alerts", alerts.jump_alerts, ("log_partition", "log_offset"), "event_time")
-FIRST_COPIES = StreamReport("first_copies", windows.first_copies, tuple(KIND), "event_time", "update")
 
 WINDOWED = {report.name: report for report in (SLIDING_CHANGE, SOURCE_SPREAD, ENDED_SESSIONS)}

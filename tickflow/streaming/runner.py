@@ -1,5 +1,6 @@
 """Starting streams, and running several as one job."""
 
+import logging
 from collections.abc import Callable, Iterable
 from datetime import timedelta
 
@@ -10,6 +11,8 @@ from tickflow.functions.times import duration_text
 from tickflow.session import temporary_settings
 from tickflow.sources.scratch import scratch_block
 
+logger = logging.getLogger(__name__)
+
 Sink = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.2
@@ -50,13 +53,30 @@ def start(
 def run_together(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error.
 
-    Given a generator, this also stops the earlier queries when a later one fails to start.
+    Given a generator, this also stops the earlier queries when a later one fails to start. Rows that
+    a query ignores because they came after their window had closed are reported as a warning.
     """
-    running = []
+    running, reported = [], {}
     try:
         running.extend(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for query in list(running):
+                if query.awaitTermination(_POLL_SECONDS):
+                    running.remove(query)
+                reported[query.id] = _report_dropped_rows(query, after_batch=reported.get(query.id, -1))
     finally:
         for query in running:
             query.stop()
+
+
+def _report_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Warn of the late rows in the batches since ``after_batch``, and return the newest finished batch."""
+    latest = query.lastProgress
+    # An idle query reports under the number of its next batch.
+    newest = after_batch if latest is None else latest.batchId - ("addBatch" not in latest.durationMs)
+    for progress in query.recentProgress if newest > after_batch else []:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and after_batch < progress.batchId <= newest:
+            message = "batch %d: ignored %d groups of late rows; the watermark is at %s"
+            logger.warning(message, progress.batchId, dropped, progress.eventTime.get("watermark"))
+    return newest

@@ -8,10 +8,12 @@ for every start.
 import logging
 import math
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import utc_date
 from tickflow.sources.scratch import cached
 from tickflow.sources.tables import ParquetTable, Table, join_on_key
 
@@ -23,8 +25,10 @@ _ROWS_PER_TASK = 100_000
 class AppendOnce:
     """Append each batch to a table, leaving out rows whose key is already stored.
 
-    Keys are compared until a batch turns out to be entirely new. Besides a repeated batch, that
-    covers rows which a batch job added while the stream was stopped.
+    The first time that a batch reaches a day, the sink notes how far that day's stored rows go: their
+    highest offset in each partition or, in a table with another key, their latest time. Keys are compared
+    for every batch that is not wholly past these marks. Besides a repeated batch, that covers whatever a
+    batch job added while the stream was stopped.
 
     A stateful stream spreads even a handful of rows over all its state partitions. With
     ``merge_partitions``, each batch is counted first and then written as few files.
@@ -33,25 +37,44 @@ class AppendOnce:
     def __init__(self, table: Table, merge_partitions: bool = False):
         self._table = table
         self._merge_partitions = merge_partitions
-        self._may_overlap = table.exists()
+        self._began_empty = not table.exists()
+        self._marks: dict[date | None, dict[int, int]] = {}
+
+        layout, anything = table.layout, F.lit(0)
+        self._day = utc_date(layout.time) if layout.time else F.lit(None).cast("date")
+        if "log_offset" in layout.key:
+            self._lane, self._progress = F.col("log_partition"), F.col("log_offset")
+        else:
+            self._lane, self._progress = anything, F.unix_micros(layout.time) if layout.time else anything
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self._may_overlap or self._merge_partitions:
+        if self._began_empty and not self._merge_partitions:
+            written = self._table.append_and_count(batch)
+        else:
             with cached(batch):
                 written = self._append_cached(batch)
-        else:
-            written = self._table.append_and_count(batch)
         if written:
             logger.info("batch %d: wrote %d rows to %s", batch_id, written, self._table.name)
 
     def _append_cached(self, batch: DataFrame) -> int:
-        offered = batch.count()
-        if not offered:
+        lanes = self._by_lane(batch, F.min(self._progress).alias("first"), F.count("*").alias("n_rows"))
+        if not lanes:
             return 0
-        rows = batch.coalesce(math.ceil(offered / _ROWS_PER_TASK))
-        written = self._table.append_and_count(self._table.missing(rows) if self._may_overlap else rows)
-        self._may_overlap = written < offered
-        return written
+        rows = batch.coalesce(math.ceil(sum(lane.n_rows for lane in lanes) / _ROWS_PER_TASK))
+        return self._table.append_and_count(self._table.missing(rows) if self._may_overlap(lanes) else rows)
+
+    def _may_overlap(self, lanes: list[Row]) -> bool:
+        if self._began_empty:
+            return False
+        if new_days := {lane.day for lane in lanes} - self._marks.keys():
+            stored = self._table.read(None if None in new_days else new_days)
+            self._marks |= {day: {} for day in new_days}
+            for day, lane, last in self._by_lane(stored.where(self._progress.isNotNull()), F.max(self._progress)):
+                self._marks.setdefault(day, {})[lane] = last
+        return any(lane.first <= self._marks[lane.day].get(lane.lane, -math.inf) for lane in lanes)
+
+    def _by_lane(self, rows: DataFrame, *measures: Column) -> list[Row]:
+        return rows.groupBy(self._day.alias("day"), self._lane.alias("lane")).agg(*measures).collect()
 
 
 class MergeOnce:
@@ -59,7 +82,7 @@ class MergeOnce:
 
     ``summarize`` reduces rows to one per key and must accept its own output. The table is the only
     state, so no tick is ever too late. Each row notes the last ``batch_id`` merged into it, which
-    ties the table to one checkpoint. After ``compact_after`` batches the table is compacted.
+    ties the table to one checkpoint. After ``compact_after`` batches the days that they changed are compacted.
     """
 
     def __init__(
@@ -82,7 +105,7 @@ class MergeOnce:
                 logger.info("batch %d: merged %d rows into %s", batch_id, count, self._table.name)
         self._may_be_replay = False
         if self._table.pending_revisions() >= self._compact_after:
-            self._table.compact()
+            self._table.fold_changes()
 
     def _holds_later_batch_than(self, batch_id: int) -> bool:
         return self._table.exists() and not self._table.read().where(F.col("batch_id") > batch_id).isEmpty()

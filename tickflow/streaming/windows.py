@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.prices import is_usable
-from tickflow.functions.times import HOUR, MINUTE, SECOND, duration_text
+from tickflow.functions.times import MINUTE, SECOND, duration_text
 from tickflow.operators.bars import bar_measures
-from tickflow.operators.copies import KIND
 
 WAIT = 30 * SECOND
 
-# How far back copies of a tick are recognised.
-HORIZON = HOUR
-
 
 def logged_point() -> Column:
     """A tick from the log as a struct whose minimum is the first tick and whose maximum the last."""
@@ -111,22 +107,3 @@ def ended_sessions(
         )
         .selectExpr("symbol", "first_time", "last_time", "session_window.end AS stale_at", "n_ticks")
     )
-
-
-def first_copies(ticks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Each distinct tick, in the batch that first brings it. Run this in ``update`` mode.
-
-    Ticks more than ``horizon`` behind the newest are forgotten, and from then on ignored.
-
-    ``dropDuplicates`` would shuffle every copy to the task that knows the tick. An aggregation
-    merges copies beforehand, and a tick is new if its first and its latest batch are the same.
-    """
-    return (
-        # A new stream's watermark is the epoch, and would count a tick at that instant as late.
-        ticks.selectExpr(*KIND, "timestamp_millis(ingest_ts + 1) AS clock", "current_timestamp() AS batch")
-        .withWatermark("clock", duration_text(horizon))
-        .groupBy("clock", *KIND)
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
-        .where("is_new")
-        .select("symbol", "price", "source", "event_time")
-    )
