@@ -1,4 +1,5 @@
 import random
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,8 @@ def test_shortest_paths_are_the_encodings_of_the_library(piece_model, tmp_path,
 
 def test_unigram_paths_are_as_likely_as_those_of_the_library(piece_model, tmp_path):
     model, texts = variant(piece_model, tmp_path, AS_UNIGRAM), jumbled(1000, longest=8)
+    # Runs of spaces score -1e9 here, beside which the library's 32-bit sums lose all other scores.
+    Path(model).write_bytes(Path(model).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -9000)))
     library = SentencePieceProcessor(model)
 
     found = PieceTransducer(PieceModel.read(model)).encode(pa.array(texts)).to_lists().to_pylist()

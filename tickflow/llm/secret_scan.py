@@ -23,6 +23,8 @@ _N_STATES = len(ALPHABET) + 1
 # The weight, in observations, of the overall character frequencies in each state's estimate.
 _PRIOR_WEIGHT = 20
 
+_EXCERPT_LENGTH = 120
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -122,15 +124,15 @@ def labelled_samples(docs: DataFrame, max_documents: int = 5000) -> DataFrame:
     ordinary identifiers. The text's digest, in the alphabets of common keys, gives the random strings.
     """
     text = text_or_empty()
-    excerpts = bounded_sample(docs.select(F.substr(text, F.length(text) / 2, F.lit(120)).alias("excerpt")), max_documents)
+    middles = docs.select(F.substr(text, F.length(text) / 2, F.lit(_EXCERPT_LENGTH)).alias("excerpt"))
+    excerpts = bounded_sample(middles, max_documents)
     words = F.regexp_extract_all(F.lower("excerpt"), F.lit(r"(?<![a-z0-9])[a-z]+(?![a-z0-9])"), 0)
-    number = F.pmod(F.hash("excerpt"), F.lit(10**8)).cast("string")
+    phrase, number = F.array_join(words, " "), F.pmod(F.hash("excerpt"), F.lit(10**8)).cast("string")
     identifiers = [
-        F.array_join(words, ""),
-        F.array_join(words, "_"),
-        F.upper(F.array_join(words, "")),
-        F.upper(F.array_join(words, "_")),
-        F.array_join(F.transform(words, lambda word: F.initcap(word)), ""),
+        F.translate(cased, " ", separator)
+        for cased in (phrase, F.upper(phrase), F.initcap(phrase))
+        for separator in ("", "_", "-", "/")
+    ] + [
         F.concat_ws("-", F.slice(words, 1, 4), number.substr(1, 4), number.substr(5, 2), F.get(words, 4)),
         F.concat_ws("/", F.lit(""), F.slice(words, 1, 4), number, F.get(words, 4)),
     ]
