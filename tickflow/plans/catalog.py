@@ -39,7 +39,9 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL for what ``query`` returns with its default parameters, if SQL can state that."""
-    file = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    file = files(package) / f"{query.__name__}.sql"
     return _expanded(file.read_text("utf-8")) if file.is_file() else None
 
 
