@@ -44,7 +44,7 @@ ODD_FIELDS = {
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all ten tables."""
+    """Rows for all tables."""
     random = Random(seed)
     ticks = _ticks(random)
     return {
@@ -53,7 +53,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "tick_messages": (messages := _messages(random, ticks)),
         "consumer_offsets": _commits(random, messages),
         "minute_bars": _bars(random, ticks),
-        "quote_snapshots": _snapshots(random),
+        "quote_snapshots": (snapshots := _snapshots(random)),
         "dashboard_views": _views(random),
         "producers": [
             (1, "north", " korvxqd,\tAXQD ,,axqd,7,TAZM/XQD, ab　,NEVER", 15.0),
@@ -67,6 +67,26 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             *[("ELZNXQD", "B", "XQD"), ("007", "D", "F"), ("7", "F", "F"), ("it's", "FAR", "AWAY")],
         ],
         "symbol_labels": [("KORVXQD", "◆ Korv"), ("", "blank"), ("NEVER", "unused")],
+        **_audit(random, snapshots),
+    }
+
+
+def _audit(random: Random, snapshots: list[tuple]) -> dict[str, list[tuple]]:
+    """Many equal quotes beside ``snapshots``, of which every step loses some and repeats others."""
+    polls, ticks = [], []
+    for snapshot_id in _serials(random, 60, 1000):
+        (producer_id, source), second = random.choice([(1, "north"), (2, None)]), random.randint(0, 2)
+        prices = random.choices([1.5, 0.0, -0.0, math.nan, random.random()], k=3)
+        payload = json.dumps([{"symbol": "KORVXQD", "price": str(price).replace("nan", "NaN")} for price in prices])
+        polls.append((snapshot_id, producer_id, at(second + random.choice([0, 0.000999])), 200, payload))
+        ticks += [("KORVXQD", price, source, at(second), millis(at(second))) for price in prices]
+    logged, stored, archived = (random.choices(ticks, k=len(ticks) - 20) for _ in range(3))
+    values = [json.dumps(dict(symbol=s, price=p, source=v, ingest_ts=t)).encode() for s, p, v, _, t in logged]
+    return {
+        "audit_snapshots": snapshots + polls + polls[:5],
+        "audit_messages": [(0, offset, None, value, at(0)) for offset, value in enumerate(values + BROKEN_VALUES)],
+        "audit_ticks": [(tick_id, *tick, None) for tick_id, tick in enumerate(stored)],
+        "audit_lake": [(*tick, None) for tick in archived] + [("KORVXQD", 1.5, None, None, None, None)],
     }
 
 

@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.building import at, bar, frame, land, message, snapshot, tick
 from tests.comparing import rows_of
 from tickflow import cli, schemas
 from tickflow.cli.site import Site
-from tickflow.jobs.dashboard import read_panels
+from tickflow.jobs.dashboard import Refresher, read_panels
 from tickflow.sources.jdbc import JdbcTable
 from tickflow.sources.tables import BARS
 
@@ -100,6 +101,36 @@ def test_no_command_undoes_archiving(warehouse, run):
     assert rows_of(warehouse.ticks.read().select("event_time")) == [(at(s),) for s in (-100, 30, 60, 90, 120)]
 
 
+def test_upkeep_adds_late_ticks_to_the_bars_of_archived_days_and_a_repeat_changes_nothing(warehouse, run):
+    for seconds in ({0: -100, 1: -5}, {2: -90, 3: 40}):
+        send(warehouse, seconds)
+        assert run("ingest", "--drain", "--streamed-lake") == run("keep-up", "--before", at(0).isoformat()) == 0
+    assert bar_counts(warehouse) == [(at(-120), 2), (at(-60), 1)]
+    assert (warehouse.ticks.read().count(), warehouse.lake.read().count()) == (1, 4)
+
+    files = set(Path(warehouse.root).rglob("*.parquet"))
+    assert run("ingest", "--drain") == run("keep-up", "--before", at(0).isoformat()) == 0
+    assert set(Path(warehouse.root).rglob("*.parquet")) == files
+
+
+def test_the_whole_feed_runs_on_despite_an_alert_and_resumes(spark, warehouse, run, monkeypatch, caplog):
+    refresh = Refresher.refresh
+
+    def until_ticks_show(refresher, as_of):
+        refresh(refresher, as_of)
+        if "ALERT" in caplog.text and read_panels(spark, warehouse.path("dashboard"))["tiles"].count():
+            assert len(spark.streams.active) == 4
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Refresher, "refresh", until_ticks_show)
+        run("run-feed")
+    # Bars that were due when the streams stopped are written with the next message.
+    land(warehouse.path("quote_snapshots"), schemas.QUOTE_SNAPSHOTS, [snapshot(9, 150, A="1")])
+    assert spark.streams.active == [] and run("run-feed", "--drain") == 0
+    assert [table.read().count() for table in (warehouse.ticks, warehouse.lake, warehouse.bars)] == [10, 10, 4]
+
+
 def test_statements_and_queries_can_read_database_tables(spark, warehouse, run, capsys):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     table = JdbcTable(spark, url, "minute_bars", BARS, sql_types={"symbol": "VARCHAR(40)", "timestamp": "TIMESTAMP"})

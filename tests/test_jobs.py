@@ -151,20 +151,23 @@ def test_a_refresh_that_builds_on_the_last_one_opens_no_old_day_and_expires_its_
     warehouse.ticks.append(frame(spark, schemas.PRICE_TICKS, old_ticks))
     warehouse.bars.append(frame(spark, schemas.MINUTE_BARS, old_bars))
     stepwise, at_once = warehouse.path("stepwise"), warehouse.path("at_once")
-    dashboard.keep_refreshing(spark, warehouse.root, stepwise, [at(7200)])
+    dashboard.Refresher(spark, warehouse.root, stepwise).refresh(at(7200))
 
     new_ticks = [tick(10, "PAUSED", 7, 7300), tick(11, "A", 8, 8900), tick(12, "A", 10, 8990)]
     warehouse.ticks.append(frame(spark, schemas.PRICE_TICKS, new_ticks))
     warehouse.bars.append(frame(spark, schemas.MINUTE_BARS, [bar("A", minute, minute) for minute in range(120, 148)]))
-    dashboard.keep_refreshing(spark, warehouse.root, at_once, [at(9000)])
+    dashboard.Refresher(spark, warehouse.root, at_once).refresh(at(9000))
     for file in Path(warehouse.root).glob("*/g*/rows/dt=*/*.parquet"):
         if file.parent.name < "dt=2025-03-13":
             file.write_bytes(b"ruined for the test")
-    dashboard.keep_refreshing(spark, warehouse.root, stepwise, [at(8995), at(9000)], kept=1)
-
-    expected, found = ({n: rows_of(p) for n, p in dashboard.read_panels(spark, path).items()} for path in (at_once, stepwise))
-    assert found == expected
-    assert [(tile[0], tile[2], tile[5]) for tile in found["tiles"]] == [("A", 10, 25), ("GONE", 1, None), ("PAUSED", 7, None)]
+    refresher = dashboard.Refresher(spark, warehouse.root, stepwise, kept=1)
+    for second in (8995, 9000):
+        refresher.refresh(at(second))
+
+    found, expected = dashboard.read_panels(spark, stepwise), dashboard.read_panels(spark, at_once)
+    assert all(rows_of(found[name]) == rows_of(expected[name]) for name in dashboard.PANELS)
+    tiles = rows_of(found["tiles"].select("symbol", "price", "pct_change"))
+    assert tiles == [("A", 10, 25), ("GONE", 1, None), ("PAUSED", 7, None)]
     assert sorted(folder.name for folder in Path(stepwise).iterdir()) == ["g000000001", "g000000003"]
 
 

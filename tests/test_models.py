@@ -181,8 +181,9 @@ def test_planted_regimes_are_recovered(spark):
 
 def test_regimes_depend_neither_on_more_rounds_nor_on_the_stretches(spark, data_dirs):
     bars = read_table(spark, data_dirs["sample"], "minute_bars")
+    in_order = [("symbol", "ascending"), ("window_start", "ascending")]
     usual, longer, recut = (
-        regimes.volatility_regimes(bars, **options).toArrow().to_pandas().set_index(["symbol", "window_start"]).sort_index()
+        regimes.volatility_regimes(bars, **options).toArrow().sort_by(in_order).to_pandas()
         for options in ({}, {"tolerance": 1e-9}, {"stretch": 7})
     )
     assert (usual.regime != longer.regime).mean() < 0.001
@@ -241,7 +242,7 @@ def test_planted_faults_are_the_only_anomalies(spark, tmp_path):
 
 def test_a_feed_that_never_returns_is_flagged_up_to_now_in_few_rows(spark, tmp_path):
     seconds = [-1_700_000_000, *range(0, 1800, 5)]
-    data_dir = write_extract(tmp_path, price_ticks=[tick(number, "A", 1, second) for number, second in enumerate(seconds)])
+    data_dir = write_extract(tmp_path, price_ticks=[tick(n, "A", 1, second) for n, second in enumerate(seconds)])
 
     scores = learning.feed_anomaly_scores(spark, data_dir, as_of=at(86_400))
     silent = rows_of(scores.where(scores.window_start >= at(1800)).select("window_start", "window_end", "reason"))

@@ -17,6 +17,7 @@ from tickflow import schemas
 from tickflow.jobs.quarantine import REJECTED_MESSAGES
 from tickflow.operators.messages import clean_ticks
 from tickflow.plans.streams.queries import stream_throttled_catchup
+from tickflow.sources.lake import StreamedLake
 from tickflow.sources.message_log import stream_parquet
 from tickflow.sources.warehouse import read_table
 from tickflow.streaming import reports
@@ -70,6 +71,26 @@ def test_ingest_carries_open_bars_over_a_crash_and_doubles_nothing(warehouse, se
     assert data_files(warehouse) == files
 
 
+def test_a_streamed_lake_shows_no_batch_until_it_is_committed(spark, warehouse, send):
+    lake = StreamedLake(spark, warehouse.lake.name)
+    ingest = Ingest(warehouse.log.created().stream(), warehouse.checkpoint("ingest"), lake=lake)
+    files = []
+    for ticks in ([("007", 1, 0), ("A/B", 2, 0)], [("007", 3, 1), ("", 4, 86_400)]):
+        send(*ticks)
+        ingest.run(drain=True)
+        files.append(data_files(warehouse))
+    # As if the writer had died after writing the files of the second batch.
+    forget_last_commits(warehouse)
+    for name in ("1", ".1.crc"):
+        Path(lake.name, "_spark_metadata", name).unlink(missing_ok=True)
+    assert rows_of(warehouse.lake.read().select("symbol", "price")) == [("007", 1.0), ("A/B", 2.0)]
+
+    ingest.run(drain=True)
+    assert rows_of(warehouse.lake.read().select("price")) == [(1.0,), (2.0,), (3.0,), (4.0,)]
+    assert rows_of(lake.read_symbols(["007", ""], after=at(0)).select("price")) == [(3.0,), (4.0,)]
+    assert {Path(file.removeprefix("file:")) for (file,) in rows_of(lake.uncommitted_files())} == files[1] - files[0]
+
+
 def test_the_bars_of_a_small_batch_share_one_file(warehouse, send):
     send(*[(f"S{number}", 1, 0) for number in range(20)], ("CLOSER", 1, 90))
     Ingest(warehouse.log.stream(), warehouse.checkpoint("ingest"), bars=warehouse.bars).run(drain=True)

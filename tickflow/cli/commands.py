@@ -1,17 +1,19 @@
 """The jobs as a scheduler or an operator starts them. Unlike named queries, they work in place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import schemas
 from tickflow.cli.options import name_and_value, show_or_write
 from tickflow.cli.site import Site
 from tickflow.functions.times import SECOND
-from tickflow.jobs import bars, dashboard, health, imports, lake, quarantine, ticks
+from tickflow.jobs import bars, dashboard, health, imports, lake, quarantine, ticks, upkeep
+from tickflow.jobs.feed import LiveFeed
 from tickflow.operators import messages
 from tickflow.operators.dashboard import DEFAULT_LOOKBACK
 from tickflow.operators.freshness import MAX_AGE
@@ -25,7 +27,7 @@ from tickflow.streaming.alerts import THRESHOLD, store_jump_alerts
 from tickflow.streaming.dedupe import HORIZON, store_first_copies
 from tickflow.streaming.ingest import LAKE_INTERVAL, TABLE_INTERVAL, Ingest
 from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher, start_sending
-from tickflow.streaming.runner import run_together, start
+from tickflow.streaming.runner import Periodic, run_together, start
 from tickflow.streaming.sinks import Printer
 from tickflow.streaming.windows import WAIT
 
@@ -40,16 +42,41 @@ def publish(
     drain: bool = False,
 ) -> None:
     """Publish landed quote snapshots to the message log and, if there is one, to the topic."""
+    run_together([_publishing(site, partitions, rows_per_file, topic_only)(None if drain else every)])
+
+
+def run_feed(
+    site: Site,
+    *,
+    partitions: int = DEFAULT_PARTITIONS,
+    topic_only: bool = False,
+    lookback_minutes: int = DEFAULT_LOOKBACK,
+    drain: bool = False,
+) -> None:
+    """Run publish, ingest, refresh-dashboard and check-freshness together."""
+    warehouse = site.warehouse
+    stream = site.message_stream() if site.broker else warehouse.log.created().stream(site.files_per_batch)
+    feed = LiveFeed(
+        _publishing(site, partitions, ROWS_PER_FILE, topic_only),
+        Ingest(stream, warehouse.checkpoint("ingest"), site.ticks, site.bars, site.lake),
+        dashboard.Refresher(site.spark, site.data_dir, warehouse.path("dashboard"), lookback_minutes),
+    )
+    if drain:
+        feed.drain(datetime.now(UTC))
+    else:
+        feed.run()
+
+
+def _publishing(site: Site, partitions: int, rows_per_file: int, topic_only: bool) -> Callable[..., StreamingQuery]:
+    """A function that starts the publisher, given the time between its batches."""
     snapshots = stream_table(site.spark, site.data_dir, "quote_snapshots", site.files_per_batch)
     read_producers, checkpoint = partial(site.read, "producers"), site.warehouse.checkpoint("publish")
-    every = None if drain else every
     if not topic_only:
         publisher = Publisher(site.warehouse.log, partitions, site.broker, rows_per_file)
-        run_together([publisher.start(snapshots, read_producers, checkpoint, every)])
-    elif site.broker:
-        run_together([start_sending(snapshots, read_producers, site.broker, checkpoint, every)])
-    else:
+        return partial(publisher.start, snapshots, read_producers, checkpoint)
+    if not site.broker:
         raise ValueError("--topic-only needs --kafka-servers")
+    return partial(start_sending, snapshots, read_producers, site.broker, checkpoint)
 
 
 def ingest(
@@ -163,9 +190,11 @@ def refresh_dashboard(
     """
     if every is not None and as_of is not None:
         raise ValueError("--every always refreshes as of now")
-    moments = [as_of or datetime.now(UTC)] if every is None else dashboard.clock(every)
     path = output or site.warehouse.path("dashboard")
-    dashboard.keep_refreshing(site.spark, site.data_dir, path, moments, lookback_minutes, from_scratch)
+    refresher = dashboard.Refresher(site.spark, site.data_dir, path, lookback_minutes)
+    refresher.refresh(as_of or datetime.now(UTC), from_scratch)
+    if every is not None:
+        Periodic(every, lambda: refresher.refresh(datetime.now(UTC))).run_forever()
 
 
 def check_freshness(site: Site, *, as_of: datetime | None = None, max_age: timedelta = MAX_AGE) -> None:
@@ -217,27 +246,25 @@ def dedupe_ticks(site: Site) -> None:
 
 def rebuild_bars(site: Site) -> None:
     """Compute the closed bars anew, on the days that the tick table covers."""
-    bars.rebuild_days(_ticks_of_closed_minutes(site), site.folder_tables().bars)
+    bars.rebuild_days(bars.ticks_of_closed_minutes(site.ticks, site.lake), site.folder_tables().bars)
 
 
 def append_bars(site: Site, *, as_of: datetime | None = None) -> None:
     """Append the closed bars that the bar table lacks. --as-of also closes a feed that has ended."""
-    stored = bars.with_archived(site.read("price_ticks"), site.lake)
-    bars.append_closed(stored if as_of else bars.closed_ticks(stored), site.bars, as_of or datetime.now(UTC))
+    stored = bars.with_archived(site.ticks.read(), site.lake.read(site.ticks.days()))
+    if as_of is None:
+        stored = stored.where(bars.in_closed_minute(site.ticks, site.lake))
+    bars.append_closed(stored, site.bars, as_of or datetime.now(UTC))
 
 
 def repair_bars(site: Site, *, compact: bool = False) -> None:
     """Upsert the closed bars that are missing or saw too few ticks."""
     table = site.folder_tables().bars
-    bars.repair(_ticks_of_closed_minutes(site), table)
+    bars.repair(bars.ticks_of_closed_minutes(site.ticks, site.lake), table)
     if compact:
         table.fold_changes()
 
 
-def _ticks_of_closed_minutes(site: Site) -> DataFrame:
-    return bars.closed_ticks(bars.with_archived(site.read("price_ticks"), site.lake))
-
-
 def validate_bars(site: Site) -> None:
     """Write the stored bars to sound_bars and offending_bars."""
     offending = site.warehouse.table("offending_bars", quarantine.OFFENDING_BARS)
@@ -258,8 +285,17 @@ def quarantine_quotes(site: Site) -> None:
 
 def archive(site: Site, *, before: datetime | None = None) -> None:
     """Move old ticks, by default those before the current UTC day, from the tick table to the lake."""
-    midnight = datetime.now(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
-    lake.archive(site.folder_tables().ticks, site.lake, before or midnight)
+    lake.archive(site.folder_tables().ticks, site.lake, before or _last_midnight())
+
+
+def keep_up(site: Site, *, before: datetime | None = None) -> None:
+    """Run repair-bars and then archive: the routine between two runs of ingest."""
+    warehouse = site.folder_tables()
+    upkeep.keep_up(warehouse.ticks, warehouse.bars, site.lake, before or _last_midnight())
+
+
+def _last_midnight() -> datetime:
+    return datetime.now(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
 
 
 def compact_lake(site: Site, *, output: str, days: Sequence[date] = ()) -> None:

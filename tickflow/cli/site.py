@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.cli.options import read_settings
 from tickflow.sources.jdbc import JdbcTable
-from tickflow.sources.lake import Lake
+from tickflow.sources.lake import Lake, open_lake
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT, KafkaTopic
 from tickflow.sources.tables import BARS, TICKS, Layout, Table
 from tickflow.sources.warehouse import Warehouse, read_table, read_ticks_after, standing_in, stream_table
@@ -18,6 +18,7 @@ class Site:
     """A broker topic can stand in for the log, a database for the tick and bar tables, and any URI
     for the lake and the checkpoints. Connector options for the broker and connection properties
     for the database are read from files of NAME=VALUE lines, to keep passwords off the command line.
+    On an object store, start a new lake as a streamed one, which commits batches without renaming files.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class Site:
     jdbc_url: str | None = None
     jdbc_properties_file: str | None = None
     lake_uri: str | None = None
+    streamed_lake: bool = False
     checkpoint_root: str | None = None
 
     @property
@@ -53,7 +55,7 @@ class Site:
 
     @property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.lake_uri) if self.lake_uri else self.warehouse.lake
+        return open_lake(self.spark, self.lake_uri or self.warehouse.path("lake_ticks"), self.streamed_lake)
 
     def folder_tables(self) -> Warehouse:
         """The warehouse, for jobs that rewrite tables and so cannot work on a database."""

@@ -1,9 +1,9 @@
 """Upkeep of the bar table from stored ticks."""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -26,30 +26,28 @@ def rebuild(ticks: DataFrame, bars: ParquetTable) -> None:
 def rebuild_days(ticks: DataFrame, bars: ParquetTable) -> None:
     """``rebuild`` the days that ``ticks`` reach into. Other days, such as archived ones, keep their bars."""
     computed = materialize(time_bars(ticks))
-    bars.rewrite_days(among(_days_of(computed, "window_start")), lambda _: computed)
+    days = [day for (day,) in computed.select(utc_date("window_start")).distinct().collect()]
+    bars.rewrite_days(among(days), lambda _: computed)
 
 
-def closed_ticks(ticks: DataFrame, wait: timedelta = WAIT, feed: DataFrame | None = None) -> DataFrame:
-    """Those of ``ticks`` whose minute has closed: both the newest tick and the clock are ``wait`` past its end.
+def ticks_of_closed_minutes(ticks: Table, lake: Table, wait: timedelta = WAIT) -> DataFrame:
+    """All ticks of the closed minutes, archived ones included, on the days that the tick table reaches into."""
+    return with_archived(ticks.read(), lake.read(ticks.days())).where(in_closed_minute(ticks, lake, wait))
 
-    The newest tick is that of the whole ``feed``, if ``ticks`` are only a part of it.
-    A bar stored for an open minute would keep the stream from storing the final one.
-    """
-    newest = F.least(F.max("event_time"), F.current_timestamp())
-    (micros,) = (ticks if feed is None else feed).agg(F.unix_micros(newest)).first()
-    return ticks.where(F.col("event_time") < interval_start(F.timestamp_micros(F.lit(micros)) - wait, MINUTE))
 
+def with_archived(stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """The ``stored`` ticks, and those that only the lake still has."""
+    return stored.select(KIND).union(archived.select(KIND).exceptAll(stored.select(KIND)))
 
-def with_archived(ticks: DataFrame, lake: Table) -> DataFrame:
-    """``ticks`` and those of the same days that only the lake still has, so that their minutes are whole."""
-    if not lake.exists():
-        return ticks
-    archived = lake.read(_days_of(ticks, "event_time")).select(KIND).exceptAll(ticks.select(KIND))
-    return ticks.select(KIND).union(materialize(archived))
 
+def in_closed_minute(ticks: Table, lake: Table, wait: timedelta = WAIT) -> Column:
+    """Whether the newest tick of all is ``wait`` past the end of a tick's minute, as a stream would have it.
 
-def _days_of(rows: DataFrame, time: str) -> list[date]:
-    return [day for (day,) in rows.select(utc_date(time)).distinct().collect()]
+    A bar stored for an open minute would keep the stream from storing the final one.
+    """
+    stored, archived = (table.read(table.days()[-1:]).select("event_time") for table in (ticks, lake))
+    (newest,) = stored.union(archived).agg(F.zeroifnull(F.unix_micros(F.max("event_time")))).first()
+    return F.col("event_time") < interval_start(F.timestamp_micros(F.lit(newest)) - wait, MINUTE)
 
 
 def append_closed(ticks: DataFrame, bars: Table, as_of: datetime, wait: timedelta = WAIT) -> DataFrame:

@@ -1,12 +1,10 @@
 """Precomputing everything that the dashboard shows, so that the web front end only reads files."""
 
 import logging
-import time
 from collections import deque
-from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -128,37 +126,33 @@ def refresh(feed: Feed, path: str, as_of: datetime, lookback_minutes: int = dash
     return Refreshed(written, generation)
 
 
-def keep_refreshing(
-    spark: SparkSession,
-    data_dir: str,
-    path: str,
-    moments: Iterable[datetime],
-    lookback_minutes: int = dashboard.DEFAULT_LOOKBACK,
-    from_scratch: bool = False,
-    kept: int = REFRESHES_KEPT,
-) -> None:
-    """Refresh as of each of ``moments``, building on the refresh before unless the first is ``from_scratch``.
+class Refresher:
+    """Refreshes the panels at ``path`` from a data folder again and again, each time building on the last.
 
-    Of the panels that this call writes, it removes all but those of its last ``kept`` refreshes.
+    Of the panels that it has written itself, it removes all but those of its last ``kept`` refreshes.
     """
-    own: deque[NewFolder] = deque()
-    for as_of in moments:
-        start = dashboard.lookback_start(as_of, lookback_minutes)
-        if from_scratch and not own:
-            feed = Feed.read(spark, data_dir, start)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        path: str,
+        lookback_minutes: int = dashboard.DEFAULT_LOOKBACK,
+        kept: int = REFRESHES_KEPT,
+    ):
+        self._spark, self._data_dir, self._path = spark, data_dir, path
+        self._lookback_minutes, self._kept = lookback_minutes, max(kept, 1)
+        self._written: deque[NewFolder] = deque()
+
+    def refresh(self, as_of: datetime, from_scratch: bool = False) -> None:
+        start = dashboard.lookback_start(as_of, self._lookback_minutes)
+        if from_scratch:
+            feed = Feed.read(self._spark, self._data_dir, start)
         else:
-            feed = Feed.carried_over(spark, data_dir, start, path)
-        own.append(refresh(feed, path, as_of, lookback_minutes).folder)
-        if len(own) > max(kept, 1):
-            own.popleft().remove()
-
-
-def clock(every: timedelta) -> Iterator[datetime]:
-    """The current time, again and again, at least ``every`` apart."""
-    while True:
-        due = time.monotonic() + every.total_seconds()
-        yield datetime.now(UTC)
-        time.sleep(max(due - time.monotonic(), 0))
+            feed = Feed.carried_over(self._spark, self._data_dir, start, self._path)
+        self._written.append(refresh(feed, self._path, as_of, self._lookback_minutes).folder)
+        if len(self._written) > self._kept:
+            self._written.popleft().remove()
 
 
 def read_panels(spark: SparkSession, path: str) -> dict[str, DataFrame]:

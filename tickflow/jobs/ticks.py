@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.times import MICROSECOND, MINUTE, interval_start
-from tickflow.jobs.bars import closed_ticks, repair
+from tickflow.jobs.bars import in_closed_minute, repair, with_archived
 from tickflow.operators.consumers import committed_positions
-from tickflow.operators.copies import KIND, surplus, without_copies
+from tickflow.operators.copies import surplus, without_copies
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.messages import FIRST_POSITION_ID, as_table_rows, clean_ticks
 from tickflow.sources.scratch import cached, materialize
@@ -50,7 +50,7 @@ def backfill_from_quotes(
         is_first_load = not (ticks.exists() or lake.exists())
         ticks.append(lake.missing(ticks.missing(loaded)))
         touched = loaded if is_first_load else _whole_minutes(loaded, ticks, lake)
-        repair(touched if wait is None else closed_ticks(touched, wait, ticks.read()), warehouse.bars)
+        repair(touched if wait is None else touched.where(in_closed_minute(ticks, lake, wait)), warehouse.bars)
     commits = ", ".join(f"({number}, {end})" for number, end in ends.items())
     warehouse.commits.append(
         warehouse.spark.sql(
@@ -73,8 +73,7 @@ def _whole_minutes(loaded: DataFrame, ticks: Table, lake: Table) -> DataFrame:
     start = interval_start("event_time", MINUTE)
     bounds = [start - back * MINUTE + within for back in range(3) for within in (timedelta(0), MINUTE - MICROSECOND)]
     edges = loaded.select(start.alias("event_time")).distinct().select(F.explode(F.array(*bounds)).alias("event_time"))
-    stored, archived = (table.read_around(edges).select(KIND) for table in (ticks, lake))
-    return stored.union(archived.exceptAll(stored))
+    return with_archived(ticks.read_around(edges), lake.read_around(edges))
 
 
 def merge_log(messages: DataFrame, ticks: Table) -> DataFrame:

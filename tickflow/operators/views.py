@@ -8,11 +8,14 @@ to them. The work grows with ticks plus views, and most ticks are merged before
 Views that agree in symbol, time and lookback are one *request*, and are answered only once.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_usable, pct_change
-from tickflow.functions.times import MINUTE, MINUTE_MICROS, interval_no
+from tickflow.functions.times import DAY, MINUTE, MINUTE_MICROS, SECOND, interval_no
+from tickflow.operators.dashboard import BARS_SHOWN, candle_columns, recent_bars
 from tickflow.operators.joins import lookup_join
 from tickflow.operators.series import Running, with_running
 from tickflow.operators.summaries import summarize_parts
@@ -54,6 +57,37 @@ def tiles_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     return _per_view(views, answers).withColumn("pct_change", pct_change("price", "ref_price"))
 
 
+def candles_at_view_time(
+    views: DataFrame, bars: DataFrame, delay: timedelta = 30 * SECOND, count: int = BARS_SHOWN
+) -> DataFrame:
+    """For each view, the candles of its symbol's newest ``count`` bars that had ended ``delay`` before it.
+
+    Bars that end no later than any newer bar become visible in order, and are ranked by a running count.
+    A view learns the rank that it has reached, and is joined only to the two blocks of ranks below that.
+    A bar that is too wide keeps the rank of the one before it, which is near enough to be found.
+    """
+    in_order = {"keys": ["symbol"], "order": ["window_start"], "slice_by": interval_no("window_start", DAY)}
+    marked = with_running(bars, **in_order, first_end=Running(F.min, "window_end", ahead=True))
+    in_turn = (F.col("window_end") == F.col("first_end")).cast("long")
+    ranked = materialize(with_running(materialize(marked), **in_order, rank=Running(F.sum, in_turn)))
+
+    asked = views.where("symbol IS NOT NULL").select("view_id", "symbol", (F.col("viewed_at") - delay).alias("cutoff"))
+    ends = ranked.selectExpr("symbol", "window_end AS cutoff", "rank")
+    timeline = ends.unionByName(asked, allowMissingColumns=True)
+    reaching = with_running(
+        timeline, ["symbol"], ["cutoff", "view_id"], interval_no("cutoff", MINUTE), reached=Running(F.max, "rank")
+    ).where("view_id IS NOT NULL AND reached IS NOT NULL")
+    blocks = f"explode(sequence(greatest(reached - {count - 1:d}, 0) DIV {count:d}, reached DIV {count:d})) AS block"
+    near = lookup_join(
+        materialize(reaching.selectExpr("view_id", "symbol", "cutoff", blocks)),
+        ranked.withColumn("block", F.expr(f"rank DIV {count:d}")),
+        ["symbol", "block"],
+        "view_id",
+    )
+    shown = recent_bars(near.where("window_end <= cutoff"), count, per="view_id")
+    return shown.select("view_id", "bar_no", *candle_columns(per="view_id"), "n_ticks")
+
+
 def ranges_at_view_time(views: DataFrame, ticks: DataFrame) -> DataFrame:
     """For each view, the count, extremes and mean of the usable prices in its lookback.
 

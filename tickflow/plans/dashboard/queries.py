@@ -143,3 +143,13 @@ def ranges_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "dashboard_views")
     return views.ranges_at_view_time(requests, read_table(spark, data_dir, "price_ticks"))
+
+
+def candles_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle panel of every past request: its symbol's newest 30 bars as of that moment.
+
+    A view sees the bars that had ended 30 seconds before it, however old. For a single request, give
+    ``recent_candles`` and ``recent_bar_report`` its symbol.
+    """
+    requests, bars = read_table(spark, data_dir, "dashboard_views"), read_table(spark, data_dir, "minute_bars")
+    return views.candles_at_view_time(requests, bars)

@@ -8,7 +8,7 @@ from tickflow import schemas
 from tickflow.functions.symbols import key_text
 from tickflow.jobs.quarantine import REJECTED_QUOTES, quarantine_quotes
 from tickflow.jobs.ticks import backfill_from_quotes
-from tickflow.operators import quotes
+from tickflow.operators import quotes, tracing
 from tickflow.operators.messages import decode
 from tickflow.sources.warehouse import Warehouse, read_table, stream_table
 from tickflow.streaming.producer import DEFAULT_PARTITIONS, Publisher
@@ -73,3 +73,16 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshots = read_table(spark, data_dir, "quote_snapshots")
     return quotes.poll_health(read_table(spark, data_dir, "producers"), snapshots)
+
+
+def trace_quotes(spark: SparkSession, data_dir: str, *, whole_feed: bool = False) -> DataFrame:
+    """Follow each good quote through log, tick table and lake, and name the step at which it was lost.
+
+    It reads the ``audit_`` tables, which keep one stretch of time at all four steps, or with ``whole_feed``
+    the ordinary ones. ``lost_at`` is 'publish', 'ingest', 'table' or 'lake', and null if the quote arrived.
+    """
+    if whole_feed:
+        tables = ("quote_snapshots", "producers", "tick_messages", "price_ticks", "lake_ticks")
+    else:
+        tables = ("audit_snapshots", "producers", "audit_messages", "audit_ticks", "audit_lake")
+    return tracing.trace_quotes(*[read_table(spark, data_dir, name) for name in tables])

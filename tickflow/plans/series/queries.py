@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import bars, drawdown, indicators, sketches
+from tickflow.functions.times import MICROSECOND
+from tickflow.operators import backtest, bars, drawdown, indicators, sketches
 from tickflow.plans.defaults import RETENTION_START
-from tickflow.sources.warehouse import read_table
+from tickflow.sources.warehouse import read_table, read_ticks_after
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def daily_summary(spark: SparkSession, data_dir: str, *, table_from: datetime =
     """
     is_recent = F.col("event_time") >= table_from
     old = read_table(spark, data_dir, "lake_ticks").where(~is_recent)
-    recent = read_table(spark, data_dir, "price_ticks").where(is_recent)
+    recent = read_ticks_after(spark, data_dir, table_from - MICROSECOND)
     return bars.daily_summary(old.unionByName(recent, allowMissingColumns=True))
 
 
@@ -109,3 +110,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and UTC day. Each percentile is a real price, within 0.2% by rank.
     """
     return sketches.price_quantiles(read_table(spark, data_dir, "lake_ticks"))
+
+
+def backtest_trend_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying on the dashboard's rising signal and selling on the falling one would have earned.
+
+    One row per symbol over its whole bar history, without fees. The signal is worth something where
+    ``strategy_growth`` beats ``hold_growth``.
+    """
+    return backtest.backtest_trend(read_table(spark, data_dir, "minute_bars"))

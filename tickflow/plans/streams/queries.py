@@ -3,14 +3,20 @@
 import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.functions import ColumnOrName
+from tickflow.functions.times import MINUTE, interval_start
+from tickflow.jobs.dashboard import Refresher, read_panels
+from tickflow.jobs.feed import LiveFeed
 from tickflow.jobs.quarantine import REJECTED_MESSAGES
-from tickflow.plans.defaults import DELIVERY_CUTS, MIDNIGHT
+from tickflow.jobs.upkeep import keep_up
+from tickflow.operators.bars import BAR_KEY
+from tickflow.plans.defaults import AS_OF, DELIVERY_CUTS, MIDNIGHT
 from tickflow.sources.message_log import DEFAULT_BATCH_LIMIT
 from tickflow.sources.warehouse import Warehouse, folder_log, read_table, stream_table
 from tickflow.streaming import reports
@@ -20,6 +26,7 @@ from tickflow.streaming.dedupe import HORIZON, store_first_copies
 from tickflow.streaming.ingest import Ingest
 from tickflow.streaming.late import LATE_TICKS, start_bars_with_late_ticks
 from tickflow.streaming.live import LATEST_PRICES, LIVE_CANDLES
+from tickflow.streaming.producer import Publisher
 from tickflow.streaming.replay import deliver, delivery_no
 from tickflow.streaming.runner import run_together
 
@@ -79,6 +86,55 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, *, stop_at: dateti
     )
 
 
+def ingest_with_upkeep(spark: SparkSession, data_dir: str, *, midnight: datetime = MIDNIGHT) -> DataFrame:
+    """The daily routine on one set of tables: ingest, repair the bars and archive, then the same again.
+
+    The first run takes the messages before ``midnight``, and both archive the ticks before it. One row per
+    symbol and minute with what table and lake hold, and with its bar unless the minute is still open.
+    """
+    warehouse = Warehouse.scratch(spark)
+    for _ in deliver(read_table(spark, data_dir, "tick_messages"), [midnight], warehouse.log):
+        Ingest.into(warehouse, warehouse.log.stream()).run(drain=True)
+        keep_up(warehouse.ticks, warehouse.bars, warehouse.lake, archive_before=midnight)
+    counts = _stored_counts(warehouse, "symbol", interval_start("event_time", MINUTE).alias("window_start"))
+    return counts.join(warehouse.bars.read().select(*BAR_KEY, "n_ticks", "avg_price"), BAR_KEY, "left")
+
+
+def stream_quotes_to_dashboard(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Run the whole feed until it is drained: publish, ingest, refresh the dashboard and check freshness.
+
+    One row per symbol with what table and lake hold and what its panels show. ``n_recent`` is the count of
+    the health check, over all symbols.
+    """
+    warehouse = Warehouse.scratch(spark)
+    log, panel_path = warehouse.log.created(), warehouse.path("dashboard")
+    start_publishing = partial(
+        Publisher(log).start,
+        stream_table(spark, data_dir, "quote_snapshots"),
+        partial(read_table, spark, data_dir, "producers"),
+        warehouse.checkpoint("publish"),
+    )
+    refresher = Refresher(spark, warehouse.root, panel_path)
+    n_recent = LiveFeed(start_publishing, Ingest.into(warehouse, log.stream()), refresher).drain(as_of)
+
+    panels = read_panels(spark, panel_path)
+    return (
+        _stored_counts(warehouse, "symbol")
+        .join(panels["tiles"].select("symbol", "price", "event_time", "pct_change"), "symbol")
+        .join(panels["candles"].groupBy("symbol").agg(F.count("*").alias("n_candles")), "symbol", "left")
+        .withColumns({"n_candles": F.zeroifnull("n_candles"), "n_recent": F.lit(n_recent).cast("bigint")})
+    )
+
+
+def _stored_counts(warehouse: Warehouse, *keys: ColumnOrName) -> DataFrame:
+    in_table = warehouse.ticks.read().selectExpr("symbol", "event_time", "true AS in_table")
+    return (
+        in_table.union(warehouse.lake.read().selectExpr("symbol", "event_time", "false"))
+        .groupBy(*keys)
+        .agg(F.expr("count_if(in_table) AS table_rows"), F.expr("count_if(NOT in_table) AS lake_rows"))
+    )
+
+
 def stream_ticks_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every tick of the log to the tick table exactly once.
 

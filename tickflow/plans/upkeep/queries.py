@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import HOUR, utc_date
+from tickflow.functions.times import HOUR, MICROSECOND, utc_date
 from tickflow.jobs.bars import TRACED_BARS, append_closed, rebuild, repair
 from tickflow.jobs.lake import archive, compact
 from tickflow.jobs.quarantine import OFFENDING_BARS, separate_bars
@@ -15,7 +15,7 @@ from tickflow.operators import copies
 from tickflow.operators.bars import BAR_KEY, reconcile, time_bars
 from tickflow.plans.defaults import AS_OF, LAKE_QUERY_AFTER, LAKE_QUERY_SYMBOLS, MIDNIGHT, RETENTION_START
 from tickflow.sources.tables import ParquetTable
-from tickflow.sources.warehouse import Warehouse, read_table
+from tickflow.sources.warehouse import Warehouse, read_after, read_table
 
 
 def _copy_of_bars(spark: SparkSession, data_dir: str) -> ParquetTable:
@@ -76,8 +76,8 @@ def reconcile_bars(spark: SparkSession, data_dir: str, *, since: datetime = RETE
     are no longer complete: 'match', 'differs', 'missing' or 'orphan'.
     """
     in_scope = F.col("window_start") >= since
-    ticks = read_table(spark, data_dir, "price_ticks").where(F.col("event_time") >= since)
-    stored = read_table(spark, data_dir, "minute_bars")
+    ticks = read_after(spark, data_dir, "price_ticks", since - MICROSECOND).where(F.col("event_time") >= since)
+    stored = read_after(spark, data_dir, "minute_bars", since - MICROSECOND)
     return reconcile(stored.where(in_scope), time_bars(ticks).where(in_scope))
 
 

@@ -57,4 +57,8 @@ BY_TABLE = {
     "dashboard_views": DASHBOARD_VIEWS,
     "trading_pairs": TRADING_PAIRS,
     "symbol_labels": SYMBOL_LABELS,
+    "audit_snapshots": QUOTE_SNAPSHOTS,
+    "audit_messages": TICK_MESSAGES,
+    "audit_ticks": PRICE_TICKS,
+    "audit_lake": LAKE_TICKS,
 }

@@ -57,6 +57,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.isFile(path)

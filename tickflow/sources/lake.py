@@ -7,13 +7,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickflow import schemas
 from tickflow.functions.times import utc_date
 from tickflow.operators.hot_keys import find_hot_keys, with_shares
 from tickflow.session import temporary_settings
 from tickflow.sources.folders import Folder, appender
-from tickflow.sources.tables import Layout, Table, no_rows
+from tickflow.sources.tables import Layout, Table, days_named, no_rows
 
 LAKE = Layout(
     schemas.columns(schemas.LAKE_TICKS, schemas.LOG_POSITION),
@@ -23,6 +24,7 @@ LAKE = Layout(
 )
 
 _FOLDERS = ("dt", "symbol")
+_COMMIT_LOG = "_spark_metadata"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_BY_SPARK = r"""["#%'*/:=?\\{\[\]^]"""
 
@@ -51,6 +53,15 @@ def _folder_pattern(name: str) -> str:
     return re.sub("[,}]", r"\\\g<0>", escaped)
 
 
+def _filed(rows: DataFrame, *extra: Column) -> DataFrame:
+    """``rows`` with the columns of the lake's folders and files."""
+    if "dt" not in rows.columns:
+        rows = rows.withColumn("dt", utc_date("event_time"))
+    folder = _folder_name(F.col("symbol"))
+    names = {"exact_symbol": F.nullif(F.col("symbol"), folder), "symbol": folder}
+    return rows.select(*LAKE.conform(rows), *extra).withColumns(names)
+
+
 class Lake(Table):
     """Archived ticks. Every symbol is read back exactly as it was written.
 
@@ -69,6 +80,9 @@ class Lake(Table):
         folders = self._root.names("dt=*") if days is None else [f"dt={day}" for day in days]
         return self._scan(folders).drop("file")
 
+    def days(self) -> list[date]:
+        return days_named(self._root.names("dt=*"))
+
     def read_with_files(self) -> DataFrame:
         """All rows, each with the path of its data file in ``file``."""
         return self._scan(self._root.names("dt=*"))
@@ -90,13 +104,7 @@ class Lake(Table):
         An oversized folder is shared among tasks by a hash of all given columns, so pass an id
         column along if whole rows repeat in great numbers.
         """
-        row_hash = F.xxhash64(*rows.columns).alias("row_hash")
-        if "dt" not in rows.columns:
-            rows = rows.withColumn("dt", utc_date("event_time"))
-        folder = _folder_name(F.col("symbol"))
-        filed = rows.select(*self.layout.conform(rows), row_hash).withColumns(
-            {"exact_symbol": F.nullif(F.col("symbol"), folder), "symbol": folder}
-        )
+        filed = _filed(rows, F.xxhash64(*rows.columns).alias("row_hash"))
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         arranged = (
             with_shares(filed, _FOLDERS, find_hot_keys(filed, _FOLDERS, self._rows_per_file))
@@ -108,13 +116,10 @@ class Lake(Table):
         writer.partitionBy(*_FOLDERS).parquet(self._root.path)
 
     def _scan(self, patterns: list[str], folder_filter: Column | None = None) -> DataFrame:
-        paths = [(self._root / pattern).path for pattern in patterns if self._root.matches(pattern)]
-        if not paths:
+        patterns = [pattern for pattern in patterns if self._root.matches(pattern)]
+        if not patterns:
             return no_rows(self.spark, schemas.columns(LAKE.schema, file=schemas.STRING))
-        reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self._root.path)
-        cores = self.spark.sparkContext.defaultParallelism
-        with temporary_settings(self.spark, {_LISTING_TASKS: str(max(cores, 8))}):
-            files = reader.parquet(*paths)
+        files = self._open(patterns)
         if folder_filter is not None:
             files = files.where(folder_filter)
         return files.select(
@@ -123,3 +128,48 @@ class Lake(Table):
             *[name for name in LAKE.schema.names if name != "symbol"],
             F.col("_metadata.file_path").alias("file"),
         )
+
+    def _open(self, patterns: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self._root.path)
+        cores = self.spark.sparkContext.defaultParallelism
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(max(cores, 8))}):
+            return reader.parquet(*[(self._root / pattern).path for pattern in patterns])
+
+
+class StreamedLake(Lake):
+    """A lake that suits an object store. Only the ingest job adds to it, through Spark's own file sink.
+
+    That sink writes each file under its final name and commits a batch by listing its files. Nothing is
+    renamed or copied, and readers see a batch whole or not at all.
+    """
+
+    def writer(self, ticks: DataFrame) -> DataStreamWriter:
+        """A writer for a stream of ticks. A busy symbol is shared among tasks by its offsets."""
+        if self.exists() and not (self._root / _COMMIT_LOG).exists():
+            raise ValueError(f"{self.name} has files without commit records, which readers would no longer see")
+        share = F.floor(F.col("log_offset") / self._rows_per_file)
+        arranged = _filed(ticks).repartition(*_FOLDERS, "log_partition", share).select(_FILE_SCHEMA.names)
+        return arranged.writeStream.format("parquet").partitionBy(*_FOLDERS).option("path", self._root.path)
+
+    def append(self, rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            raise ValueError(f"only ingest can add to {self.name}; let it catch up first")
+
+    def uncommitted_files(self) -> DataFrame:
+        """The ``file`` paths that interrupted batches left behind. Ask while ingest is stopped."""
+        if not self.exists():
+            return no_rows(self.spark, schemas.columns(file=schemas.STRING))
+        present, committed = (
+            self.spark.read.format("binaryFile").option("basePath", self._root.path).load(folder.path)
+            for folder in (self._root / "dt=*", self._root)
+        )
+        return present.selectExpr("path AS file").subtract(committed.select("path"))
+
+    def _open(self, patterns: list[str]) -> DataFrame:
+        days = days_named(pattern.partition("/")[0] for pattern in patterns)
+        return self.spark.read.schema(_FILE_SCHEMA).parquet(self._root.path).where(F.col("dt").isin(days))
+
+
+def open_lake(spark: SparkSession, path: str, streamed: bool = False) -> Lake:
+    """The lake at ``path``, of the kind that is there already or else ``streamed`` as asked."""
+    return (StreamedLake if streamed or (Folder(spark, path) / _COMMIT_LOG).exists() else Lake)(spark, path)

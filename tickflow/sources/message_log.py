@@ -45,6 +45,11 @@ class FolderLog:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
+    def created(self) -> "FolderLog":
+        """This log, with its folder in place so that it can be streamed before the first message."""
+        Folder(self.spark, self.path).create()
+        return self
+
     def read(self, schema: StructType = schemas.TICK_MESSAGES) -> DataFrame:
         """The messages so far. A wider ``schema`` also gives what their writer stored beside them."""
         if not self.exists():

@@ -1,7 +1,8 @@
 """Tables with a key and required columns, and their Parquet form."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Hashable
+from collections.abc import Callable, Collection, Hashable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -72,6 +73,11 @@ def among(days: Collection[date]) -> DayFilter:
     return {f"dt={day}" for day in days}.__contains__
 
 
+def days_named(folder_names: Iterable[str]) -> list[date]:
+    """The different days among folder names such as "dt=2025-03-13", in order."""
+    return sorted({date.fromisoformat(name[3:]) for name in folder_names if re.fullmatch(r"dt=[\d-]{10}", name)})
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -112,6 +118,10 @@ class Table(ABC):
                 self.append(rows)
         return count
 
+    def days(self) -> list[date]:
+        """The UTC days that have rows, in order."""
+        return sorted(day for (day,) in self.read().select(utc_date(self.layout.time)).distinct().collect())
+
     def read_after(self, instant: datetime) -> DataFrame:
         """The rows whose time is strictly after ``instant``."""
         return self.read().where(F.col(self.layout.time) > instant)
@@ -160,6 +170,11 @@ class ParquetTable(Table):
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         return self._read(None if days is None else among(days))
 
+    def days(self) -> list[date]:
+        generation = self._generations.current()
+        stored = [day.name for day in self._day_folders(generation, lambda _: True)]
+        return days_named(stored + (generation / "changes").names("revision=*/dt=*"))
+
     def read_after(self, instant: datetime) -> DataFrame:
         first_day = f"dt={instant.astimezone(UTC).date()}"
         return self._read(lambda name: name >= first_day).where(F.col(self.layout.time) > instant)

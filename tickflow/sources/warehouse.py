@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.sources.folders import Folder, Generations
-from tickflow.sources.lake import Lake
+from tickflow.sources.lake import Lake, open_lake
 from tickflow.sources.message_log import FolderLog, stream_parquet
 from tickflow.sources.scratch import scratch_path
 from tickflow.sources.tables import BARS, COMMITS, TICKS, Layout, ParquetTable, Table, no_rows
@@ -70,7 +70,7 @@ class Warehouse:
 
     @property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.path("lake_ticks"))
+        return open_lake(self.spark, self.path("lake_ticks"))
 
 
 @contextmanager

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.times import MINUTE, SECOND
 from tickflow.operators.messages import as_table_rows, clean_ticks, rejected
+from tickflow.sources.lake import StreamedLake
 from tickflow.sources.tables import Table
 from tickflow.sources.warehouse import Warehouse
-from tickflow.streaming.runner import run_together, start
+from tickflow.streaming.runner import run_together, start, start_writer
 from tickflow.streaming.sinks import AppendOnce
 from tickflow.streaming.windows import WAIT, closed_bars
 
@@ -49,9 +50,10 @@ class Ingest:
 
     def run(self, drain: bool = False) -> None:
         """Run until an output fails or, with ``drain``, until all waiting messages are stored."""
-        run_together(self._start(drain))
+        run_together(self.start(drain))
 
-    def _start(self, drain: bool) -> Iterator[StreamingQuery]:
+    def start(self, drain: bool = False) -> Iterator[StreamingQuery]:
+        """Start one query after another, for ``run_together``."""
         ticks = clean_ticks(self.messages)
         rows = as_table_rows(ticks)
         outputs = {
@@ -61,6 +63,8 @@ class Ingest:
             "quarantine": (self.quarantine, rejected(self.messages), self.lake_interval),
         }
         for name, (table, stream, interval) in outputs.items():
-            if table is not None:
-                sink = AppendOnce(table, merge_partitions=table is self.bars)
-                yield start(stream, sink, f"{self.checkpoint_root}/{name}", None if drain else interval)
+            checkpoint, every = f"{self.checkpoint_root}/{name}", None if drain else interval
+            if isinstance(table, StreamedLake):
+                yield start_writer(table.writer(stream), checkpoint, every)
+            elif table is not None:
+                yield start(stream, AppendOnce(table, merge_partitions=table is self.bars), checkpoint, every)

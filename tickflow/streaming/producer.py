@@ -75,7 +75,11 @@ class Publisher:
         return [last + 1 for last in (self._end or self._stored_end()).offsets]
 
     def start(
-        self, snapshots: DataFrame, read_producers: Callable[[], DataFrame], checkpoint: str, every: timedelta | None = None
+        self,
+        snapshots: DataFrame,
+        read_producers: Callable[[], DataFrame],
+        checkpoint: str,
+        every: timedelta | None = None,
     ) -> StreamingQuery:
         """Publish a stream of snapshots. The producers are read for each batch, so new ones count at once."""
         return start(snapshots, lambda batch, _: self.publish(batch, read_producers()), checkpoint, every)

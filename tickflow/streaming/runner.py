@@ -1,11 +1,12 @@
 """Starting streams, and running several as one job."""
 
 import logging
-from collections.abc import Callable, Iterable
+import time
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.functions.times import duration_text
 from tickflow.session import temporary_settings
@@ -42,19 +43,40 @@ def start(
         with scratch_block(batch.sparkSession):
             sink(batch, batch_id)
 
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
     spark = rows.sparkSession
     settings = {name: spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
     with temporary_settings(spark, settings):
-        return writer.foreachBatch(write).trigger(**trigger).start()
+        return start_writer(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, every)
+
+
+def start_writer(writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+    """``start`` for a writer that already has its sink."""
+    trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+class Periodic:
+    """An action that is due at once, and then ``every`` so often."""
+
+    def __init__(self, every: timedelta, action: Callable[[], object]):
+        self._every, self._action, self._due = every, action, time.monotonic()
+
+    def run_if_due(self) -> None:
+        if time.monotonic() >= self._due:
+            self._due = time.monotonic() + self._every.total_seconds()
+            self._action()
+
+    def run_forever(self) -> None:
+        while True:
+            time.sleep(max(self._due - time.monotonic(), 0))
+            self.run_if_due()
 
 
-def run_together(queries: Iterable[StreamingQuery]) -> None:
+def run_together(queries: Iterable[StreamingQuery], chores: Sequence[Periodic] = ()) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error.
 
-    Given a generator, this also stops the earlier queries when a later one fails to start. Rows that
-    a query ignores because they came after their window had closed are reported as a warning.
+    Given a generator, this also stops the earlier queries when a later one fails to start. While waiting
+    it does the ``chores``, and warns of rows that a query ignores because their window had closed.
     """
     running, reported = [], {}
     try:
@@ -64,6 +86,8 @@ def run_together(queries: Iterable[StreamingQuery]) -> None:
                 if query.awaitTermination(_POLL_SECONDS):
                     running.remove(query)
                 reported[query.id] = _report_dropped_rows(query, after_batch=reported.get(query.id, -1))
+            for chore in chores:
+                chore.run_if_due()
     finally:
         for query in running:
             query.stop()
