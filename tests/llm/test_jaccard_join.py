@@ -73,7 +73,8 @@ def test_the_tree_keeps_all_similar_sets_and_prunes_nearly_all_others():
     tree, n_candidates = CountTree(Similarity(3, 0.9).sets(pa.array(texts))), 0
     for query, own in enumerate(exact):
         candidates = set(tree.candidates(query, Fraction(9, 10), np.ones(len(texts), bool)))
-        assert candidates >= {i for i, other in enumerate(exact) if 19 * len(own & other) >= 9 * (len(own) + len(other))}
+        similar = {i for i, other in enumerate(exact) if 19 * len(own & other) >= 9 * (len(own) + len(other))}
+        assert candidates >= similar
         n_candidates += len(candidates)
     assert n_candidates < 3 * len(texts)
 

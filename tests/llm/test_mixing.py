@@ -60,7 +60,8 @@ def test_slots_hold_equally_many_words_and_every_stretch_of_them_has_the_target_
 
 
 def test_mixed_documents_are_whole_rows_repeated_by_epoch(spark):
-    rows = [*[(number, "four words in each", "large") for number in range(90)], *[(90, "a repeated row here", "small")] * 2]
+    rows = [(number, "four words in each", "large") for number in range(90)]
+    rows += [(90, "a repeated row here", "small")] * 2
     docs = documents(spark, [*rows, (91, None, "large")])
     mixed = mix_documents(docs, {"large": 1, "small": 1})
 

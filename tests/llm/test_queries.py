@@ -92,7 +92,12 @@ def test_the_token_queries_agree_with_their_libraries(spark, small, texts, byte_
 )
 def test_query_runs_no_python_and_no_cross_join(spark, small, monkeypatch, query):
     write, steps = DataFrameWriter.parquet, []
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (steps.append(writer._df), write(writer, path)))
+
+    def recorded_write(writer: DataFrameWriter, path: str) -> None:
+        steps.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
     steps.append(query(spark, small))
     plans = " ".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
     assert not re.findall("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)

@@ -36,7 +36,7 @@ def cleaned(spark, rows: list[tuple], **options) -> list[tuple]:
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.text("ab\0", min_size=1, max_size=30), st.integers(1, 4), st.text("ab", max_size=9), st.sampled_from([3, 300]))
+@given(st.text("ab\0", min_size=1, max_size=30), st.integers(1, 4), st.text("ab", max_size=9), st.integers(1, 300))
 def test_suffixes_and_common_prefixes_are_right_when_everything_spills(tmp_path_factory, unit, times, tail, cap):
     text = (unit * times + tail).encode()
     space = SpillSpace(str(tmp_path_factory.getbasetemp()), memory_bytes=0, chunk=7)

@@ -46,8 +46,8 @@ def test_ids_and_spans_are_those_of_whole_texts_with_a_cold_and_a_warm_cache(tok
 def test_token_files_hold_all_ids_in_order_with_masks(spark, tmp_path, byte_tokenizer, library):
     rows = [*[(number, prose(number, number)) for number in range(60, 0, -1)], *odd_rows()]
     expected = [(doc_id, [*library.encode(text or "").ids, 2]) for doc_id, text in rows]
-    path = tmp_path / "token files"
-    files = TokenFiles.write(documents(spark, rows), byte_tokenizer, 2, str(path), sequence_length=50, batch_sequences=3)
+    docs, path = documents(spark, rows), tmp_path / "token files"
+    files = TokenFiles.write(docs, byte_tokenizer, 2, str(path), sequence_length=50, batch_sequences=3)
     # What a lost executor may leave behind.
     (path / "tokens" / "000000000-stray.arrows").write_bytes(b"cut off")
 

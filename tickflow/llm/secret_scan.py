@@ -185,17 +185,15 @@ def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
     """
     regex = F.lit(pattern.regex)
 
+    def span(value: Column, end: Column) -> Column:
+        start = end - F.length(value)
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
+
     def located(values: Column) -> Column:
         matches = F.regexp_extract_all(text, regex, 0) if pattern.group else values
         strides = F.zip_with(F.split(text, pattern.regex), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
-            values,
-            running_totals(strides),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value")
-            ),
-        )
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= pattern.min_length)
+        spans = F.zip_with(values, running_totals(strides), span)
+        long_enough = F.filter(spans, lambda found: found["end"] - found["start"] >= pattern.min_length)
         return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, regex, pattern.group), located)
