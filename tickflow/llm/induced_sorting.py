@@ -7,7 +7,8 @@ Given the valleys in order, one sweep of a queue puts the large suffixes in orde
 small. The valleys are put in order by naming the stretches between them, and recursing on the names.
 
 Common-prefix lengths (lcp) count bytes of the text at every level of the recursion, up to a cap. A tuple
-inherits its lcp from the tuple that induced it; only the first of each priority is compared directly.
+inherits its lcp from the tuple that induced it; only the first of each priority, and those inside runs of
+one symbol, are compared directly.
 """
 
 from collections.abc import Iterable, Iterator
@@ -35,7 +36,8 @@ def sorted_suffixes(text: np.ndarray, cap: int, space: SpillSpace) -> Iterator[t
 class _Level:
     """One string of the recursion. Its positions count from 1, and ``origins`` maps them into the text.
 
-    ``keys`` holds twice each symbol, plus 1 at a small suffix, which is the order of the buckets.
+    ``keys`` holds twice each symbol, plus 1 at a small suffix, which is the order of the buckets. ``repeats``
+    counts the equal symbols directly before each position.
     """
 
     def __init__(self, symbols: np.ndarray, n_symbols: int, origins: np.ndarray, windows: np.ndarray, space: SpillSpace):
@@ -49,6 +51,12 @@ class _Level:
             rises = doubled[firsts] < np.append(doubled[firsts[1:]], self.keys[part.stop + 1])
             self.keys[1:][part] = doubled + np.repeat(rises, np.diff(firsts, append=len(doubled)))
 
+        self.repeats = self._zeros(self.length + 1)
+        for part in space.chunks(1, self.length + 1):
+            positions, before = np.arange(part.start, part.stop), slice(part.start - 1, part.stop - 1)
+            run_start = np.where(self.keys[part] == self.keys[before], before.start - self.repeats[before.start], positions)
+            self.repeats[part] = positions - np.maximum.accumulate(run_start)
+
     def sort(self) -> SuffixQueue:
         """A drained queue of all suffixes, from the largest to the smallest."""
         parts = self.space.chunks(0, self.length)
@@ -116,11 +124,16 @@ class _Level:
 
     def _sweep(self, queue: SuffixQueue, mirrored: bool, with_lcps: bool) -> None:
         """Pop all tuples, and for each push the suffix before it if that has an even priority."""
+
+        def priority_of(positions: np.ndarray) -> np.ndarray:
+            return self.n_keys - 1 - self.keys[positions] if mirrored else self.keys[positions]
+
         last_inducer, minima = self._zeros(self.n_keys * with_lcps), _RangeMinima(queue.lcps)
         for batch in queue.drain():
-            before = queue.suffixes[batch].astype(np.intp) - 1
-            priorities = self.n_keys - 1 - self.keys[before] if mirrored else self.keys[before]
-            inducers = np.flatnonzero(((priorities & 1) == 0) & (before > 0))
+            popped = queue.suffixes[batch].astype(np.intp)
+            before = popped - 1
+            own, priorities = priority_of(popped), priority_of(before)
+            inducers = np.flatnonzero(((priorities & 1) == 0) & (priorities != own) & (before > 0))
             inducers = inducers[_stable_order(priorities[inducers])]
             priorities, before, lcps = priorities[inducers], before[inducers], None
             if with_lcps:
@@ -132,6 +145,18 @@ class _Level:
                 stride = self.origins[before + 1] - self.origins[before]
                 lcps = np.minimum(stride + minima.of(batch, starts, ends), self.cap)
             queue.push(priorities, before, lcps)
+            if not queue.has_all(own[-1]):
+                self._push_runs(queue, own[-1])
+
+    def _push_runs(self, queue: SuffixQueue, priority: int) -> None:
+        """Complete the priority at the queue's head, which only its own tuples can still add to.
+
+        Each of them ends a run of one symbol. Inducing along the runs would take a batch for every step.
+        """
+        run_ends = queue.pushed(priority).astype(np.intp)
+        steps = ranges(1, self.repeats[run_ends])
+        suffixes = np.repeat(run_ends, self.repeats[run_ends]) - steps
+        queue.push(np.full(len(steps), priority), suffixes[_stable_order(steps)], queue.unknown)
 
     def _compare_firsts(self, queue: SuffixQueue, batch: slice) -> None:
         """Fill in the unknown lcps of a batch from the text."""

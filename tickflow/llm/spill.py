@@ -77,7 +77,7 @@ class SuffixQueue:
         self.lcps = space.zeros(len(self.suffixes) + 1, lcp_type)
         self.unknown = np.iinfo(lcp_type).max
 
-    def push(self, priorities: np.ndarray, suffixes: np.ndarray, lcps: np.ndarray | None) -> None:
+    def push(self, priorities: np.ndarray, suffixes: np.ndarray, lcps: np.ndarray | int | None) -> None:
         """Add tuples, among which those of one priority are adjacent."""
         if not len(priorities):
             return
@@ -91,6 +91,13 @@ class SuffixQueue:
             self.lcps[slots] = lcps
             self.lcps[tails[tails == self._starts[distinct]]] = self.unknown
 
+    def has_all(self, priority: int) -> bool:
+        return self._tails[priority] == self._starts[priority + 1]
+
+    def pushed(self, priority: int) -> np.ndarray:
+        """The suffixes of one priority so far, popped or not."""
+        return self.suffixes[self._starts[priority] : self._tails[priority]]
+
     def drain(self) -> Iterator[slice]:
         """Pop batches, given as their place in ``suffixes`` and ``lcps``. Pushes may come in between."""
         while self._head < len(self.suffixes):
