@@ -5,8 +5,8 @@ a window meet and the shards' suffix arrays together decide exactly what one arr
 
 1. Texts are cut into segments whose windows share an anchor (see ``anchors``). Only the anchors are
    shuffled at first. A segment whose anchor occurs nowhere else can match nothing, and stays at home.
-2. The other segments are cut out. Of identical ones only the earliest travels, so copies make no hot key.
-   An anchor that still has too many segments has them cut again by longer anchors.
+2. The other passages are cut out, and then into segments. Of identical ones only the earliest travels, so
+   copies make no hot key. An anchor that still has too many segments has them cut again by longer anchors.
 3. Each task sorts the suffixes of those of its segments that still share an anchor (see
    ``induced_sorting``). Neighbours with a common prefix of a whole window are equal windows, of which the
    earliest is a first occurrence.
@@ -21,7 +21,7 @@ from urllib.parse import unquote, urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.anchors import cut_segments
@@ -38,6 +38,7 @@ from tickflow.sources.scratch import shared_folder
 _LAST_ID = 2**63 - 1
 _TEXT_KEY = ["rank", "version"]
 _PLACE = np.dtype([("rank", np.int64), ("version", np.int64), ("start", np.int64)])
+_PLACE_COLUMNS = "rank long, version long, start long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -64,7 +65,7 @@ def remove_repeats(
     )
     anchor_bytes = max(min_bytes // 24 * 8, 8)
     unmatched = written_step(_per_text(_lone_windows(texts, min_bytes, anchor_bytes)))
-    contested = texts.drop("doc_id").join(unmatched, _TEXT_KEY, "left").withColumn("start", F.lit(0))
+    contested = written_step(_distinct_passages(texts.join(unmatched, _TEXT_KEY, "left"), min_bytes))
     segments = _balanced_segments(contested, min_bytes, anchor_bytes, max(shard_bytes // (4 * min_bytes), 1))
 
     n_shards = math.ceil((segments.agg(F.sum("n_bytes")).first()[0] or 1) / shard_bytes)
@@ -73,7 +74,7 @@ def remove_repeats(
         segments.repartition(max(n_shards, docs.sparkSession.sparkContext.defaultParallelism), "anchor")
         .selectExpr(*_TEXT_KEY, "start", "text", "NOT recurs AND count(*) OVER (PARTITION BY anchor) = 1 AS alone")
         .sortWithinPartitions(*_TEXT_KEY, "start")
-        .mapInArrow(sort_shard, "rank long, version long, start long, end long")
+        .mapInArrow(sort_shard, f"{_PLACE_COLUMNS}, end long")
     )
     firsts = written_step(_per_text(firsts)).withColumnRenamed("fresh", "firsts")
     fresh = F.concat(*[F.coalesce(name, F.array()) for name in ("fresh", "firsts")])
@@ -103,7 +104,7 @@ def _lone_windows(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame
 
     return (
         texts.drop("doc_id")
-        .mapInArrow(anchors, "rank long, version long, start long, n_windows long, anchor long, times long")
+        .mapInArrow(anchors, f"{_PLACE_COLUMNS}, n_windows long, anchor long, times long")
         .groupBy("anchor")
         .agg(F.sum("times").alias("times"), *[F.max(name).alias(name) for name in (*_TEXT_KEY, "start", "n_windows")])
         .where("times = 1")
@@ -126,30 +127,44 @@ def _balanced_segments(passages: DataFrame, window: int, anchor_bytes: int, max_
     return settled.unionByName(_balanced_segments(crowded, window, longer, max_per_anchor))
 
 
-def _distinct_segments(passages: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Each different segment among the windows of ``passages`` that are not ``fresh``, at its earliest place."""
+def _distinct_passages(texts: DataFrame, window: int) -> DataFrame:
+    """Each different stretch of windows that are not ``fresh``, at its earliest place."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            whole = Ragged.of_bytes(batch["text"])
+            rows, starts, ends = _other_windows(whole, batch["fresh"], window)
+            passages = whole.cut(starts, ends - starts + window - 1).to_binary()
+            yield pa.record_batch(_text_keys(batch, rows) | {"start": starts - whole.offsets[rows], "text": passages})
+
+    found = texts.select(*_TEXT_KEY, "text", "fresh").mapInArrow(cut_out, f"{_PLACE_COLUMNS}, text binary")
+    return _earliest(found, F.xxhash64("text").alias("digest"), "text").drop("digest")
+
+
+def _distinct_segments(passages: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """Each different segment of ``passages``, at its earliest place."""
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = Ragged.of_bytes(batch["text"])
-            rows, starts, ends = _other_windows(texts, batch["fresh"], window)
-            cut = cut_segments(texts.cut(starts, ends - starts + window - 1), window, anchor_bytes)
-            rows, starts = rows[cut.row], starts[cut.row] + cut.start
+            cut = cut_segments(texts, window, anchor_bytes)
             found = {
-                "start": batch["start"].to_numpy()[rows] + starts - texts.offsets[rows],
+                "start": batch["start"].to_numpy()[cut.row] + cut.start,
                 "anchor": cut.anchor,
                 "recurs": cut.recurs,
-                "text": texts.cut(starts, cut.n_windows + window - 1).to_binary(),
+                "text": texts.cut(texts.offsets[cut.row] + cut.start, cut.n_windows + window - 1).to_binary(),
             }
-            yield pa.record_batch(_text_keys(batch, rows) | found)
+            yield pa.record_batch(_text_keys(batch, cut.row) | found)
 
-    return (
-        passages.select(*_TEXT_KEY, "start", "text", "fresh")
-        .mapInArrow(cut_out, "rank long, version long, start long, anchor long, recurs boolean, text binary")
-        .groupBy("anchor", "recurs", "text")
-        .agg(F.min(F.struct(*_TEXT_KEY, "start")).alias("earliest"))
-        .select("earliest.*", "anchor", "recurs", "text", F.length("text").alias("n_bytes"))
+    found = passages.select(*_PLACE.names, "text").mapInArrow(
+        cut_up, f"{_PLACE_COLUMNS}, anchor long, recurs boolean, text binary"
     )
+    return _earliest(found, "anchor", "recurs", "text").withColumn("n_bytes", F.length("text"))
+
+
+def _earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    grouped = rows.groupBy(*keys).agg(F.min(F.struct(*_PLACE.names)).alias("earliest"))
+    return grouped.select("*", "earliest.*").drop("earliest")
 
 
 def _first_windows(batches: Iterator[pa.RecordBatch], window: int, space: SpillSpace) -> Iterator[pa.RecordBatch]:
