@@ -34,6 +34,9 @@ from tickflow.operators.hot_keys import find_hot_keys, with_shares
 from tickflow.sources.folders import Folder
 from tickflow.sources.scratch import shared_folder
 
+# An anchor is hot if its segments would fill more than about this much of a shard.
+_MAX_ANCHOR_SHARE = 0.01
+
 # A text is named by its id, with this number for null, and a hash of its content.
 _LAST_ID = 2**63 - 1
 _TEXT_KEY = ["rank", "version"]
@@ -66,7 +69,8 @@ def remove_repeats(
     anchor_bytes = max(min_bytes // 24 * 8, 8)
     unmatched = written_step(_per_text(_lone_windows(texts, min_bytes, anchor_bytes)))
     contested = written_step(_distinct_passages(texts.join(unmatched, _TEXT_KEY, "left"), min_bytes))
-    segments = _balanced_segments(contested, min_bytes, anchor_bytes, max(shard_bytes // (4 * min_bytes), 1))
+    max_per_anchor = max(int(_MAX_ANCHOR_SHARE * shard_bytes / min_bytes), 1)
+    segments = _balanced_segments(contested, min_bytes, anchor_bytes, max_per_anchor)
 
     n_shards = math.ceil((segments.agg(F.sum("n_bytes")).first()[0] or 1) / shard_bytes)
     sort_shard = partial(_first_windows, window=min_bytes, space=space or _shared_space(docs.sparkSession))
