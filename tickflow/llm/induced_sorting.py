@@ -26,51 +26,48 @@ Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
 def sorted_suffixes(text: np.ndarray, cap: int, space: SpillSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of the positions of ``text`` by suffix, each with its lcp, up to ``cap``, to the one before."""
     if len(text):
-        index_type = np.int32 if len(text) < 1 << 30 else np.int64
-        origins = space.concatenate((np.arange(p.start, p.stop) for p in space.chunks(-1, len(text))), index_type)
         windows = sliding_window_view(space.concatenate([text, np.zeros(cap, np.uint8)], np.uint8), cap)
-        for suffixes, lcps in _Level(text, 256, origins, windows, space).sort().backwards():
+        for suffixes, lcps in _Level(text, 256, None, windows, space).sort().backwards():
             yield suffixes - 1, lcps
 
 
 class _Level:
-    """One string of the recursion. Its positions count from 1, and ``origins`` maps them into the text.
+    """One string of the recursion. Its positions count from 1, and below the top ``origins`` maps them into the text.
 
-    ``keys`` holds twice each symbol, plus 1 at a small suffix, which is the order of the buckets. ``repeats``
-    counts the equal symbols directly before each position.
+    ``keys`` holds twice each symbol, plus 1 at a small suffix, which is the order of the buckets.
     """
 
-    def __init__(self, symbols: np.ndarray, n_symbols: int, origins: np.ndarray, windows: np.ndarray, space: SpillSpace):
+    def __init__(
+        self, symbols: np.ndarray, n_symbols: int, origins: np.ndarray | None, windows: np.ndarray, space: SpillSpace
+    ):
         self.origins, self.windows, self.space = origins, windows, space
         self.length, self.n_keys, self.cap = len(symbols), 2 * n_symbols, windows.shape[1]
-        self.keys = self._zeros(self.length + 2)
+        self.index_type = np.int32 if len(windows) < 1 << 30 else np.int64
+        self.keys = space.zeros(self.length + 2, np.int16 if self.n_keys < 1 << 15 else self.index_type)
         self.keys[[0, -1]] = -1
         for part in reversed(space.chunks(0, self.length)):
-            doubled = 2 * symbols[part].astype(origins.dtype)
+            doubled = 2 * symbols[part].astype(self.keys.dtype)
             firsts = np.flatnonzero(run_starts(doubled))
             rises = doubled[firsts] < np.append(doubled[firsts[1:]], self.keys[part.stop + 1])
             self.keys[1:][part] = doubled + np.repeat(rises, np.diff(firsts, append=len(doubled)))
 
-        self.repeats = self._zeros(self.length + 1)
-        for part in space.chunks(1, self.length + 1):
-            positions, before = np.arange(part.start, part.stop), slice(part.start - 1, part.stop - 1)
-            run_start = np.where(self.keys[part] == self.keys[before], before.start - self.repeats[before.start], positions)
-            self.repeats[part] = positions - np.maximum.accumulate(run_start)
-
     def sort(self) -> SuffixQueue:
         """A drained queue of all suffixes, from the largest to the smallest."""
         parts = self.space.chunks(0, self.length)
         found = (part.start + 1 + np.flatnonzero(self.keys[1:][part] & ~self.keys[part] & 1) for part in parts)
-        valleys = self.space.concatenate(chain(found, [[self.length + 1]]), self.keys.dtype)
+        valleys = self.space.concatenate(chain(found, [[self.length + 1]]), self.index_type)
         capacities = self._capacities(valleys[:-1])
         return self._induce(self._sorted_valleys(valleys, capacities), capacities, with_lcps=True)
 
     def _zeros(self, length: int) -> np.ndarray:
-        return self.space.zeros(length, self.origins.dtype)
+        return self.space.zeros(length, self.index_type)
+
+    def _in_text(self, positions: np.ndarray) -> np.ndarray:
+        return positions - 1 if self.origins is None else self.origins[positions - 1]
 
     def _capacities(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tuples per priority in the upward sweep, which skips other small suffixes, and the downward one."""
-        upward, everything, one = self._zeros(self.n_keys), self._zeros(self.n_keys), self.keys.dtype.type(1)
+        upward, everything, one = self._zeros(self.n_keys), self._zeros(self.n_keys), self.index_type(1)
         for part in self.space.chunks(1, self.length + 1):
             np.add.at(everything, self.keys[part], one)
         upward[::2] = everything[::2]
@@ -85,7 +82,7 @@ class _Level:
             return []
         unsorted = ((valleys[part][_stable_order(self.keys[valleys[part]])], None) for part in parts)
         names, n_names = self._names(valleys, self._induce(unsorted, capacities, with_lcps=False))
-        origins = self.space.concatenate(chain([[-1]], (self.origins[valleys[p]] for p in parts)), self.keys.dtype)
+        origins = self.space.concatenate((self._in_text(valleys[part]) for part in parts), self.index_type)
         reduced = _Level(names, n_names, origins, self.windows, self.space).sort()
         return ((valleys[suffixes - 1], lcps) for suffixes, lcps in reduced.backwards())
 
@@ -142,7 +139,7 @@ class _Level:
                 starts = np.concatenate([ends[:1], ends[:-1]])
                 starts[firsts] = last_inducer[priorities[firsts]]
                 last_inducer[priorities[firsts - 1]] = ends[firsts - 1]
-                stride = self.origins[before + 1] - self.origins[before]
+                stride = self._in_text(before + 1) - self._in_text(before)
                 lcps = np.minimum(stride + minima.of(batch, starts, ends), self.cap)
             queue.push(priorities, before, lcps)
             if not queue.has_all(own[-1]):
@@ -153,16 +150,20 @@ class _Level:
 
         Each of them ends a run of one symbol. Inducing along the runs would take a batch for every step.
         """
-        run_ends = queue.pushed(priority).astype(np.intp)
-        steps = ranges(1, self.repeats[run_ends])
-        suffixes = np.repeat(run_ends, self.repeats[run_ends]) - steps
-        queue.push(np.full(len(steps), priority), suffixes[_stable_order(steps)], queue.unknown)
+        fronts, reach = queue.pushed(priority).astype(np.intp), 8
+        key = self.keys[fronts[0]]
+        while len(fronts):
+            reach = max(min(4 * reach, self.space.chunk // len(fronts)), 1)
+            suffixes = fronts - np.arange(1, reach + 1)[:, None]
+            in_run = np.logical_and.accumulate(self.keys.take(suffixes, mode="clip") == key)
+            queue.push(np.full(in_run.sum(), priority), suffixes[in_run], queue.unknown)
+            fronts = suffixes[-1, in_run[-1]]
 
     def _compare_firsts(self, queue: SuffixQueue, batch: slice) -> None:
         """Fill in the unknown lcps of a batch from the text."""
         slots = batch.start + np.flatnonzero(queue.lcps[batch] == queue.unknown)
         if len(slots):
-            own, other = self.origins[queue.suffixes[slots]], self.origins[queue.suffixes[slots - 1]]
+            own, other = self._in_text(queue.suffixes[slots]), self._in_text(queue.suffixes[slots - 1])
             differs = np.ones((len(slots), self.cap + 1), bool)
             np.not_equal(self.windows[own], self.windows[other], out=differs[:, :-1])
             bytes_left = len(self.windows) - 1 - np.maximum(own, other)

@@ -46,7 +46,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 16 << 20, space: SpillSpace | None = None
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 8 << 20, space: SpillSpace | None = None
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_bytes`` of UTF-8, the maximal ``removed`` spans and the ``kept`` bytes.
 
@@ -83,7 +83,8 @@ def remove_repeats(
     firsts = written_step(_per_text(firsts)).withColumnRenamed("fresh", "firsts")
     fresh = F.concat(*[F.coalesce(name, F.array()) for name in ("fresh", "firsts")])
     judged = texts.join(unmatched, _TEXT_KEY, "left").join(firsts, _TEXT_KEY, "left")
-    return judged.select("doc_id", "text", fresh.alias("fresh")).mapInArrow(partial(_cleaned, window=min_bytes), _RESULT)
+    clean = partial(_cleaned, window=min_bytes)
+    return judged.select("doc_id", "text", fresh.alias("fresh")).mapInArrow(clean, _RESULT)
 
 
 def _shared_space(spark: SparkSession) -> SpillSpace:
@@ -125,7 +126,7 @@ def _balanced_segments(passages: DataFrame, window: int, anchor_bytes: int, max_
     if anchor_bytes == window or (hot := written_step(find_hot_keys(segments, ["anchor"], max_per_anchor))).isEmpty():
         return segments
     marked = with_shares(segments, ["anchor"], hot)
-    crowded = marked.where("_shares > 1").withColumn("fresh", F.array().cast("array<long>"))
+    crowded = marked.where("_shares > 1")
     longer = window - (window - anchor_bytes) // 3
     settled = marked.where("_shares = 1").drop("_shares")
     return settled.unionByName(_balanced_segments(crowded, window, longer, max_per_anchor))
