@@ -40,7 +40,8 @@ def codec(spark, piece_model) -> PieceCodec:
 
 @pytest.mark.parametrize("override", [b"", SQUEEZING_SPACES, WITHOUT_PREFIX], ids=bytes.hex)
 def test_shortest_paths_are_the_encodings_of_the_library(piece_model, tmp_path, override):
-    model, texts = variant(piece_model, tmp_path, override), [*jumbled(3000), prose(1, 5000)]
+    long_words = ["a" * 40_001, f"x{' ' * 1000}y", "при" * 3000, "".join(filter(str.isalpha, prose(2, 5000)))]
+    model, texts = variant(piece_model, tmp_path, override), [*jumbled(3000), prose(1, 5000), *long_words]
     transducer, expected = PieceTransducer(PieceModel.read(model)), SentencePieceProcessor(model).encode(texts)
     for _ in range(2):
         assert transducer.encode(pa.array(texts)).to_lists().to_pylist() == expected

@@ -10,6 +10,10 @@ are the BPE encoding of their text exactly if each two neighbours are that of th
 and van der Merwe, "Constructing a BPE tokenization DFA", 2024), so any other pair weighs infinity.
 """
 
+from array import array
+from collections.abc import Iterator
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +26,10 @@ from tickflow.llm.word_cache import WordCache
 _UNKNOWN_PENALTY = 10.0
 _NEVER = np.iinfo(np.int32).max
 
+# Moving all words a byte at a time stops paying when few are left, so longer ones are walked singly.
+_LONG_WORD_BYTES = 256
+_BYTES_COMPOSED_AT_ONCE = 1 << 14
+
 
 class PieceTransducer:
     """Encodes and decodes batches as the model's own library does."""
@@ -39,6 +47,7 @@ class PieceTransducer:
         self._weights = np.ones(len(kinds)) if model.is_bpe else -np.array(model.scores)
         self._weights[self._unknown] = self._weights[self._is_normal].max() + _UNKNOWN_PENALTY
         self._compile_lexicon(self._grammar.reachable if self._grammar else pieces)
+        self._longest_arc = max(4, *(len(text.encode()) for text in pieces))
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -93,7 +102,17 @@ class PieceTransducer:
         self._never_spanned = ~spanned.ravel()
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        starts, ends, pieces = self._shortest_paths(words, *self._compose(words))
+        is_long = words.lengths > _LONG_WORD_BYTES
+        short = words.take(np.flatnonzero(~is_long))
+        starts, pieces = self._shortest_paths(short, *self._compose(short))
+        piece_at = np.full(len(words.values), -1)
+        piece_at[ranges(words.offsets[:-1][~is_long], short.lengths)[starts]] = pieces
+        for row in np.flatnonzero(is_long):
+            for start, piece in self._shortest_long_path(words[row]):
+                piece_at[words.offsets[row] + start] = piece
+
+        starts = np.flatnonzero(piece_at >= 0)
+        ends, pieces = np.append(starts, len(piece_at))[1:], piece_at[starts]
         as_bytes = (pieces == self._unknown) & (len(self._piece_of_byte) > 0)
         n_ids = np.where(as_bytes, ends - starts, 1)
         ids = np.repeat(pieces, n_ids).astype(np.int32)
@@ -125,7 +144,7 @@ class PieceTransducer:
         return tuple(map(np.concatenate, zip(*found)))
 
     def _shortest_paths(self, words: Ragged, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray):
-        """The arcs on each word's cheapest path, in text order. Of equal paths, the longer last arc wins."""
+        """The starts and pieces along each word's cheapest path. Of equal paths, the longer last arc wins."""
         n_bytes = len(words.values)
         word_start = np.repeat(words.offsets[:-1], words.lengths)
         depths = ends - word_start[starts]
@@ -151,7 +170,26 @@ class PieceTransducer:
             at = starts[best_arc[at]]
             at = at[at != word_start[at]]
         path = best_arc[on_path]
-        return starts[path], ends[path], pieces[path]
+        return starts[path], pieces[path]
+
+    def _shortest_long_path(self, word: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``_shortest_paths`` for one word, whose lattice is made a stretch at a time and relaxed arc by arc."""
+        distance = array("d", [0]) + array("d", [np.inf]) * len(word)
+        last_start, last_piece = (array("i", [0]) * (len(word) + 1) for _ in range(2))
+        would_merge = cache(self._grammar.pair_would_merge) if self._grammar else None
+        for base in range(0, len(word), _BYTES_COMPOSED_AT_ONCE):
+            stretch = word[base : base + _BYTES_COMPOSED_AT_ONCE + self._longest_arc]
+            starts, ends, pieces = self._compose(Ragged.of_lengths(stretch, [len(stretch)]))
+            own = np.argsort(starts, kind="stable")[: np.sum(starts < _BYTES_COMPOSED_AT_ONCE)]
+            arcs = base + starts[own], base + ends[own], pieces[own], self._weights[pieces[own]]
+            for start, end, piece, weight in zip(*(column.tolist() for column in arcs)):
+                if distance[start] + weight < distance[end]:
+                    if not (would_merge and start and would_merge(last_piece[start], piece)):
+                        distance[end], last_start[end], last_piece[end] = distance[start] + weight, start, piece
+        at = len(word)
+        while at:
+            yield last_start[at], last_piece[at]
+            at = last_start[at]
 
 
 class _MergeGrammar:
@@ -179,6 +217,7 @@ class _MergeGrammar:
                 self.reachable[text] = piece
                 edges[edge, :, piece, : len(history)] = [pieces[part] for part in history], list(history.values())
         self._first, self._last = edges.reshape(2, 2, -1)
+        self._rank_of_pair = merges
         self._merges, self._merge_ranks = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NEVER])
 
     def would_merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -197,6 +236,19 @@ class _MergeGrammar:
             pair, left, right = pair[going], left[going] + left_grows, right[going] + ~left_grows
         return verdicts[codes]
 
+    def pair_would_merge(self, left: int, right: int) -> bool:
+        """``would_merge`` for a single pair."""
+        left, right = left * self._width, right * self._width
+        while True:
+            left_part, left_rank = self._last[:, left].tolist()
+            right_part, right_rank = self._first[:, right].tolist()
+            across = self._rank_of_pair.get(left_part * self._n_pieces + right_part, _NEVER)
+            if across < left_rank and across <= right_rank:
+                return True
+            if left_rank == right_rank == _NEVER:
+                return False
+            left, right = (left + 1, right) if left_rank <= right_rank else (left, right + 1)
+
 
 def _edge_histories(text: str, rank_of: dict[str, int]) -> tuple[dict[str, int], ...]:
     """The first and the last parts of ``text`` while BPE merges it; nothing if it never becomes one part."""

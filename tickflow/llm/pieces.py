@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of whole tables, with the transducer of ``piece_transducer``.
 
-The model is compiled once on the driver and broadcast. Each job is one pass with no shuffle.
+The model is compiled once and broadcast. Each job is one pass with no shuffle.
 """
 
 import re
@@ -22,7 +22,7 @@ _IDS_PER_STEP = 1 << 19
 
 
 class PieceCodec:
-    """Turns texts into the piece ids of ``model_file`` and back. Only the driver has to see that file."""
+    """Turns texts into the piece ids of ``model_file`` and back. Executors need no copy of that file."""
 
     def __init__(self, spark: SparkSession, model_file: str):
         compiled = PieceTransducer(PieceModel.read(model_file))

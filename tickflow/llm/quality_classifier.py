@@ -1,7 +1,7 @@
 """A quality score for documents, from gradient-boosted trees over statistics of the whole text.
 
-The statistics are computed in the tasks. Only those of a bounded sample of labelled documents reach the
-driver, where the trees are grown. Scoring is then one pass over the texts, with no shuffle.
+The statistics are computed in the tasks. Only those of a bounded sample of labelled documents are
+collected, to grow the trees. Scoring is then one pass over the texts, with no shuffle.
 """
 
 import string

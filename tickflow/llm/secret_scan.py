@@ -59,7 +59,7 @@ class RandomnessModel:
     def fit(cls, samples: DataFrame) -> "RandomnessModel":
         """Train on rows ``(sample, is_secret)``; those with a null are skipped.
 
-        Only the two tables of counts reach the driver. Unless both classes occur, every string scores 0.
+        Only the two tables of counts are collected. Unless both classes occur, every string scores 0.
         """
         steps = samples.dropna(subset=["sample", "is_secret"]).select(
             "is_secret", F.explode(_steps(F.col("sample"))).alias("step")

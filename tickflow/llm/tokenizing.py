@@ -78,7 +78,7 @@ class TextEncoder:
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TextEncoder]:
-    """A function that gives a task the encoder for ``tokenizer_file``, which only the driver has to see."""
+    """A function that gives a task the encoder for ``tokenizer_file``, of which executors need no copy."""
     definition = Path(tokenizer_file).read_text("utf-8")
     return once_per_worker(spark, lambda: TextEncoder(definition))
 
