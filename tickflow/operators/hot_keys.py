@@ -7,25 +7,17 @@ from pyspark.sql import functions as F
 
 # Bounds the broadcast at 16 bytes for each. Any further key holds less than a hundred-thousandth of
 # all rows, and simply stays in one piece.
-_MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 100_000
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
     """The largest keys with more than ``rows_per_share`` rows, by hash, and the shares each needs."""
-    return _largest(rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count(), rows_per_share)
-
-
-def hot_among(key_counts: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
-    """``find_hot_keys`` for a table that already has one row for each key, with its ``count``."""
-    return _largest(key_counts.select(F.xxhash64(*keys).alias("_key_hash"), "count"), rows_per_share)
-
-
-def _largest(hash_counts: DataFrame, rows_per_share: int) -> DataFrame:
     return (
-        hash_counts.where(F.col("count") > rows_per_share)
-        .select("_key_hash", F.ceil(F.col("count") / rows_per_share).alias("_shares"))
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+        .where("_shares > 1")
         .orderBy(F.desc("_shares"), "_key_hash")
-        .limit(_MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
     )
 
 

@@ -1,14 +1,17 @@
 """Joining many rows to a lookup table when one key may own a large share of them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import ColumnOrName
-from tickflow.operators.hot_keys import find_hot_keys, hot_among, with_shares
+from tickflow.operators.hot_keys import MAX_HOT_KEYS, find_hot_keys, with_shares
 from tickflow.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def lookup_join(
     rows: DataFrame,
@@ -35,18 +38,15 @@ def salted_join(
     spread_by: ColumnOrName,
     how: str = "inner",
     rows_per_share: int = 100_000,
-    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` into shares of about ``rows_per_share``.
 
     Rows are dealt into the shares by ``spread_by``, which should be unique within a key, and each
-    share meets a copy of that key's ``lookup`` rows. Counting the keys takes one more pass over ``rows``,
-    unless ``key_counts`` already has each key's ``count``.
+    share meets a copy of that key's ``lookup`` rows. Counting the keys takes one more pass over ``rows``.
     """
-    if key_counts is None:
-        hot_keys = materialize(find_hot_keys(rows, keys, rows_per_share))
-    else:
-        hot_keys = materialize(hot_among(key_counts, keys, rows_per_share))
+    hot_keys = materialize(find_hot_keys(rows, keys, rows_per_share))
+    if hot_keys.count() == MAX_HOT_KEYS:
+        logger.warning("only the %d largest of the hot keys of %s are split", MAX_HOT_KEYS, list(keys))
     # Equal keys hash alike only if they have the same type.
     lookup = lookup.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in keys})
     one_share, every_share = F.pmod(F.xxhash64(spread_by), "_shares"), F.expr("sequence(0, _shares - 1)")
