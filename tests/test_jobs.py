@@ -13,6 +13,7 @@ from tickflow.jobs import bars, dashboard, quarantine, ticks
 from tickflow.jobs.health import StaleFeedError, check_freshness
 from tickflow.operators.dashboard import price_history
 from tickflow.operators.messages import clean_ticks
+from tickflow.streaming.windows import WAIT
 
 
 @pytest.fixture
@@ -110,6 +111,15 @@ def test_a_later_backfill_reads_only_new_offsets_and_makes_their_bars_whole(spar
     assert rows_of(warehouse.bars.read()) == [bar("A", -1440, 9, 1), FIRST_BAR]
 
 
+def test_a_minute_that_one_backfill_left_open_is_closed_by_the_next(spark, warehouse):
+    polls = [snapshot(1, 0, A="1"), snapshot(2, 59, A="3"), snapshot(3, 7200, A="5")]
+    producers, stored = frame(spark, schemas.PRODUCERS, [(1, "venue", "a", 2.0)]), []
+    for landed in (polls[:2], polls):
+        ticks.backfill_from_quotes(frame(spark, schemas.QUOTE_SNAPSHOTS, landed), producers, warehouse, wait=WAIT)
+        stored.append(rows_of(warehouse.bars.read()))
+    assert stored == [[], [FIRST_BAR]]
+
+
 def test_quarantines_keep_the_raw_content_once(spark, warehouse):
     # A made-up corrupt message, a failed poll and a quote without a usable price.
     log = frame(spark, schemas.TICK_MESSAGES, [raw_message(0, b"\xff{", b"\xfe"), message(1, "A", 1, 0)])

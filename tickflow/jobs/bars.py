@@ -45,9 +45,14 @@ def in_closed_minute(ticks: Table, lake: Table, wait: timedelta = WAIT) -> Colum
 
     A bar stored for an open minute would keep the stream from storing the final one.
     """
+    return F.col("event_time") < interval_start(newest_time(ticks, lake) - wait, MINUTE)
+
+
+def newest_time(ticks: Table, lake: Table) -> Column:
+    """The time of the newest stored or archived tick as a literal, from their last days; without one, the epoch."""
     stored, archived = (table.read(table.days()[-1:]).select("event_time") for table in (ticks, lake))
-    (newest,) = stored.union(archived).agg(F.zeroifnull(F.unix_micros(F.max("event_time")))).first()
-    return F.col("event_time") < interval_start(F.timestamp_micros(F.lit(newest)) - wait, MINUTE)
+    (micros,) = stored.union(archived).agg(F.zeroifnull(F.unix_micros(F.max("event_time")))).first()
+    return F.timestamp_micros(F.lit(micros))
 
 
 def append_closed(ticks: DataFrame, bars: Table, as_of: datetime, wait: timedelta = WAIT) -> DataFrame:

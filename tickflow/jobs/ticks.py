@@ -3,12 +3,12 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.times import MICROSECOND, MINUTE, interval_start
-from tickflow.jobs.bars import in_closed_minute, repair, with_archived
+from tickflow.jobs.bars import in_closed_minute, newest_time, repair, with_archived
 from tickflow.operators.consumers import committed_positions
 from tickflow.operators.copies import surplus, without_copies
 from tickflow.operators.joins import lookup_join
@@ -47,9 +47,9 @@ def backfill_from_quotes(
 
     unread = " OR ".join(f"log_partition = {number} AND log_offset >= {read_up_to.get(number, 0)}" for number in ends)
     with cached(as_table_rows(clean_ticks(warehouse.log.read().where(unread)))) as loaded:
-        is_first_load = not (ticks.exists() or lake.exists())
+        newest_before = newest_time(ticks, lake) if ticks.exists() or lake.exists() else None
         ticks.append(lake.missing(ticks.missing(loaded)))
-        touched = loaded if is_first_load else _whole_minutes(loaded, ticks, lake)
+        touched = loaded if newest_before is None else _whole_minutes(loaded, newest_before, wait, ticks, lake)
         repair(touched if wait is None else touched.where(in_closed_minute(ticks, lake, wait)), warehouse.bars)
     commits = ", ".join(f"({number}, {end})" for number, end in ends.items())
     warehouse.commits.append(
@@ -68,11 +68,14 @@ def _positions(commits: Table, group: str) -> dict[int, int]:
     return dict(positions.select("log_partition", "next_offset").collect())
 
 
-def _whole_minutes(loaded: DataFrame, ticks: Table, lake: Table) -> DataFrame:
-    """All stored or archived ticks of the minutes that ``loaded`` spans, and of the two before, which it may close."""
-    start = interval_start("event_time", MINUTE)
-    bounds = [start - back * MINUTE + within for back in range(3) for within in (timedelta(0), MINUTE - MICROSECOND)]
-    edges = loaded.select(start.alias("event_time")).distinct().select(F.explode(F.array(*bounds)).alias("event_time"))
+def _whole_minutes(
+    loaded: DataFrame, newest_before: Column, wait: timedelta | None, ticks: Table, lake: Table
+) -> DataFrame:
+    """All stored or archived ticks of the minutes that ``loaded`` spans, and of those that were open before."""
+    times = ("event_time", newest_before, newest_before - (wait or timedelta(0)))
+    starts = [interval_start(time, MINUTE) for time in times]
+    bounds = loaded.select(F.array(*starts, *[start + (MINUTE - MICROSECOND) for start in starts]).alias("bounds"))
+    edges = bounds.distinct().select(F.explode("bounds").alias("event_time"))
     return with_archived(ticks.read_around(edges), lake.read_around(edges))
 
 
