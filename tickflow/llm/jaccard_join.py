@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.count_tree import N_GROUPS, linked_groups
 from tickflow.llm.ragged import Ragged, offsets_of, ranges, small_batches, struct_lists
-from tickflow.llm.rows import repeat_rows, row_key, written_step
+from tickflow.llm.rows import repeat_rows, row_key, with_ids_in, written_step
 from tickflow.llm.shingles import distinct, folded_words, ngrams, scrambled
 from tickflow.operators.components import connected_components
 from tickflow.operators.joins import lookup_join, salted_join
@@ -71,7 +71,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     """
     sketches = written_step(_sketches(docs, similarity))
     members = written_step(_block_members(sketches.where("row.doc_id IS NOT NULL")))
-    texts = written_step(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "semi"))
+    texts = written_step(with_ids_in(docs, members))
     large_blocks = written_step(
         members.groupBy("block").agg(F.ceil(F.sum("load") / tile_load).alias("n_chunks")).where("n_chunks > 1")
     )

@@ -7,6 +7,7 @@ from tickflow.llm.columns import text_or_empty
 from tickflow.session import temporary_settings
 from tickflow.sources.scratch import materialize
 
+_MAX_BITMAP_WORDS = 1 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -32,6 +33,22 @@ def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     )
 
 
+def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the documents whose id is in ``chosen``.
+
+    A bitmap of the hashed ids goes to the scan first, so that hardly any other text is shuffled. Its size
+    is bounded; with very many ids it only lets more texts through to the exact join.
+    """
+    ids = chosen.select("doc_id").distinct()
+    n_words = min(chosen.count() // 2 + 1, _MAX_BITMAP_WORDS)
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(n_words)).alias("word"), F.expr("shiftleft(1L, hash(doc_id) & 63)")
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    likely = texts.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    # Spark would move a semi join ahead of the bitmap.
+    return likely.select("doc_id", "text").join(ids, "doc_id")
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """The ``max_rows`` rows that hash lowest. A threshold first thins them, so that no task sees many more."""
     draw = F.xxhash64(*rows.columns)
