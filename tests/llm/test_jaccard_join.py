@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import WORD, bag, documents, edited, odd_rows, prose
 from tickflow.llm.count_tree import CountTree
-from tickflow.llm.jaccard_join import Similarity, drop_near_copies, similar_groups
+from tickflow.llm.jaccard_join import Similarity, drop_near_copies, similar_groups, similar_pairs
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -67,6 +67,18 @@ def test_a_group_too_large_for_a_tile_loses_no_link(spark):
     assert bag(found.drop("row")) == by_brute_force(rows, similarity)
 
 
+def test_pairs_of_representatives_are_all_links_between_different_sets(spark):
+    crowd = [(200 + number, edited(prose(7, 200), number, number % 5)) for number in range(70)]
+    rows = [*families(), *crowd, (300, None), (None, prose(7, 200)), crowd[3]]
+    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in rows if doc_id is not None and text}
+    lowest = {found: doc_id for doc_id, found in sorted(sets.items(), reverse=True)}
+    indices = [(*sorted((lowest[a], lowest[b])), len(a & b) / len(a | b)) for a, b in combinations(lowest, 2)]
+
+    pairs, membership = similar_pairs(documents(spark, rows), tile_load=12_000)
+    assert bag(pairs) == bag(pair for pair in indices if pair[2] >= 0.8)
+    assert dict(membership.collect()) == {doc_id: lowest[found] for doc_id, found in sets.items()}
+
+
 def test_the_tree_keeps_all_similar_sets_and_prunes_nearly_all_others():
     texts = [text for _, text in families()] + [prose(seed, 100 + seed) for seed in range(300)]
     exact = [shingles(text, 3) for text in texts]

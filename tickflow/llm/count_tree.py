@@ -60,21 +60,33 @@ def linked_groups(sets: Ragged, labels: np.ndarray, threshold: Fraction) -> np.n
         candidates = tree.candidates(query, threshold, (number < query) & (labels != labels[query]))
         for others in _growing_batches(candidates):
             others = others[labels[others] != labels[query]]
-            if len(others) and (similar := _verified(sets, query, others, threshold)).any():
+            if len(others) and (similar := _reaches(*_compared(sets, query, others), threshold)).any():
                 merging = np.unique(np.append(labels[others[similar]], labels[query]))
                 for label in merging[1:]:
                     labels[labels == label] = merging[0]
     return labels
 
 
+def linked_pairs(sets: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of similar ``sets``: the earlier row of each, the later one, and their Jaccard index."""
+    tree, number, found = CountTree(sets), np.arange(len(sets)), []
+    for query in number:
+        others = tree.candidates(query, threshold, number < query)
+        overlap, union = _compared(sets, query, others)
+        similar = _reaches(overlap, union, threshold)
+        found.append((others[similar], np.full(similar.sum(), query), (overlap / union)[similar]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _reaches(overlap: np.ndarray, union: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
-def _verified(sets: Ragged, query: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _compared(sets: Ragged, query: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The true sizes of the intersections and unions."""
     own, theirs = sets[query], sets.take(others)
     overlap = theirs.sum_of(own.take(np.searchsorted(own, theirs.values), mode="clip") == theirs.values)
-    return _reaches(overlap, len(own) + theirs.lengths - overlap, threshold)
+    return overlap, len(own) + theirs.lengths - overlap
 
 
 def _growing_batches(items: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, by count-vector R-trees, that returns connected groups.
+"""An exact Jaccard self-join on word shingles, by count-vector R-trees, that returns groups or pairs.
 
 Tasks find all links, each with an R-tree over one *tile* of documents (see ``count_tree``). The rest of
 this module gets every similar pair into some tile without moving the texts of the other documents:
@@ -20,13 +20,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.count_tree import N_GROUPS, linked_groups
+from tickflow.llm.count_tree import N_GROUPS, linked_groups, linked_pairs
 from tickflow.llm.ragged import Ragged, offsets_of, ranges, small_batches, struct_lists
 from tickflow.llm.rows import repeat_rows, row_key, with_ids_in, written_step
 from tickflow.llm.shingles import distinct, folded_words, ngrams, scrambled
@@ -72,11 +73,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     sketches = written_step(_sketches(docs, similarity))
     members = written_step(_block_members(sketches.where("row.doc_id IS NOT NULL")))
     texts = written_step(with_ids_in(docs, members))
-    large_blocks = written_step(
-        members.groupBy("block").agg(F.ceil(F.sum("load") / tile_load).alias("n_chunks")).where("n_chunks > 1")
-    )
+    large_blocks, n_tiles = _tile_plan(members, tile_load)
 
-    n_tiles = math.ceil(2 * (members.agg(F.sum("load")).first()[0] or 1) / tile_load)
     components = connected_components(_links(_first_tiles(members, large_blocks, n_tiles), texts, similarity))
     if not large_blocks.isEmpty():
         crowded = lookup_join(members, large_blocks, ["block"], "doc_id", "semi")
@@ -88,6 +86,39 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     return labelled.selectExpr("doc_id", "n_shingles", "label AS component_id", "row")
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` ``(a, b, jaccard)`` of representatives with ``a < b``, and each ``doc_id``'s ``representative``."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 400_000) -> SimilarPairs:
+    """Every link between different sets. Documents with equal sets are represented by their lowest id.
+
+    Rows without an id or without words take no part. Where an id has several texts, a pair has the highest
+    of their similarities. Near copies have quadratically many links; ``similar_groups`` avoids those.
+    """
+    sketches = written_step(_sketches(docs, similarity)).where("row.doc_id IS NOT NULL AND n_shingles > 0")
+    lowest = sketches.groupBy("digest", "n_shingles").agg(F.min("row.doc_id").alias("representative"))
+    represented = lookup_join(sketches, lowest, ["digest", "n_shingles"], "row")
+    members = written_step(_block_members(represented.where("row.doc_id = representative")))
+    large_blocks, n_tiles = _tile_plan(members, tile_load)
+    small, crowded = (lookup_join(members, large_blocks, ["block"], "doc_id", how) for how in ("anti", "semi"))
+    tiles = _first_tiles(small, large_blocks, n_tiles).union(
+        _remaining_tiles(crowded.withColumn("label", F.col("doc_id")), tile_load)
+    )
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        earlier, later, jaccard = linked_pairs(similarity.sets(tile["text"]), similarity.ratio)
+        a, b = np.sort(tile["doc_id"].to_numpy()[np.stack([earlier, later])], axis=0)
+        return pa.table({"a": a, "b": b, "jaccard": jaccard}).filter(a != b)
+
+    found = _by_tile(tiles, with_ids_in(docs, members)).applyInArrow(join_tile, "a long, b long, jaccard double")
+    pairs = found.groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"))
+    return SimilarPairs(pairs, represented.select("row.doc_id", "representative"))
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the lowest id of each of the ``similar_groups``, with all its columns.
 
@@ -105,7 +136,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             sets = similarity.sets(batch["text"])
             digests = sets.sum_of(sets.values, np.uint64).view(np.int64)
             classes = _signatures(sets, similarity.ratio)
-            yield pa.record_batch({"row": batch["row"], "n_shingles": sets.lengths, "digest": digests, "classes": classes})
+            yield pa.record_batch(
+                {"row": batch["row"], "n_shingles": sets.lengths, "digest": digests, "classes": classes}
+            )
 
     return docs.select(row_key().alias("row"), "text").mapInArrow(sketch, _SKETCH)
 
@@ -150,6 +183,13 @@ def _block_members(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _tile_plan(members: DataFrame, tile_load: int) -> tuple[DataFrame, int]:
+    """The blocks that are too large for a tile, with their ``n_chunks``, and the number of tiles for the others."""
+    blocks = members.groupBy("block").agg(F.ceil(F.sum("load") / tile_load).alias("n_chunks"))
+    total_load = members.agg(F.sum("load")).first()[0] or 1
+    return written_step(blocks.where("n_chunks > 1")), math.ceil(2 * total_load / tile_load)
+
+
 def _first_tiles(members: DataFrame, large_blocks: DataFrame, n_tiles: int) -> DataFrame:
     """Rows ``(tile, doc_id, label)`` that keep small blocks whole and deal large ones into chunks twice."""
     chunk = F.pmod(F.xxhash64("block", "deal", "doc_id"), "n_chunks")
@@ -197,8 +237,12 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         lowest = linked_groups(similarity.sets(tile["text"]), labels, similarity.ratio)
         return pa.table({"a": labels, "b": lowest}).filter(labels != lowest)
 
+    return _by_tile(tiles, texts).applyInArrow(join_tile, "a long, b long")
+
+
+def _by_tile(tiles: DataFrame, texts: DataFrame) -> GroupedData:
     once_per_tile = tiles.repartition("doc_id").distinct()
-    return once_per_tile.join(texts, "doc_id").groupBy("tile").applyInArrow(join_tile, "a long, b long")
+    return once_per_tile.join(texts, "doc_id").groupBy("tile")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
