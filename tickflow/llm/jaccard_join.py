@@ -23,6 +23,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -32,13 +33,17 @@ from tickflow.llm.ragged import Ragged, offsets_of, ranges, small_batches, struc
 from tickflow.llm.rows import repeat_rows, row_key, with_ids_in, written_step
 from tickflow.llm.shingles import distinct, folded_words, ngrams, scrambled
 from tickflow.operators.components import connected_components
-from tickflow.operators.joins import lookup_join, salted_join
+from tickflow.operators.joins import lookup_join
 
 # The largest set size of each size class. A pair is looked for in the class of its smaller set.
 _CLASS_LIMITS = np.unique(np.ceil(1.25 ** np.arange(100))).astype(np.int64)
 
-_SKETCH = """row struct<doc_id: long, version: long>, n_shingles long, digest long,
-    classes array<struct<n_spare: long, signatures: array<long>>>"""
+# A signature is hot once this many documents share it with another one of their batch of a few hundred.
+# The list of those is broadcast, and is bounded. Which signatures are on it changes no result.
+_HOT_FROM_REPEATS = 16
+_MAX_HOT_SIGNATURES = 200_000
+
+_SKETCH = "row struct<doc_id: long, version: long>, n_shingles long, digest long, repeated array<long>"
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,12 @@ class Similarity:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def parts_by_class(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each size class, its number of parts and how many of those are spare."""
+        max_difference = _CLASS_LIMITS * (self.ratio.denominator - self.ratio.numerator) // self.ratio.numerator
+        n_spare = (max_difference + 3) // 4
+        return max_difference + 1 + n_spare, n_spare
+
     def sets(self, texts: pa.Array) -> Ragged:
         return distinct(ngrams(folded_words(Ragged.of_bytes(texts))[0], self.shingle_words))
 
@@ -71,7 +82,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     with one id are one node with the links of all their texts. A task gets about ``tile_load`` shingles.
     """
     sketches = written_step(_sketches(docs, similarity))
-    members = written_step(_block_members(sketches.where("row.doc_id IS NOT NULL")))
+    members = written_step(_block_members(docs, sketches, similarity))
     texts = written_step(with_ids_in(docs, members))
     large_blocks, n_tiles = _tile_plan(members, tile_load)
 
@@ -102,7 +113,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_l
     sketches = written_step(_sketches(docs, similarity)).where("row.doc_id IS NOT NULL AND n_shingles > 0")
     lowest = sketches.groupBy("digest", "n_shingles").agg(F.min("row.doc_id").alias("representative"))
     represented = lookup_join(sketches, lowest, ["digest", "n_shingles"], "row")
-    members = written_step(_block_members(represented.where("row.doc_id = representative")))
+    representatives = lowest.selectExpr("representative AS doc_id", "digest")
+    members = written_step(_block_members(docs, sketches, similarity).join(representatives, ["doc_id", "digest"]))
     large_blocks, n_tiles = _tile_plan(members, tile_load)
     small, crowded = (lookup_join(members, large_blocks, ["block"], "doc_id", how) for how in ("anti", "semi"))
     tiles = _first_tiles(small, large_blocks, n_tiles).union(
@@ -129,57 +141,83 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row the size and a digest of its set, and its signatures in each class where a partner may lie."""
+    """Per row the size and a digest of its set, and those of its signatures that are ``repeated`` in its batch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = similarity.sets(batch["text"])
-            digests = sets.sum_of(sets.values, np.uint64).view(np.int64)
-            classes = _signatures(sets, similarity.ratio)
+            signatures, _ = _signatures(sets, similarity)
             yield pa.record_batch(
-                {"row": batch["row"], "n_shingles": sets.lengths, "digest": digests, "classes": classes}
+                {
+                    "row": batch["row"],
+                    "n_shingles": sets.lengths,
+                    "digest": sets.sum_of(sets.values, np.uint64).view(np.int64),
+                    "repeated": signatures.where(pd.Index(signatures.values).duplicated(keep=False)).to_lists(),
+                }
             )
 
     return docs.select(row_key().alias("row"), "text").mapInArrow(sketch, _SKETCH)
 
 
-def _signatures(sets: Ragged, threshold: Fraction) -> pa.Array:
-    smallest_partner = -(-sets.lengths * threshold.numerator // threshold.denominator)
+def _signatures(sets: Ragged, similarity: Similarity) -> tuple[Ragged, np.ndarray]:
+    """Each set's signatures in all size classes where a partner may lie, and the class of each signature."""
+    smallest_partner = -(-sets.lengths * similarity.ratio.numerator // similarity.ratio.denominator)
     lowest, own = np.searchsorted(_CLASS_LIMITS, [smallest_partner, sets.lengths])
     n_classes = np.where(sets.lengths > 0, own - lowest + 1, 0)
     size_class = ranges(lowest, n_classes)
-    max_difference = _CLASS_LIMITS[size_class] * (threshold.denominator - threshold.numerator) // threshold.numerator
-    n_spare = (max_difference + 3) // 4
-    n_parts = max_difference + 1 + n_spare
+    n_parts = similarity.parts_by_class()[0][size_class]
 
     shingles, first_part = sets.take(np.repeat(np.arange(len(sets)), n_classes)), offsets_of(n_parts)
     fraction = (shingles.values >> np.uint64(33)).astype(np.int64)
     part = np.repeat(first_part[:-1], shingles.lengths) + (fraction * np.repeat(n_parts, shingles.lengths) >> 31)
     signatures = scrambled(ranges(size_class << 40, n_parts).astype(np.uint64))
     np.add.at(signatures, part, shingles.values)
-    lists = Ragged(signatures.view(np.int64), first_part).to_lists()
-    return struct_lists(offsets_of(n_classes), n_spare=n_spare, signatures=lists)
+    return Ragged(signatures.view(np.int64), first_part[offsets_of(n_classes)]), np.repeat(size_class, n_parts)
 
 
-def _block_members(sketches: DataFrame) -> DataFrame:
-    """Rows ``(block, doc_id, digest, load)`` such that any two similar documents share a block."""
-    signed = sketches.select("row.doc_id", F.posexplode("classes")).select(
-        "doc_id", "pos", "col.n_spare", F.explode("col.signatures").alias("signature")
-    )
-    shared = written_step(
-        signed.groupBy("signature").agg(F.count("*").alias("count"), F.min("doc_id").alias("block")).where("count > 1")
+def _block_members(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows ``(block, doc_id, digest, load)`` such that any two similar documents share a block.
+
+    Signatures are many, so they are never stored and are shuffled only once. A hot one is scattered in that
+    shuffle: it is known to be common, and any document that has it can name its block.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            signatures, classes = _signatures(similarity.sets(batch["text"]), similarity)
+            owners = batch["doc_id"].take(signatures.owners)
+            yield pa.record_batch({"signature": signatures.values, "doc_id": owners, "size_class": classes})
+
+    hot = written_step(
+        sketches.where("row.doc_id IS NOT NULL")
+        .select("row.doc_id", F.explode("repeated").alias("signature"))
+        .groupBy("signature")
+        .agg(F.count("*").alias("n_repeats"), F.min("doc_id").alias("hot_block"))
+        .where(F.col("n_repeats") >= _HOT_FROM_REPEATS)
+        .orderBy(F.desc("n_repeats"), "signature")
+        .limit(_MAX_HOT_SIGNATURES)
     )
-    most_common_first = Window.partitionBy("doc_id", "pos", "n_spare").orderBy(F.desc("count"), "signature")
+    holders = Window.partitionBy("signature", "salt")
+    commonness = F.struct(F.col("n_repeats").isNotNull(), F.coalesce("n_repeats", "n"), "signature")
+    common_first = Window.partitionBy("doc_id", "size_class").orderBy(commonness.desc())
+    n_spare = F.get(F.lit(similarity.parts_by_class()[1].tolist()), F.col("size_class").cast("int"))
     # A document weighs on a tile with its shingles and its count vector.
-    loads = sketches.select("row.doc_id", "digest", (F.col("n_shingles") + N_GROUPS).alias("load")).distinct()
+    loads = sketches.select("row.doc_id", "digest", (F.col("n_shingles") + N_GROUPS).alias("load"))
     return (
-        salted_join(signed, shared, ["signature"], "doc_id", key_counts=shared)
+        docs.where("doc_id IS NOT NULL")
+        .select(F.col("doc_id").cast("long"), "text")
+        .mapInArrow(sign, "signature long, doc_id long, size_class long")
+        .join(F.broadcast(hot), "signature", "left")
+        .selectExpr("signature", "doc_id", "size_class", "if(n_repeats IS NULL, 0, doc_id) AS salt")
+        .withColumns({"n": F.count("*").over(holders), "block": F.min("doc_id").over(holders)})
+        .join(F.broadcast(hot), "signature", "left")
+        .where("n > 1 OR n_repeats IS NOT NULL")
         .repartition("doc_id")
-        .withColumn("place", F.row_number().over(most_common_first))
-        .where("place > n_spare")
-        .select("block", "doc_id")
+        .withColumn("place", F.dense_rank().over(common_first))
+        .where(F.col("place") > n_spare)
+        .selectExpr("coalesce(hot_block, block) AS block", "doc_id")
         .distinct()
-        .join(loads, "doc_id")
+        .join(loads.repartition("doc_id").distinct(), "doc_id")
     )
 
 
