@@ -14,7 +14,8 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def row_key(*also_by: Column) -> Column:
     """A join key ``(doc_id, version)`` that is never null and tells apart texts under one id."""
     version = F.xxhash64(text_or_empty(), *also_by)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
+    # This is the type that the key has when read from Parquet. A join that had to cast would shuffle again.
+    return F.struct("doc_id", version).cast("struct<doc_id: long, version: long>")
 
 
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
