@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "one"),
-        (9005, "no break line \x00 \x1c \x85 😀 日本語 É"),
+        (9005, "no\xa0break\u2028line \x00 \x1c \x85 😀 日本語 É"),
         (9006, prose(9006, 30_000)),
         (9007, "x" * 3000),
         (9008, prose(9008, 40)),

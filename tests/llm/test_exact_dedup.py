@@ -11,7 +11,7 @@ ROWS = [
     *[(1000 + number, "a third of all rows" + "\n" * (number % 3)) for number in range(100)],
     (2000, "ab c"),
     (2001, "a\x0bbc"),
-    (2002, "ab c"),
+    (2002, "ab\xa0c"),
     (2003, "Ab c"),
     (2004, prose(9010, 50)),
     *odd_rows(),

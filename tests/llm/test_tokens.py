@@ -17,7 +17,7 @@ from tickflow.llm.token_files import Shard, TokenFiles
 from tickflow.llm.tokenizing import TextEncoder
 
 FRAGMENTS = [
-    *(" ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "\x00", ".", ",", "'", "'s", "=", "12"),
+    *(" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "\x85", "\x00", ".", ",", "'", "'s", "=", "12"),
     *("a", "the", "ing", "A", "é", "ß", "日本", "😀", "<|endoftext|>"),
 ]
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.count_tree import N_GROUPS, linked_groups, linked_pairs
-from tickflow.llm.ragged import Ragged, offsets_of, ranges, small_batches, struct_lists
+from tickflow.llm.ragged import Ragged, offsets_of, ranges, small_batches
 from tickflow.llm.rows import repeat_rows, row_key, with_ids_in, written_step
 from tickflow.llm.shingles import distinct, folded_words, ngrams, scrambled
 from tickflow.operators.components import connected_components
