@@ -1,6 +1,7 @@
 """Jump alerts against a plain loop, however the log is cut into files, batches and blocks."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -88,6 +89,14 @@ def test_a_stream_that_steps_back_fails_instead_of_alerting_wrongly(warehouse):
         alerts_of(warehouse.log.stream(files_per_batch=1), warehouse)
 
 
+def test_a_lost_checkpoint_does_not_pass_for_a_repeated_batch(warehouse):
+    send(warehouse, {0: 100}, age=2)
+    alerts_of(warehouse.log.stream(), warehouse)
+    send(warehouse, {1: 200}, age=1)
+    with pytest.raises(Exception, match="stepped back"):
+        alerts_of(warehouse.log.stream(), replace(warehouse, checkpoint_root=warehouse.path("other_checkpoints")))
+
+
 def test_a_creeping_price_sends_the_ticks_of_only_those_blocks_that_alert(warehouse, monkeypatch):
     hand_on, blocks_sent = alerts._hand_on, warehouse.spark.sparkContext.accumulator(0)
 

@@ -184,12 +184,12 @@ def _hand_on(batches: Iterator[pa.RecordBatch], threshold: float, batch_id: int)
 
 
 def _steps(rows: Iterator[dict], threshold: float, batch_id: int) -> Iterator[dict]:
-    anchor = reached = None
+    anchor = reached = reached_in = None
     for row in rows:
         if row["first_offset"] is None:
-            if row["batch_id"] == batch_id:
-                return
-            anchor, reached = row["anchor"], row["last_offset"]
+            anchor, reached, reached_in = row["anchor"], row["last_offset"], row["batch_id"]
+            continue
+        if reached_in == batch_id and row["last_offset"] <= reached:
             continue
         if reached is not None and row["first_offset"] <= reached:
             raise ValueError(f"partition {row['log_partition']} stepped back from {reached} to {row['first_offset']}")
