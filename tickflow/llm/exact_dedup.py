@@ -6,9 +6,10 @@ too many keys, the directory doubles and those buckets split (Fagin, Nievergelt,
 "Extendible hashing", 1979). Splitting cannot part copies of one text, so a bucket with many rows or
 bytes gets *overflow pages* instead.
 
-One task owns each page. It chains the keys that share a hash and tells them apart by their bytes. Only
-the first row of each key on an overflow page keeps its bytes, to be compared with the other pages. The
-texts are therefore shuffled once, and no task sees more than a page of a large group of copies.
+Each task owns an equal range of hashes, and further pages go to the next owners. An owner chains the keys
+that share a hash and tells them apart by their bytes. Only the first row of each key on an overflow page
+keeps its bytes, to be compared with the other pages. The texts are therefore shuffled once, and a large
+group of copies is spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -51,7 +52,7 @@ class HashIndex:
         directory, depth = _grown_directory(keyed, bucket_keys, page_bytes)
         directory.write.parquet(f"{index.path}/directory")
         routed = keyed.withColumn("slot", _slot(depth)).join(F.broadcast(index.directory()), "slot")
-        _chained(routed).write.parquet(f"{index.path}/entries")
+        _chained(routed, depth).write.parquet(f"{index.path}/entries")
         return index
 
     def directory(self) -> DataFrame:
@@ -136,15 +137,18 @@ def _precedence() -> list[Column]:
     return [-F.col("n_chars"), F.col("row.doc_id").isNull(), F.col("row")]
 
 
-def _chained(routed: DataFrame) -> DataFrame:
+def _chained(routed: DataFrame, depth: int) -> DataFrame:
     """The work of the owner tasks: group a page's rows by their bytes, and number the keys of each hash."""
-    copies = Window.partitionBy("bucket", "page", "hash", "key").orderBy(*_precedence())
+    n_owners = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owner = (F.shiftright(F.col("bucket") * n_owners, depth) + F.col("page")) % n_owners
+    copies = Window.partitionBy("hash", "owner", "page", "key").orderBy(*_precedence())
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chain = Window.partitionBy("bucket", "page", "hash").orderBy("key")
+    chain = Window.partitionBy("hash", "owner", "page").orderBy("key")
     return (
         routed.withColumn("page", F.pmod(F.xxhash64("row"), "n_pages"))
+        .withColumn("owner", owner.cast("int"))
         .drop("slot", "depth")
-        .repartition("bucket", "page")
+        .repartitionById(n_owners, "owner")
         .withColumns(
             {
                 "copy": F.row_number().over(copies),
