@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tickflow.llm.piece_model import PieceModel
@@ -20,12 +20,17 @@ FRAGMENTS = [
 AS_UNIGRAM = bytes.fromhex("12021801")
 SQUEEZING_SPACES = bytes.fromhex("1a022001")
 WITHOUT_PREFIX = bytes.fromhex("1a021800")
-WITH_CHARACTER_MAP = bytes.fromhex("1a03120100")
+# These two maps are made up, and cut off after one byte.
+WITH_DAMAGED_CHARACTER_MAP = bytes.fromhex("1a03120100")
+WITH_DECODING_MAP = bytes.fromhex("2a03120100")
 
+# Characters that Unicode normalisation expands, composes, turns into spaces or deletes.
+REWRITTEN = [*"ﬁＡ①½™ｶﾞeEİ¨ﷺ", *"\u0301\u0302\u0323\u1100\u1161\u11a8\xa0\u3000\u200b\ufeff\x01\x7f"]
 
-def jumbled(count: int, longest: int = 25) -> list[str]:
+
+def jumbled(count: int, longest: int = 25, fragments: list[str] = FRAGMENTS) -> list[str]:
     chance = random.Random(1)
-    return ["".join(chance.choices(FRAGMENTS, k=chance.randrange(longest))) for _ in range(count)]
+    return ["".join(chance.choices(fragments, k=chance.randrange(longest))) for _ in range(count)]
 
 
 def variant(piece_model: str, folder: Path, override: bytes) -> str:
@@ -59,9 +64,20 @@ def test_unigram_paths_are_as_likely_as_those_of_the_library(piece_model, tmp_pa
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, expected))
 
 
-def test_a_model_with_a_character_map_is_refused(piece_model, tmp_path):
+@pytest.mark.parametrize("rules, override", [("nmt_nfkc", SQUEEZING_SPACES), ("nmt_nfkc_cf", b"")], ids=repr)
+def test_texts_are_normalised_as_in_the_library(piece_model, tmp_path, rules, override):
+    model = variant(piece_model, tmp_path, SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + override)
+    transducer, library = PieceTransducer(PieceModel.read(model)), SentencePieceProcessor(model)
+    mixed = [*jumbled(3000, fragments=FRAGMENTS + REWRITTEN), *jumbled(3000, 6, REWRITTEN), "e", "\u0301"]
+    every_character = [chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000]
+    for texts in (mixed, every_character, ["no rule fits"], [""]):
+        assert transducer.encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("override", [WITH_DAMAGED_CHARACTER_MAP, WITH_DECODING_MAP], ids=bytes.hex)
+def test_a_character_map_that_cannot_be_applied_is_refused(piece_model, tmp_path, override):
     with pytest.raises(ValueError, match="character map"):
-        PieceModel.read(variant(piece_model, tmp_path, WITH_CHARACTER_MAP))
+        PieceTransducer(PieceModel.read(variant(piece_model, tmp_path, override)))
 
 
 def test_tables_are_encoded_and_decoded_exactly(spark, codec, piece_model):

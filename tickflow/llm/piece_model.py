@@ -20,6 +20,7 @@ class PieceModel:
     scores: tuple[float, ...]
     kinds: tuple[int, ...]
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
@@ -29,13 +30,13 @@ class PieceModel:
         """Read a unigram or BPE model. One with features that the transducer lacks is refused."""
         fields = list(_fields(Path(model_file).read_bytes()))
         pieces = [dict(_fields(value)) for number, value in fields if number == 1]
-        trainer, normaliser = (
-            dict(_fields(b"".join(value for number, value in fields if number == part))) for part in (2, 3)
+        trainer, normaliser, denormaliser = (
+            dict(_fields(b"".join(value for number, value in fields if number == part))) for part in (2, 3, 5)
         )
         kinds, model_type = tuple(piece.get(3, NORMAL) for piece in pieces), trainer.get(3, _UNIGRAM)
         unsupported = {
             "a type other than unigram or BPE": model_type not in (_UNIGRAM, _BPE),
-            "a character map in its normaliser": normaliser.get(2),
+            "a character map for decoding": denormaliser.get(2),
             "unescaped or trailing space marks": not normaliser.get(5, True) or trainer.get(24),
             "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
         }
@@ -46,6 +47,7 @@ class PieceModel:
             scores=tuple(struct.unpack("<f", piece.get(2, bytes(4)))[0] for piece in pieces),
             kinds=kinds,
             is_bpe=model_type == _BPE,
+            character_map=normaliser.get(2, b""),
             adds_prefix=bool(normaliser.get(3, True)),
             squeezes_spaces=bool(normaliser.get(4, True)),
             unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),

@@ -1,9 +1,10 @@
 """A SentencePiece model compiled into a weighted finite-state transducer from bytes to piece ids.
 
-The lexicon is a trie whose final states emit a piece and lead back to the start. The normaliser's rule
-that a space becomes the space mark is composed into it, and a character without a piece has a fallback
-arc that emits its bytes. Composing a text with this gives a lattice, and the shortest path through it in
-the tropical semiring (min, +) is the encoding. All words of a batch move through each step together.
+The normaliser's rewriting rules (see ``character_map``) are deterministic, so their one output feeds the
+lexicon. That is a trie whose final states emit a piece and lead back to the start. The rule that a space
+becomes the space mark is composed into it, and a character without a piece has a fallback arc that emits
+its bytes. Composing a text with this gives a lattice, and the shortest path through it in the tropical
+semiring (min, +) is the encoding. All words of a batch move through each step together.
 
 For a unigram model an arc weighs its negated score. BPE scores are merge ranks, not weights. But pieces
 are the BPE encoding of their text exactly if each two neighbours are that of theirs (Berglund, Martens
@@ -19,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tickflow.llm.character_map import CharacterMap
 from tickflow.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from tickflow.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from tickflow.llm.word_cache import WordCache
@@ -36,6 +38,7 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         kinds = np.array(model.kinds)
         self._is_normal, self._unknown = kinds == NORMAL, model.kinds.index(UNKNOWN)
         self._surfaces = Ragged.of_bytes(pa.array(map(model.surface, range(len(kinds))), pa.binary()))
@@ -52,12 +55,7 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Where no arc can span two bytes the lattice falls apart, into words."""
-        if self._squeezes_spaces:
-            texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, " +", " "), " "), f" {SPACE_MARK}")
-        rows = Ragged.of_bytes(texts)
-        if self._adds_prefix:
-            filled = rows.lengths > 0
-            rows = Ragged.of_lengths(np.insert(rows.values, rows.offsets[:-1][filled], 0x20), rows.lengths + filled)
+        rows = self._normalised(Ragged.of_bytes(texts))
         cuts = np.ones(len(rows.values), bool)
         cuts[1:] = self._never_spanned[rows.values[:-1].astype(np.uint16) << 8 | rows.values[1:]]
         ids = self._cache.encode(rows, cuts)
@@ -78,6 +76,19 @@ class PieceTransducer:
         prefixes = firsts[(texts.values[firsts] == 0x20) & self._is_normal[first_pieces]]
         return Ragged(np.delete(texts.values, prefixes), texts.offsets - np.searchsorted(prefixes, texts.offsets))
 
+    def _normalised(self, rows: Ragged) -> Ragged:
+        """The bytes that the lexicon reads: rewritten, without surplus spaces, and after a leading space."""
+        filled = rows.lengths > 0
+        if self._character_map:
+            rows = self._character_map.apply(rows)
+        if self._squeezes_spaces:
+            squeezed = pc.replace_substring_regex(rows.to_binary().cast(pa.string()), " +", " ")
+            rows = Ragged.of_bytes(pc.utf8_rtrim(pc.utf8_ltrim(squeezed, " "), f" {SPACE_MARK}"))
+            filled = rows.lengths > 0
+        if not self._adds_prefix:
+            return rows
+        return Ragged.of_lengths(np.insert(rows.values, rows.offsets[:-1][filled], 0x20), rows.lengths + filled)
+
     def _compile_lexicon(self, pieces: dict[str, int]) -> None:
         """Arcs are keyed by ``state * 256 + byte``, and state 0 is the start."""
         arcs, emits = {}, [-1]

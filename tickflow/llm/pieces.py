@@ -32,7 +32,7 @@ class PieceCodec:
         """Per input row, repeated or not: ``doc_id``, ``n_tokens`` and ``ids``. A null or empty text has none.
 
         With ``verify`` the ids are decoded again, and ``round_trips`` says whether that gives the text.
-        It does not if the text holds the space mark U+2581, or spaces that the model's normaliser removes.
+        It does not if the text holds the space mark U+2581, or anything that the model's normaliser changes.
         """
         transducer = self._transducer
 
