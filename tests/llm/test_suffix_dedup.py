@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,21 @@ def test_suffixes_and_common_prefixes_are_right_when_everything_spills(tmp_path_
     assert lcps == [0] + [min(length, cap) for length in shared]
 
 
+@pytest.mark.parametrize("parts", [("aab", "aac", "ccb"), ("a" * 300 + "b", "a" * 300 + "c")], ids=["short", "long"])
+def test_a_shard_of_runs_is_sorted_in_far_less_memory_than_its_text_takes(tmp_path, parts):
+    text = "".join(random.Random(0).choices(parts, k=1_000_000 // len(parts[0]))).encode()
+    space, n_sorted, last = SpillSpace(str(tmp_path), memory_bytes=4096, chunk=2048), 0, b""
+    tracemalloc.start()
+    try:
+        for positions, _ in sorted_suffixes(np.frombuffer(text, np.uint8), 8, space):
+            assert last <= (last := text[positions[-1] : positions[-1] + 2000])
+            n_sorted += len(positions)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_sorted == len(text) and peak < len(text) / 2
+
+
 @pytest.mark.parametrize("anchor_bytes", [8, 13, 30])
 def test_segments_hold_every_window_once_and_equal_windows_under_one_anchor(anchor_bytes):
     texts = [prose(1, 6000), "", prose(1, 900)[50:], "ab" * 500, "short", prose(2, 30) * 5]

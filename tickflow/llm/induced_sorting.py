@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tickflow.llm.ragged import Ragged, ranges, run_starts
+from tickflow.llm.ragged import Ragged, portions, ranges, run_starts
 from tickflow.llm.spill import SpillSpace, SuffixQueue
 
 Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
@@ -99,12 +99,19 @@ class _Level:
             starts, lengths = valleys[number - 1], valleys[number] - valleys[number - 1] + 1
             earlier = np.append(previous[0], starts[:-1])
             compared = np.where(lengths == np.append(previous[1], lengths[:-1]), lengths, 0)
-            differs = self.keys[ranges(starts, compared)] != self.keys[ranges(earlier, compared)]
-            ranks = n_names + np.cumsum((compared == 0) | Ragged.of_lengths(differs, compared).sum_of(differs, bool))
+            ranks = n_names + np.cumsum((compared == 0) | self._differ(starts, earlier, compared))
             names[number - 1] = ranks - 1
             n_names, previous = int(ranks[-1]), (starts[-1], lengths[-1])
         return names, n_names
 
+    def _differ(self, starts: np.ndarray, other_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each pair of equally long stretches, whether any of their keys differ."""
+        verdicts = np.empty(len(starts), bool)
+        for part in portions(lengths, self.space.chunk):
+            own, other = (self.keys[ranges(first[part], lengths[part])] for first in (starts, other_starts))
+            verdicts[part] = Ragged.of_lengths(own, lengths[part]).sum_of(own != other, bool)
+        return verdicts
+
     def _induce(self, valleys: Tuples, capacities: tuple[np.ndarray, np.ndarray], with_lcps: bool) -> SuffixQueue:
         lcp_type = np.min_scalar_type(self.cap + 1)
         upward, downward = (SuffixQueue(self.space, sizes, lcp_type) for sizes in capacities)
@@ -149,15 +156,16 @@ class _Level:
         """Complete the priority at the queue's head, which only its own tuples can still add to.
 
         Each of them ends a run of one symbol. Inducing along the runs would take a batch for every step.
+        Once all unfinished runs fit in one chunk, they take several steps at a time.
         """
-        fronts, reach = queue.pushed(priority).astype(np.intp), 8
-        key = self.keys[fronts[0]]
-        while len(fronts):
-            reach = max(min(4 * reach, self.space.chunk // len(fronts)), 1)
+        key, reach, n_done = self.keys[queue.pushed(priority)[0]], 8, 0
+        while len(unfinished := queue.pushed(priority)[n_done:]):
+            fronts = unfinished[: self.space.chunk].astype(np.intp)
+            reach = max(min(4 * reach, self.space.chunk // len(unfinished)), 1)
             suffixes = fronts - np.arange(1, reach + 1)[:, None]
             in_run = np.logical_and.accumulate(self.keys.take(suffixes, mode="clip") == key)
             queue.push(np.full(in_run.sum(), priority), suffixes[in_run], queue.unknown)
-            fronts = suffixes[-1, in_run[-1]]
+            n_done += len(fronts) + in_run[:-1].sum()
 
     def _compare_firsts(self, queue: SuffixQueue, batch: slice) -> None:
         """Fill in the unknown lcps of a batch from the text."""
