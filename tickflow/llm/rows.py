@@ -1,6 +1,6 @@
 """Naming, sampling and selecting rows of a document table in which ids may be null or repeated."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.columns import text_or_empty
@@ -21,15 +21,16 @@ def row_key(*also_by: Column) -> Column:
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each ``(row, copies)`` of ``wanted``, that many copies of a row of ``docs`` with that ``key``.
 
-    Of several rows with one key, the one whose other columns come first as JSON is used.
+    Of several rows with one key, the one whose other columns come first as JSON is used. Each task makes
+    that choice before the shuffle too, so a row that is repeated very often is no hot key.
     """
     others = F.to_json(F.col("content").dropFields("text"))
     return (
         docs.select(key.alias("row"), F.struct("*").alias("content"))
+        .groupBy("row")
+        .agg(F.min_by("content", others).alias("content"))
         .join(wanted.select("row", "copies").where("copies > 0"), "row")
-        .withColumn("place", F.row_number().over(Window.partitionBy("row").orderBy(others)))
-        .select(F.when(F.col("place") == 1, F.col("copies").cast("int")).alias("copies"), "content")
-        .select("content", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select("content", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select("content.*")
     )
 
