@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.sources.jdbc import JdbcTable
 from tickflow.sources.scratch import materialize, scratch_block, shared_folder
-from tickflow.sources.tables import BARS, TICKS
+from tickflow.sources.tables import BARS, MAX_DAYS_LISTED, TICKS
 from tickflow.sources.warehouse import read_table, run_sql
 from tickflow.streaming.ingest import Ingest
 
@@ -119,6 +119,20 @@ def test_sql_binds_parameters_as_values(spark, warehouse, bars):
     assert rows_of(run_sql(spark, warehouse.root, statement, {"symbol": hostile})) == [(2.0,)]
 
 
+def test_sql_after_an_instant_opens_no_earlier_day(spark, warehouse, bars):
+    warehouse.bars.append(bars(bar("A", -1440, 1), bar("A", 0, 2), bar("A", 5, 3)))
+    recent = run_sql(spark, warehouse.root, "SELECT avg_price FROM minute_bars", after=at(0))
+    assert rows_of(recent) == [(3.0,)]
+    assert {Path(file).parent.name for file in recent.inputFiles()} == {"dt=2025-03-13"}
+
+
+def test_rows_on_too_many_days_to_list_are_still_matched(warehouse, bars):
+    warehouse.bars.append(bars(bar("A", -1440, 1), bar("A", 1440 * (MAX_DAYS_LISTED + 4), 2)))
+    scattered = bars(*[bar("A", 1440 * day, 3) for day in range(MAX_DAYS_LISTED + 5)])
+    assert rows_of(warehouse.bars.read_around(scattered).select("avg_price")) == [(2.0,)]
+    assert warehouse.bars.missing(scattered).count() == MAX_DAYS_LISTED + 4
+
+
 def test_a_mistyped_data_folder_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "absent"), "price_ticks")

@@ -202,10 +202,15 @@ def check_freshness(site: Site, *, as_of: datetime | None = None, max_age: timed
     health.check_freshness(site.ticks_after(as_of - max_age), as_of, max_age)
 
 
-def sql(site: Site, *, statement: str, bind: Sequence[str] = (), output: str | None = None) -> None:
-    """Run Spark SQL over the data folder's tables, binding each :name from --bind NAME=VALUE."""
+def sql(
+    site: Site, *, statement: str, bind: Sequence[str] = (), after: datetime | None = None, output: str | None = None
+) -> None:
+    """Run Spark SQL over the data folder's tables, binding each :name from --bind NAME=VALUE.
+
+    With --after, only later ticks and bars are read.
+    """
     parameters = dict(map(name_and_value, bind))
-    show_or_write(run_sql(site.spark, site.data_dir, statement, parameters), output)
+    show_or_write(run_sql(site.spark, site.data_dir, statement, parameters, after), output)
 
 
 def backfill(site: Site, *, partitions: int = DEFAULT_PARTITIONS) -> None:

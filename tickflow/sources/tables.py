@@ -23,6 +23,9 @@ DayFilter = Callable[[str], bool]
 # Beyond this many days, whole days are read instead of a stretch of each.
 _MAX_TIME_FILTERS = 32
 
+# Junk timestamps can put every row on a day of its own. Beyond this many, days are matched by a join.
+MAX_DAYS_LISTED = 1000
+
 
 class ConcurrentWriteError(RuntimeError):
     """A table has a second writer."""
@@ -127,12 +130,20 @@ class Table(ABC):
         return self.read().where(F.col(self.layout.time) > instant)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows from the stretch of each day that ``rows`` cover; no other day is opened."""
+        """The stored rows from the stretch of each day that ``rows`` cover.
+
+        No other day is opened, unless the days are too many to list.
+        """
         if self.layout.time is None or not self.exists():
             return self.read()
         clock, micros = F.col(self.layout.time), F.unix_micros(self.layout.time)
         timed = rows.where(clock.isNotNull())
-        spans = timed.groupBy(utc_date(clock)).agg(F.min(micros), F.max(micros)).collect()
+        by_day = timed.groupBy(utc_date(clock).alias("covered_day")).agg(F.min(micros), F.max(micros))
+        spans = by_day.orderBy("covered_day").take(MAX_DAYS_LISTED + 1)
+        if len(spans) > MAX_DAYS_LISTED:
+            # The calendar bounds this broadcast: ten thousand years have under four million days.
+            days = F.broadcast(by_day.select("covered_day"))
+            return self.read().join(days, utc_date(clock) == F.col("covered_day"), "left_semi")
         stored = self.read([day for day, _, _ in spans])
         if len(spans) > _MAX_TIME_FILTERS:
             return stored

@@ -142,12 +142,17 @@ def stream_table(
 
 
 def run_sql(
-    spark: SparkSession, data_dir: str, statement: str, parameters: Mapping | None = None
+    spark: SparkSession, data_dir: str, statement: str, parameters: Mapping | None = None, after: datetime | None = None
 ) -> DataFrame:
-    """Run SQL over the tables of a data folder, binding each ``:name`` from ``parameters``."""
+    """Run SQL over the tables of a data folder, binding each ``:name`` from ``parameters``.
+
+    With ``after``, the tick and bar tables hold only later rows, and their earlier days aren't opened.
+    """
     present = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()} | set(_stand_ins.get({}))
     # Opening a table lists its files, so only those that the statement mentions are opened.
     mentioned = set(re.findall(r"\w+", statement.lower()))
     for name in present & mentioned & schemas.BY_TABLE.keys():
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        is_cut = after is not None and name in _CLOCKS
+        table = read_after(spark, data_dir, name, after) if is_cut else read_table(spark, data_dir, name)
+        table.createOrReplaceTempView(name)
     return spark.sql(statement, args=dict(parameters or {}))
