@@ -10,7 +10,7 @@ from tests.building import at, frame, millis, tick
 from tests.comparing import rows_of
 from tickflow import schemas
 from tickflow.jobs.lake import archive, compact
-from tickflow.sources.lake import Lake
+from tickflow.sources.lake import Lake, StreamedLake
 from tickflow.sources.tables import ConcurrentWriteError, ParquetTable
 
 
@@ -115,3 +115,20 @@ def test_archiving_gives_up_rather_than_lose_a_tick_that_is_stored_meanwhile(spa
     with pytest.raises(ConcurrentWriteError):
         archive(ticks, lake, before=at(0))
     assert rows_of(ticks.read().select("tick_id")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("n_ticks", [0, 4, 9])
+def test_a_counted_append_stores_every_tick_in_bounded_files(spark, tmp_path, n_ticks):
+    lake = Lake(spark, str(tmp_path), rows_per_file=4)
+    ticks = frame(spark, schemas.PRICE_TICKS, [tick(number, "A", number, number) for number in range(n_ticks)])
+    assert lake.append_and_count(ticks) == n_ticks
+    files = [pq.ParquetFile(file).read()["price"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sorted(sum(files, [])) == list(range(n_ticks))
+    assert all(len(prices) <= 4 and prices == sorted(prices) for prices in files)
+
+
+def test_a_streamed_lake_refuses_other_writers(spark, tmp_path):
+    lake = StreamedLake(spark, str(tmp_path))
+    for append in (lake.append, lake.append_and_count):
+        with pytest.raises(ValueError, match="only ingest"):
+            append(frame(spark, schemas.PRICE_TICKS, [tick(1, "A", 1, 0)]))

@@ -258,14 +258,15 @@ def test_quotes_can_go_straight_to_a_topic_in_the_order_of_fetching(spark, wareh
     assert not warehouse.log.exists()
 
 
-def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark, warehouse):
+@pytest.mark.parametrize("rows_per_file", [1, 1000])
+def test_the_producer_publishes_no_quote_twice_and_keeps_symbols_in_order(spark, warehouse, rows_per_file):
     inbox, producers = warehouse.path("inbox"), frame(spark, schemas.PRODUCERS, [(1, None, "a,b,c", 2.0)])
     polls = [snapshot(number, 2 * number, A="1", B="2", C="3") for number in range(4)]
     for files in ([polls[1::-1]], [[polls[0], polls[2]], [polls[3], polls[3]]]):
         for rows in files:
             land(inbox, schemas.QUOTE_SNAPSHOTS, rows)
         stream = stream_parquet(spark, inbox, schemas.QUOTE_SNAPSHOTS, files_per_batch=1)
-        publisher = Publisher(warehouse.log, 2)
+        publisher = Publisher(warehouse.log, 2, rows_per_file=rows_per_file)
         run_together([publisher.start(stream, lambda: producers, warehouse.checkpoint("publish"))])
         forget_last_commits(warehouse)
 

@@ -14,6 +14,7 @@ from tickflow.functions.times import utc_date
 from tickflow.operators.hot_keys import find_hot_keys, with_shares
 from tickflow.session import temporary_settings
 from tickflow.sources.folders import Folder, appender
+from tickflow.sources.scratch import cached
 from tickflow.sources.tables import Layout, Table, days_named, no_rows
 
 LAKE = Layout(
@@ -105,10 +106,23 @@ class Lake(Table):
         column along if whole rows repeat in great numbers.
         """
         filed = _filed(rows, F.xxhash64(*rows.columns).alias("row_hash"))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shared = with_shares(filed, _FOLDERS, find_hot_keys(filed, _FOLDERS, self._rows_per_file))
+        self._write(shared, F.pmod("row_hash", "_shares"))
+
+    def append_and_count(self, rows: DataFrame) -> int:
+        """One aggregation gives the count and tells whether any folder needs to be shared among tasks."""
+        with cached(rows):
+            count, largest = _filed(rows).groupBy(*_FOLDERS).count().agg(F.sum("count"), F.max("count")).first()
+            if count and largest > self._rows_per_file:
+                self.append(rows)
+            elif count:
+                self._write(_filed(rows))
+        return count or 0
+
+    def _write(self, filed: DataFrame, *share: Column) -> None:
+        tasks = int(filed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         arranged = (
-            with_shares(filed, _FOLDERS, find_hot_keys(filed, _FOLDERS, self._rows_per_file))
-            .repartition(tasks, *_FOLDERS, F.pmod("row_hash", "_shares"))
+            filed.repartition(tasks, *_FOLDERS, *share)
             .select(_FILE_SCHEMA.names)
             .sortWithinPartitions(*_FOLDERS, "event_time")
         )
@@ -151,8 +165,8 @@ class StreamedLake(Lake):
         arranged = _filed(ticks).repartition(*_FOLDERS, "log_partition", share).select(_FILE_SCHEMA.names)
         return arranged.writeStream.format("parquet").partitionBy(*_FOLDERS).option("path", self._root.path)
 
-    def append(self, rows: DataFrame) -> None:
-        if not rows.isEmpty():
+    def _write(self, filed: DataFrame, *share: Column) -> None:
+        if not filed.isEmpty():
             raise ValueError(f"only ingest can add to {self.name}; let it catch up first")
 
     def uncommitted_files(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,7 +93,7 @@ class Publisher:
         with cached(placed):
             added = placed.groupBy("log_partition").agg(F.count("*"), F.max("snapshot_id")).collect()
             if added:
-                self._append(placed, end)
+                self._append(self._numbered(placed, max(count for _, count, _ in added)), end)
         self._end = end.moved_by(added)
         total = sum(count for _, count, _ in added)
         logger.info("published %d messages to %s", total, self._log.path)
@@ -110,8 +110,15 @@ class Publisher:
         sent = self.published().where(F.col("snapshot_id").between(lowest, highest))
         return messages.join(sent, ["snapshot_id", "quote_pos"], "left_anti")
 
-    def _append(self, placed: DataFrame, end: _LogEnd) -> None:
-        messages = with_position(placed, "position", _FETCH_ORDER, keys=["log_partition"]).withColumns(
+    def _numbered(self, placed: DataFrame, most_per_partition: int) -> DataFrame:
+        """Add each message's ``position`` in its partition. One task takes a partition only if one file will."""
+        if most_per_partition > self._rows_per_file:
+            return with_position(placed, "position", _FETCH_ORDER, keys=["log_partition"])
+        in_order = Window.partitionBy("log_partition").orderBy(*_FETCH_ORDER)
+        return placed.withColumn("position", F.row_number().over(in_order).cast("long"))
+
+    def _append(self, numbered: DataFrame, end: _LogEnd) -> None:
+        messages = numbered.withColumns(
             {
                 "log_offset": F.lit(end.offsets)[F.col("log_partition")] + F.col("position"),
                 "appended_at": F.current_timestamp(),
