@@ -43,7 +43,7 @@ def test_sources_meet_their_capped_targets_whatever_the_partitioning(spark):
     assert bag(again.per_document().drop("row")) == bag(mixed)
 
 
-def test_slots_hold_equally_many_words_and_every_stretch_of_them_has_the_target_shares(spark):
+def test_slots_are_full_up_to_each_target_and_every_stretch_of_them_has_the_target_shares(spark):
     weights = {"a": 6, "B": 3, None: 1}
     pieces = plan_mixture(documents(spark, ROWS), weights, block_words=10).pieces.collect()
 
@@ -52,7 +52,9 @@ def test_slots_hold_equally_many_words_and_every_stretch_of_them_has_the_target_
         assert piece.slot_offset == len(slots[piece.slot])
         slots[piece.slot] += [(piece.doc_id, piece.epoch, piece.first_word + n) for n in range(piece.n_words)]
     words = [word for slot in slots for word in slot]
-    assert {len(slot) for slot in slots} == {10} and len(set(words)) == len(words)
+    assert len(set(words)) == len(words) == sum(size(text) for _, text, _ in ROWS)
+    for source, quota in {"a": 2607, "B": 1304, None: 434}.items():
+        assert [len(slot) for slot in slots if SOURCES[slot[0][0]] == source] == [10] * (quota // 10) + [quota % 10]
     assert all(place < size(ROWS[doc_id][1]) for doc_id, _, place in words)
     for start in range(0, len(slots) - 50, 7):
         counts = Counter(SOURCES[slot[0][0]] for slot in slots[start : start + 50])
@@ -71,6 +73,19 @@ def test_mixed_documents_are_whole_rows_repeated_by_epoch(spark):
     assert set(copies.values()) == {1} and len(copies) == 86
 
 
+def test_sources_smaller_than_a_block_get_their_whole_target(spark):
+    rows = [(number, prose(number, 1000), "large") for number in range(40)]
+    rows += [(number, prose(number, 100), f"small {number}") for number in range(40, 60)]
+    docs = documents(spark, rows)
+    coarse, fine = (plan_mixture(docs, [1], block_words=n).per_document().drop("row").collect() for n in (2048, 1))
+
+    assert [row.taken for row in coarse if row.size == 100] == [300] * 20
+    assert sum(row.taken for row in coarse) == 42_000
+    assert bag(coarse) == bag(fine)
+    copies = Counter(row.doc_id for row in mix_documents(docs, [1], block_words=2048).collect())
+    assert [copies[number] for number in range(40, 60)] == [3] * 20
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["no rows", "no words"])
 def test_nothing_is_taken_of_nothing(spark, rows):
     mixed = plan_mixture(documents(spark, rows), [1]).per_document().drop("row")

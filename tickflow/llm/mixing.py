@@ -1,10 +1,11 @@
 """Mixing sources to target weights on a low-discrepancy schedule, in DataFrame operations only.
 
-Each source's documents are shuffled and laid end to end, once per epoch, and that tape is cut into
-*blocks* of equally many words. The mix is a row of *slots* of one block each. Slot ``i`` belongs to the
-source whose stretch of the cumulative weights holds the fractional part of ``i`` times the golden ratio,
-and a source's ``r``-th slot takes its ``r``-th block. Any run of slots, and so any training batch, then
-has every source within a few blocks of its share.
+Each source's documents are shuffled and laid end to end, once per epoch. That tape is cut at the source's
+target, and into *blocks* of equally many words, of which only the last may be shorter. The mix is a row of
+*slots*, one for each block. The slots are ranked by the fractional part of their number times the golden
+ratio, each source gets a stretch of as many ranks as it has blocks, and its ``r``-th slot takes its ``r``-th
+block. So every source meets its target to the word, however small it is, and any run of slots, such as a
+training batch, has every source within a few blocks of its share of the blocks.
 
 Positions are summed lane by lane, so no task orders a whole source. Only the table of sources, with one
 row for each, is ordered in a single task.
@@ -30,7 +31,7 @@ _SLOTS_PER_LANE = 4096
 _GRID_CELLS = 1024
 
 # Unless a block size is given, blocks are as long as a training sequence, or as short as it takes for
-# a small corpus to fill this many slots and so to meet its targets closely.
+# a small corpus to fill this many slots. That sets how finely sources alternate, not what is taken of them.
 _LONGEST_BLOCK = 2048
 _FEWEST_SLOTS = 100_000
 
@@ -67,7 +68,7 @@ def plan_mixture(
 
     ``weights`` maps sources to weights, with 0 for any other; a sequence is instead dealt again and again
     to the sources in code point order, null last. A target stops at ``max_epochs`` times its source's
-    size, and the excess is shared among the others by weight.
+    size, and the excess is shared among the others by weight. ``block_words`` only affects the order.
 
     Null is a source of its own. Nothing is taken of a text without words. Repeated rows and rows without
     an id are documents like any other. The plan depends on ``seed`` but not on partitioning.
@@ -82,16 +83,16 @@ def plan_mixture(
         )
     )
     sources = materialize(_source_targets(sized, weights, budget_share, max_epochs))
-    n_sources, total = sources.agg(F.count("*"), F.coalesce(F.max("target_end"), F.lit(0.0))).first()
-    block_words = block_words or min(max(int(total / _FEWEST_SLOTS), 1), _LONGEST_BLOCK)
+    (total,) = sources.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()
+    block_words = block_words or min(max(total // _FEWEST_SLOTS, 1), _LONGEST_BLOCK)
 
     draw = F.xxhash64(F.lit(seed), "row")
     shuffled = sized.withColumn("lane", F.pmod(draw, F.lit(_LANES)))
     placed = _with_total_before(shuffled, "start", F.col("size"), [draw, F.col("row")])
-    targets = sources.select("source_key", "source_size", "target")
+    targets = sources.select("source_key", "source_size", "target", "quota")
     tape = materialize(lookup_join(placed, targets, ["source_key"], "row"))
 
-    slots = _schedule(sources, total, round(total / block_words), max(n_sources, _GRID_CELLS))
+    slots = _schedule(sources, block_words)
     return Mixture(tape, _cut_into_blocks(tape, max_epochs, block_words).join(slots, ["source_key", "block"]))
 
 
@@ -124,7 +125,7 @@ def _weight(weights: Weights) -> Column:
 
 
 def _source_targets(sized: DataFrame, weights: Weights, budget_share: float, max_epochs: int) -> DataFrame:
-    """Per source its ``target``, and its stretch ``[target_start, target_end)`` of all targets.
+    """Per source its ``target``, and its ``quota``: that in whole words, rounded so as to keep the sum.
 
     Sources reach their cap in the order of cap per weight. Assuming that just those before a source are
     capped gives a level of words per weight that is never too high, and right for one source.
@@ -142,42 +143,46 @@ def _source_targets(sized: DataFrame, weights: Weights, budget_share: float, max
         .withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0))
         .withColumn("level", F.try_divide(budget - capped, open_weight))
         .withColumn("target", F.least(F.col("cap").cast("double"), F.max("level").over(everything) * F.col("weight")))
-        .withColumn("target_end", F.sum("target").over(by_name))
-        .withColumn("target_start", F.lag("target_end", default=0.0).over(by_name))
+        .withColumn("carried", F.round(F.sum(F.col("target") % 1).over(by_name)).cast("long"))
+        .withColumn("quota", F.floor("target") + F.col("carried") - F.lag("carried", default=0).over(by_name))
     )
 
 
-def _schedule(sources: DataFrame, total: float, n_slots: int, n_cells: int) -> DataFrame:
-    """Per ``slot`` its source and ``block``. A grid over the unit interval makes the lookup an equi-join."""
-    low, high = F.col("target_start") / total, F.col("target_end") / total
-    stretches = sources.where("target > 0").select(
-        "source_key",
-        low.alias("low"),
-        high.alias("high"),
-        F.explode(F.sequence(F.floor(low * n_cells), F.floor(high * n_cells))).alias("cell"),
+def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
+    """Per ``slot`` its source and ``block``. A grid over the ranks makes the lookup an equi-join."""
+    sources = sources.where("quota > 0").withColumn("n_blocks", F.expr(f"(quota - 1) DIV {block_words} + 1"))
+    n_sources, n_slots = sources.agg(F.count("*"), F.coalesce(F.sum("n_blocks"), F.lit(0))).first()
+    cell_size = n_slots // max(n_sources, _GRID_CELLS) + 1
+    stretches = (
+        sources.withColumn("high", F.sum("n_blocks").over(Window.orderBy("source_key")))
+        .selectExpr("source_key", "high - n_blocks AS low", "high")
+        .withColumn("cell", F.explode(F.expr(f"sequence(low DIV {cell_size}, (high - 1) DIV {cell_size})")))
     )
     points = (
         sources.sparkSession.range(n_slots)
         .select(F.col("id").alias("slot"), (F.col("id") * _GOLDEN_STEP % 1).alias("point"))
-        .withColumn("cell", F.floor(F.col("point") * n_cells))
+        .withColumn("lane", F.floor(F.col("point") * _LANES))
     )
+    ranked = _with_total_before(points, "rank", F.lit(1), [F.col("point"), F.col("slot")], within=())
     slots = (
-        lookup_join(points, stretches, ["cell"], "slot")
-        .where("low <= point AND point < high")
+        lookup_join(ranked.withColumn("cell", F.expr(f"rank DIV {cell_size}")), stretches, ["cell"], "slot")
+        .where("low <= rank AND rank < high")
         .selectExpr("slot", "source_key", f"slot DIV {_SLOTS_PER_LANE} AS lane")
     )
     return _with_total_before(slots, "block", F.lit(1), [F.col("slot")])
 
 
 def _cut_into_blocks(tape: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
-    """One row for each block of its source that a document reaches into, in each epoch."""
-    blocks = f"sequence(position DIV {block_words}, (position + size - 1) DIV {block_words})"
+    """One row for each block of its source that a document reaches into, in each epoch, up to the quota."""
+    blocks = f"sequence(position DIV {block_words}, (stop - 1) DIV {block_words})"
     first = F.greatest("position", F.col("block") * block_words)
-    end = F.least(F.col("position") + F.col("size"), (F.col("block") + 1) * block_words)
+    end = F.least("stop", (F.col("block") + 1) * block_words)
     return (
-        tape.where("size > 0 AND target > 0")
+        tape.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("position", F.expr("epoch * source_size + start"))
+        .where("position < quota")
+        .withColumn("stop", F.expr("least(position + size, quota)"))
         .withColumn("block", F.explode(F.expr(blocks)))
         .withColumns(
             {
@@ -187,17 +192,20 @@ def _cut_into_blocks(tape: DataFrame, max_epochs: int, block_words: int) -> Data
                 "n_words": end - first,
             }
         )
-        .drop("position", "source_size", "target")
+        .drop("position", "stop", "source_size", "target", "quota")
     )
 
 
-def _with_total_before(rows: DataFrame, name: str, amount: Column, order: list[Column]) -> DataFrame:
-    """Add the sum of ``amount`` over the source's earlier rows, which are ordered by ``lane`` and ``order``."""
-    lane = ["source_key", "lane"]
+def _with_total_before(
+    rows: DataFrame, name: str, amount: Column, order: list[Column], within: Sequence[str] = ("source_key",)
+) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows ``within`` a group, ordered by ``lane`` and ``order``."""
+    lane = [*within, "lane"]
+    lane_end = F.sum("in_lane").over(Window.partitionBy(*within).orderBy("lane"))
     lane_starts = (
         rows.groupBy(lane)
         .agg(F.sum(amount).alias("in_lane"))
-        .selectExpr(*lane, "sum(in_lane) OVER (PARTITION BY source_key ORDER BY lane) - in_lane AS lane_start")
+        .select(*lane, (lane_end - F.col("in_lane")).alias("lane_start"))
     )
     so_far = Window.partitionBy(lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.col("lane_start") + F.sum(amount).over(so_far) - amount
