@@ -1,5 +1,6 @@
 """Column expressions on texts and arrays that several operators share. All run inside the JVM."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -29,12 +30,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
+def running_totals(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
     """The inclusive prefix sums of an array. Doubling the stride makes the cost n log n, not n squared."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
         stride = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - stride), F.lit(0)))
+        return F.transform(sums, lambda total, i: add(total, F.coalesce(F.get(sums, i - stride), F.lit(0))))
 
     def scan(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

@@ -1,8 +1,8 @@
 """Finding credentials in texts by pattern and by how random they look, in DataFrame operations only.
 
 Patterns find the credentials of known shape. For the others there are two character Markov chains, one
-of random strings and one of ordinary identifiers. A long token is a secret if the first explains it
-better than the second. The scan is one projection, with no shuffle.
+of random strings and one of ordinary identifiers. A token holds a secret if the first explains it, or any
+stretch of it, much better than the second. The scan is one projection, with no shuffle.
 """
 
 import math
@@ -25,6 +25,17 @@ _PRIOR_WEIGHT = 20
 
 _EXCERPT_LENGTH = 120
 
+# The most evidence that one character gives. Otherwise one pair that no identifier had, as in "+1", makes a secret.
+_MAX_STEP_EVIDENCE = 3.0
+
+# A part of a path or name is plainly a word, and no piece of a key, at this log ratio or below.
+_WORD_LOG_RATIO = -4.0
+
+_PART_OR_SEPARATORS = "[^/_-]+|[/_-]+"
+
+# What lies between blanked parts of a token, without the separators that touch them.
+_BETWEEN_BLANKS = "(?:^[/_-]*+)?[^ /_-](?:[^ ]*+$|[^ ]*[^ /_-])?"
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -74,9 +85,23 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of ``token`` per character: above 0 if it looks random."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-        total = F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
-        return total / F.greatest(F.length(token), F.lit(1))
+        return self.log_ratio(token) / F.greatest(F.length(token), F.lit(1))
+
+    def log_ratio(self, token: Column) -> Column:
+        """The log-likelihood ratio of ``token``, summed over its characters."""
+        return F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + self._table()[step])
+
+    def has_random_stretch(self, token: Column, min_evidence: float) -> Column:
+        """Whether the log ratios of some consecutive characters of ``token`` add up to ``min_evidence``."""
+
+        def extended(so_far: Column, step: Column) -> Column:
+            total = so_far + F.least(self._table()[step], F.lit(_MAX_STEP_EVIDENCE))
+            return F.when(so_far >= min_evidence, so_far).otherwise(F.greatest(total, F.lit(0.0)))
+
+        return F.aggregate(_steps(token), F.lit(0.0), extended) >= min_evidence
+
+    def _table(self) -> Column:
+        return F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
 
 def find_secrets(
@@ -85,30 +110,31 @@ def find_secrets(
     patterns: tuple[Pattern, ...] = BASE_PATTERNS,
     min_length: int = 20,
     min_score: float = 0.5,
+    min_evidence: float = 15.0,
 ) -> DataFrame:
     """Per input row, repeated or not: ``doc_id`` and its ``secrets``, an array of ``(kind, start, end)``.
 
     Positions count code points from 0, the end exclusive. Each pattern gives its leftmost non-overlapping
-    matches. A token of ``min_length`` characters that scores ``min_score`` is added with the kind "random",
-    unless a pattern found just that span. The order is by start, then as ``patterns``, then "random".
-    A null or empty text has an empty array.
+    matches. A token of ``min_length`` characters that scores ``min_score`` is added with the kind "random".
+    So is any other token, of whatever length, in which a stretch sums to ``min_evidence``; it is narrowed to
+    the key by leaving out the words between "/", "_" and "-". What lies within a pattern's span is not added.
+    The order is by start, then as ``patterns``, then "random". A null or empty text has an empty array.
     """
     text = text_or_empty()
-    tokens = _matches(text, Pattern(RANDOM_KIND, f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"), len(patterns))
-    random_tokens = F.filter(tokens, lambda token: model.score(token["value"]) >= min_score)
+    random_tokens = _random_spans(text, model, len(patterns), min_length, min_score, min_evidence)
     found = F.concat(*[_matches(text, pattern, rank) for rank, pattern in enumerate(patterns)], random_tokens)
     kinds = F.lit([pattern.kind for pattern in patterns] + [RANDOM_KIND])
 
     def named(spans: Column) -> Column:
-        def is_news(span: Column, i: Column) -> Column:
-            repeats = F.lit(False)
-            for back in range(1, len(patterns) + 1):
-                earlier = F.get(spans, i - back)
-                repeats |= span["start"].eqNullSafe(earlier["start"]) & span["end"].eqNullSafe(earlier["end"])
-            return (span["rank"] < len(patterns)) | ~repeats
+        def by_pattern(span: Column) -> Column:
+            return span["rank"] < len(patterns)
+
+        def news(covered_to: Column) -> Column:
+            return F.filter(spans, lambda span, i: by_pattern(span) | (span["end"] > covered_to[i]))
 
+        pattern_ends = F.transform(spans, lambda span: F.when(by_pattern(span), span["end"]).otherwise(0))
         return F.transform(
-            F.filter(spans, is_news),
+            let(running_totals(pattern_ends, add=F.greatest), news),
             lambda span: F.struct(
                 kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
             ),
@@ -155,6 +181,45 @@ def labelled_samples(docs: DataFrame, max_documents: int = 5000) -> DataFrame:
     return excerpts.select(F.inline(F.array(*rows)))
 
 
+def _random_spans(
+    text: Column, model: RandomnessModel, rank: int, min_length: int, min_score: float, min_evidence: float
+) -> Column:
+    """The array of ``(start, rank, end, value)`` for the secrets that ``model`` finds."""
+    # No shorter token can meet either rule.
+    shortest = max(min(min_length, math.ceil(min_evidence / _MAX_STEP_EVIDENCE)), 1)
+    tokens = Pattern(RANDOM_KIND, f"(?=[A-Za-z0-9+/_=-]{{{shortest}}})[A-Za-z0-9+/_-]+={{0,2}}")
+
+    def is_wholly_random(token: Column) -> Column:
+        return (F.length(F.rtrim(token, F.lit("="))) >= min_length) & (model.score(token) >= min_score)
+
+    def holds_key(token: Column) -> Column:
+        return model.has_random_stretch(token, min_evidence)
+
+    def is_suspect(token: Column) -> Column:
+        return holds_key(token) | is_wholly_random(token)
+
+    def blank_if_word(part: Column) -> Column:
+        is_word = ~part.rlike("^[/_-]") & (model.log_ratio(part) <= _WORD_LOG_RATIO) & ~holds_key(part)
+        return F.when(is_word, F.repeat(F.lit(" "), F.length(part))).otherwise(part)
+
+    def narrowed(token: Column) -> Column:
+        def in_text(key: Column) -> Column:
+            return key.withField("start", token["start"] + key["start"]).withField("end", token["start"] + key["end"])
+
+        parts = F.regexp_extract_all(token["value"], F.lit(_PART_OR_SEPARATORS), 0)
+        blanked = F.array_join(F.transform(parts, blank_if_word), "")
+        rest = let(blanked, lambda left: _matches(left, Pattern(RANDOM_KIND, _BETWEEN_BLANKS), rank))
+        return let(
+            F.transform(F.filter(rest, lambda stretch: holds_key(stretch["value"])), in_text),
+            lambda keys: F.when((F.size(keys) == 0) | is_wholly_random(token["value"]), F.array(token)).otherwise(keys),
+        )
+
+    # Most texts have no suspect, and then their tokens need no positions.
+    has_suspect = F.exists(F.array_distinct(F.regexp_extract_all(text, F.lit(tokens.regex), 0)), is_suspect)
+    suspects = F.filter(_matches(text, tokens, rank), lambda token: is_suspect(token["value"]))
+    return F.when(has_suspect, F.flatten(F.transform(suspects, narrowed))).otherwise(F.array())
+
+
 def _steps(token: Column) -> Column:
     """For each character of ``token``, the number of the pair (state before, state after)."""
     states = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET)))
