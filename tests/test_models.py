@@ -190,6 +190,20 @@ def test_regimes_depend_neither_on_more_rounds_nor_on_the_stretches(spark, data_
     assert usual.p_turbulent.tolist() == pytest.approx(recut.p_turbulent.tolist(), abs=1e-6)
 
 
+def test_a_history_that_is_split_over_tasks_gets_the_same_regimes(spark):
+    random = np.random.default_rng(0)
+    switching = random.normal(0, np.where(np.arange(600) % 200 >= 140, 2e-3, 2e-4), (2, 600))
+    bars = bars_from(spark, LONG=switching[0], NAMELESS=switching[1], PEG=np.zeros(200), SHORT=switching[0, :40])
+    bars = bars.where("minute(window_start) != 17").replace("NAMELESS", None, "symbol")
+    in_order = [("symbol", "ascending"), ("window_start", "ascending")]
+    whole, split = (
+        regimes.volatility_regimes(bars, tolerance=0.1, **options).toArrow().sort_by(in_order).to_pandas()
+        for options in ({}, {"bars_per_task": 50})
+    )
+    assert whole.symbol.nunique(dropna=False) == 4
+    pd.testing.assert_frame_equal(split, whole, rtol=1e-9, atol=1e-12)
+
+
 def test_fits_that_run_out_of_steps_fail(spark, data_dirs, monkeypatch):
     bars = read_table(spark, data_dirs["sample"], "minute_bars")
     monkeypatch.setattr(clusters, "_MAX_STEPS", 0)

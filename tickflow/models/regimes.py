@@ -2,27 +2,36 @@
 
 Each state has its own scale of returns, which follow Student's t so that a single bad price is no
 regime. The model is fitted by expectation-maximisation until its likelihood stands still, which can take
-hundreds of rounds. So the returns are shuffled once, and each task iterates on its own symbols. However
-busy a symbol is, it has one return a minute, or 8 MB a year.
+hundreds of rounds. So a symbol whose history fits a task is shuffled once and iterated on there.
+
+A longer history is kept as sections of at most a week, which any task can take. In each round the sections
+are reduced to 2x2 transfer matrices, those give the exact odds at every section's edges, and the sections'
+expected sums are added up per symbol. Both ways do the same arithmetic and give the same labels.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE_MICROS
+from tickflow.functions.times import MINUTE, MINUTE_MICROS, interval_no
 from tickflow.models import NotSettledError
 from tickflow.operators.market import FLAT_RETURN
 from tickflow.operators.returns import minute_returns
+from tickflow.sources.scratch import materialize
 
 _DEGREES_OF_FREEDOM = 6
 _RETURNS_AT_ONCE = 100_000
+_SECTION_MINUTES = 7 * 24 * 60
+
+_POINTS = "sort_array(collect_list(struct(unix_micros(window_start) AS at, log_return))) AS points"
+_LABELS = "symbol string, at bigint, log_return double, p double, scale double"
+_FITS = "key string, typical double, model array<double>, likelihood double, settled boolean"
 
 # A turbulent state moves at least this many times as much as the calm one.
 _MIN_CONTRAST = 2
@@ -32,31 +41,39 @@ _CALM_MINUTES, _TURBULENT_MINUTES, _PRIOR_EPISODES = 240, 30, 5
 
 
 def volatility_regimes(
-    bars: DataFrame, tolerance: float = 1e-6, max_rounds: int = 5000, stretch: int | None = None
+    bars: DataFrame,
+    tolerance: float = 1e-6,
+    max_rounds: int = 5000,
+    stretch: int | None = None,
+    bars_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Label every minute that has a return, using all of the symbol's minutes before and after it.
 
     Gives ``regime`` ('calm' or 'turbulent'), ``p_turbulent``, and ``regime_volatility``, the standard
     deviation of the symbol's returns in that regime. A symbol's fit ends when a round changes its
-    log-likelihood by less than ``tolerance``. ``stretch`` only sets how the arithmetic is vectorised.
+    log-likelihood by less than ``tolerance``. ``stretch`` only sets how the arithmetic is vectorised,
+    and ``bars_per_task`` only beyond how many bars a symbol is split over tasks.
     """
     deviation_per_scale = (_DEGREES_OF_FREEDOM / (_DEGREES_OF_FREEDOM - 2)) ** 0.5
-    points = F.sort_array(F.collect_list(F.struct(F.unix_micros("window_start").alias("at"), "log_return")))
-    label = partial(_labels, tolerance=tolerance, max_rounds=max_rounds, stretch=stretch)
-    return (
-        minute_returns(bars)
-        .repartition(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
-        .groupBy("symbol")
-        .agg(points.alias("points"))
-        .mapInArrow(label, "symbol string, at bigint, log_return double, p double, scale double")
-        .selectExpr(
-            "symbol",
-            "timestamp_micros(at) AS window_start",
-            "log_return",
-            "if(p > 0.5, 'turbulent', 'calm') AS regime",
-            "p AS p_turbulent",
-            f"scale * {deviation_per_scale!r}D AS regime_volatility",
+    # Unlike the symbol, this key joins when the symbol is null.
+    key = F.to_json(F.struct("symbol")).alias("key")
+    long_symbols = materialize(bars.groupBy(key).count().where(F.col("count") > bars_per_task))
+    returns = minute_returns(bars).select("*", key)
+    if long_symbols.isEmpty():
+        labels = _label_whole(returns, tolerance, max_rounds, stretch)
+    else:
+        sections = _sections(returns.join(long_symbols, "key", "left_semi"), min(bars_per_task, _SECTION_MINUTES))
+        fits = _fit_sections(sections, tolerance, max_rounds, stretch)
+        labels = _label_whole(returns.join(long_symbols, "key", "left_anti"), tolerance, max_rounds, stretch).union(
+            _per_section(_with_edges(sections, fits), partial(_section_labels, stretch=stretch), _LABELS)
         )
+    return labels.selectExpr(
+        "symbol",
+        "timestamp_micros(at) AS window_start",
+        "log_return",
+        "if(p > 0.5, 'turbulent', 'calm') AS regime",
+        "p AS p_turbulent",
+        f"scale * {deviation_per_scale!r}D AS regime_volatility",
     )
 
 
@@ -68,7 +85,18 @@ class _Chains(NamedTuple):
     returns: np.ndarray
 
     def per_symbol(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.flatnonzero(np.isinf(self.minutes)), dtype=float)
+        is_first = np.isinf(self.minutes)
+        is_first[0] = True
+        return np.add.reduceat(values, np.flatnonzero(is_first), dtype=float)
+
+
+def _label_whole(returns: DataFrame, tolerance: float, max_rounds: int, stretch: int | None) -> DataFrame:
+    return (
+        returns.repartition(int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
+        .groupBy("symbol")
+        .agg(F.expr(_POINTS))
+        .mapInArrow(partial(_labels, tolerance=tolerance, max_rounds=max_rounds, stretch=stretch), _LABELS)
+    )
 
 
 def _labels(
@@ -91,14 +119,11 @@ def _labels(
 
 def _fit(chains: _Chains, tolerance: float, max_rounds: int, stretch: int | None) -> np.ndarray:
     """Per symbol a column: calm scale, turbulent scale, and the chances per minute to enter and leave turbulence."""
-    # The mean root of the absolute returns gives a first scale that outliers hardly move.
-    n_moves = np.maximum(chains.per_symbol(abs(chains.returns) > FLAT_RETURN), 1)
-    typical = np.maximum(1.3 * (chains.per_symbol(abs(chains.returns) ** 0.5) / n_moves) ** 2, FLAT_RETURN)
-    model = np.array(np.broadcast_arrays(typical, _MIN_CONTRAST * typical, 1 / _CALM_MINUTES, 1 / _TURBULENT_MINUTES))
+    typical, model = _first_model(_first_sums(chains))
     unsettled, likelihood = np.ones(len(typical), bool), np.full(len(typical), -np.inf)
     for _ in range(max_rounds):
         posterior = _posterior(chains, model, stretch)
-        model[:, unsettled] = _likeliest_model(chains, model, posterior, typical[unsettled])
+        model[:, unsettled] = _likeliest_model(_expected_sums(chains, model, posterior), typical[unsettled])
         before, likelihood[unsettled] = likelihood.copy(), chains.per_symbol(posterior.log_likelihood)
         unsettled = abs(likelihood - before) >= tolerance
         if not unsettled.any():
@@ -107,10 +132,135 @@ def _fit(chains: _Chains, tolerance: float, max_rounds: int, stretch: int | None
     raise NotSettledError(f"the regimes of {unsettled.sum()} symbols have not settled after {max_rounds} rounds")
 
 
+def _sections(returns: DataFrame, minutes: int) -> DataFrame:
+    """Per symbol and ``section`` of so many minutes its ``points``, and the time of the return before them."""
+    section = interval_no("window_start", minutes * MINUTE).alias("section")
+    packed = materialize(returns.groupBy("key", "symbol", section).agg(F.expr(_POINTS)))
+    ends = packed.select("key", "section", F.array_max("points.at").alias("last_at"))
+    previous_at = F.lag("last_at").over(Window.partitionBy("key").orderBy("section")).alias("previous_at")
+    return materialize(packed.join(ends.select("key", "section", previous_at), ["key", "section"]))
+
+
+def _per_section(sections: DataFrame, work: Callable[[dict, _Chains], dict], schema: str) -> DataFrame:
+    """The columns that ``work`` makes of each section's row and returns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, points in zip(batch.drop_columns("points").to_pylist(), batch["points"]):
+                at, returns = (field.to_numpy() for field in points.values.flatten())
+                gap = np.inf if row["previous_at"] is None else (at[0] - row["previous_at"]) // MINUTE_MICROS
+                minutes = np.maximum(np.append(gap, np.diff(at) // MINUTE_MICROS), 1.0)
+                yield pa.record_batch(work(row | {"at": at}, _Chains(np.zeros(len(at), int), minutes, returns)))
+
+    return sections.mapInArrow(run, schema)
+
+
+def _summarised(sections: DataFrame, summary: Callable[[dict, _Chains], np.ndarray]) -> DataFrame:
+    """Per symbol the numbers of its ``sections`` in order, and the ``summaries`` of those: a few values each."""
+
+    def work(row: dict, chain: _Chains) -> dict:
+        return {"key": [row["key"]], "section": [row["section"]], "summary": [np.ravel(summary(row, chain))]}
+
+    return (
+        _per_section(sections, work, "key string, section bigint, summary array<double>")
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(struct(section, summary))) AS in_order"))
+        .selectExpr("key", "in_order.section AS sections", "in_order.summary AS summaries")
+    )
+
+
+def _per_symbol(summarised: DataFrame, work: Callable[[dict], dict], schema: str) -> DataFrame:
+    return summarised.mapInArrow(
+        lambda batches: (pa.record_batch(work(row)) for batch in batches for row in batch.to_pylist()), schema
+    )
+
+
+def _model_of(row: dict) -> np.ndarray:
+    return np.array(row["model"])[:, None]
+
+
+def _with_edges(sections: DataFrame, fits: DataFrame) -> DataFrame:
+    """The sections of the symbols in ``fits``, with ``edges``: the odds that all earlier and all later returns give."""
+
+    def carry(row: dict) -> dict:
+        transfers = np.transpose(row["summaries"])
+        earlier = np.append(1, _odds_along(transfers, None)[:-1])
+        later = np.append(1, _odds_along(_backwards(transfers), None)[:-1])[::-1]
+        return {"key": [row["key"]] * len(earlier), "section": row["sections"], "edges": list(np.c_[earlier, later])}
+
+    modelled = sections.join(fits.select("key", "model"), "key")
+    transfers = _summarised(modelled, lambda row, chain: _transfer(_steps(chain, _model_of(row)).matrices))
+    edges = _per_symbol(transfers, carry, "key string, section bigint, edges array<double>")
+    return modelled.join(edges, ["key", "section"])
+
+
+def _fit_sections(sections: DataFrame, tolerance: float, max_rounds: int, stretch: int | None) -> DataFrame:
+    """``_fit`` for symbols that are split over tasks. A round only works on those that have not settled."""
+
+    def fit(key: str, typical: float, model: np.ndarray, likelihood: float, settled: bool) -> dict:
+        row = {"key": key, "typical": typical, "model": np.ravel(model), "likelihood": likelihood, "settled": settled}
+        return {name: [value] for name, value in row.items()}
+
+    def start(row: dict) -> dict:
+        return fit(row["key"], *_first_model(np.sum(row["summaries"], axis=0)), -np.inf, False)
+
+    def expect(row: dict, chain: _Chains) -> np.ndarray:
+        posterior = _posterior(chain, _model_of(row), stretch, *row["edges"])
+        return np.append(_expected_sums(chain, _model_of(row), posterior), posterior.log_likelihood.sum())
+
+    def maximise(row: dict) -> dict:
+        *sums, likelihood = np.sum(row["summaries"], axis=0)
+        settled = bool(abs(likelihood - row["likelihood"]) < tolerance)
+        return fit(row["key"], row["typical"], _likeliest_model(sums, row["typical"]), likelihood, settled)
+
+    first_sums = _summarised(sections, lambda _, chain: _first_sums(chain))
+    unsettled = fits = materialize(_per_symbol(first_sums, start, _FITS))
+    for _ in range(max_rounds):
+        expected = _summarised(_with_edges(sections, unsettled), expect).join(unsettled, "key")
+        fits = materialize(_per_symbol(expected, maximise, _FITS).union(fits.where("settled")))
+        if (unsettled := fits.where("NOT settled")).isEmpty():
+            return fits
+    raise NotSettledError(f"the regimes of {unsettled.count()} symbols have not settled after {max_rounds} rounds")
+
+
+def _section_labels(row: dict, chain: _Chains, stretch: int | None) -> dict:
+    p = _posterior(chain, _model_of(row), stretch, *row["edges"]).turbulent
+    symbol, scale = pa.array([row["symbol"]] * len(p), pa.string()), np.where(p > 0.5, row["model"][1], row["model"][0])
+    return {"symbol": symbol, "at": row["at"], "log_return": chain.returns, "p": p, "scale": scale}
+
+
+def _first_sums(chains: _Chains) -> np.ndarray:
+    sizes = abs(chains.returns)
+    return np.array([chains.per_symbol(sizes > FLAT_RETURN), chains.per_symbol(sizes**0.5)])
+
+
+def _first_model(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's typical return, and the model that its fit starts from."""
+    # The mean root of the absolute returns gives a first scale that outliers hardly move.
+    n_moves, roots = sums
+    typical = np.maximum(1.3 * (roots / np.maximum(n_moves, 1)) ** 2, FLAT_RETURN)
+    model = np.array(np.broadcast_arrays(typical, _MIN_CONTRAST * typical, 1 / _CALM_MINUTES, 1 / _TURBULENT_MINUTES))
+    return typical, model
+
+
+class _Steps(NamedTuple):
+    """Per return: its evidence for turbulence, the chances to have switched since the last, and its fit to calm."""
+
+    evidence: np.ndarray
+    enter: np.ndarray
+    leave: np.ndarray
+    calm_log_likelihood: np.ndarray
+
+    @property
+    def matrices(self) -> np.ndarray:
+        return np.array([(1 - self.leave) * self.evidence, self.enter * self.evidence, self.leave, 1 - self.enter])
+
+
 class _Posterior(NamedTuple):
-    """Per return: the chance of turbulence, and the expected switches since the return before."""
+    """Per return: the chance of turbulence at it and at the return before, and the expected switches in between."""
 
     turbulent: np.ndarray
+    turbulent_before: np.ndarray
     entries: np.ndarray
     exits: np.ndarray
     log_likelihood: np.ndarray
@@ -121,8 +271,8 @@ def _tail_weight(returns: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + (returns / scale) ** 2)
 
 
-def _posterior(chains: _Chains, model: np.ndarray, stretch: int | None) -> _Posterior:
-    """Forward filtering and backward smoothing. After infinitely many minutes a chain has forgotten all."""
+def _steps(chains: _Chains, model: np.ndarray) -> _Steps:
+    """What each return does to the odds of turbulence. After infinitely many minutes a chain has forgotten all."""
     calm_scale, turbulent_scale, enter, leave = model[:, chains.owner]
     calm_density, turbulent_density = (
         (_DEGREES_OF_FREEDOM + 1) / 2 * np.log(_tail_weight(chains.returns, scale)) - np.log(scale)
@@ -132,25 +282,47 @@ def _posterior(chains: _Chains, model: np.ndarray, stretch: int | None) -> _Post
     moves = abs(chains.returns) > FLAT_RETURN
     evidence = np.exp(moves * (turbulent_density - calm_density))
     forgotten = (1 - abs(1 - enter - leave) ** chains.minutes) / (enter + leave)
-    enter, leave = enter * forgotten, leave * forgotten
+    return _Steps(evidence, enter * forgotten, leave * forgotten, moves * calm_density)
 
-    odds = _odds_along(np.array([(1 - leave) * evidence, enter * evidence, leave, 1 - enter]), stretch)
-    backwards = np.array([(1 - leave) * evidence, leave, enter * evidence, 1 - enter])[:, ::-1]
-    from_later = np.append(_odds_along(backwards, stretch)[-2::-1], 1)
-    smoothed = odds * from_later / (1 + odds * from_later)
 
-    before = np.roll(odds / (1 + odds), 1)
+def _posterior(
+    chains: _Chains, model: np.ndarray, stretch: int | None, earlier: float = 1.0, later: float = 1.0
+) -> _Posterior:
+    """Forward filtering and backward smoothing, from the odds that ``earlier`` and ``later`` returns give."""
+    evidence, enter, leave, calm_log_likelihood = steps = _steps(chains, model)
+    matrices = steps.matrices
+    odds = np.append(earlier, _odds_along(matrices, stretch, earlier))
+    from_later = np.append(later, _odds_along(_backwards(matrices), stretch, later))[::-1]
+    turbulent = odds * from_later / (1 + odds * from_later)
+
+    smoothed, before = turbulent[1:], (odds / (1 + odds))[:-1]
     predicted = before * (1 - leave) + (1 - before) * enter
     return _Posterior(
         smoothed,
+        turbulent_before=turbulent[:-1],
         entries=(1 - before) * enter * smoothed / predicted,
         exits=before * leave * (1 - smoothed) / (1 - predicted),
-        log_likelihood=moves * calm_density + np.log1p(predicted * (evidence - 1)),
+        log_likelihood=calm_log_likelihood + np.log1p(predicted * (evidence - 1)),
     )
 
 
-def _odds_along(steps: np.ndarray, stretch: int | None) -> np.ndarray:
-    """The odds, from 1, after each of the ``steps`` ``(a, b, c, d)``, which take x to (ax + b) / (cx + d).
+def _backwards(steps: np.ndarray) -> np.ndarray:
+    """The transposed ``steps``, last first."""
+    return steps[[0, 2, 1, 3], ::-1]
+
+
+def _transfer(steps: np.ndarray) -> np.ndarray:
+    """The one step that does what all ``steps`` do in turn."""
+    matrices = steps.T.reshape(-1, 2, 2)
+    while len(matrices) > 1:
+        paired = len(matrices) // 2 * 2
+        matrices = np.concatenate([matrices[1:paired:2] @ matrices[:paired:2], matrices[paired:]])
+        matrices /= matrices.max(axis=(1, 2), keepdims=True)
+    return matrices.ravel()
+
+
+def _odds_along(steps: np.ndarray, stretch: int | None, start: float = 1.0) -> np.ndarray:
+    """The odds, from ``start``, after each of the ``steps`` ``(a, b, c, d)``, which take x to (ax + b) / (cx + d).
 
     The steps of each stretch multiply to one 2x2 transfer matrix, for all stretches side by side. Only
     those are applied in sequence, which gives every stretch the exact odds at its start.
@@ -163,7 +335,7 @@ def _odds_along(steps: np.ndarray, stretch: int | None) -> np.ndarray:
         upper, lower = a * upper + b * lower, c * upper + d * lower
         upper, lower = upper / lower[1], lower / lower[1]
 
-    starts = [1.0]
+    starts = [start]
     for a, b, c, d in np.vstack([upper, lower]).T[:-1].tolist():
         starts.append((a * starts[-1] + b) / (c * starts[-1] + d))
     odds = [np.array(starts)]
@@ -172,23 +344,32 @@ def _odds_along(steps: np.ndarray, stretch: int | None) -> np.ndarray:
     return np.transpose(odds[1:]).ravel()[:n_steps]
 
 
-def _likeliest_model(chains: _Chains, model: np.ndarray, posterior: _Posterior, typical: np.ndarray) -> list:
-    """The maximisation step, for the symbols in ``chains``."""
+def _expected_sums(chains: _Chains, model: np.ndarray, posterior: _Posterior) -> np.ndarray:
+    """Per symbol in ``chains``, for calm and then for turbulence: squares, moves, switches out of it, and minutes."""
     moves, adjacent = abs(chains.returns) > FLAT_RETURN, chains.minutes == 1
-    calm, turbulent = 1 - posterior.turbulent, posterior.turbulent
 
-    def scale(share: np.ndarray, so_far: np.ndarray) -> np.ndarray:
-        squares = chains.per_symbol(share * _tail_weight(chains.returns, so_far[chains.owner]) * chains.returns**2)
-        return np.sqrt(squares / np.maximum(chains.per_symbol(share * moves), 1e-12))
+    def sums(share: np.ndarray, share_before: np.ndarray, switches: np.ndarray, scale: np.ndarray) -> list:
+        squares = share * _tail_weight(chains.returns, scale[chains.owner]) * chains.returns**2
+        return list(map(chains.per_symbol, (squares, share * moves, switches * adjacent, share_before * adjacent)))
+
+    calm = sums(1 - posterior.turbulent, 1 - posterior.turbulent_before, posterior.entries, model[0])
+    return np.array(calm + sums(posterior.turbulent, posterior.turbulent_before, posterior.exits, model[1]))
+
+
+def _likeliest_model(sums: np.ndarray, typical: np.ndarray) -> list:
+    """The maximisation step, from ``_expected_sums``."""
+
+    def scale(squares: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        return np.sqrt(squares / np.maximum(moves, 1e-12))
 
-    def rate(switches: np.ndarray, share: np.ndarray, usual_minutes: int) -> np.ndarray:
-        exposure = chains.per_symbol(np.roll(share, 1) * adjacent) + _PRIOR_EPISODES * usual_minutes
-        return (chains.per_symbol(switches * adjacent) + _PRIOR_EPISODES) / exposure
+    def rate(switches: np.ndarray, minutes: np.ndarray, usual_minutes: int) -> np.ndarray:
+        return (switches + _PRIOR_EPISODES) / (minutes + _PRIOR_EPISODES * usual_minutes)
 
-    calm_scale = np.maximum(scale(calm, model[0]), typical / 2)
+    calm, turbulent = sums[:4], sums[4:]
+    calm_scale = np.maximum(scale(*calm[:2]), typical / 2)
     return [
         calm_scale,
-        np.maximum(scale(turbulent, model[1]), _MIN_CONTRAST * calm_scale),
-        rate(posterior.entries, calm, _CALM_MINUTES),
-        rate(posterior.exits, turbulent, _TURBULENT_MINUTES),
+        np.maximum(scale(*turbulent[:2]), _MIN_CONTRAST * calm_scale),
+        rate(*calm[2:], _CALM_MINUTES),
+        rate(*turbulent[2:], _TURBULENT_MINUTES),
     ]
