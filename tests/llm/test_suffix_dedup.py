@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
+from tickflow.llm import suffix_dedup
 from tickflow.llm.anchors import cut_segments
 from tickflow.llm.induced_sorting import sorted_suffixes
 from tickflow.llm.ragged import Ragged
-from tickflow.llm.spill import SpillSpace
+from tickflow.llm.spill import SpillSpace, SuffixQueue
 from tickflow.llm.suffix_dedup import remove_repeats
 
 
@@ -64,6 +65,25 @@ def test_a_shard_of_runs_is_sorted_in_far_less_memory_than_its_text_takes(tmp_pa
     assert n_sorted == len(text) and peak < len(text) / 2
 
 
+@pytest.mark.parametrize("memory_bytes", [64, 2048, 1 << 20])
+@pytest.mark.parametrize("text", ["ba" * 700, "bab", prose(1, 60) * 4 + prose(2, 200)], ids=["cycle", "tiny", "prose"])
+def test_suffixes_and_common_prefixes_are_right_wherever_the_recursion_ends(text, memory_bytes):
+    data = text.encode()
+    chunks = sorted_suffixes(np.frombuffer(data, np.uint8), 100, SpillSpace(None, memory_bytes, chunk=50))
+    positions, lcps = (np.concatenate(parts).tolist() for parts in zip(*chunks))
+
+    assert positions == sorted(range(len(data)), key=lambda start: data[start:])
+    windows = [data[start : start + 100] for start in positions]
+    assert lcps == [0] + [len(os.path.commonprefix(pair)) for pair in zip(windows, windows[1:])]
+
+
+def test_a_shard_of_prose_is_sorted_in_few_batches(monkeypatch):
+    drain, batches = SuffixQueue.drain, []
+    monkeypatch.setattr(SuffixQueue, "drain", lambda queue: (batches.append(batch) or batch for batch in drain(queue)))
+    list(sorted_suffixes(np.frombuffer(prose(1, 20_000).encode(), np.uint8), 100, SpillSpace(None)))
+    assert 0 < len(batches) < 300
+
+
 @pytest.mark.parametrize("anchor_bytes", [8, 13, 30])
 def test_segments_hold_every_window_once_and_equal_windows_under_one_anchor(anchor_bytes):
     texts = [prose(1, 6000), "", prose(1, 900)[50:], "ab" * 500, "short", prose(2, 30) * 5]
@@ -109,5 +129,28 @@ def test_a_phrase_in_every_document_is_split_by_longer_anchors(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_texts_that_share_only_phrases_shorter_than_a_window_are_not_sorted(spark, monkeypatch):
+    chance, phrases = random.Random(4), [prose(seed, 20)[:60] for seed in range(50)]
+    texts = ["".join(chance.choice(phrases) + chance.randbytes(20).hex() for _ in range(6)) for _ in range(200)]
+    passage = prose(60, 40)
+    rows = list(enumerate([*texts, f"<{passage}>", f"[{passage}]"]))
+    first_windows, n_sorted = suffix_dedup._first_windows, spark.sparkContext.accumulator(0)
+
+    def counting(batches, **options):
+        batches = list(batches)
+        n_sorted.add(sum(len(text) for batch in batches for text in batch["text"].to_pylist()))
+        return first_windows(iter(batches), **options)
+
+    monkeypatch.setattr(suffix_dedup, "_first_windows", counting)
+    assert cleaned(spark, rows) == by_brute_force(rows, 100)
+    assert 0 < n_sorted.value < 4 * len(passage)
+
+
+def test_the_segments_of_an_anchor_are_screened_together_however_they_arrive():
+    segments = pa.table({"anchor": [1, 1, 1, 1, 1, 2, 3, 3, 3, 4], "text": [b"x"] * 10})
+    batches = suffix_dedup._whole_anchors(iter(segments.to_batches(max_chunksize=2)))
+    assert [batch["anchor"].to_pylist() for batch in batches] == [[1] * 5, [2], [3] * 3, [4]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == []

@@ -54,6 +54,19 @@ def cut_segments(texts: Ragged, window: int, anchor_bytes: int) -> Segments:
     )
 
 
+def may_repeat(texts: Ragged, window: int) -> np.ndarray:
+    """For each window of each text, whether another one has its hash. No text may be shorter than a window."""
+    if not len(texts):
+        return np.zeros(0, bool)
+    hashes = _substring_hashes(texts.values, window)[ranges(texts.offsets[:-1], texts.lengths - window + 1)]
+    bits = len(hashes).bit_length()
+    ordered = np.sort(hashes >> bits << bits | np.arange(len(hashes)))
+    opens = run_starts(ordered >> bits)
+    verdicts = np.empty(len(hashes), bool)
+    verdicts[ordered & ((1 << bits) - 1)] = ~(opens & np.roll(opens, -1))
+    return verdicts
+
+
 def _anchor_runs(data: np.ndarray, window: int, anchor_bytes: int) -> list[np.ndarray]:
     """For each run of windows with the same leftmost smallest substring: its start, that position, its hash."""
     found = [(np.zeros(0, np.int64),) * 3]

@@ -4,11 +4,12 @@ The scheme is that of Nong, Zhang and Chan (2009), with the priority queues and
 Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory" (2013). A suffix is
 *small* if it sorts before the next one and *large* otherwise; a small one after a large one is a *valley*.
 Given the valleys in order, one sweep of a queue puts the large suffixes in order and a second one the
-small. The valleys are put in order by naming the stretches between them, and recursing on the names.
+small. The valleys are put in order by naming the stretches between them, and recursing on the names. The
+recursion ends at names that fit in memory: nearly all of those differ, so a queue would pop very few at a time.
 
 Common-prefix lengths (lcp) count bytes of the text at every level of the recursion, up to a cap. A tuple
-inherits its lcp from the tuple that induced it; only the first of each priority, and those inside runs of
-one symbol, are compared directly.
+inherits its lcp from the tuple that induced it; only the first of each priority, those inside runs of
+one symbol and the valleys at which the recursion ends are compared directly.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tickflow.llm.ragged import Ragged, portions, ranges, run_starts
 from tickflow.llm.spill import SpillSpace, SuffixQueue
 
-Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
+Tuples = Iterable[tuple[np.ndarray, np.ndarray | int | None]]
 
 
 def sorted_suffixes(text: np.ndarray, cap: int, space: SpillSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -43,6 +44,7 @@ class _Level:
         self.origins, self.windows, self.space = origins, windows, space
         self.length, self.n_keys, self.cap = len(symbols), 2 * n_symbols, windows.shape[1]
         self.index_type = np.int32 if len(windows) < 1 << 30 else np.int64
+        self.lcp_type = np.min_scalar_type(self.cap + 1)
         self.keys = space.zeros(self.length + 2, np.int16 if self.n_keys < 1 << 15 else self.index_type)
         self.keys[[0, -1]] = -1
         for part in reversed(space.chunks(0, self.length)):
@@ -82,6 +84,9 @@ class _Level:
             return []
         unsorted = ((valleys[part][_stable_order(self.keys[valleys[part]])], None) for part in parts)
         names, n_names = self._names(valleys, self._induce(unsorted, capacities, with_lcps=False))
+        if 8 * len(names) <= self.space.memory_bytes:
+            order = _order_by_doubling(names)
+            return ((valleys[order[part]], np.iinfo(self.lcp_type).max) for part in parts)
         origins = self.space.concatenate((self._in_text(valleys[part]) for part in parts), self.index_type)
         reduced = _Level(names, n_names, origins, self.windows, self.space).sort()
         return ((valleys[suffixes - 1], lcps) for suffixes, lcps in reduced.backwards())
@@ -113,9 +118,8 @@ class _Level:
         return verdicts
 
     def _induce(self, valleys: Tuples, capacities: tuple[np.ndarray, np.ndarray], with_lcps: bool) -> SuffixQueue:
-        lcp_type = np.min_scalar_type(self.cap + 1)
-        upward, downward = (SuffixQueue(self.space, sizes, lcp_type) for sizes in capacities)
-        for suffixes, lcps in chain([(np.array([self.length]), np.zeros(1, lcp_type))], valleys):
+        upward, downward = (SuffixQueue(self.space, sizes, self.lcp_type) for sizes in capacities)
+        for suffixes, lcps in chain([(np.array([self.length]), np.zeros(1, self.lcp_type))], valleys):
             upward.push(self.keys[suffixes], suffixes, lcps)
         self._sweep(upward, mirrored=False, with_lcps=with_lcps)
 
@@ -205,6 +209,19 @@ class _RangeMinima:
         return np.minimum(table.take(row + low), table.take(row + high - (1 << level)))
 
 
+def _order_by_doubling(names: np.ndarray) -> np.ndarray:
+    """The suffix array of a string of ranks, from the ranks of prefixes that double in length each time."""
+    ranks, reach = names.astype(np.int64) + 1, 1
+    while True:
+        pairs = ranks * (len(ranks) + 1)
+        pairs[:-reach] += ranks[reach:]
+        order = np.argsort(pairs)
+        ranks[order] = np.cumsum(run_starts(pairs[order]))
+        if ranks[order[-1]] == len(ranks):
+            return order
+        reach *= 2
+
+
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort, by a plain sort of the keys with their places in the low bits."""
     bits = len(keys).bit_length()

@@ -7,10 +7,11 @@ a window meet and the shards' suffix arrays together decide exactly what one arr
    shuffled at first. A segment whose anchor occurs nowhere else can match nothing, and stays at home.
 2. The other passages are cut out, and then into segments. Of identical ones only the earliest travels, so
    copies make no hot key. An anchor that still has too many segments has them cut again by longer anchors.
-3. Each task sorts the suffixes of those of its segments that still share an anchor (see
-   ``induced_sorting``). Neighbours with a common prefix of a whole window are equal windows, of which the
-   earliest is a first occurrence.
-4. Each text loses the bytes under all its windows that are not first occurrences.
+3. The larger the corpus, the more segments share an anchor but no window. So they are trimmed to the windows
+   whose hash occurs again under their anchor. A hash only ever proves that a window matches nothing.
+4. Each task sorts the suffixes of one shard of the trimmed segments (see ``induced_sorting``). Neighbours
+   with a common prefix of a whole window are equal windows, of which the earliest is a first occurrence.
+5. Each text loses the bytes under all its windows that are not first occurrences.
 """
 
 import math
@@ -20,11 +21,10 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.anchors import cut_segments
+from tickflow.llm.anchors import cut_segments, may_repeat
 from tickflow.llm.columns import text_or_empty
 from tickflow.llm.induced_sorting import sorted_suffixes
 from tickflow.llm.ragged import Ragged, run_starts, small_batches, struct_lists
@@ -37,6 +37,9 @@ from tickflow.sources.scratch import shared_folder
 # An anchor is hot if its segments would fill more than about this much of a shard.
 _MAX_ANCHOR_SHARE = 0.01
 
+# The hashes of so much text stay in the processor's cache.
+_SCREENED_BYTES = 1 << 18
+
 # A text is named by its id, with this number for null, and a hash of its content.
 _LAST_ID = 2**63 - 1
 _TEXT_KEY = ["rank", "version"]
@@ -71,14 +74,14 @@ def remove_repeats(
     contested = written_step(_distinct_passages(texts.join(unmatched, _TEXT_KEY, "left"), min_bytes))
     max_per_anchor = max(int(_MAX_ANCHOR_SHARE * shard_bytes / min_bytes), 1)
     segments = _balanced_segments(contested, min_bytes, anchor_bytes, max_per_anchor)
+    screened = written_step(_screened_windows(_sharded(segments, shard_bytes), min_bytes))
 
-    n_shards = math.ceil((segments.agg(F.sum("n_bytes")).first()[0] or 1) / shard_bytes)
     sort_shard = partial(_first_windows, window=min_bytes, space=space or _shared_space(docs.sparkSession))
     firsts = (
-        segments.repartition(max(n_shards, docs.sparkSession.sparkContext.defaultParallelism), "anchor")
-        .selectExpr(*_TEXT_KEY, "start", "text", "NOT recurs AND count(*) OVER (PARTITION BY anchor) = 1 AS alone")
+        _earliest(_sharded(screened.where("n_bytes > 0"), shard_bytes), "anchor", "text")
         .sortWithinPartitions(*_TEXT_KEY, "start")
         .mapInArrow(sort_shard, f"{_PLACE_COLUMNS}, end long")
+        .unionByName(screened.where("n_bytes = 0").select(*_PLACE.names, "end"))
     )
     firsts = written_step(_per_text(firsts)).withColumnRenamed("fresh", "firsts")
     fresh = F.concat(*[F.coalesce(name, F.array()) for name in ("fresh", "firsts")])
@@ -172,14 +175,57 @@ def _earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return grouped.select("*", "earliest.*").drop("earliest")
 
 
+def _sharded(segments: DataFrame, shard_bytes: int) -> DataFrame:
+    """``segments`` by anchor, in partitions of about ``shard_bytes``."""
+    n_shards = math.ceil((segments.agg(F.sum("n_bytes")).first()[0] or 1) / shard_bytes)
+    return segments.repartition(max(n_shards, segments.sparkSession.sparkContext.defaultParallelism), "anchor")
+
+
+def _screened_windows(shards: DataFrame, window: int) -> DataFrame:
+    """All windows of the segments as ranges ``[start, end)``. Those that can match nothing have an empty ``text``."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_anchors(batches):
+            texts, opens = Ragged.of_bytes(batch["text"]), run_starts(batch["anchor"].to_numpy())
+            n_windows = texts.lengths - window + 1
+            shared = ~(opens & np.roll(opens, -1)) | batch["recurs"].to_numpy(zero_copy_only=False)
+            suspect = Ragged.of_lengths(np.repeat(shared, n_windows), n_windows)
+            suspect.values[np.flatnonzero(suspect.values)] = may_repeat(texts.take(np.flatnonzero(shared)), window)
+
+            firsts = np.union1d(suspect.offsets[:-1], np.flatnonzero(run_starts(suspect.values)))
+            rows = np.searchsorted(suspect.offsets, firsts, "right") - 1
+            skipped, counts = firsts - suspect.offsets[rows], np.diff(firsts, append=len(suspect.values))
+            starts, n_bytes = batch["start"].to_numpy()[rows] + skipped, (counts + window - 1) * suspect.values[firsts]
+            found = {
+                "start": starts,
+                "end": starts + counts,
+                "anchor": batch["anchor"].take(rows),
+                "text": texts.cut(texts.offsets[rows] + skipped, n_bytes).to_binary(),
+                "n_bytes": n_bytes,
+            }
+            yield pa.record_batch(_text_keys(batch, rows) | found)
+
+    schema = f"{_PLACE_COLUMNS}, end long, anchor long, text binary, n_bytes long"
+    return shards.sortWithinPartitions("anchor").mapInArrow(screen, schema)
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments that come by anchor, in small batches that never part those of one anchor."""
+    waiting = []
+    for batch in small_batches(batches, _SCREENED_BYTES):
+        (joined,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        last = np.flatnonzero(run_starts(joined["anchor"].to_numpy()))[-1]
+        waiting = [joined[last:]]
+        if last:
+            yield joined[:last]
+    yield from waiting
+
+
 def _first_windows(batches: Iterator[pa.RecordBatch], window: int, space: SpillSpace) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that occur for the first time in a shard, whose segments come earliest first."""
     text, whole, bounds, places = (Tape(space, dtype) for dtype in (np.uint8, bool, np.int64, _PLACE))
     bounds.append([0])
-    for mixed in batches:
-        lone, batch = mixed.filter(mixed["alone"]), mixed.filter(pc.invert(mixed["alone"]))
-        lone_ends = lone["start"].to_numpy() + Ragged.of_bytes(lone["text"]).lengths - window + 1
-        yield lone.select(_PLACE.names).append_column("end", pa.array(lone_ends))
+    for batch in batches:
         segments = Ragged.of_bytes(batch["text"])
         bounds.append(len(text.content) + segments.offsets[1:])
         text.append(segments.values)
