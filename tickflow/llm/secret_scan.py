@@ -39,7 +39,7 @@ _BETWEEN_BLANKS = "(?:^[/_-]*+)?[^ /_-](?:[^ ]*+$|[^ ]*[^ /_-])?"
 
 @dataclass(frozen=True)
 class Pattern:
-    """The secret is ``group`` of ``regex``, which must end the match, if it has ``min_length`` characters."""
+    """A whole match of ``regex`` is a secret if its ``group`` has at least ``min_length`` characters."""
 
     kind: str
     regex: str
@@ -115,7 +115,8 @@ def find_secrets(
     """Per input row, repeated or not: ``doc_id`` and its ``secrets``, an array of ``(kind, start, end)``.
 
     Positions count code points from 0, the end exclusive. Each pattern gives its leftmost non-overlapping
-    matches. A token of ``min_length`` characters that scores ``min_score`` is added with the kind "random".
+    matches, each in full, so the span of an assignment starts at its keyword.
+    A token of ``min_length`` characters that scores ``min_score`` is added with the kind "random".
     So is any other token, of whatever length, in which a stretch sums to ``min_evidence``; it is narrowed to
     the key by leaving out the words between "/", "_" and "-". What lies within a pattern's span is not added.
     The order is by start, then as ``patterns``, then "random". A null or empty text has an empty array.
@@ -254,11 +255,11 @@ def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
         start = end - F.length(value)
         return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
 
-    def located(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, regex, 0) if pattern.group else values
+    def located(matches: Column) -> Column:
+        groups = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else matches
         strides = F.zip_with(F.split(text, pattern.regex), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(values, running_totals(strides), span)
-        long_enough = F.filter(spans, lambda found: found["end"] - found["start"] >= pattern.min_length)
-        return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
+        spans = F.zip_with(matches, running_totals(strides), span)
+        long_enough = F.zip_with(spans, groups, lambda found, part: F.when(F.length(part) >= pattern.min_length, found))
+        return F.when(F.size(matches) > 0, F.filter(long_enough, lambda found: found.isNotNull())).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, regex, pattern.group), located)
+    return let(F.regexp_extract_all(text, regex, 0), located)
