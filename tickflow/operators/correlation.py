@@ -2,8 +2,10 @@
 
 Each pair is judged on its own common minutes, so no index can rule a pair out and the arithmetic is
 quadratic in the number of symbols. It is done as matrix products: symbols are hashed into blocks,
-and one task per two blocks (a *tile*) streams through their returns a day at a time. Pairs exist
-only as matrix cells; rows are made for the links alone.
+and one task per two blocks (a *tile*) streams through their returns two hours at a time. Pairs exist
+only as matrix cells; rows are made for the links alone. A task holds six sums for each cell of one
+tile and works on a strip of its rows at a time, so its memory is bounded for any number of symbols,
+minutes and links.
 """
 
 import math
@@ -24,8 +26,13 @@ from tickflow.sources.scratch import materialize
 MIN_CORRELATION = 0.7
 MIN_COMMON = 30
 
-_STRETCH_MINUTES = 1440
+# Spark hands a task 10,000 stretches at once, which at this length take 14 MB.
+_STRETCH_MINUTES = 120
 _SYMBOLS_PER_BLOCK = 1000
+_SYMBOLS_PER_STRIP = 64
+
+# The powers of the left and the right return in each of the sums that a correlation needs.
+_PRODUCTS = [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]
 
 # A variance below this share of the mean square is rounding error of a constant series.
 _CONSTANT = 1e-12
@@ -73,7 +80,7 @@ def _stretches(bars: DataFrame) -> DataFrame:
 
 
 def _map_tiles(
-    stretches: DataFrame, per_tile: Callable[[Iterable], pd.DataFrame], schema: str
+    stretches: DataFrame, per_tile: Callable[[Iterable], Iterator[pd.DataFrame]], schema: str
 ) -> DataFrame:
     """Apply ``per_tile`` to the rows of each tile, which it gets in time order."""
     spark = stretches.sparkSession
@@ -93,59 +100,74 @@ def _map_tiles(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples())
         for _, tile in groupby(rows, attrgetter("left_block", "right_block")):
-            yield per_tile(tile)
+            yield from per_tile(tile)
 
     return tiled.mapInPandas(run, schema)
 
 
-def _powers(stretches: list, numbers: dict[str, int], slots: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """The symbols' numbers, and their returns to the powers 0, 1 and 2, with 0 where missing."""
-    powers = np.zeros((3, len(stretches), len(slots)))
-    for row, stretch in enumerate(stretches):
-        columns = np.searchsorted(slots, stretch.slots)
-        powers[0, row, columns] = 1
-        powers[1, row, columns] = stretch.returns
+def _powers(stretches: list, places: Iterable[int], n_places: int, slots: np.ndarray) -> np.ndarray:
+    """Each stretch's returns at its place, to the powers 0, 1 and 2, with 0 where missing."""
+    powers = np.zeros((3, n_places, len(slots)))
+    for place, stretch in zip(places, stretches):
+        columns = slots.searchsorted(stretch.slots)
+        powers[0, place][columns] = 1
+        powers[1, place][columns] = stretch.returns
     powers[2] = powers[1] ** 2
-    return [numbers.setdefault(stretch.symbol, len(numbers)) for stretch in stretches], powers
+    return powers
+
+
+def _strips(n_rows: int) -> list[slice]:
+    return [slice(first, first + _SYMBOLS_PER_STRIP) for first in range(0, n_rows, _SYMBOLS_PER_STRIP)]
 
 
-def _links(tile: Iterable, min_correlation: float, min_common: int) -> pd.DataFrame:
-    """The linked pairs with one symbol in each of a tile's two blocks."""
+def _pair_sums(tile: Iterable) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The symbols of a tile's two blocks, and for each of ``_PRODUCTS`` its sum over each pair's common minutes."""
     left_symbols, right_symbols = {}, {}
-    products = [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]
-    sums = np.zeros((len(products), 0, 0))
+    sums = [np.zeros((0, 0)) for _ in _PRODUCTS]
     for _, same_origin in groupby(tile, attrgetter("origin")):
         stretches = list(same_origin)
         slots = np.unique(np.concatenate([stretch.slots for stretch in stretches]))
-        rows, left = _powers([s for s in stretches if s.block == s.left_block], left_symbols, slots)
-        columns, right = _powers([s for s in stretches if s.block == s.right_block], right_symbols, slots)
-        new_rows, new_columns = len(left_symbols) - sums.shape[1], len(right_symbols) - sums.shape[2]
-        if new_rows or new_columns:
-            sums = np.pad(sums, [(0, 0), (0, new_rows), (0, new_columns)])
-        for total, (i, j) in zip(sums, products):
-            total[np.ix_(rows, columns)] += left[i] @ right[j].T
-
-    n, x, y, xx, yy, xy = sums
-    spread_x, spread_y = n * xx - x * x, n * yy - y * y
-    judged = (n >= min_common) & (spread_x > _CONSTANT * n * xx) & (spread_y > _CONSTANT * n * yy)
-    correlation = (n * xy - x * y) / np.sqrt(np.where(judged, spread_x * spread_y, 1))
-    linked = judged & (correlation >= min_correlation)
-    rows, columns = np.nonzero(np.triu(linked, 1) if left_symbols == right_symbols else linked)
-    one = np.array(list(left_symbols), dtype=object)[rows]
-    other = np.array(list(right_symbols), dtype=object)[columns]
-    return pd.DataFrame(
-        {
-            "symbol_a": np.minimum(one, other),
-            "symbol_b": np.maximum(one, other),
-            "n_common": n[rows, columns].astype(np.int64),
-            "correlation": np.minimum(correlation[rows, columns], 1),
-        }
-    )
+        lefts = [stretch for stretch in stretches if stretch.block == stretch.left_block]
+        rights = [stretch for stretch in stretches if stretch.block == stretch.right_block]
+        rows = [left_symbols.setdefault(stretch.symbol, len(left_symbols)) for stretch in lefts]
+        columns = [right_symbols.setdefault(stretch.symbol, len(right_symbols)) for stretch in rights]
+        left = _powers(lefts, range(len(rows)), len(rows), slots)
+        right = _powers(rights, columns, len(right_symbols), slots)
+        new_rows, new_columns = len(left_symbols) - sums[0].shape[0], len(right_symbols) - sums[0].shape[1]
+        for number, (i, j) in enumerate(_PRODUCTS):
+            if new_rows or new_columns:
+                sums[number] = np.pad(sums[number], [(0, new_rows), (0, new_columns)])
+            for strip in _strips(len(rows)):
+                sums[number][rows[strip]] += left[i, strip] @ right[j].T
+    return np.array(list(left_symbols), dtype=object), np.array(list(right_symbols), dtype=object), sums
+
+
+def _links(tile: Iterable, min_correlation: float, min_common: int) -> Iterator[pd.DataFrame]:
+    """The linked pairs with one symbol in each of a tile's two blocks, strip by strip."""
+    left_symbols, right_symbols, sums = _pair_sums(tile)
+    is_one_block = np.array_equal(left_symbols, right_symbols)
+    for strip in _strips(len(left_symbols)):
+        n, x, y, xx, yy, xy = (total[strip] for total in sums)
+        spread_x, spread_y = n * xx - x * x, n * yy - y * y
+        judged = (n >= min_common) & (spread_x > _CONSTANT * n * xx) & (spread_y > _CONSTANT * n * yy)
+        correlation = (n * xy - x * y) / np.sqrt(np.where(judged, spread_x * spread_y, 1))
+        linked = judged & (correlation >= min_correlation)
+        rows, columns = np.nonzero(np.triu(linked, 1 + strip.start) if is_one_block else linked)
+        one, other = left_symbols[strip][rows], right_symbols[columns]
+        yield pd.DataFrame(
+            {
+                "symbol_a": np.minimum(one, other),
+                "symbol_b": np.maximum(one, other),
+                "n_common": n[rows, columns].astype(np.int64),
+                "correlation": np.minimum(correlation[rows, columns], 1),
+            }
+        )
 
 
-def _spanning_edges(links: pd.DataFrame) -> pd.DataFrame:
+def _spanning_edges(links: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """At most one edge per symbol, connecting the same symbols as ``links``."""
-    numbers, symbols = pd.factorize(pd.concat([links["symbol_a"], links["symbol_b"]]))
-    lowest = lowest_connected(len(symbols), *numbers.reshape(2, -1))
-    edges = pd.DataFrame({"a": symbols, "b": symbols[lowest]})
-    return edges[edges["a"] != edges["b"]]
+    symbols = roots = np.array([], dtype=object)
+    for part in links:
+        numbers, symbols = pd.factorize(np.concatenate([symbols, part["symbol_a"], roots, part["symbol_b"]]))
+        roots = symbols[lowest_connected(len(symbols), *numbers.reshape(2, -1))]
+    yield pd.DataFrame({"a": symbols, "b": roots})[symbols != roots]
